@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.holders import FILED_HOLDER, TOP_HOLDER
-from quarterbook.functions.measures import AMOUNTS, ratio, total, without_nan
+from quarterbook.functions.measures import AMOUNTS, percent, ratio, total, without_nan
+from quarterbook.functions.periods import shift_quarters
 from quarterbook.functions.sql import exprs
 from quarterbook.operators.ranking import exact_medians
+from quarterbook.operators.timeline import all_dates, quarters_away, with_quarter_no
 
 # Assets, in thousands, at which a bank stops being small and medium.
 SIZE_CLASS = """CASE
@@ -52,3 +54,17 @@ def size_class_summary(panel: DataFrame) -> DataFrame:
     sums = classed.groupBy(*line).agg(*exprs("count(*) AS bank_count", *_AMOUNT_SUMS, _LEVERAGE))
     medians = exact_medians(classed, line, without_nan("eqtanr")).withColumnRenamed("median", "median_eqtanr")
     return sums.join(medians, line, "left")
+
+
+def size_class_transitions(panel: DataFrame) -> DataFrame:
+    """From each year end to the next: how many banks of each size class are then in which class, or ``gone``.
+
+    It tells whether a class shrinks because its banks grow out of it or because they leave.
+    """
+    year_ends = panel.where("month(callymd) = 12")
+    classed = with_quarter_no(year_ends).selectExpr("*", f"{SIZE_CLASS} AS from_class")
+    moved = classed.selectExpr("*", f"coalesce({quarters_away('from_class', 4)}, 'gone') AS to_class")
+    moves = moved.groupBy("callymd", "from_class", "to_class").agg(*exprs("count(*) AS bank_count"))
+    known = moves.withColumn("dates", all_dates(year_ends)).where(f"array_contains(dates, {shift_quarters('callymd', 4)})")
+    share = percent("bank_count", "sum(bank_count) OVER (PARTITION BY callymd, from_class)")
+    return known.selectExpr("year(callymd) AS report_year", "from_class", "to_class", "bank_count", f"{share} AS share_pct")

@@ -1,8 +1,8 @@
-"""The analyses, run on the panel ``call_reports`` of a data folder."""
+"""The analyses, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.analytics import concentration, distributions, industry, lifecycle, lineage, ownership
+from quarterbook.analytics import concentration, distributions, industry, lifecycle, lineage, ownership, revisions
 from quarterbook.operators import timeline
 from quarterbook.sources.store import scratch_store
 from quarterbook.sources.tables import read_table
@@ -27,6 +27,11 @@ def size_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return industry.size_class_summary(_panel(spark, data_dir))
 
 
+def size_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How banks move between size classes, or leave, from year to year."""
+    return industry.size_class_transitions(_panel(spark, data_dir))
+
+
 def deposit_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationwide deposit concentration per quarter."""
     return concentration.deposit_hhi(_panel(spark, data_dir))
@@ -146,3 +151,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct banks and holders per quarter, per year and overall, from saved sketches."""
     sketches = distributions.quarter_sketches(_panel(spark, data_dir))
     return distributions.distinct_counts(scratch_store(spark).replace("quarter_sketches", sketches))
+
+
+def filing_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much amendments change each quarter's figures."""
+    return revisions.filing_revisions(read_table(spark, data_dir, "report_filings"))

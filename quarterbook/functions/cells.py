@@ -10,6 +10,11 @@ _NUMBER = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ZERO = "[+-]?[0.]+(?:[eE].*)?"
 
 
+def _may_be_number(cell: str) -> str:
+    """Rules out most text without a regular expression: a number starts with a character no later than 9."""
+    return f"{cell} < ':'"
+
+
 def _digits(cell: str) -> str:
     return f"trim(replace({cell}, ',', ''))"
 
@@ -17,7 +22,10 @@ def _digits(cell: str) -> str:
 def number(cell: str) -> str:
     """The cell as a double; null unless it is decimal digits with optional sign, fraction and exponent."""
     digits = _digits(cell)
-    return f"IF({matches(digits, _NUMBER)}, try_cast({digits} AS double), NULL)"
+    return f"""CASE
+        WHEN {cell} = '0' THEN 0D
+        WHEN {_may_be_number(cell)} AND {matches(digits, _NUMBER)} THEN try_cast({digits} AS double)
+    END"""
 
 
 def whole_number(cell: str) -> str:
@@ -41,6 +49,8 @@ def type_rank(cell: str) -> str:
     """The position in ``CELL_TYPES`` of the narrowest type for the cell as it is written; null for null."""
     digits = _digits(cell)
     return f"""CASE
+        WHEN {cell} = '0' THEN 0
+        WHEN NOT {_may_be_number(cell)} THEN 2
         WHEN {matches(digits, _INTEGER)} THEN IF(length({cell}) < 19 OR try_cast({digits} AS bigint) IS NOT NULL, 0, 1)
         WHEN {matches(digits, _NUMBER)} THEN 1
         WHEN {cell} IS NOT NULL THEN 2

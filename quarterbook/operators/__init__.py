@@ -1 +1 @@
-"""Table operators. Each takes and returns DataFrames and knows nothing of where they are stored."""
+"""Table operators: the scans, checks, joins and rankings that jobs and analyses are made of."""

@@ -28,7 +28,8 @@ def require_none(findings: DataFrame, what: str) -> None:
         raise DataCheckError(f"{count} {what}, for example {examples}")
 
 
-def _report(findings: DataFrame, what: str, strict: bool) -> DataFrame:
+def report(findings: DataFrame, what: str, strict: bool) -> DataFrame:
+    """``findings``, which must be empty if the check is strict."""
     if strict:
         require_none(findings, what)
     return findings
@@ -49,7 +50,7 @@ def check_member_headers(
         for problem, names in subjects.items()
     )
     findings = ordered.selectExpr(*MEMBER, f"inline(concat({problems}))", "member_path")
-    return _report(findings, "header problems", strict)
+    return report(findings, "header problems", strict)
 
 
 def check_report_dates(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -67,7 +68,7 @@ def check_report_dates(rows: DataFrame, strict: bool = False) -> DataFrame:
             "IF(count(*) > 1, 'mixed_dates', 'wrong_date') AS problem",
         )
     )
-    return _report(deliveries.where("off_rows > 0"), "deliveries with wrong dates", strict)
+    return report(deliveries.where("off_rows > 0"), "deliveries with wrong dates", strict)
 
 
 def check_section_keys(sections: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
@@ -88,7 +89,7 @@ def check_section_keys(sections: Mapping[str, DataFrame], strict: bool = False)
         f"CASE WHEN NOT {key_filled()} THEN 'null_key' WHEN version_count > 1 THEN 'conflict' ELSE 'repeat' END"
         " AS problem",
     )
-    return _report(findings, "null or repeated keys", strict)
+    return report(findings, "null or repeated keys", strict)
 
 
 def one_row_per_key(lookup: DataFrame, key: Sequence[str]) -> DataFrame:

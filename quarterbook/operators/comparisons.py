@@ -12,6 +12,7 @@ from quarterbook.operators.deliveries import (
     members_of,
     side_by_side,
 )
+from quarterbook.operators.keys import rows_not_among
 from quarterbook.operators.variables import HEADER_VARIABLES
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import DELIVERY, FEED_QUARTER, MEMBER, MemberSource, data_rows
@@ -37,7 +38,7 @@ def shadowed_variable_conflicts(source: MemberSource) -> DataFrame:
         )
     )
     records = materialize(source.records(plan))
-    sound = data_rows(records).join(delivery_faults(records), DELIVERY, "left_anti")
+    sound = rows_not_among(data_rows(records), delivery_faults(records), DELIVERY)
     cells = sound.selectExpr("feed_id", *KEY, "ordinal", "kept_names", "explode(cells) AS (var_name, cell)")
     is_kept, place = "array_contains(kept_names, var_name)", ["feed_id", *KEY, "var_name"]
     kept = cells.where(is_kept).selectExpr(*place, "cell AS kept_value")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quarterbook.conventions import KEY, KEY_NAMES
 from quarterbook.functions.paths import quarter_file_name
 from quarterbook.functions.sql import exprs, one_of
-from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME
+from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME, report
 from quarterbook.operators.keys import key_filled
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import DELIVERY, FEED_QUARTER, MEMBER, MemberSource, data_rows, header_rows
@@ -95,6 +95,16 @@ def delivery_faults(records: DataFrame) -> DataFrame:
     return found.groupBy(*DELIVERY).agg(*exprs("sort_array(collect_set(fault)) AS faults"))
 
 
+def check_deliveries(source: MemberSource, strict: bool = False) -> DataFrame:
+    """Everything that an export would turn down: one row per delivery and ``fault``, and per ``unreadable_archive``."""
+    members = source.members().selectExpr("feed_id", *DELIVERY, "ordinal")
+    records = materialize(source.records(members, variables=[]).drop("date_text", "cert_text"))
+    faulty = delivery_faults(records).join(members.selectExpr("feed_id", *DELIVERY).distinct(), DELIVERY)
+    unreadable = source.unreadable().selectExpr("feed_id", "archive_path", "NULL", "'unreadable_archive'")
+    findings = faulty.selectExpr("feed_id", *DELIVERY, "explode(faults) AS fault").union(unreadable)
+    return report(findings, "faults in deliveries", strict)
+
+
 @dataclass(frozen=True)
 class CheckedDeliveries:
     """Deliveries that have been parsed, once, and checked.
@@ -112,7 +122,8 @@ class CheckedDeliveries:
     def read(cls, source: MemberSource, deliveries: DataFrame) -> "CheckedDeliveries":
         """Unpack the members of some deliveries, and no others."""
         members = members_of(source.members(), deliveries)
-        records = materialize(source.records(members.selectExpr(*DELIVERY_COLUMNS, "ordinal", "size_bytes")))
+        parsed = source.records(members.selectExpr(*DELIVERY_COLUMNS, "ordinal", "size_bytes"))
+        records = materialize(parsed.drop("date_text", "cert_text"))
         headers = header_rows(records)
         later_copies = header_cells(headers).where("NOT is_key AND NOT is_first_copy")
         shadowed = later_copies.groupBy(*MEMBER).agg(*exprs("collect_set(col_name) AS shadowed"))

@@ -53,12 +53,6 @@ def scan_quarter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.scan(types).selectExpr("file_path", *KEY, *types)
 
 
-def infer_variable_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One type per variable over all members, as saved for later reads."""
-    inferred = variables.infer_variable_types(_archives(spark, data_dir).records())
-    return scratch_store(spark).replace("variable_types", inferred)
-
-
 def profile_wide_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filled and usable each of thousands of variables is, per quarter."""
     return variables.profile_variables(LooseMembers(read_table(spark, data_dir, "wide_files")).records())
@@ -83,6 +77,17 @@ def request_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_quarters(requests.parse_requests(read_table(spark, data_dir, "load_requests")))
 
 
+def members_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archive delivers for each quarter: its members in ZIP order, and their unpacked size."""
+    listed = deliveries.list_deliveries(_archives(spark, data_dir).entries().where("kind = 'data'"))
+    return listed.selectExpr("* EXCEPT (member_paths)", "array_join(member_paths, ',') AS member_paths")
+
+
+def check_deliveries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every fault of every delivery, and the unreadable archives: what to ask the publisher to send again."""
+    return deliveries.check_deliveries(_archives(spark, data_dir), strict)
+
+
 def check_report_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The deliveries whose rows aren't all dated as their directory says."""
     return checks.check_report_dates(data_rows(_archives(spark, data_dir).records(variables=[])), strict)

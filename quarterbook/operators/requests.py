@@ -15,6 +15,7 @@ from quarterbook.functions.periods import CENTURY_PIVOT, parse_period, quarter_e
 from quarterbook.functions.sql import exprs, text_array, upper_case
 from quarterbook.operators.checks import LACKS_A_KEY_NAME
 from quarterbook.operators.keys import rows_among, rows_with_unique_key
+from quarterbook.operators.skew import join_lookup
 from quarterbook.operators.variables import HEADER_VARIABLES
 from quarterbook.sources.archives import FEED_QUARTER, MEMBER
 
@@ -116,7 +117,7 @@ def fetch_cells(holders: DataFrame, rows: DataFrame, asker: Sequence[str] = ())
     banks = unique.groupBy(*FEED_QUARTER, *KEY).agg(
         *exprs("map_from_entries(collect_list(struct(member_no, cells))) AS held")
     )
-    kept = banks.join(plans, FEED_QUARTER).where("size(array_except(contributors, map_keys(held))) = 0")
+    kept = join_lookup(banks, plans, FEED_QUARTER, "inner").where("size(array_except(contributors, map_keys(held))) = 0")
     return kept.selectExpr(
         *asker, *FEED_QUARTER, *KEY, "transform_values(suppliers, (name, member) -> held[member][name]) AS cells"
     )

@@ -10,7 +10,9 @@ from quarterbook.conventions import KEY
 from quarterbook.errors import RequestError
 from quarterbook.functions.measures import without_nan
 from quarterbook.functions.sql import exprs, literal, quoted
-from quarterbook.operators.keys import join_lookup, key_filled, rows_set_aside, rows_with_unique_key
+from quarterbook.operators.keys import key_filled, rows_set_aside, rows_with_unique_key
+from quarterbook.operators.skew import join_lookup
+from quarterbook.sources.schemas import stack
 
 LOAD_TIME = "loaded_at"
 
@@ -76,12 +78,9 @@ def join_sections_outer(sections: Mapping[str, DataFrame]) -> JoinedSections:
         for name, table in sections.items()
     }
     places = {name: place for place, name in enumerate(parts)}
-    stacked = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (part.where(key_filled()).selectExpr("*", f"{places[name]} AS _section") for name, part in parts.items()),
-    )
+    stacked = stack([part.selectExpr("*", f"{places[name]} AS _section") for name, part in parts.items()])
     remains = {name: f"count_if(_section = {place}) = 1" for name, place in places.items()}
-    reports = stacked.groupBy(*KEY).agg(
+    reports = stacked.where(key_filled()).groupBy(*KEY).agg(
         *exprs(
             *(
                 f"IF({remains[section]}, first({quoted(column)}, true), NULL) AS {quoted(column)}"

@@ -1,16 +1,22 @@
-"""Many-to-one joins that stay balanced when one key holds a large part of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.sql import literal
+
 # Outside the largest N groups, no group can hold more than one N-th of all rows.
 LARGEST_GROUPS = 10_000
 
+SMALLEST_SLICE_BYTES = 4 << 20
+LARGEST_SLICE_BYTES = 512 << 20
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to an aggregate with one row per key, so that adaptive execution can split a hot key.
+    """Join ``rows`` to an aggregate in such a way that adaptive execution can split a hot key.
 
     Spark only splits a skewed partition when both sides come straight from a shuffle, and an aggregate on the
     join key doesn't. Joining on a hash of the key as well gives it a shuffle of its own.
@@ -42,3 +48,22 @@ def join_group_figures(
     joined = rows.join(F.broadcast(hot), key, "left").selectExpr("*", lane).join(cold, [*key, "_lane"], "left")
     merged = joined.selectExpr("* EXCEPT (_hot, _cold, _lane)", "coalesce(_hot, _cold) AS _figures")
     return merged.selectExpr("* EXCEPT (_figures)", "_figures.*")
+
+
+def slice_by_date(rows: DataFrame, date_bytes: Mapping[date, int], spread_by: str) -> DataFrame:
+    """Shuffle rows into partitions of equal size, numbered ``slice``, that each hold few dates.
+
+    The dates are laid end to end by their known sizes and the line is cut evenly, as a range partitioning would do
+    after a pass to sample the rows. A large date spans many slices, among which ``spread_by`` decides.
+    """
+    total = max(sum(date_bytes.values()), 1)
+    worthwhile = max(len(date_bytes), total // SMALLEST_SLICE_BYTES, 1)
+    slices = max(min(rows.sparkSession.sparkContext.defaultParallelism, worthwhile), total // LARGEST_SLICE_BYTES)
+    start, places = 0, []
+    for day, size in sorted(date_bytes.items()):
+        within = f"pmod(xxhash64({spread_by}), {size})" if size > SMALLEST_SLICE_BYTES else size // 2
+        places.append(f"WHEN {literal(day)} THEN {start}L + {within}")
+        start += size
+    place = f"CASE callymd {' '.join(places)} END" if places else "0"
+    numbered = rows.selectExpr("*", f"CAST({place} / {total} * {slices} AS int) AS slice")
+    return numbered.repartitionById(slices, "slice")

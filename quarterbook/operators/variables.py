@@ -24,10 +24,7 @@ def long_cells(rows: DataFrame) -> DataFrame:
 
 def mentions(records: DataFrame, *columns: str) -> DataFrame:
     """One row per filled ``cell`` of a ``var_name``, and one with the member's ``row_count`` per header that has it."""
-    declared = f"map_from_entries(transform({HEADER_VARIABLES}, name -> struct(name, CAST(NULL AS string))))"
-    return records.selectExpr(
-        *columns, "row_count", f"explode_outer(IF(row_no IS NULL, {declared}, cells)) AS (var_name, cell)"
-    ).where("var_name IS NOT NULL")
+    return records.selectExpr(*columns, "row_count", "explode(cells) AS (var_name, cell)")
 
 
 def infer_variable_types(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from quarterbook.errors import DataCheckError
-from quarterbook.functions.cells import CELL_TYPES, number, type_rank, whole_number
+from quarterbook.functions.cells import CELL_TYPES, cell_as, number, type_rank
 from quarterbook.functions.sql import exprs, quoted
 from quarterbook.operators.variables import mentions
 from quarterbook.sources.schemas import Columns, cell_types
@@ -101,23 +101,13 @@ class StoredVariables:
     def __init__(self, columns: Columns):
         self.types = {name: kind for name, kind in cell_types(columns).items() if name not in OWN_COLUMNS}
 
-    def as_text(self, name: str) -> str:
-        """A variable as text; null if the table lacks it."""
-        return f"CAST({quoted(name) if name in self.types else 'NULL'} AS string)"
-
-    def as_whole_number(self, name: str) -> str:
-        """A variable as a bigint; null where it is no whole number, or if the table lacks it."""
-        column = quoted(name)
-        return {
-            None: "CAST(NULL AS bigint)",
-            "bigint": column,
-            "double": f"IF({column} = rint({column}), try_cast({column} AS bigint), NULL)",
-            "string": whole_number(column),
-        }[self.types.get(name)]
+    def typed(self, types: Mapping[str, str]) -> list[str]:
+        """Variables in the wanted types, under their own names: null where a value isn't of that kind or absent."""
+        return [f"{self._converted(name, kind)} AS {quoted(name)}" for name, kind in types.items()]
 
     def whole_numbers(self, *names: str) -> list[str]:
-        """Several variables as bigints, each under its own name."""
-        return [f"{self.as_whole_number(name)} AS {quoted(name)}" for name in names]
+        """``typed`` for variables that are all wanted as bigints."""
+        return self.typed(dict.fromkeys(names, "bigint"))
 
     def filled_values(self) -> str:
         """How many of a row's variables have a value."""
@@ -132,6 +122,14 @@ class StoredVariables:
         )
         return "(" + " + ".join(sums) + ")"
 
+    def _converted(self, name: str, kind: str) -> str:
+        stored, column = self.types.get(name), quoted(name)
+        if stored == "string":
+            return cell_as(column, kind)
+        if (stored, kind) == ("double", "bigint"):
+            return f"IF({column} = rint({column}), try_cast({column} AS bigint), NULL)"
+        return f"CAST({column if stored else 'NULL'} AS {kind})"
+
     def _array(self, kind: str) -> str:
         # One flat array per type: a chain of thousands of additions would overflow the stack of Spark's analyzer.
         columns = ", ".join(quoted(name) for name in self.types if self.types[name] == kind)

@@ -24,6 +24,7 @@ from quarterbook.operators.deliveries import (
     list_deliveries,
     side_by_side,
 )
+from quarterbook.operators.skew import slice_by_date
 from quarterbook.operators.wide import OWN_COLUMNS, StoredVariables, at_least, spread_cells, storage_types
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import FEED_QUARTER, Archives, MemberSource, data_rows
@@ -34,9 +35,6 @@ PANEL = "panel"
 DELIVERIES = "deliveries"
 UNREADABLE_ARCHIVES = "unreadable_archives"
 
-# A quarter is written in as many slices as it takes to keep each near this much CSV text.
-SLICE_BYTES = 256 << 20
-
 _ARRIVAL = "struct(delivered_at, archive_path)"
 _HAS_REISSUES = "panel_has_reissues"
 
@@ -197,11 +195,11 @@ def _apply(
 
 
 def _append_reports(store: Store, deliveries: CheckedDeliveries, conventions: Conventions) -> None:
-    """One shuffle, by quarter and slice, both joins the members and lays the rows out for writing."""
+    """One shuffle both joins the members and lays the rows out for writing."""
     records = deliveries.kept_records()
     types = at_least(storage_types(records, conventions.text_variables).get("", {}), store.columns(PANEL))
-    slices = deliveries.members.groupBy("quarter_end").agg(*exprs(f"sum(size_bytes) div {SLICE_BYTES} + 1 AS slices"))
-    sliced = data_rows(records).join(slices.hint("broadcast"), "quarter_end")
-    rows = sliced.selectExpr(*OWN_COLUMNS, "cells", "pmod(xxhash64(feed_id, cert), slices) AS slice")
-    reports = side_by_side(rows.repartition("callymd", "slice"), [*OWN_COLUMNS, "slice"]).drop("slice")
+    # Directory names have two digits for the year, so there are at most 400 quarters.
+    quarter_bytes = dict(deliveries.members.groupBy("quarter_end").sum("size_bytes").collect())
+    rows = slice_by_date(data_rows(records).selectExpr(*OWN_COLUMNS, "cells"), quarter_bytes, "feed_id, cert")
+    reports = side_by_side(rows, [*OWN_COLUMNS, "slice"]).drop("slice")
     store.append(PANEL, spread_cells(reports, types), divide_by="callymd", arranged=True)

@@ -17,6 +17,7 @@ from quarterbook.functions.sql import exprs, literal, one_of, quoted
 from quarterbook.operators import requests as asking
 from quarterbook.operators.keys import rows_among, rows_set_aside
 from quarterbook.operators.skew import join_lookup
+from quarterbook.operators.variables import infer_variable_types
 from quarterbook.operators.wide import column_name, storage_types
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import FEED_QUARTER, MEMBER, Archives, MemberSource, data_rows
@@ -26,6 +27,8 @@ from quarterbook.sources.store import Store
 Variables = Sequence[str] | dict[str, str]
 Period = str | date
 
+VARIABLE_TYPES = "variable_types"
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -82,14 +85,28 @@ def load_range(source: MemberSource, start: Period, end: Period, variables: Vari
     return _load(source, _quarters(source.spark, start, end), variables)
 
 
+def save_variable_types(source: MemberSource, store: Store) -> DataFrame:
+    """Infer one type per variable over all members and save the result, which is returned."""
+    return store.replace(VARIABLE_TYPES, infer_variable_types(source.records()))
+
+
+def saved_variable_types(store: Store, names: Sequence[str]) -> dict[str, str]:
+    """The saved types of some variables. Loads that are given these agree in their schema, whatever their quarters."""
+    names = [name.upper() for name in names]
+    saved = store.read(VARIABLE_TYPES).where(one_of("var_name", names)).selectExpr("var_name", "inferred_type")
+    types = dict(saved.collect())
+    return {name: types.get(name) or "string" for name in names}
+
+
 def _quarters(spark: SparkSession, start: Period, end: Period | None) -> list[date]:
-    texts = [f"{period:%Y-%m-%d}" if isinstance(period, date) else period for period in (start, end or start)]
-    first, last = (parse_period(literal(text)) for text in texts)
-    last_day = quarter_end(f"({last}).first_day") if end is None else f"({last}).last_day"
-    bounds = spark.range(1).selectExpr(f"({first}).first_day AS first_day", f"{last_day} AS last_day")
+    def span(period: Period) -> str:
+        return f"({parse_period(literal(period.isoformat()[:10] if isinstance(period, date) else period))})"
+
+    last_day = quarter_end("first_day") if end is None else f"{span(end)}.last_day"
+    bounds = spark.sql(f"SELECT {span(start)}.first_day AS first_day").selectExpr("*", f"{last_day} AS last_day")
     found = bounds.selectExpr("*", f"{quarter_range('first_day', 'last_day')} AS quarters").first()
     for period, day in ((start, found.first_day), (end, found.last_day)):
-        if day is None or period == "":
+        if day is None:
             raise RequestError(f"{period!r} is no period; write it like 2020Q1, 2020-03, 202003 or 2020-03-31")
     return found.quarters
 

@@ -28,7 +28,7 @@ def export_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_panel(store).selectExpr(
         "feed_id",
         *KEY,
-        f"{variables.as_text('name')} AS name",
+        *variables.typed({"name": "string"}),
         *variables.whole_numbers(*HOLDER_IDS, *AMOUNTS),
         f"{variables.filled_values()} AS filled_values",
     )
@@ -106,6 +106,11 @@ def load_range(spark: SparkSession, data_dir: str, start: str = "198403", end: s
     return loaded.reports
 
 
+def infer_variable_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One type per variable over all members, as saved for later loads."""
+    return load.save_variable_types(_archives(spark, data_dir), scratch_store(spark))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> load.LoadRequests:
     return load.LoadRequests(_archives(spark, data_dir), read_table(spark, data_dir, "load_requests"))
 

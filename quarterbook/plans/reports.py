@@ -1,6 +1,6 @@
 """The three standing reports, saved as Parquet: industry summary, deposit concentration and ownership changes."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,10 @@ from quarterbook.analytics.concentration import CONCENTRATION_CUTOFF, deposit_hh
 from quarterbook.analytics.industry import industry_summary
 from quarterbook.analytics.ownership import ownership_changes
 from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
-from quarterbook.functions.holders import HOLDER_IDS
-from quarterbook.functions.measures import AMOUNTS
 from quarterbook.functions.periods import neighbour_quarters
 from quarterbook.functions.sql import exprs, one_of
 from quarterbook.plans import export
+from quarterbook.plans.panels import bank_columns, exported_panel, open_panel
 from quarterbook.sources.archives import MemberSource
 from quarterbook.sources.store import Store
 
@@ -22,8 +21,6 @@ CONCENTRATION = "deposit_hhi"
 CHANGES = "ownership_changes"
 
 _CHANGES_UP_TO = "ownership_changes_up_to"
-_FEED_BANK = ("feed_id", "cert")
-_REPORT_VARIABLES = (*HOLDER_IDS, *AMOUNTS)
 _COMPARED = ("top_rssd", "top_rssd_next", "top_rssd_next_bankcnt")
 
 
@@ -36,33 +33,21 @@ def folder_to_reports(
 ) -> DataFrame:
     """``archives_to_reports`` between two folders. Per-quarter files in the output folder are part of the panel."""
     store = export.export_folder(spark, archive_dir, output_dir, conventions)
-    earlier = export.earlier_files(store, conventions).scan(dict.fromkeys(_REPORT_VARIABLES, "bigint"))
-    unexported = earlier.where("quarter_end IS NOT NULL").join(
-        export.suppliers(store), ["feed_id", "quarter_end"], "left_anti"
-    )
-    exported = _exported(store)
-    return write_reports(exported.union(unexported.selectExpr(*exported.columns)), store, cutoff, _FEED_BANK)
+    return write_reports(open_panel(spark, output_dir, conventions), store, cutoff)
 
 
 def archives_to_reports(source: MemberSource, store: Store, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
     """Export the quarters that aren't finished, then ``write_reports`` from the stored panel, all feeds pooled."""
     export.export_panel(source, store)
-    return write_reports(_exported(store), store, cutoff, _FEED_BANK)
-
+    return write_reports(exported_panel(store), store, cutoff)
 
-def _exported(store: Store) -> DataFrame:
-    variables = export.panel_variables(store).whole_numbers(*_REPORT_VARIABLES)
-    return export.read_panel(store).selectExpr("feed_id", *KEY, *variables)
 
-
-def write_reports(
-    panel: DataFrame, store: Store, cutoff: date = CONCENTRATION_CUTOFF, bank: Sequence[str] = ("cert",)
-) -> DataFrame:
+def write_reports(panel: DataFrame, store: Store, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
     """Replace the three reports together. Returns their headline figures, one row per date."""
     with store.transaction():
         summary = store.replace(SUMMARY, industry_summary(panel))
         concentration = store.replace(CONCENTRATION, deposit_hhi(panel, cutoff))
-        changes = store.replace(CHANGES, ownership_changes(panel, bank))
+        changes = store.replace(CHANGES, ownership_changes(panel, bank_columns(panel)))
     counts = changes.groupBy("callymd").agg(*exprs("count(*) AS changes"))
     figures = summary.join(concentration, "callymd", "left").join(counts, "callymd", "left")
     return figures.selectExpr(
@@ -72,7 +57,9 @@ def write_reports(
 
 def write_ownership_changes(panel: DataFrame, output_dir: str) -> DataFrame:
     """Save the change list of a panel, replacing any earlier one. Returns it as saved, by date and bank."""
-    return Store(panel.sparkSession, output_dir).replace(CHANGES, ownership_changes(panel)).orderBy(*KEY)
+    bank = bank_columns(panel)
+    saved = Store(panel.sparkSession, output_dir).replace(CHANGES, ownership_changes(panel, bank))
+    return saved.orderBy("callymd", *bank)
 
 
 def start_ownership_changes(panel: DataFrame, store: Store) -> None:
@@ -80,7 +67,7 @@ def start_ownership_changes(panel: DataFrame, store: Store) -> None:
     latest = _latest_date(panel)
     with store.transaction():
         store.drop(CHANGES)
-        store.append(CHANGES, ownership_changes(panel, latest=latest), divide_by="callymd")
+        store.append(CHANGES, ownership_changes(panel, bank_columns(panel), latest), divide_by="callymd")
         store.marks[_CHANGES_UP_TO] = latest and latest.isoformat()
 
 
@@ -96,7 +83,7 @@ def refresh_ownership_changes(panel: DataFrame, store: Store, changed_quarters:
     latest = max({*changed_quarters, *latest_before}, default=None)
     affected = {*changed_quarters, *neighbour_quarters(changed_quarters, -1), *(latest_before - {latest})}
     needed = affected | neighbour_quarters(affected, 1)
-    fresh = ownership_changes(panel.where(one_of("callymd", needed)), latest=latest)
+    fresh = ownership_changes(panel.where(one_of("callymd", needed)), bank_columns(panel), latest)
     old = store.read(CHANGES, affected)
     with store.transaction():
         store.replace_dates(CHANGES, fresh.where(one_of("callymd", affected)), affected)

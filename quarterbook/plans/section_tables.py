@@ -56,12 +56,11 @@ class SectionTables:
             self._append(section, rows)
 
     def append(self, section: str, rows: DataFrame, skip_overlap: bool = False) -> None:
-        """Append one batch; one whose keys are all stored changes nothing.
+        """Append one batch, numbered after the commit that brings it; one whose keys are all stored changes nothing.
 
         If only some are, raise ``DataCheckError`` or, with ``skip_overlap``, append the rows of the others.
         """
-        digest = rows.selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
-        batch = rows.selectExpr("*", f"{digest}L AS batch_id")
+        batch = rows.selectExpr("*", f"{self.store.version + 1}L AS batch_id")
         if skip_overlap:
             self.append_new_keys(section, batch)
             return
@@ -116,6 +115,8 @@ class SectionTables:
         members = source.members().selectExpr(*identity, "feed_id", "member_path", "section_name")
         if self.store.exists(MEMBER_LOG):
             members = rows_not_among(members, self.store.read(MEMBER_LOG), identity)
+            if members.isEmpty():
+                return
         permitted = one_of("section_name", self.sections)
         records = materialize(source.records(members.where(permitted).drop("delivered_at", "member_path")))
         header_problem = f"CASE WHEN {LACKS_A_KEY_NAME} THEN 'no_key_name' WHEN {REPEATS_A_NAME} THEN 'repeated_name' END"

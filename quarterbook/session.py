@@ -1,8 +1,9 @@
-"""A Spark session with settings that suit the jobs. No job depends on them for its result."""
+"""A Spark session that suits the jobs, and sizing work to the session at hand. No result depends on a setting."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -25,3 +28,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a large job over."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a table is read in fewer tasks than there are cores, as a few packed files are, however much they hold."""
+    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list paths in one task per core and not one per path, unless the session says otherwise."""
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

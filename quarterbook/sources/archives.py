@@ -18,7 +18,7 @@ from quarterbook.functions.paths import directory_name, member_kind, member_mont
 from quarterbook.functions.periods import parse_day, quarter_end
 from quarterbook.functions.sql import text_array
 from quarterbook.scratch import materialize
-from quarterbook.session import task_count
+from quarterbook.session import leaves_cores_idle, task_count
 from quarterbook.sources.csv_members import HEADER_SCHEMA, RECORD_SCHEMA, read_header, read_records, record_bytes
 from quarterbook.sources.expand import expand_rows
 from quarterbook.sources.files import content_or_location, list_files
@@ -32,9 +32,10 @@ FEED_QUARTER = ["feed_id", "quarter_end"]
 class MemberSource(ABC):
     """Anything that delivers data members."""
 
-    def __init__(self, spark: SparkSession, conventions: Conventions):
-        self.spark = spark
+    def __init__(self, files: DataFrame, conventions: Conventions):
+        self.spark = files.sparkSession
         self.conventions = conventions
+        self._files = files
 
     @abstractmethod
     def entries(self) -> DataFrame:
@@ -76,7 +77,8 @@ class MemberSource(ABC):
 
         A row has ``row_no``, ``date_text``, ``cert_text``, the parsed ``callymd`` and ``cert``, and ``cells``, a map
         from variable to text without the missing cells. Each member also gives one record without ``row_no``
-        that has its header ``names`` and its ``row_count``. The columns of ``members`` are repeated on both.
+        that has its header ``names``, its ``row_count`` and a null cell for each variable read. The columns of
+        ``members`` are repeated on both.
 
         Spark can't prune columns inside the scan, so name the variables needed: in ``variables`` for all
         members, or member by member in an array column ``wanted``.
@@ -101,6 +103,8 @@ class MemberSource(ABC):
         return self._spread(chosen)
 
     def _spread(self, parcels: DataFrame) -> DataFrame:
+        if leaves_cores_idle(self._files):
+            return parcels.repartition(self.spark.sparkContext.defaultParallelism, *MEMBER)
         return parcels.hint("rebalance", *MEMBER)
 
     def _classified(self, entries: DataFrame) -> DataFrame:
@@ -118,7 +122,7 @@ class Archives(MemberSource):
     """ZIP files, given as a table of ``archive_path``, ``feed_id``, ``delivered_at`` and ``zip_bytes`` or ``uri``."""
 
     def __init__(self, archives: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS):
-        super().__init__(archives.sparkSession, conventions)
+        super().__init__(archives, conventions)
         self._by_location = "zip_bytes" not in archives.columns
         self._archives = archives.selectExpr(
             "archive_path", "feed_id", "delivered_at", *content_or_location(archives, "zip_bytes")
@@ -154,8 +158,7 @@ class LooseMembers(MemberSource):
     """
 
     def __init__(self, files: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS):
-        super().__init__(files.sparkSession, conventions)
-        self._files = files
+        super().__init__(files, conventions)
 
     def entries(self) -> DataFrame:
         named = self._files.selectExpr(

@@ -111,7 +111,7 @@ def read_records(parcel: dict, wanted: Sequence[str] | None, missing: frozenset[
         cert_text = None if cert_place is None else record[cert_place]
         cells = [(name, cell) for name, place in variables if (cell := record[place]) not in missing]
         yield row_no, date_text, cert_text, cells, None, None
-    yield None, None, None, [], names, row_no
+    yield None, None, None, [(name, None) for name, _ in variables], names, row_no
 
 
 def record_bytes(record: tuple) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _ROW_BYTES = 256
 
 

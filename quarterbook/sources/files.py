@@ -1,8 +1,8 @@
 """Folders of files that tasks open by themselves, so that only the needed parts of a file are read.
 
 Each directory directly under such a folder is a feed. ``feed12`` and ``feed_id=12`` are feed 12, any other name
-is hashed into an id, and files lying in the folder itself are feed 0. A file counts as delivered when it was last
-modified. Copies of old deliveries can keep their time in a directory ``delivered_at=MICROSECONDS``.
+is hashed into an id, and files lying in the folder itself or in its ``pq`` are feed 0. A file counts as delivered when
+it was last modified. Copies of old deliveries can keep their time in a directory ``delivered_at=MICROSECONDS``.
 """
 
 import fnmatch
@@ -75,7 +75,7 @@ def describe_files(found: DataFrame, root: str) -> DataFrame:
         "regexp_replace(below, '^((feed_id|delivered_at)=-?[0-9]+/)*', '') AS file_path",
         """coalesce(
             try_cast(nullif(regexp_extract(below, '^feed(?:_id=)?(-?[0-9]+)/'), '') AS bigint),
-            IF(contains(below, '/'), xxhash64(substring_index(below, '/', 1)), 0)) AS feed_id""",
+            IF(below RLIKE '^(pq/)?[^/]*$', 0, xxhash64(substring_index(below, '/', 1)))) AS feed_id""",
         """coalesce(
             timestamp_micros(try_cast(nullif(regexp_extract(below, '(?:^|/)delivered_at=(-?[0-9]+)/'), '') AS bigint)),
             modified_at) AS delivered_at""",

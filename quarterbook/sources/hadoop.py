@@ -27,6 +27,10 @@ class HadoopFolder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._folder))
 
+    def has_any(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob."""
+        return len(self._fs.globStatus(self._child(pattern)) or ()) > 0
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

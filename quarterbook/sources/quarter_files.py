@@ -17,7 +17,7 @@ from quarterbook.functions.cells import CELL_TYPES, cell_as
 from quarterbook.functions.paths import quarter_of_file
 from quarterbook.functions.periods import parse_day
 from quarterbook.functions.sql import exprs, one_of, quoted
-from quarterbook.session import task_count
+from quarterbook.session import leaves_cores_idle, task_count
 from quarterbook.sources.expand import expand_rows
 from quarterbook.sources.files import content_or_location, list_files, open_file
 
@@ -31,6 +31,8 @@ class QuarterFiles:
     def __init__(self, files: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS):
         self.conventions = conventions
         self._by_location = "file_bytes" not in files.columns
+        if not self._by_location and leaves_cores_idle(files):
+            files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
         self._files = files.selectExpr("file_path", "feed_id", *content_or_location(files, "file_bytes"))
 
     @classmethod

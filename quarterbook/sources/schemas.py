@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.errors import RequestError
 from quarterbook.functions.cells import CELL_TYPES
+from quarterbook.functions.sql import quoted
 
 # Column names, in order, with their types in Spark's JSON form.
 Columns = dict[str, str | dict]
@@ -49,15 +50,18 @@ def widen(known: Columns, new: Columns) -> Columns:
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """``rows`` with its own columns spelled and typed as in ``columns``."""
-    own = columns_of(rows.schema)
-    if all(columns.get(name) == kind for name, kind in own.items()):
-        return rows
-    present = {name.lower() for name in own}
-    return rows.to(struct_of({name: kind for name, kind in columns.items() if name.lower() in present}))
+    """``rows`` with its own columns spelled and typed as in ``columns``. Only those that differ are touched."""
+    spellings, own = {name.lower(): name for name in columns}, columns_of(rows.schema)
+    if respelled := {name: spellings[name.lower()] for name in own if name not in columns}:
+        rows = rows.withColumnsRenamed(respelled)
+    own = {respelled.get(name, name): kind for name, kind in own.items()}
+    if retyped := struct_of({name: columns[name] for name in own if own[name] != columns[name]}):
+        rows = rows.withColumns({field.name: rows[quoted(field.name)].cast(field.dataType) for field in retyped})
+    return rows
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of several tables under their widened schema; a column that a table lacks is null."""
-    schema = struct_of(reduce(widen, (columns_of(table.schema) for table in tables)))
-    return reduce(DataFrame.union, (table.to(schema) for table in tables))
+    columns = reduce(widen, (columns_of(table.schema) for table in tables))
+    conformed = (conform(table, columns) for table in tables)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), conformed)

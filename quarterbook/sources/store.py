@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarterbook.errors import ConcurrentWriteError, RequestError
+from quarterbook.functions.sql import quoted
 from quarterbook.scratch import new_folder
+from quarterbook.session import batched_listing
 from quarterbook.sources.hadoop import HadoopFolder
 from quarterbook.sources.schemas import Columns, columns_of, conform, struct_of, widen
 from quarterbook.sources.tables import escape_glob
@@ -100,13 +102,13 @@ class Store:
         paths_by_types = defaultdict(list)
         for write in table["writes"]:
             paths_by_types[tuple(sorted(write["narrower"].items()))] += self._paths(name, write, dates)
-        schema = struct_of(table["columns"])
+        columns = table["columns"]
         scans = [
-            self._scan(name, struct_of(table["columns"] | dict(narrower)), paths).to(schema)
+            conform(self._scan(name, columns | dict(narrower), paths), columns)
             for narrower, paths in paths_by_types.items()
             if paths
         ]
-        return reduce(DataFrame.union, scans) if scans else self.no_rows(schema)
+        return reduce(DataFrame.union, scans) if scans else self.no_rows(struct_of(columns))
 
     def no_rows(self, schema: StructType | str) -> DataFrame:
         """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -131,7 +133,11 @@ class Store:
 
     def append_unseen(self, name: str, rows: DataFrame, identity: list[str]) -> None:
         """Add the rows whose ``identity`` the table lacks, so that a log stays the same when a job is run again."""
-        self.append(name, rows.join(self.read(name), identity, "left_anti") if self.exists(name) else rows)
+        if self.exists(name):
+            rows = rows.join(self.read(name), identity, "left_anti")
+            if rows.isEmpty():
+                return
+        self.append(name, rows)
 
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
@@ -169,14 +175,20 @@ class Store:
             filled = bool(write["dates"])
         else:
             rows.write.parquet(path, compression="zstd")
-            filled = not self._scan(name, rows.schema, [path]).isEmpty()
+            filled = not self._scan(name, columns_of(rows.schema), [path]).isEmpty()
         if filled:
             table["writes"].append(write)
         return [_date_of(label) for label in write["dates"]]
 
-    def _scan(self, name: str, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name.lower()}")
-        return reader.parquet(*map(escape_glob, paths))
+    def _scan(self, name: str, columns: Columns, paths: list[str]) -> DataFrame:
+        reader, column = self.spark.read.schema(struct_of(columns)), self._table(name)["divide_by"]
+        if not column:
+            return reader.parquet(*map(escape_glob, paths))
+        with batched_listing(self.spark):
+            rows = reader.option("basePath", f"{self.folder}/{name.lower()}").parquet(*map(escape_glob, paths))
+        # Spark moves the dividing column to the end; this puts it back.
+        leading = [quoted(name) for name in list(columns)[: list(columns).index(column) + 1]]
+        return rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, `write-id`)")
 
     def _paths(self, name: str, write: dict, dates: Dates | None) -> list[str]:
         column, folder = self._table(name)["divide_by"], self._write_folder(name, write)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
 from quarterbook.plans.export import ingest_first_sound
+from quarterbook.session import batched_listing
 from quarterbook.sources.archives import Archives
 from quarterbook.sources.files import describe_files
 from quarterbook.sources.hadoop import HadoopFolder
@@ -26,7 +27,8 @@ def landing_archives(
     options = {"pathGlobFilter": f"{conventions.prefix}*.zip", "recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
     if files_per_lot:
         options["maxFilesPerTrigger"] = files_per_lot
-    files = spark.readStream.load(escape_glob(root), format="binaryFile", schema=_FILE_SCHEMA, **options)
+    with batched_listing(spark):
+        files = spark.readStream.load(escape_glob(root), format="binaryFile", schema=_FILE_SCHEMA, **options)
     found = files.selectExpr("path AS uri", "modificationTime AS modified_at")
     return describe_files(found, root).withColumnRenamed("file_path", "archive_path")
 

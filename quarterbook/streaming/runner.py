@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterbook.session import batched_listing
 from quarterbook.sources.store import Dates, Store
 
 # A quarter whose rows are spread over more writes than this is written anew as one.
@@ -34,10 +35,10 @@ def apply_stream(
                 store.marks[mark] = lot_no
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.folder}/_streams/{name}")
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with batched_listing(store.spark):
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    if not every:
+        query.awaitTermination()
     return query
 
 

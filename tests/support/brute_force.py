@@ -268,6 +268,27 @@ class BruteForce:
                 problem = "mixed_dates" if len(set(days)) > 1 else "wrong_date"
                 yield d.archive, d.quarter, len(days), off, len(set(days)), problem
 
+    def members_per_quarter(self):
+        for d in self.deliveries:
+            size, paths = sum(m.size for m in d.members), ",".join(m.path for m in d.members)
+            yield d.feed, d.quarter, d.archive, d.arrival[0], len(d.members), size, paths
+
+    def check_deliveries(self):
+        for row in self.table("report_archives"):
+            if not zipfile.is_zipfile(io.BytesIO(row["zip_bytes"])):
+                yield row["feed_id"], row["archive_path"], None, "unreadable_archive"
+        for d in self.deliveries:
+            keys = [(member.ordinal, *key) for member in d.members for key, _ in member.rows]
+            good = [key for key in keys if None not in key]
+            faults = {
+                "repeated_name": any(len(set(member.names)) < len(member.names) for member in d.members),
+                "no_key_name": not all(member.has_keys for member in d.members),
+                "bad_key": len(good) < len(keys),
+                "repeated_key": len(set(good)) < len(good),
+                "wrong_date": any(day not in (None, d.quarter) for _, day, _ in keys),
+            }
+            yield from ((d.feed, d.archive, d.quarter, fault) for fault, found in faults.items() if found)
+
     def shadowed_variable_conflicts(self):
         for delivery in self.exported:
             for member in delivery.members:

@@ -14,11 +14,12 @@ QUERIES = [
     operators.member_encodings,
     operators.archive_cells,
     operators.scan_quarter_files,
-    operators.infer_variable_types,
     operators.profile_wide_variables,
     operators.schema_drift,
     operators.pending_quarters,
     operators.request_quarters,
+    operators.members_per_quarter,
+    operators.check_deliveries,
     operators.check_report_dates,
     operators.check_member_headers,
     operators.shadowed_variable_conflicts,
@@ -31,6 +32,7 @@ QUERIES = [
     plans.append_batches_strict,
     plans.load_quarter,
     plans.load_range,
+    plans.infer_variable_types,
     plans.resolve_request_columns,
     plans.serve_load_requests,
     analytics.ownership_networks,
