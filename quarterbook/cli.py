@@ -157,7 +157,7 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
 
 
 def _export_outcome(store: Store) -> DataFrame:
-    _note("Unreadable archives", store.read(export.UNREADABLE_ARCHIVES))
+    _note("Unreadable archives", export.unreadable_archives(store))
     _note("Rejected deliveries", export.rejected_deliveries(store))
     return export.suppliers(store)
 

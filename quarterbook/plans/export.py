@@ -28,6 +28,7 @@ from quarterbook.operators.skew import slice_by_date
 from quarterbook.operators.wide import OWN_COLUMNS, StoredVariables, at_least, spread_cells, storage_types
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import FEED_QUARTER, Archives, MemberSource, data_rows
+from quarterbook.sources.hadoop import HadoopFolder
 from quarterbook.sources.quarter_files import QuarterFiles
 from quarterbook.sources.store import Store
 
@@ -35,6 +36,14 @@ PANEL = "panel"
 DELIVERIES = "deliveries"
 UNREADABLE_ARCHIVES = "unreadable_archives"
 
+# What the tables look like before anything has been delivered.
+_ORIGIN = "archive_path string, delivered_at timestamp"
+_BARE_SCHEMAS = {
+    PANEL: f"feed_id bigint, callymd date, cert bigint, {_ORIGIN}",
+    DELIVERIES: f"feed_id bigint, quarter_end date, {_ORIGIN}, status string, faults array<string>",
+    UNREADABLE_ARCHIVES: f"feed_id bigint, {_ORIGIN}, reason string",
+}
+
 _ARRIVAL = "struct(delivered_at, archive_path)"
 _HAS_REISSUES = "panel_has_reissues"
 
@@ -54,6 +63,7 @@ def export_folder(
 
 def earlier_files(store: Store, conventions: Conventions = DEFAULT_CONVENTIONS) -> QuarterFiles:
     """The per-quarter files that lie in a store's folder beside its tables."""
+    HadoopFolder(store.spark, store.folder).create()
     return QuarterFiles.in_folder(store.spark, store.folder, conventions, skip=(PANEL, "_commits", *store.names()))
 
 
@@ -96,7 +106,7 @@ def apply_reissues(source: MemberSource, store: Store) -> None:
 
 def read_panel(store: Store) -> DataFrame:
     """The exported panel as it stands."""
-    panel = store.read(PANEL)
+    panel = _read(store, PANEL)
     if not store.marks.get(_HAS_REISSUES):
         return panel
     superseded = _stored(store).join(suppliers(store), DELIVERY_COLUMNS, "left_anti")
@@ -116,10 +126,15 @@ def suppliers(store: Store) -> DataFrame:
 
 def rejected_deliveries(store: Store) -> DataFrame:
     """The faulty deliveries, with their faults as the ``reasons``."""
-    rejected = store.read(DELIVERIES).where("status = 'rejected'")
+    rejected = _read(store, DELIVERIES).where("status = 'rejected'")
     return rejected.selectExpr(*FEED_QUARTER, "archive_path", "array_join(faults, ',') AS reasons")
 
 
+def unreadable_archives(store: Store) -> DataFrame:
+    """The archives whose entry list couldn't be read, with the ``reason``."""
+    return _read(store, UNREADABLE_ARCHIVES)
+
+
 def stored_quarters(store: Store, *amounts: str) -> DataFrame:
     """Per stored feed and quarter: its supplier, its ``row_count`` and the sums of some whole-number variables."""
     rows = read_panel(store).selectExpr(
@@ -154,10 +169,12 @@ def _with_totals(quarters: DataFrame, rows: DataFrame, amounts: Sequence[str]) -
     return quarters.join(sums, FEED_QUARTER, "left").selectExpr(*quarters.columns, *figures)
 
 
+def _read(store: Store, name: str) -> DataFrame:
+    return store.read(name) if store.exists(name) else store.no_rows(_BARE_SCHEMAS[name])
+
+
 def _stored(store: Store) -> DataFrame:
-    if not store.exists(DELIVERIES):
-        return store.no_rows("feed_id bigint, quarter_end date, archive_path string, delivered_at timestamp")
-    return store.read(DELIVERIES).where("status = 'stored'").selectExpr(*DELIVERY_COLUMNS)
+    return _read(store, DELIVERIES).where("status = 'stored'").selectExpr(*DELIVERY_COLUMNS)
 
 
 def _for_open_quarters(deliveries: DataFrame, store: Store) -> DataFrame:

@@ -14,11 +14,15 @@ class HadoopFolder:
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(self._folder).toString()
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._fs.mkdirs(self._folder)
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, for as long as the application runs."""
         if self._fs.exists(self._folder):
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._folder)
+        self.create()
         self._fs.deleteOnExit(self._folder)
 
     def names(self) -> list[str]:

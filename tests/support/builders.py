@@ -65,3 +65,22 @@ def put(folder: Path, path: str, content: bytes) -> Path:
     target.parent.mkdir(parents=True, exist_ok=True)
     target.write_bytes(content)
     return target
+
+
+def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
+    """The size and time of every file under a folder."""
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
+def section(end: date, variables: str, rows: Mapping[int, str]) -> str:
+    """The CSV text of one section: comma-separated variable names, and each bank's comma-separated cells."""
+    return f"CERT,CALLYMD,{variables}\n" + "".join(f"{cert},{end},{cells}\n" for cert, cells in rows.items())
+
+
+def archive_table(spark: SparkSession, archives: Mapping[str, bytes], first_hour: int = 0) -> DataFrame:
+    """Archives of feed 1, delivered an hour apart in the given order."""
+    rows = (
+        {"archive_path": path, "feed_id": 1, "delivered_at": moment(hour), "zip_bytes": content}
+        for hour, (path, content) in enumerate(archives.items(), first_hour)
+    )
+    return table(spark, "report_archives", rows)

@@ -9,8 +9,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+import quarterbook
 from quarterbook.sources.tables import SCHEMAS
 
+STATEMENTS = {path.stem: path for path in sorted(Path(quarterbook.__file__).parent.glob("*/sql/*.sql"))}
+
 
 def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows of a result, in its own order."""
@@ -26,6 +29,11 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
+def statement(query: str) -> str:
+    """The SQL that states what a query returns."""
+    return STATEMENTS[query].read_text()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:

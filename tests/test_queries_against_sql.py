@@ -1,21 +1,16 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
-from importlib import import_module
-from pathlib import Path
-
 import pytest
 
-import quarterbook
-from tests.support.compare import assert_same_rows, run_sql
+from quarterbook.cli import QUERIES
+from tests.support.compare import STATEMENTS, assert_same_rows, run_sql, statement
 
-STATEMENTS = sorted(Path(quarterbook.__file__).parent.glob("*/sql/*.sql"))
 ORDERED = {"industry_summary", "deposit_hhi", "ownership_changes"}
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_query_equals_its_sql(spark, data_dir, statement):
-    query = getattr(import_module(f"quarterbook.{statement.parents[1].name}.queries"), statement.stem)
-    actual, expected = query(spark, data_dir), run_sql(data_dir, statement.read_text())
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(spark, data_dir, name):
+    actual, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name))
     assert actual.columns == expected.column_names
     assert expected.num_rows > 0
-    assert_same_rows(actual, expected, ordered=statement.stem in ORDERED)
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
