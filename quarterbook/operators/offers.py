@@ -27,23 +27,27 @@ def judge_offers(
 
     An offer is accepted if ``overlap_keys`` is 0. The keys of ``rows`` must be filled.
     """
-    claims = rows.groupBy("offer", *key).agg(*exprs("count(*) AS row_count"))
-    if stored_keys is None:
-        claims = claims.selectExpr("*", "CAST(NULL AS boolean) AS stored")
-    else:
-        claims = join_lookup(claims, stored_keys.selectExpr(*key).distinct().selectExpr("*", "true AS stored"), key)
-    claims = materialize(claims)
-    open_claims = rows_not_among(claims, claims.where("stored"), ["offer"]).selectExpr("offer", *key)
+    claims = materialize(rows.groupBy("offer", *key).agg(*exprs("count(*) AS row_count")))
+    disputed = materialize(join_lookup(claims.drop("row_count"), _disputed_keys(claims, stored_keys, key), key, "inner"))
+    open_claims = rows_not_among(disputed, disputed.where("stored"), ["offer"]).drop("stored")
     accepted = _accepted_offers(open_claims, key, sweep_claims)
-    owners = claims.join(accepted, "offer", "left_semi").selectExpr(*key, "offer AS owner")
-    offers = claims.join(owners, list(key), "left").groupBy("offer")
-    return offers.agg(
-        *exprs(
-            "sum(row_count) AS row_count", "count(*) AS batch_keys", "count_if(stored OR owner < offer) AS overlap_keys"
-        )
+    owners = disputed.join(accepted, "offer", "left_semi").selectExpr(*key, "offer AS owner")
+    lost = disputed.join(owners, list(key), "left").where("stored OR owner < offer")
+    tallies = claims.selectExpr("offer", "row_count", "false AS lost").union(lost.selectExpr("offer", "0", "true"))
+    return tallies.groupBy("offer").agg(
+        *exprs("sum(row_count) AS row_count", "count_if(NOT lost) AS batch_keys", "count_if(lost) AS overlap_keys")
     )
 
 
+def _disputed_keys(claims: DataFrame, stored_keys: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The offered keys that are ``stored`` or offered again. Only these, usually few, can decide anything."""
+    mentions = claims.selectExpr(*key, "false AS stored")
+    if stored_keys is not None:
+        mentions = mentions.union(stored_keys.selectExpr(*key, "true"))
+    keys = mentions.groupBy(*key).agg(*exprs("count_if(NOT stored) AS offers", "bool_or(stored) AS stored"))
+    return keys.where("offers > IF(stored, 0, 1)").drop("offers")
+
+
 def _accepted_offers(claims: DataFrame, key: Sequence[str], sweep_claims: int) -> DataFrame:
     """Alternate two exact steps until no claim is open.
 

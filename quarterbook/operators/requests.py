@@ -17,6 +17,7 @@ from quarterbook.operators.checks import LACKS_A_KEY_NAME
 from quarterbook.operators.keys import rows_among, rows_with_unique_key
 from quarterbook.operators.skew import join_lookup
 from quarterbook.operators.variables import HEADER_VARIABLES
+from quarterbook.session import task_count
 from quarterbook.sources.archives import FEED_QUARTER, MEMBER
 
 FEED_VARIABLE = [*FEED_QUARTER, "var_name"]
@@ -101,23 +102,35 @@ def variable_holders(members: DataFrame) -> DataFrame:
     return variables.groupBy(*FEED_VARIABLE).agg(*exprs("collect_list(member_no) AS holders"))
 
 
-def fetch_cells(holders: DataFrame, rows: DataFrame, asker: Sequence[str] = ()) -> DataFrame:
-    """One row per asker, feed, quarter and kept key, with ``cells``, a map from asked variable to text or null.
+def plan_answers(holders: DataFrame, asker: Sequence[str] = ()) -> DataFrame:
+    """From the rows of ``variable_holders`` that each asker wants to one row per asker, feed and quarter.
 
-    ``holders`` are the rows of ``variable_holders`` that each asker wants. A bank's rows are gathered once,
-    however many ask for them; the answers fan out from there and are never shuffled.
+    It names the ``contributors``, and maps each variable to the one that supplies it (``suppliers``).
     """
-    plans = holders.groupBy(*asker, *FEED_QUARTER).agg(
+    return holders.groupBy(*asker, *FEED_QUARTER).agg(
         *exprs(
             "array_distinct(flatten(collect_list(holders))) AS contributors",
             "map_from_entries(collect_list(struct(var_name, array_min(holders)))) AS suppliers",
         )
     )
+
+
+def gather_banks(rows: DataFrame) -> DataFrame:
+    """One row per feed, quarter and key, mapping each member that has the key exactly once to its cells (``held``)."""
     unique = rows_with_unique_key(rows.selectExpr(*MEMBER_ROW_KEY, "cells"), MEMBER_ROW_KEY)
-    banks = unique.groupBy(*FEED_QUARTER, *KEY).agg(
-        *exprs("map_from_entries(collect_list(struct(member_no, cells))) AS held")
-    )
-    kept = join_lookup(banks, plans, FEED_QUARTER, "inner").where("size(array_except(contributors, map_keys(held))) = 0")
+    # A fixed number of tasks, since Spark would size them by these rows and not by the answers made from them.
+    banks = unique.repartition(task_count(rows.sparkSession), *FEED_QUARTER, *KEY).groupBy(*FEED_QUARTER, *KEY)
+    return banks.agg(*exprs("map_from_entries(collect_list(struct(member_no, cells))) AS held"))
+
+
+def fetch_cells(plans: DataFrame, banks: DataFrame) -> DataFrame:
+    """One row per plan and kept key, with ``cells``, a map from each asked variable to its text or null.
+
+    A bank's rows are gathered once, however many ask for them; the answers fan out from there and are never shuffled.
+    """
+    in_every_member = "size(array_except(contributors, map_keys(held))) = 0"
+    kept = join_lookup(banks, plans, FEED_QUARTER, "inner").where(in_every_member)
     return kept.selectExpr(
-        *asker, *FEED_QUARTER, *KEY, "transform_values(suppliers, (name, member) -> held[member][name]) AS cells"
+        "* EXCEPT (held, contributors, suppliers)",
+        "transform_values(suppliers, (name, member) -> held[member][name]) AS cells",
     )

@@ -11,10 +11,18 @@ from quarterbook.functions.sql import literal
 # Outside the largest N groups, no group can hold more than one N-th of all rows.
 LARGEST_GROUPS = 10_000
 
+BROADCAST_ENTRIES = 2_000_000
+
 SMALLEST_SLICE_BYTES = 4 << 20
 LARGEST_SLICE_BYTES = 512 << 20
 
 
+def broadcast_if_small(table: DataFrame, entries: str = "1") -> DataFrame:
+    """Mark a written table for broadcast if its rows hold few enough ``entries`` in all. This runs a count."""
+    size = table.selectExpr(f"coalesce(sum({entries}), 0)").first()[0]
+    return F.broadcast(table) if size <= BROADCAST_ENTRIES else table
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to an aggregate in such a way that adaptive execution can split a hot key.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import quarter_index, shift_quarters
 from quarterbook.functions.sql import exprs
+from quarterbook.session import task_count
 
 BANK = ("cert",)
 
@@ -101,9 +102,11 @@ def join_by_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
 def presence_grid(panel: DataFrame) -> DataFrame:
     """Every observed date for every observed bank, ``present`` where the bank reported.
 
-    Each bank fills in its own missing dates, so the grid is never joined or shuffled.
+    Each bank fills in its own missing dates, so the grid is never joined or shuffled. The number of tasks is fixed
+    because Spark would size them by their input, which is far smaller than the grid.
     """
-    banks = panel.groupBy("cert").agg(*exprs("collect_list(callymd) AS reported")).withColumn("dates", all_dates(panel))
+    histories = panel.repartition(task_count(panel.sparkSession), "cert").groupBy("cert")
+    banks = histories.agg(*exprs("collect_list(callymd) AS reported")).withColumn("dates", all_dates(panel))
     cells = banks.selectExpr(
         "cert", "size(reported) AS reports", "posexplode_outer(array_union(reported, dates)) AS (place, callymd)"
     )

@@ -26,7 +26,8 @@ from quarterbook.operators.deliveries import (
 )
 from quarterbook.operators.skew import slice_by_date
 from quarterbook.operators.wide import OWN_COLUMNS, StoredVariables, at_least, spread_cells, storage_types
-from quarterbook.scratch import materialize
+from quarterbook.scratch import materialize, scratch_scope
+from quarterbook.session import concurrently
 from quarterbook.sources.archives import FEED_QUARTER, Archives, MemberSource, data_rows
 from quarterbook.sources.hadoop import HadoopFolder
 from quarterbook.sources.quarter_files import QuarterFiles
@@ -130,6 +131,11 @@ def rejected_deliveries(store: Store) -> DataFrame:
     return rejected.selectExpr(*FEED_QUARTER, "archive_path", "array_join(faults, ',') AS reasons")
 
 
+def log_unreadable(source: MemberSource, store: Store) -> None:
+    """Record the source's unreadable archives, once each."""
+    store.append_unseen(UNREADABLE_ARCHIVES, source.unreadable(), ["archive_path", "delivered_at"])
+
+
 def unreadable_archives(store: Store) -> DataFrame:
     """The archives whose entry list couldn't be read, with the ``reason``."""
     return _read(store, UNREADABLE_ARCHIVES)
@@ -193,8 +199,8 @@ def _apply(
     choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Check the candidates not seen before, store the chosen ones among the sound, and record what became of each."""
-    with store.transaction():
-        store.append_unseen(UNREADABLE_ARCHIVES, source.unreadable(), ["archive_path", "delivered_at"])
+    with scratch_scope(), store.transaction():
+        log_unreadable(source, store)
         if store.exists(DELIVERIES):
             candidates = candidates.join(store.read(DELIVERIES), DELIVERY_COLUMNS, "left_anti")
             if candidates.isEmpty():
@@ -206,9 +212,12 @@ def _apply(
             picks = materialize(choose(chosen.verdicts()))
             chosen = chosen.only(picks)
             verdicts = checked.verdicts().join(picks.selectExpr("*", "true AS chosen"), DELIVERY_COLUMNS, "left")
-        _append_reports(store, chosen, source.conventions)
         status = "CASE WHEN faults IS NOT NULL THEN 'rejected' WHEN chosen THEN 'stored' ELSE 'passed_over' END"
-        store.append(DELIVERIES, verdicts.selectExpr(*DELIVERY_COLUMNS, f"{status} AS status", "faults"))
+        concurrently(
+            store.spark,
+            lambda: _append_reports(store, chosen, source.conventions),
+            lambda: store.append(DELIVERIES, verdicts.selectExpr(*DELIVERY_COLUMNS, f"{status} AS status", "faults")),
+        )
 
 
 def _append_reports(store: Store, deliveries: CheckedDeliveries, conventions: Conventions) -> None:

@@ -16,7 +16,7 @@ from quarterbook.functions.periods import parse_period, quarter_end, quarter_ran
 from quarterbook.functions.sql import exprs, literal, one_of, quoted
 from quarterbook.operators import requests as asking
 from quarterbook.operators.keys import rows_among, rows_set_aside
-from quarterbook.operators.skew import join_lookup
+from quarterbook.operators.skew import broadcast_if_small, join_lookup
 from quarterbook.operators.variables import infer_variable_types
 from quarterbook.operators.wide import column_name, storage_types
 from quarterbook.scratch import materialize
@@ -116,20 +116,21 @@ def _load(source: MemberSource, quarters: list[date], variables: Variables) -> L
     types = {name.upper(): kind for name, kind in given.items() if name.upper() not in KEY_NAMES}
     if not types:
         raise RequestError("no variable was asked for")
-    in_range = source.members().where(f"closes_quarter AND {one_of('quarter_end', quarters)}")
-    offered = asking.offered_variables(source.headers(in_range.selectExpr(*MEMBER, *FEED_QUARTER)))
+    in_range = source.extract(f"closes_quarter AND {one_of('quarter_end', quarters)}")
+    offered = asking.offered_variables(in_range.headers())
     members = materialize(asking.members_to_read(offered.where(one_of("var_name", types))))
     holders = asking.variable_holders(members)
     found_names, found_quarters = holders.selectExpr("collect_set(var_name)", "collect_set(quarter_end)").first()
     _require_known(source, set(types) - set(found_names))
 
-    records = materialize(source.records(members))
+    records = materialize(in_range.records(members))
     if None in types.values():
         inferred = storage_types(records, source.conventions.text_variables).get("", {})
         types = {name: kind or inferred.get(name, "string") for name, kind in types.items()}
     columns = (f"{cell_as(f'cells[{literal(name)}]', types[name])} AS {quoted(column_name(name))}" for name in types)
+    answers = asking.fetch_cells(asking.plan_answers(holders), asking.gather_banks(data_rows(records)))
     return Loaded(
-        reports=asking.fetch_cells(holders, data_rows(records)).selectExpr(*FEED_QUARTER, *KEY, *columns),
+        reports=answers.selectExpr(*FEED_QUARTER, *KEY, *columns),
         set_aside=_set_aside(records),
         quarters_without_members=sorted(set(quarters) - set(found_quarters)),
     )
@@ -176,14 +177,15 @@ class LoadRequests:
     def serve(self) -> "Served":
         """Read the contributing members and answer every request."""
         members = materialize(asking.members_to_read(self._needed))
-        rows = materialize(data_rows(self._source.records(members)).selectExpr(*asking.MEMBER_ROW_KEY, "cells"))
+        banks = materialize(asking.gather_banks(data_rows(self._source.records(members))))
         wanted = join_lookup(self._asked, asking.variable_holders(members), asking.FEED_VARIABLE, "inner")
-        answers = asking.fetch_cells(wanted, rows, ["request_id"])
+        plans = materialize(asking.plan_answers(wanted, ["request_id"]))
+        answers = asking.fetch_cells(broadcast_if_small(plans, "size(contributors) + size(suppliers)"), banks)
         cells = answers.selectExpr("request_id", "quarter_end", *KEY, "explode_outer(cells) AS (var_name, text_value)")
-        return Served(cells.selectExpr("*", f"{number('text_value')} AS number_value"), self._unserved(wanted, answers))
+        return Served(cells.selectExpr("*", f"{number('text_value')} AS number_value"), self._unserved(plans, answers))
 
-    def _unserved(self, wanted: DataFrame, answers: DataFrame) -> DataFrame:
-        stages = wanted.selectExpr("request_id", "false AS answered").union(answers.selectExpr("request_id", "true"))
+    def _unserved(self, plans: DataFrame, answers: DataFrame) -> DataFrame:
+        stages = plans.selectExpr("request_id", "false AS answered").union(answers.selectExpr("request_id", "true"))
         reached = stages.groupBy("request_id").agg(*exprs("bool_or(answered) AS answered"))
         unserved = self._parsed.join(reached, "request_id", "left").where("answered IS NOT TRUE")
         return unserved.selectExpr(

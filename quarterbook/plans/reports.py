@@ -13,6 +13,7 @@ from quarterbook.functions.periods import neighbour_quarters
 from quarterbook.functions.sql import exprs, one_of
 from quarterbook.plans import export
 from quarterbook.plans.panels import bank_columns, exported_panel, open_panel
+from quarterbook.session import concurrently
 from quarterbook.sources.archives import MemberSource
 from quarterbook.sources.store import Store
 
@@ -45,9 +46,12 @@ def archives_to_reports(source: MemberSource, store: Store, cutoff: date = CONCE
 def write_reports(panel: DataFrame, store: Store, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
     """Replace the three reports together. Returns their headline figures, one row per date."""
     with store.transaction():
-        summary = store.replace(SUMMARY, industry_summary(panel))
-        concentration = store.replace(CONCENTRATION, deposit_hhi(panel, cutoff))
-        changes = store.replace(CHANGES, ownership_changes(panel, bank_columns(panel)))
+        summary, concentration, changes = concurrently(
+            store.spark,
+            lambda: store.replace(SUMMARY, industry_summary(panel)),
+            lambda: store.replace(CONCENTRATION, deposit_hhi(panel, cutoff)),
+            lambda: store.replace(CHANGES, ownership_changes(panel, bank_columns(panel))),
+        )
     counts = changes.groupBy("callymd").agg(*exprs("count(*) AS changes"))
     figures = summary.join(concentration, "callymd", "left").join(counts, "callymd", "left")
     return figures.selectExpr(

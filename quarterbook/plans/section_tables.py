@@ -1,7 +1,7 @@
 """One growing table per section, guarded so that no report is stored twice."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +9,12 @@ from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
 from quarterbook.errors import DataCheckError, RequestError
 from quarterbook.functions.sql import exprs, literal, one_of
 from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME
-from quarterbook.operators.keys import key_filled, rows_not_among
+from quarterbook.operators.keys import key_filled
 from quarterbook.operators.offers import judge_offers
 from quarterbook.operators.wide import StoredVariables, at_least, spread_cells, storage_types
-from quarterbook.scratch import materialize
+from quarterbook.plans.export import log_unreadable
+from quarterbook.scratch import materialize, scratch_scope
+from quarterbook.session import concurrently
 from quarterbook.sources.archives import MEMBER, Archives, MemberSource, data_rows, header_rows
 from quarterbook.sources.store import Store
 
@@ -20,6 +22,7 @@ MEMBER_LOG = "member_log"
 SET_ASIDE_ROWS = "set_aside_rows"
 
 _FEED_KEY = ["feed_id", *KEY]
+_HEADER_PROBLEM = f"CASE WHEN {LACKS_A_KEY_NAME} THEN 'no_key_name' WHEN {REPEATS_A_NAME} THEN 'repeated_name' END"
 _OFFER_STATUS = """CASE
     WHEN overlap_keys <=> batch_keys THEN 'already_stored' WHEN overlap_keys > 0 THEN 'refused' ELSE 'appended'
 END"""
@@ -113,33 +116,13 @@ class SectionTables:
         """
         identity = [*MEMBER, "delivered_at"]
         members = source.members().selectExpr(*identity, "feed_id", "member_path", "section_name")
-        if self.store.exists(MEMBER_LOG):
-            members = rows_not_among(members, self.store.read(MEMBER_LOG), identity)
-            if members.isEmpty():
-                return
-        permitted = one_of("section_name", self.sections)
-        records = materialize(source.records(members.where(permitted).drop("delivered_at", "member_path")))
-        header_problem = f"CASE WHEN {LACKS_A_KEY_NAME} THEN 'no_key_name' WHEN {REPEATS_A_NAME} THEN 'repeated_name' END"
-        problems = header_rows(records).selectExpr(*MEMBER, f"{header_problem} AS problem").where("problem IS NOT NULL")
-        rows = data_rows(records).join(problems, MEMBER, "left_anti")
-        log = materialize(
-            members.join(problems, MEMBER, "left")
-            .join(self._judge_members(rows.where(key_filled())), MEMBER, "left")
-            .selectExpr("*", f"IF({permitted}, problem, 'unknown_section') AS refusal")
-            .selectExpr(
-                *members.columns,
-                f"IF(refusal IS NULL, {_OFFER_STATUS}, 'refused') AS status",
-                "IF(overlap_keys BETWEEN 1 AND batch_keys - 1, 'overlap', refusal) AS reason",
-                "batch_keys",
-                "overlap_keys",
-            )
-        )
-        accepted = records.join(log.where("status = 'appended'"), MEMBER, "left_semi")
-        bad = rows.where(f"NOT {key_filled()}").selectExpr("* EXCEPT (callymd, cert)", "'bad_key' AS reason")
-        with self.store.transaction():
-            self._append_records(accepted.where(f"row_no IS NULL OR {key_filled()}"), source.conventions)
-            self.store.append(MEMBER_LOG, log)
-            self.store.append(SET_ASIDE_ROWS, bad)
+        with scratch_scope(), self.store.transaction():
+            log_unreadable(source, self.store)
+            if self.store.exists(MEMBER_LOG):
+                members = members.join(self.store.read(MEMBER_LOG), identity, "left_anti")
+                if members.isEmpty():
+                    return
+            self._load(source, members.selectExpr("*", f"({one_of('section_name', self.sections)}) IS TRUE AS known"))
 
     def summary(self) -> DataFrame:
         """Per table loaded from members, feed and date: its rows, its banks and its filled values."""
@@ -157,6 +140,30 @@ class SectionTables:
             *exprs("count(*) AS row_count", "count(DISTINCT cert) AS bank_count", "sum(filled) AS filled_values")
         )
 
+    def _load(self, source: MemberSource, members: DataFrame) -> None:
+        records = materialize(source.records(members.where("known").selectExpr(*MEMBER, "feed_id", "section_name")))
+        problems = header_rows(records).selectExpr(*MEMBER, f"{_HEADER_PROBLEM} AS problem").dropna()
+        rows = data_rows(records).join(problems, MEMBER, "left_anti")
+        judged = self._judge_members(rows.where(key_filled()))
+        log = materialize(
+            members.join(problems, MEMBER, "left")
+            .join(judged, MEMBER, "left")
+            .selectExpr(
+                "* EXCEPT (known, problem)",
+                f"IF(known AND problem IS NULL, {_OFFER_STATUS}, 'refused') AS status",
+                """CASE WHEN NOT known THEN 'unknown_section'
+                    WHEN overlap_keys BETWEEN 1 AND batch_keys - 1 THEN 'overlap' ELSE problem END AS reason""",
+            )
+        )
+        accepted = records.join(log.where("status = 'appended'"), MEMBER, "left_semi")
+        keyless = rows.where(f"NOT {key_filled()}").drop(*KEY)
+        concurrently(
+            self.store.spark,
+            lambda: self._append_records(accepted.where(f"row_no IS NULL OR {key_filled()}"), source.conventions),
+            lambda: self.store.append(MEMBER_LOG, log),
+            lambda: self.store.append(SET_ASIDE_ROWS, keyless.selectExpr("*", "'bad_key' AS reason")),
+        )
+
     def _judge_members(self, rows: DataFrame) -> DataFrame:
         key = ["section_name", *_FEED_KEY]
         stored = [
@@ -168,11 +175,14 @@ class SectionTables:
         return judged.selectExpr("offer.*", "batch_keys", "overlap_keys")
 
     def _append_records(self, records: DataFrame, conventions: Conventions) -> None:
-        for section, types in storage_types(records, conventions.text_variables, "section_name").items():
+        def append(section: str, types: dict[str, str]) -> None:
             rows = data_rows(records).where(f"section_name = {literal(section)}")
             ordered = rows.selectExpr(*_FEED_KEY, "archive_path", "cells").sortWithinPartitions(*KEY)
             self.store.append(section, spread_cells(ordered, at_least(types, self.store.columns(section))))
 
+        tables = storage_types(records, conventions.text_variables, "section_name")
+        concurrently(self.store.spark, *(partial(append, *table) for table in tables.items()))
+
     def _stored_keys(self, section: str, offered: DataFrame, key: Sequence[str] = KEY) -> DataFrame | None:
         """The stored keys within the dates on offer; Parquet's statistics spare reading the others."""
         if not self.exists(section):

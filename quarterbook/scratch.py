@@ -2,12 +2,16 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import QuarterbookError
-from quarterbook.sources.hadoop import HadoopFolder
+from quarterbook.sources.hadoop import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,12 +25,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """Make a folder of a new name inside the shared folder. It is removed when the application ends."""
-    folder = HadoopFolder(spark, f"{shared_folder(spark)}/quarterbook-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Make a folder inside the shared one. It lasts until the end of the ``scratch_scope`` or of the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables that the block makes when it ends. For jobs whose results are all in a store by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 

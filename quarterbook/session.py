@@ -1,8 +1,11 @@
 """A Spark session that suits the jobs, and sizing work to the session at hand. No result depends on a setting."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -16,8 +19,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -35,14 +36,47 @@ def leaves_cores_idle(table: DataFrame) -> bool:
     return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, list paths in one task per core and not one per path."""
+    tasks = spark.sparkContext.defaultParallelism
+    return _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, keep all cores busy even on little data. For writes that spend their time creating files."""
+    return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+
+
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list paths in one task per core and not one per path, unless the session says otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None):
+def _unless_set(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    if spark.conf.get(setting, None):
         yield
         return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        spark.conf.unset(setting)
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Submit independent Spark jobs together, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. If one fails, the others still finish before the error is raised.
+    """
+    outcomes = [Future() for _ in actions]
+
+    def run(action: Callable, outcome: Future) -> None:
+        try:
+            outcome.set_result(action())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    threads = [
+        InheritableThread(copy_context().run, args=(run, *job), session=spark) for job in zip(actions, outcomes)
+    ]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    return [outcome.result(timeout=0) for outcome in outcomes]

@@ -32,9 +32,10 @@ FEED_QUARTER = ["feed_id", "quarter_end"]
 class MemberSource(ABC):
     """Anything that delivers data members."""
 
-    def __init__(self, files: DataFrame, conventions: Conventions):
+    def __init__(self, files: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS, by_location: bool = False):
         self.spark = files.sparkSession
         self.conventions = conventions
+        self.by_location = by_location
         self._files = files
 
     @abstractmethod
@@ -69,7 +70,7 @@ class MemberSource(ABC):
 
         Rows are not parsed, unless to give ``row_count``. ``problem`` tells why a member can't be unpacked.
         """
-        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER, "member_path", "section_name", "closes_quarter"])
+        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER, "member_path", "section_name"], parsing=count_rows)
         return expand_rows(chosen, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
 
     def records(self, members: DataFrame | None = None, variables: Sequence[str] | None = None) -> DataFrame:
@@ -83,7 +84,7 @@ class MemberSource(ABC):
         Spark can't prune columns inside the scan, so name the variables needed: in ``variables`` for all
         members, or member by member in an array column ``wanted``.
         """
-        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER])
+        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER], parsing=True)
         if "wanted" not in chosen.columns:
             wanted = "CAST(NULL AS array<string>)" if variables is None else text_array(dict.fromkeys(variables))
             chosen = chosen.withColumn("wanted", F.expr(wanted))
@@ -94,18 +95,23 @@ class MemberSource(ABC):
             f"{whole_number('cert_text')} AS cert",
         )
 
-    def _choose(self, members: DataFrame | None, default_columns: list[str]) -> DataFrame:
+    def extract(self, condition: str) -> "MemberSource":
+        """The data members that meet a condition, cut out once, so that further scans don't read the other members."""
+        return _Extract(materialize(self._parcels().where(f"kind = 'data' AND ({condition})")), self)
+
+    def _choose(self, members: DataFrame | None, default_columns: list[str], parsing: bool) -> DataFrame:
         parcels = self._parcels().where("kind = 'data'")
         if members is None:
             chosen = parcels.selectExpr(*default_columns, "parcel")
         else:
             chosen = parcels.selectExpr(*MEMBER, "parcel").join(members, MEMBER)
-        return self._spread(chosen)
-
-    def _spread(self, parcels: DataFrame) -> DataFrame:
+        if self.by_location:
+            # These parcels are mere addresses; sized by their bytes, they would all end up in one task.
+            return chosen.repartition(task_count(self.spark), *MEMBER)
         if leaves_cores_idle(self._files):
-            return parcels.repartition(self.spark.sparkContext.defaultParallelism, *MEMBER)
-        return parcels.hint("rebalance", *MEMBER)
+            return chosen.repartition(self.spark.sparkContext.defaultParallelism, *MEMBER)
+        # Parsing is slow enough to be worth a shuffle that breaks up large archives; mere unpacking is not.
+        return chosen.hint("rebalance", *MEMBER) if parsing else chosen
 
     def _classified(self, entries: DataFrame) -> DataFrame:
         kinds = entries.selectExpr("*", f"{member_kind('member_path', self.conventions.prefix)} AS kind")
@@ -122,8 +128,7 @@ class Archives(MemberSource):
     """ZIP files, given as a table of ``archive_path``, ``feed_id``, ``delivered_at`` and ``zip_bytes`` or ``uri``."""
 
     def __init__(self, archives: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS):
-        super().__init__(archives, conventions)
-        self._by_location = "zip_bytes" not in archives.columns
+        super().__init__(archives, conventions, by_location="zip_bytes" not in archives.columns)
         self._archives = archives.selectExpr(
             "archive_path", "feed_id", "delivered_at", *content_or_location(archives, "zip_bytes")
         )
@@ -144,12 +149,6 @@ class Archives(MemberSource):
         produce = partial(list_entries, parcels=parcels)
         return self._classified(expand_rows(self._archives, ["content", "uri"], produce, ENTRY_SCHEMA, entry_bytes))
 
-    def _spread(self, parcels: DataFrame) -> DataFrame:
-        if self._by_location:
-            # These parcels are mere addresses; sized by their bytes, they would all end up in one task.
-            return parcels.repartition(task_count(self.spark), *MEMBER)
-        return super()._spread(parcels)
-
 
 class LooseMembers(MemberSource):
     """Unpacked members, given as a table of ``file_path``, ``feed_id`` and ``csv_text``.
@@ -157,9 +156,6 @@ class LooseMembers(MemberSource):
     A feed's files of one quarter form a delivery, in the order of their paths.
     """
 
-    def __init__(self, files: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS):
-        super().__init__(files, conventions)
-
     def entries(self) -> DataFrame:
         named = self._files.selectExpr(
             "file_path",
@@ -180,6 +176,17 @@ class LooseMembers(MemberSource):
         return self._files.selectExpr("file_path", f"{parcel} AS parcel").join(self.manifest, "file_path", "left")
 
 
+class _Extract(MemberSource):
+    def __init__(self, parcels: DataFrame, origin: MemberSource):
+        super().__init__(parcels, origin.conventions, origin.by_location)
+
+    def entries(self) -> DataFrame:
+        return self._files.drop("parcel")
+
+    def _parcels(self) -> DataFrame:
+        return self._files
+
+
 def data_rows(records: DataFrame) -> DataFrame:
     """The rows among ``MemberSource.records``."""
     return records.where("row_no IS NOT NULL").drop("names", "row_count")

@@ -18,13 +18,6 @@ class HadoopFolder:
         """Create the folder unless it exists."""
         self._fs.mkdirs(self._folder)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, for as long as the application runs."""
-        if self._fs.exists(self._folder):
-            raise FileExistsError(self.path)
-        self.create()
-        self._fs.deleteOnExit(self._folder)
-
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it doesn't exist."""
         if not self._fs.exists(self._folder):
@@ -55,3 +48,17 @@ class HadoopFolder:
 
     def _child(self, name: str):
         return self._path_class(self._folder, name)
+
+
+class TemporaryFolder(HadoopFolder):
+    """A folder of a random name that this object creates. No other kind of path is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/quarterbook-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._fs.cancelDeleteOnExit(self._folder)
+        self._fs.delete(self._folder, True)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from quarterbook.errors import ConcurrentWriteError, RequestError
 from quarterbook.functions.sql import quoted
 from quarterbook.scratch import new_folder
-from quarterbook.session import batched_listing
+from quarterbook.session import batched_listing, small_tasks
 from quarterbook.sources.hadoop import HadoopFolder
 from quarterbook.sources.schemas import Columns, columns_of, conform, struct_of, widen
 from quarterbook.sources.tables import escape_glob
@@ -169,14 +169,15 @@ class Store:
         if column:
             # Unlike a repartition by date, a rebalance splits a large quarter over many tasks.
             rows = rows if arranged else rows.hint("rebalance", column)
-            rows.write.parquet(path, partitionBy=column, compression="zstd")
+            with small_tasks(rows.sparkSession):
+                rows.write.parquet(path, partitionBy=column, compression="zstd")
             entries = HadoopFolder(self.spark, path).names()
             write["dates"] = [entry.partition("=")[2] for entry in entries if "=" in entry]
-            filled = bool(write["dates"])
+            counts = bool(write["dates"])
         else:
             rows.write.parquet(path, compression="zstd")
-            filled = not self._scan(name, columns_of(rows.schema), [path]).isEmpty()
-        if filled:
+            counts = not table["writes"] or not self._scan(name, columns_of(rows.schema), [path]).isEmpty()
+        if counts:
             table["writes"].append(write)
         return [_date_of(label) for label in write["dates"]]
 

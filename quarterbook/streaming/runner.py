@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterbook.scratch import scratch_scope
 from quarterbook.session import batched_listing
 from quarterbook.sources.store import Dates, Store
 
@@ -30,15 +31,15 @@ def apply_stream(
         mark = f"stream {name} {lot.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         store.refresh()
         if lot_no > store.marks.get(mark, -1):
-            with store.transaction():
+            with scratch_scope(), store.transaction():
                 apply_lot(lot)
                 store.marks[mark] = lot_no
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.folder}/_streams/{name}")
     with batched_listing(store.spark):
         query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-    if not every:
-        query.awaitTermination()
+        if not every:
+            query.awaitTermination()
     return query
 
 

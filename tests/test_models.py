@@ -186,8 +186,12 @@ def test_planted_misfilings_are_found_and_nothing_else(spark):
     rows[4, quarter(2009, 7)]["eqtanr"] = 95.0
     for amount in ("asset", "depdom", "lnlsnet", "eq"):
         rows[1, quarter(2009, 10)][amount] *= 1000
-        for number in range(5, 11):
-            rows[5, quarter(2009, number)][amount] *= 4
+    rows[6, quarter(2009, 4)] |= {"eq": -rows[6, quarter(2009, 4)]["asset"] // 4, "eqtanr": None}
+    # A merger and a bank that takes no deposits are no errors.
+    for number in range(1, 11):
+        rows[7, quarter(2009, number)]["depdom"] = 0
+        for amount in ("asset", "depdom", "lnlsnet", "eq"):
+            rows[5, quarter(2009, number)][amount] *= 4 if number > 4 else 1
 
     found = {row.cert: row for row in unusual_reports(table(spark, "call_reports", rows.values())).collect()}
 
@@ -197,6 +201,7 @@ def test_planted_misfilings_are_found_and_nothing_else(spark):
         2: (quarter(2009, 3), "negative_amount"),
         3: (quarter(2009, 1), "parts_exceed_assets"),
         4: (quarter(2009, 7), "capital_ratio_disagrees"),
+        6: (quarter(2009, 4), "unlike_peers"),
     }
-    assert found[0].expected_asset == pytest.approx(true_asset, rel=0.1)
-    assert [row.score_rank for row in sorted(found.values(), key=lambda row: -row.score)] == [1, 2, 3, 4, 5]
+    assert found[0].usual_asset == pytest.approx(true_asset, rel=0.1)
+    assert [row.score_rank for row in sorted(found.values(), key=lambda row: -row.score)] == [1, 2, 3, 4, 5, 6]

@@ -2,7 +2,9 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +14,7 @@ from quarterbook.errors import QuarterbookError
 from quarterbook.operators.deliveries import side_by_side
 from quarterbook.operators.ranking import with_ranks
 from quarterbook.operators.skew import join_group_figures, join_lookup, slice_by_date
-from quarterbook.scratch import shared_folder
+from quarterbook.scratch import materialize, scratch_scope, shared_folder
 
 ANALYSES = sorted(name for name, query in QUERIES.items() if query.__module__ == analytics.__name__)
 
@@ -101,3 +103,11 @@ def test_a_cluster_must_name_its_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(QuarterbookError, match="spark.checkpoint.dir"):
             shared_folder(session(master, None))
+
+
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        passing = materialize(spark.range(3))
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
