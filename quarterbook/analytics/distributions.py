@@ -27,7 +27,7 @@ _ESTIMATES = (
 
 
 def peer_percentiles(panel: DataFrame) -> DataFrame:
-    """Each report's exact standing in assets, deposits and capital: the percentage of its date's values not above it."""
+    """Each report's exact standing in assets, deposits and capital: the percentage of its peers not above it."""
     measures = ["asset", "depdom", "eqtanr"]
     values = panel.selectExpr(*KEY, "asset", "depdom", f"{without_nan('eqtanr')} AS eqtanr")
     standings = (f"{percent(f'{name}_at_most', f'{name}_peers')} AS {name}_pct" for name in measures)
@@ -43,7 +43,8 @@ def approx_size_quantiles(panel: DataFrame, percentiles: Sequence[int] = PERCENT
         for amount in AMOUNTS
     )
     dates = panel.groupBy("callymd").agg(*exprs(f"array({sketches}) AS measures"))
-    estimates = dates.selectExpr("callymd", "inline(measures)").selectExpr("*", "posexplode(estimates) AS (at, estimate)")
+    measures = dates.selectExpr("callymd", "inline(measures)")
+    estimates = measures.selectExpr("*", "posexplode(estimates) AS (at, estimate)")
     pct = f"array({', '.join(map(str, percentiles))})[at] AS pct"
     return estimates.selectExpr("callymd", "measure_name", pct, "value_count", "estimate")
 

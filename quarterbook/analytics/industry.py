@@ -65,6 +65,7 @@ def size_class_transitions(panel: DataFrame) -> DataFrame:
     classed = with_quarter_no(year_ends).selectExpr("*", f"{SIZE_CLASS} AS from_class")
     moved = classed.selectExpr("*", f"coalesce({quarters_away('from_class', 4)}, 'gone') AS to_class")
     moves = moved.groupBy("callymd", "from_class", "to_class").agg(*exprs("count(*) AS bank_count"))
-    known = moves.withColumn("dates", all_dates(year_ends)).where(f"array_contains(dates, {shift_quarters('callymd', 4)})")
+    next_year_reported = f"array_contains(dates, {shift_quarters('callymd', 4)})"
+    known = moves.withColumn("dates", all_dates(year_ends)).where(next_year_reported)
     share = percent("bank_count", "sum(bank_count) OVER (PARTITION BY callymd, from_class)")
-    return known.selectExpr("year(callymd) AS report_year", "from_class", "to_class", "bank_count", f"{share} AS share_pct")
+    return known.selectExpr("year(callymd) AS report_year", "* EXCEPT (callymd, dates)", f"{share} AS share_pct")

@@ -89,7 +89,8 @@ def bank_survival(panel: DataFrame) -> DataFrame:
     exposed = "sum(exits + censored) OVER (PARTITION BY entry_decade ORDER BY age_quarters DESC) AS exposed"
     up_to_age = Window.partitionBy("entry_decade").orderBy("age_quarters")
     survival = F.product(F.expr("(exposed - exits) / exposed")).over(up_to_age)
-    return ages.selectExpr("entry_decade", "age_quarters", exposed, "exits", "censored").withColumn("survival", survival)
+    curves = ages.selectExpr("entry_decade", "age_quarters", exposed, "exits", "censored")
+    return curves.withColumn("survival", survival)
 
 
 def name_changes(panel: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def name_changes(panel: DataFrame) -> DataFrame:
 
 
 def bank_growth(panel: DataFrame) -> DataFrame:
-    """Each report's growth in assets and deposits over one and four calendar quarters, and its trailing year's income."""
+    """Each report's growth in assets and deposits over one and four calendar quarters, and its trailing income."""
     rates = (
         f"{growth(amount, f'{amount}_{label}')} AS {amount}_{label}"
         for amount in ("asset", "depdom")
@@ -128,7 +129,7 @@ def bank_growth(panel: DataFrame) -> DataFrame:
 
 
 def low_capital_outcomes(panel: DataFrame, level: float = CLOSURE_LEVEL) -> DataFrame:
-    """The banks whose tangible equity ratio ever fell to ``level``, and whether they ``recovered``, ``exited`` or neither."""
+    """The banks whose tangible equity ratio ever fell to ``level``: ``recovered``, ``exited`` or still ``open``."""
     low, healthy = (f"{without_nan('eqtanr')} {comparison} {float(level)}D" for comparison in ("<=", ">"))
     banks = panel.groupBy("cert").agg(
         *exprs(

@@ -111,7 +111,8 @@ def ownership_spells(panel: DataFrame) -> DataFrame:
 
 def holder_flows(panel: DataFrame) -> DataFrame:
     """Per year of arrival, the banks, assets and deposits that move from one known top holder to another."""
-    moves = with_next_quarter(with_top_holder(panel, "asset", "depdom"), ["top_rssd"]).where("top_rssd != top_rssd_next")
+    owners = with_top_holder(panel, "asset", "depdom")
+    moves = with_next_quarter(owners, ["top_rssd"]).where("top_rssd != top_rssd_next")
     flow = exprs(
         f"year({shift_quarters('callymd', 1)}) AS move_year", "top_rssd AS from_holder", "top_rssd_next AS to_holder"
     )

@@ -68,7 +68,8 @@ def score(panel: DataFrame, store: Store, after: date) -> DataFrame:
     probability = f"1 / (1 + exp(-{LinearModel.load(store, MODEL).score()}))"
     later = _examples(recent).where(f"callymd > {literal(after)}")
     with store.transaction():
-        scores = store.replace(SCORES, later.selectExpr(*KEY, "exited", f"{probability} AS exit_probability", "capital"))
+        rows = later.selectExpr(*KEY, "exited", f"{probability} AS exit_probability", "capital")
+        scores = store.replace(SCORES, rows)
         store.replace(QUALITY, quality(scores))
     return scores.drop("capital")
 

@@ -77,7 +77,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch], days: list[int], width: int
     for batch in batches:
         lengths = batch["history"].value_lengths().to_numpy()
         entries = batch["history"].flatten().flatten().to_numpy().reshape(-1, width + 1)
-        bank, date, values = np.repeat(np.arange(len(lengths)), lengths), np.searchsorted(days, entries[:, 0]), entries[:, 1:]
+        bank = np.repeat(np.arange(len(lengths)), lengths)
+        date, values = np.searchsorted(days, entries[:, 0]), entries[:, 1:]
         within = values - (np.add.reduceat(values, np.cumsum(lengths) - lengths) / lengths[:, None])[bank]
         present = np.zeros((len(lengths), dates))
         present[bank, date] = 1
@@ -95,7 +96,8 @@ def _solve(products: np.ndarray, dates: int, raw_squares: np.ndarray) -> np.ndar
     if not (raw_squares.all() and np.isfinite(products).all()):
         return None
     across = products[:dates, dates:]
-    left = products[dates:, dates:] - across.T @ np.linalg.pinv(products[:dates, :dates], 1e-12, hermitian=True) @ across
+    inverse = np.linalg.pinv(products[:dates, :dates], 1e-12, hermitian=True)
+    left = products[dates:, dates:] - across.T @ inverse @ across
     terms, scale = left[:-1, :-1], np.sqrt(raw_squares)
     if np.linalg.eigvalsh(terms / np.outer(scale, scale)).min() < _NEGLIGIBLE:
         return None

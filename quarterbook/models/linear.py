@@ -31,7 +31,8 @@ class LinearModel:
     def save(self, store: Store, name: str) -> None:
         """Store the model as a table of ``term`` and ``weight``, replacing any earlier one."""
         terms = {_INTERCEPT: self.intercept, **self.weights}
-        store.replace(name, store.spark.createDataFrame(pa.table({"term": list(terms), "weight": list(terms.values())})))
+        table = pa.table({"term": list(terms), "weight": list(terms.values())})
+        store.replace(name, store.spark.createDataFrame(table))
 
     @classmethod
     def load(cls, store: Store, name: str) -> "LinearModel":

@@ -57,7 +57,7 @@ def _nearest(centres: np.ndarray) -> str:
         " + ".join(f"({share} - {at!r}D) * ({share} - {at!r}D)" for share, at in zip(SHARES, centre))
         for centre in centres.tolist() or [[0.0] * len(SHARES)]
     )
-    choices = (f"named_struct('distance', {distance}, 'peer_group', {group})" for group, distance in enumerate(distances))
+    choices = (f"named_struct('distance', {gap}, 'peer_group', {group})" for group, gap in enumerate(distances))
     return f"array_min(array({', '.join(choices)}))"
 
 

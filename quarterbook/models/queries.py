@@ -10,7 +10,7 @@ from quarterbook.models import peer_groups as peers
 from quarterbook.sources.store import scratch_store
 from quarterbook.sources.tables import read_table
 
-# Models learn from the reports up to this day and are judged on the later ones.
+# Models learn from the reports up to this day and are tested on the later ones.
 TRAINING_CUTOFF = date(2011, 7, 21)
 
 

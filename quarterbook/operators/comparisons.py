@@ -54,7 +54,7 @@ def reissue_differences(source: MemberSource) -> DataFrame:
     """
     reissued = first_deliveries(source.members()).where("delivery_count > 1").selectExpr(*FEED_QUARTER)
     sound = CheckedDeliveries.read(source, source.members().join(reissued, FEED_QUARTER, "left_semi")).sound()
-    deliveries = sound.verdicts().selectExpr(*FEED_QUARTER, "archive_path")
+    deliveries = sound.outcomes().selectExpr(*FEED_QUARTER, "archive_path")
     bases = deliveries.groupBy(*FEED_QUARTER).agg(*exprs("min(archive_path) AS base_path"))
     pairs = deliveries.join(bases, FEED_QUARTER).where("archive_path != base_path")
     reports = side_by_side(data_rows(sound.kept_records()), [*DELIVERY, *KEY])

@@ -127,10 +127,10 @@ class CheckedDeliveries:
         headers = header_rows(records)
         later_copies = header_cells(headers).where("NOT is_key AND NOT is_first_copy")
         shadowed = later_copies.groupBy(*MEMBER).agg(*exprs("collect_set(col_name) AS shadowed"))
-        judged = headers.drop("names").join(delivery_faults(records), DELIVERY, "left").join(shadowed, MEMBER, "left")
-        return cls(records, materialize(judged))
+        members = headers.drop("names").join(delivery_faults(records), DELIVERY, "left").join(shadowed, MEMBER, "left")
+        return cls(records, materialize(members))
 
-    def verdicts(self) -> DataFrame:
+    def outcomes(self) -> DataFrame:
         """One row per delivery, with its ``faults``."""
         return self.members.groupBy(*DELIVERY_COLUMNS).agg(*exprs("first(faults) AS faults"))
 

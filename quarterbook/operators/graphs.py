@@ -43,7 +43,11 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         open_before, still_open = still_open, walks.where("NOT ended").count()
         if still_open in (0, open_before):
             return walks.selectExpr(
-                *scope, "node", "IF(ended, target, NULL) AS root", "IF(ended, hops, NULL) AS hops", "NOT ended AS in_cycle"
+                *scope,
+                "node",
+                "IF(ended, target, NULL) AS root",
+                "IF(ended, hops, NULL) AS hops",
+                "NOT ended AS in_cycle",
             )
 
 

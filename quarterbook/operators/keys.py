@@ -22,7 +22,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 def rows_with_unique_key(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The rows whose key is filled and occurs once.
 
-    As an aggregate, this shrinks a much repeated key before the shuffle and leaves the rows ready for a join on the key.
+    As an aggregate, this shrinks a much repeated key before the shuffle and leaves the rows ready for a join.
     """
     others = [f"first({quoted(name)}) AS {quoted(name)}" for name in rows.columns if name.lower() not in key]
     counted = rows.where(key_filled(key)).groupBy(*key).agg(*exprs("count(*) AS _copies", *others))

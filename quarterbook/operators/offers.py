@@ -20,7 +20,7 @@ from quarterbook.scratch import materialize
 SWEEP_CLAIMS = 200_000
 
 
-def judge_offers(
+def decide_offers(
     rows: DataFrame, stored_keys: DataFrame | None, key: Sequence[str], sweep_claims: int = SWEEP_CLAIMS
 ) -> DataFrame:
     """One row per offer: its ``row_count``, its distinct ``batch_keys`` and the ``overlap_keys`` stored at its turn.
@@ -28,7 +28,8 @@ def judge_offers(
     An offer is accepted if ``overlap_keys`` is 0. The keys of ``rows`` must be filled.
     """
     claims = materialize(rows.groupBy("offer", *key).agg(*exprs("count(*) AS row_count")))
-    disputed = materialize(join_lookup(claims.drop("row_count"), _disputed_keys(claims, stored_keys, key), key, "inner"))
+    disputed_keys = _disputed_keys(claims, stored_keys, key)
+    disputed = materialize(join_lookup(claims.drop("row_count"), disputed_keys, key, "inner"))
     open_claims = rows_not_among(disputed, disputed.where("stored"), ["offer"]).drop("stored")
     accepted = _accepted_offers(open_claims, key, sweep_claims)
     owners = disputed.join(accepted, "offer", "left_semi").selectExpr(*key, "offer AS owner")

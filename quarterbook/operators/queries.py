@@ -69,7 +69,8 @@ def pending_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters that an export has yet to write, and the archive that supplies each."""
     archives = _archives(spark, data_dir)
     members = archives.entries().where("kind = 'data'")
-    return deliveries.pending_quarters(members, _quarter_files(spark, data_dir).inventory(), archives.conventions.prefix)
+    files = _quarter_files(spark, data_dir).inventory()
+    return deliveries.pending_quarters(members, files, archives.conventions.prefix)
 
 
 def request_quarters(spark: SparkSession, data_dir: str) -> DataFrame:

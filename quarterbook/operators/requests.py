@@ -44,7 +44,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_quarters(parsed: DataFrame, prefix: str = DEFAULT_CONVENTIONS.prefix) -> DataFrame:
-    """One row per request and quarter with ``status`` ``ok``; one that is ``unreadable`` or ``empty`` if it has none."""
+    """One row per request and quarter, with ``status`` ``ok``. A request without any is ``unreadable`` or ``empty``."""
     quarters = parsed.selectExpr("*", f"explode_outer({quarter_range('first_day', 'last_day')}) AS quarter_end")
     return quarters.selectExpr(
         "request_id",

@@ -207,16 +207,16 @@ def _apply(
                 return
         checked = CheckedDeliveries.read(source, candidates)
         chosen = checked.sound()
-        verdicts = checked.verdicts().selectExpr("*", "true AS chosen")
+        outcomes = checked.outcomes().selectExpr("*", "true AS chosen")
         if choose:
-            picks = materialize(choose(chosen.verdicts()))
+            picks = materialize(choose(chosen.outcomes()))
             chosen = chosen.only(picks)
-            verdicts = checked.verdicts().join(picks.selectExpr("*", "true AS chosen"), DELIVERY_COLUMNS, "left")
+            outcomes = checked.outcomes().join(picks.selectExpr("*", "true AS chosen"), DELIVERY_COLUMNS, "left")
         status = "CASE WHEN faults IS NOT NULL THEN 'rejected' WHEN chosen THEN 'stored' ELSE 'passed_over' END"
         concurrently(
             store.spark,
             lambda: _append_reports(store, chosen, source.conventions),
-            lambda: store.append(DELIVERIES, verdicts.selectExpr(*DELIVERY_COLUMNS, f"{status} AS status", "faults")),
+            lambda: store.append(DELIVERIES, outcomes.selectExpr(*DELIVERY_COLUMNS, f"{status} AS status", "faults")),
         )
 
 

@@ -79,7 +79,7 @@ def _financial_table(spark: SparkSession, data_dir: str) -> SectionTables:
 
 
 def append_batches_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the batches to the ``fts`` table, each whole or not at all; the verdict on each."""
+    """Offer the batches to the ``fts`` table, each whole or not at all; the outcome of each."""
     return _financial_table(spark, data_dir).append_whole_batches("fts", read_table(spark, data_dir, "fts_batches"))
 
 

@@ -10,7 +10,7 @@ from quarterbook.errors import DataCheckError, RequestError
 from quarterbook.functions.sql import exprs, literal, one_of
 from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME
 from quarterbook.operators.keys import key_filled
-from quarterbook.operators.offers import judge_offers
+from quarterbook.operators.offers import decide_offers
 from quarterbook.operators.wide import StoredVariables, at_least, spread_cells, storage_types
 from quarterbook.plans.export import log_unreadable
 from quarterbook.scratch import materialize, scratch_scope
@@ -68,9 +68,9 @@ class SectionTables:
             self.append_new_keys(section, batch)
             return
         with self.store.transaction():
-            verdict = self.append_whole_batches(section, batch).first()
-            if verdict and verdict.status == "refused":
-                raise DataCheckError(f"{verdict.overlap_keys} of {verdict.batch_keys} keys are already in {section}")
+            outcome = self.append_whole_batches(section, batch).first()
+            if outcome and outcome.status == "refused":
+                raise DataCheckError(f"{outcome.overlap_keys} of {outcome.batch_keys} keys are already in {section}")
 
     def append_whole_batches(self, section: str, batches: DataFrame) -> DataFrame:
         """Offer batches by ascending ``batch_id``, appending each only if none of its keys is stored at its turn.
@@ -80,11 +80,11 @@ class SectionTables:
         """
         keyed = batches.where(key_filled())
         offers = keyed.selectExpr("batch_id AS offer", *KEY)
-        judged = judge_offers(offers, self._stored_keys(section, keyed), KEY).withColumnRenamed("offer", "batch_id")
-        verdicts = materialize(
+        decided = decide_offers(offers, self._stored_keys(section, keyed), KEY).withColumnRenamed("offer", "batch_id")
+        outcomes = materialize(
             batches.selectExpr("batch_id")
             .distinct()
-            .join(judged, "batch_id", "left")
+            .join(decided, "batch_id", "left")
             .selectExpr(
                 "batch_id",
                 f"{_OFFER_STATUS} AS status",
@@ -93,8 +93,8 @@ class SectionTables:
                 "IF(overlap_keys = 0, row_count, 0) AS rows_appended",
             )
         )
-        self._take(section, batches, keyed.join(verdicts.where("status = 'appended'"), "batch_id", "left_semi"))
-        return verdicts
+        self._take(section, batches, keyed.join(outcomes.where("status = 'appended'"), "batch_id", "left_semi"))
+        return outcomes
 
     def append_new_keys(self, section: str, batches: DataFrame) -> None:
         """Offer batches by ascending ``batch_id``, appending from each the rows whose key is not yet stored.
@@ -144,10 +144,10 @@ class SectionTables:
         records = materialize(source.records(members.where("known").selectExpr(*MEMBER, "feed_id", "section_name")))
         problems = header_rows(records).selectExpr(*MEMBER, f"{_HEADER_PROBLEM} AS problem").dropna()
         rows = data_rows(records).join(problems, MEMBER, "left_anti")
-        judged = self._judge_members(rows.where(key_filled()))
+        decided = self._decide_members(rows.where(key_filled()))
         log = materialize(
             members.join(problems, MEMBER, "left")
-            .join(judged, MEMBER, "left")
+            .join(decided, MEMBER, "left")
             .selectExpr(
                 "* EXCEPT (known, problem)",
                 f"IF(known AND problem IS NULL, {_OFFER_STATUS}, 'refused') AS status",
@@ -164,15 +164,15 @@ class SectionTables:
             lambda: self.store.append(SET_ASIDE_ROWS, keyless.selectExpr("*", "'bad_key' AS reason")),
         )
 
-    def _judge_members(self, rows: DataFrame) -> DataFrame:
+    def _decide_members(self, rows: DataFrame) -> DataFrame:
         key = ["section_name", *_FEED_KEY]
         stored = [
             self._stored_keys(section, rows, _FEED_KEY).selectExpr(f"{literal(section)} AS section_name", "*")
             for section in filter(self.exists, self.sections)
         ]
         offers = rows.selectExpr("struct(archive_path, ordinal) AS offer", *key)
-        judged = judge_offers(offers, reduce(DataFrame.union, stored) if stored else None, key)
-        return judged.selectExpr("offer.*", "batch_keys", "overlap_keys")
+        decided = decide_offers(offers, reduce(DataFrame.union, stored) if stored else None, key)
+        return decided.selectExpr("offer.*", "batch_keys", "overlap_keys")
 
     def _append_records(self, records: DataFrame, conventions: Conventions) -> None:
         def append(section: str, types: dict[str, str]) -> None:

@@ -8,7 +8,8 @@ WITH winners AS (
     SELECT callymd, cert, rssdid, rssdhcd, rssdhcr, asset, depdom, eq
     FROM call_reports ANTI JOIN winners USING (callymd, cert)
 ), panels AS (
-    SELECT 'old' AS panel, callymd, cert, coalesce(nullif(rssdhcr, 0), nullif(rssdhcd, 0), nullif(rssdid, 0)) AS top_rssd
+    SELECT
+        'old' AS panel, callymd, cert, coalesce(nullif(rssdhcr, 0), nullif(rssdhcd, 0), nullif(rssdid, 0)) AS top_rssd
     FROM call_reports
     UNION ALL
     SELECT 'new', callymd, cert, coalesce(nullif(rssdhcr, 0), nullif(rssdhcd, 0), nullif(rssdid, 0)) FROM amended

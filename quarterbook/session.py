@@ -32,7 +32,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a table is read in fewer tasks than there are cores, as a few packed files are, however much they hold."""
+    """Whether a table is read in fewer tasks than there are cores, as well packed files may be."""
     return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
 
 

@@ -12,6 +12,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,13 +44,15 @@ class Store:
         self._commits = HadoopFolder(spark, f"{folder}/_commits")
         self.folder = self._commits.path.removesuffix("/_commits")
         self._in_transaction = False
+        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with the last commit."""
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        state = json.loads(self._commits.read_text(commits[-1])) if commits else {}
+        while self._commits.has_any(_commit_name(self.version + 1)):
+            self.version += 1
+        state = json.loads(self._commits.read_text(_commit_name(self.version))) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.marks: dict = state.get("marks", {})
 
@@ -63,7 +66,7 @@ class Store:
         try:
             yield
             if self._state() != before:
-                if not self._commits.create_text(f"{self.version + 1:012d}.json", self._state()):
+                if not self._commits.create_text(_commit_name(self.version + 1), self._state()):
                     raise ConcurrentWriteError(f"{self.folder} was changed by another job; run this one again")
                 self.version += 1
         except BaseException:
@@ -163,6 +166,14 @@ class Store:
             if not set(self.append(name, rows)) <= set(dates):
                 raise RequestError(f"some rows for table {name!r} lie outside the dates that they replace")
 
+    def compact(self, name: str, most_writes: int) -> None:
+        """Write anew, as one, an undivided table or the dates of a divided one that are spread over too many writes."""
+        table = self._table(name)
+        if not table["divide_by"] and len(table["writes"]) > most_writes:
+            self.replace(name, self.read(name))
+        if scattered := [day for day, writes in self.writes_per_date(name).items() if writes > most_writes]:
+            self.replace_dates(name, self.read(name, scattered), scattered)
+
     def _write(self, name: str, rows: DataFrame, arranged: bool) -> Dates:
         table, write = self._table(name), {"id": uuid.uuid4().hex, "narrower": {}, "dates": []}
         column, path = table["divide_by"], self._write_folder(name, write)
@@ -188,7 +199,7 @@ class Store:
         with batched_listing(self.spark):
             rows = reader.option("basePath", f"{self.folder}/{name.lower()}").parquet(*map(escape_glob, paths))
         # Spark moves the dividing column to the end; this puts it back.
-        leading = [quoted(name) for name in list(columns)[: list(columns).index(column) + 1]]
+        leading = [*map(quoted, takewhile(lambda other: other != column, columns)), column]
         return rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, `write-id`)")
 
     def _paths(self, name: str, write: dict, dates: Dates | None) -> list[str]:
@@ -214,6 +225,10 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark))
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _label_of(day: date | None) -> str:
     return _NULL_PARTITION if day is None else day.isoformat()
 

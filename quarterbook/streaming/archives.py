@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
-from quarterbook.plans.export import ingest_first_sound
+from quarterbook.plans.export import DELIVERIES, UNREADABLE_ARCHIVES, ingest_first_sound
 from quarterbook.session import batched_listing
 from quarterbook.sources.archives import Archives
 from quarterbook.sources.files import describe_files
 from quarterbook.sources.hadoop import HadoopFolder
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import ANY_FILE_AGE, escape_glob
-from quarterbook.streaming.runner import apply_stream
+from quarterbook.streaming.runner import MOST_WRITES, apply_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,6 +40,10 @@ def ingest_archives(
 
     Faulty deliveries and unreadable archives are recorded in the store and stop nothing.
     """
-    return apply_stream(
-        archives, store, "archives", lambda lot: ingest_first_sound(Archives(lot, conventions), store), every
-    )
+
+    def ingest(lot: DataFrame) -> None:
+        ingest_first_sound(Archives(lot, conventions), store)
+        for log in filter(store.exists, (DELIVERIES, UNREADABLE_ARCHIVES)):
+            store.compact(log, MOST_WRITES)
+
+    return apply_stream(archives, store, "archives", ingest, every)

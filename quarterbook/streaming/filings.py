@@ -14,10 +14,12 @@ from quarterbook.functions.holders import holder_changed
 from quarterbook.functions.periods import neighbour_quarters, quarter_end, shift_quarters, utc_day
 from quarterbook.functions.sql import exprs, one_of
 from quarterbook.operators.filings import FILING_PROBLEM, filed_quarters, first_filings, latest_filings, overlay
+from quarterbook.operators.keys import rows_not_among
 from quarterbook.operators.timeline import with_next_quarter
-from quarterbook.plans.upsert import quarantine_filings
+from quarterbook.plans.upsert import QUARANTINE, quarantine_filings
+from quarterbook.session import concurrently
 from quarterbook.sources.store import Store
-from quarterbook.streaming.runner import MergedTable, apply_stream, update_series
+from quarterbook.streaming.runner import MOST_WRITES, MergedTable, apply_stream, update_series
 
 # A usable filing is late if it is received more than this many days after its report date.
 FILING_DAYS = 30
@@ -40,8 +42,8 @@ class FilingJob(ABC):
         return self.store.read(self.name)
 
     def _apply(self, lot: DataFrame) -> None:
-        quarantine_filings(self.store, lot)
-        self._update(lot)
+        concurrently(self.store.spark, lambda: quarantine_filings(self.store, lot), lambda: self._update(lot))
+        self.store.compact(QUARANTINE, MOST_WRITES)
 
     @abstractmethod
     def _update(self, lot: DataFrame) -> None:
@@ -120,12 +122,21 @@ class OwnershipChanges(FilingJob):
         self._winners = MergedTable(store, "latest_filings", latest_filings)
 
     def _update(self, lot: DataFrame) -> None:
+        """Only the entries of the lot's banks, in its quarters and those just before, are worked out again."""
         filed = set(self._winners.merge(lot))
-        affected = filed | neighbour_quarters(filed, -1)
-        winners = self._winners.read(affected | neighbour_quarters(affected, 1))
+        if not self.store.exists(self.name):
+            self.store.append(self.name, self._entries(self._winners.read()), divide_by="callymd")
+            return
+        affected, banks = filed | neighbour_quarters(filed, -1), lot.selectExpr("cert")
+        winners = self._winners.read(affected | neighbour_quarters(affected, 1), among=banks)
+        renewed = self._entries(winners).where(one_of("callymd", affected))
+        standing = rows_not_among(self.store.read(self.name, affected), banks, ["cert"])
+        self.store.replace_dates(self.name, renewed.unionByName(standing), affected)
+
+    @staticmethod
+    def _entries(winners: DataFrame) -> DataFrame:
         paired = with_next_quarter(with_top_holder(winners, "filing_id"), ["top_rssd", "filing_id"])
-        changed = f"has_next AND {holder_changed('top_rssd', 'top_rssd_next')} AND {one_of('callymd', affected)}"
-        entries = paired.where(changed).selectExpr(
+        return paired.where(f"has_next AND {holder_changed('top_rssd', 'top_rssd_next')}").selectExpr(
             *KEY,
             f"{shift_quarters('callymd', 1)} AS callymd_next",
             "top_rssd",
@@ -133,10 +144,6 @@ class OwnershipChanges(FilingJob):
             "filing_id",
             "filing_id_next",
         )
-        if self.store.exists(self.name):
-            self.store.replace_dates(self.name, entries, affected)
-        else:
-            self.store.append(self.name, entries, divide_by="callymd")
 
 
 class FilingArrivals(FilingJob):
@@ -152,7 +159,8 @@ class FilingArrivals(FilingJob):
     def _update(self, lot: DataFrame) -> None:
         days = lot.selectExpr("filing_id", *KEY, f"{utc_day('received_at')} AS received_day")
         quarters = self._receipts.merge(days.selectExpr("*", f"{quarter_end('received_day')} AS received_quarter"))
-        receipts = self._receipts.read(quarters).selectExpr("*", f"{FILING_PROBLEM} IS NULL AS usable")
+        touched = one_of("received_day", days.selectExpr("collect_set(received_day)").first()[0])
+        receipts = self._receipts.read(quarters).where(touched).selectExpr("*", f"{FILING_PROBLEM} IS NULL AS usable")
         counts = receipts.groupBy("received_day").agg(
             *exprs(
                 "count(*) AS filing_count",
@@ -161,4 +169,4 @@ class FilingArrivals(FilingJob):
                 "count(DISTINCT IF(usable, cert, NULL)) AS bank_count",
             )
         )
-        update_series(self.store, self.name, counts, one_of(quarter_end("received_day"), quarters))
+        update_series(self.store, self.name, counts, touched)

@@ -9,11 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quarterbook.operators.keys import rows_among
 from quarterbook.scratch import scratch_scope
 from quarterbook.session import batched_listing
 from quarterbook.sources.store import Dates, Store
 
-# A quarter whose rows are spread over more writes than this is written anew as one.
+# A quarter or a log whose rows are spread over more writes than this is written anew as one.
 MOST_WRITES = 16
 
 
@@ -70,9 +71,11 @@ class MergedTable:
                 self._store.replace_dates(self._name, self.read(scattered), scattered)
         return touched
 
-    def read(self, quarters: Dates | None = None) -> DataFrame:
-        """The current rows of some quarters, or of all."""
+    def read(self, quarters: Dates | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows of some quarters, or of all. ``among`` has key columns, and narrows them to its values."""
         rows, writes = self._store.read(self._name, quarters), self._store.writes_per_date(self._name)
+        if among is not None:
+            rows = rows_among(rows, among, among.columns).selectExpr(*rows.columns)
         combined = all(writes.get(quarter, 0) <= 1 for quarter in (writes if quarters is None else quarters))
         return rows if combined else self._combine(rows)
 

@@ -19,7 +19,10 @@ FEEDS = {3: "north", -7: "feed9", 2**40: "a b/c"}
 NAMES = [None, "", " \t\n", "Crédit Nord", "CRÉDIT  NORD ", "Credit Nord", "credit\tnord", "Bank, N.A.", "銀行 𠮷"]
 INTEGERS = ["0", "7", "-12", "+5", "007", "1,234", " 1,2,3 ", "9007199254740993", "-9223372036854775808"]
 FRACTIONS = ["12.0", "12.50", ".5", "5.", "1e3", "1.5E+1", "120e-1", "125e-2", "-0.0", "1,234.00", "0e99"]
-TEXTS = ["n.a.", " NA", "nan", "Infinity", "0x1F", "1d", "1 2", "12\n", "--1", ".", ",", " ", 'say "hi"', "a\r\nb", "é", "٣"]
+TEXTS = [
+    *("n.a.", " NA", "nan", "Infinity", "0x1F", "1d", "1 2", "12\n"),
+    *("--1", ".", ",", " ", 'say "hi"', "a\r\nb", "é", "٣"),
+]
 MISSING = ["", "NA", "N/A", "NULL", "NaN"]
 VARIABLES = {
     "NAME": ["007", "12.0", "Bank, N.A.", " Crédit\nNord ", 'The "First"'],
@@ -163,7 +166,8 @@ def _delivery(rng: random.Random, end: date, fault_rate: float) -> list[tuple[st
     members = []
     for section in rng.sample(list(LAYOUTS), rng.choice([3, 4, 4])):
         stamp = f"{end:%y}{end.month - (rng.random() < 0.1):02d}"
-        name = rng.choice([f"{section}{stamp}.csv"] * 8 + [f"x_{section}1.CSV", f"{section}{stamp}.csv.bak", "XYZ1.csv"])
+        usual = f"{section}{stamp}.csv"
+        name = rng.choice([usual] * 8 + [f"x_{section}1.CSV", f"{usual}.bak", "XYZ1.csv"])
         members.append((f"rpt{stamp}/{name}", _member_text(rng, end, LAYOUTS[section], fault_rate)))
     return members
 

@@ -1,4 +1,4 @@
-"""The jobs as plain loops over everything in memory, sharing no code with the library. Each method gives a job's rows."""
+"""The jobs as plain loops over everything in memory, sharing no code with the library."""
 
 import calendar
 import csv
@@ -131,7 +131,7 @@ class Entry:
         self.rows = []
         for record in records:
             cells = dict(reversed(list(zip(self.names, record + [""] * len(self.names)))))
-            filled = {name: cells[name] for name in self.variables if cells[name] not in ("", "NA", "N/A", "NULL", "NaN")}
+            filled = {name: cells[name] for name in self.variables if cells[name] not in MISSING}
             self.rows.append(((report_date(cells.get("CALLYMD")), whole(cells.get("CERT"))), filled))
         copies = Counter(key for key, _ in self.rows)
         self.keyed = {key: cells for key, cells in self.rows if None not in key and copies[key] == 1}
@@ -143,7 +143,7 @@ class Delivery:
         self.feed, self.quarter, self.archive = first.feed, first.quarter, first.archive
         self.arrival = (first.delivered_at, first.archive)
         self.sound = all(
-            member.header_ok and len(member.keyed) == len(member.rows) and all(d == self.quarter for d, _ in member.keyed)
+            member.header_ok and sum(day == self.quarter for day, _ in member.keyed) == len(member.rows)
             for member in members
         )
         self.owners = {name: member for member in reversed(members) for name in member.variables}
@@ -333,7 +333,7 @@ class BruteForce:
             deposits = [sum(bank["DEPDOM"] or 0 for bank in firm) for firm in firms.values()]
             hhi = sum((100 * own / sum(deposits)) ** 2 for own in deposits) if sum(deposits) else 0.0
             later = panel.get(quarter_of(day, 1), {})
-            changes = sum(not bank["top"] or later.get(key, {}).get("top") != bank["top"] for key, bank in banks.items())
+            changes = sum(not b["top"] or later.get(key, {}).get("top") != b["top"] for key, b in banks.items())
             assets, measured = sum(bank["ASSET"] or 0 for bank in banks.values()), day > date(2011, 7, 21)
             yield day, len(banks), assets, len(firms), hhi if measured else None, changes * (day < max(panel))
 
@@ -414,7 +414,8 @@ class BruteForce:
     def load_range(self):
         for feed, end in self.by_quarter:
             for key, cells in self.load(feed, end, {"NAME", *AMOUNTS}) if 1984 <= end.year <= 1986 else ():
-                yield feed, end, *key, *(whole(cells.get(name)) for name in ("DEPDOM", "ASSET", "EQ")), cells.get("NAME")
+                amounts = (whole(cells.get(name)) for name in ("DEPDOM", "ASSET", "EQ"))
+                yield feed, end, *key, *amounts, cells.get("NAME")
 
     def request_quarters(self):
         for request in self.table("load_requests"):

@@ -25,7 +25,8 @@ def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     found, wanted = (rows if ordered else sorted(rows, key=_sort_key) for rows in (tuples(actual), tuples(expected)))
     for got, want in zip(found, wanted):
-        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want} ({len(found)}, {len(wanted)} rows)"
+        agree = len(got) == len(want) and all(map(_same, got, want))
+        assert agree, f"{got} != {want} ({len(found)} and {len(wanted)} rows)"
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 

@@ -31,12 +31,14 @@ def test_distinct_counts(spark, data_dir):
 def test_saved_sketches_answer_any_range(spark, sample_dir, store):
     sketches = store.replace("sketches", distributions.quarter_sketches(read_table(spark, sample_dir, "call_reports")))
     estimated = distributions.distinct_counts_between(sketches, date(1995, 5, 1), date(2003, 9, 30))
-    exact = run_sql(sample_dir, f"SELECT {EXACT_COUNTS} FROM call_reports WHERE callymd BETWEEN '1995-05-01' AND '2003-09-30'")
+    in_range = "callymd BETWEEN '1995-05-01' AND '2003-09-30'"
+    exact = run_sql(sample_dir, f"SELECT {EXACT_COUNTS} FROM call_reports WHERE {in_range}")
     assert_close_counts(*tuples(estimated), *tuples(exact))
 
 
 def test_size_quantiles(spark, data_dir):
-    sql = "SELECT callymd, name, list(value) FROM (UNPIVOT (SELECT callymd, asset, depdom, eq FROM call_reports) ON asset, depdom, eq) GROUP BY ALL"
+    long = "UNPIVOT (SELECT callymd, asset, depdom, eq FROM call_reports) ON asset, depdom, eq"
+    sql = f"SELECT callymd, name, list(value) FROM ({long}) GROUP BY ALL"
     values = {(day, name): np.array(amounts) for day, name, amounts in tuples(run_sql(data_dir, sql))}
     rows = sorted(tuples(queries.approx_size_quantiles(spark, data_dir)))
     assert [row[:3] for row in rows] == [(*key, pct) for key in sorted(values) for pct in distributions.PERCENTILES]

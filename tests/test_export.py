@@ -50,7 +50,8 @@ def unpacked(monkeypatch) -> list:
 
 def test_sections_are_set_side_by_side_in_typed_zstd_files(spark, folders, tmp_path):
     panel = export.read_panel(export.export_folder(spark, *folders)).drop("feed_id", "archive_path", "delivered_at")
-    assert panel.dtypes[2:] == [(name, "string" if name == "name" else "bigint") for name in ("asset", "eq", "name", "ratio", "spare")]
+    assert panel.columns[2:] == ["asset", "eq", "name", "ratio", "spare"]
+    assert [kind for _, kind in panel.dtypes[2:]] == ["bigint", "bigint", "string", "bigint", "bigint"]
     assert_same_rows(
         panel,
         [

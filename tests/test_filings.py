@@ -32,7 +32,8 @@ def test_lots_in_any_order_end_like_one_merge_and_so_does_the_change_list(store,
     assert_same_rows(store.read(upsert.REPORTS).select(expected.column_names), expected)
     unusable = "cert IS NULL OR callymd IS NULL OR callymd IN ('2013-05-31', '2013-06-29')"
     assert_same_rows(store.read(upsert.QUARANTINE).drop("reason"), filings.where(unusable).distinct())
-    assert {row.reason for row in store.read(upsert.QUARANTINE).collect()} == {"no_cert", "no_date", "not_a_quarter_end"}
+    reasons = {row.reason for row in store.read(upsert.QUARANTINE).collect()}
+    assert reasons == {"no_cert", "no_date", "not_a_quarter_end"}
 
 
 def test_only_the_quarters_that_a_filing_affects_are_rewritten(spark, store, panel):

@@ -26,7 +26,8 @@ def assert_gives(spark, expression: str, expected: dict) -> None:
 def test_whole_numbers(spark):
     whole = {"1,234": 1234, " 12.0 ": 12, "1e3": 1000, "1250e-1": 125, "-0.0": 0, "+007": 7, "0e999": 0, "5.": 5}
     limits = {"9223372036854775807.000": 2**63 - 1, "-9223372036854775808": -(2**63), "9007199254740993.0": 2**53 + 1}
-    others = ["12.5", "1.00000000000000000001", "9223372036854775808", "1e400", "1e-400", "1 2", "12\n", "", "0x1", None]
+    others = ["12.5", "1.00000000000000000001", "9223372036854775808", "1e400", "1e-400"]
+    others += ["1 2", "12\n", "", "0x1", None]
     assert_gives(spark, cells.whole_number("x"), whole | limits | dict.fromkeys(others))
 
 

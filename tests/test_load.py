@@ -30,7 +30,8 @@ def test_any_period_of_a_quarter_loads_it(archives, period):
     loaded = load.load_quarter(archives, period, ["Name", "depdom", "CERT"])
     assert loaded.reports.columns == ["feed_id", "callymd", "cert", "name", "depdom"]
     assert_same_rows(loaded.reports, [(1, Q4, 1, "One", 1000), (1, Q4, 2, "Two", None)])
-    assert_same_rows(loaded.set_aside.select("row_no", "reason"), [(4, "repeated_key"), (5, "repeated_key"), (6, "bad_key")])
+    set_aside = [(4, "repeated_key"), (5, "repeated_key"), (6, "bad_key")]
+    assert_same_rows(loaded.set_aside.select("row_no", "reason"), set_aside)
 
 
 def test_a_range_has_one_schema_and_tells_its_empty_quarters(archives):

@@ -1,4 +1,4 @@
-"""Models are judged on held-out years, against a dense fit, or on errors planted for them to find."""
+"""Models are tested on held-out years, against a dense fit, or on errors planted for them to find."""
 
 import random
 from datetime import date
@@ -48,7 +48,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 
 def beside(result, truth: pd.DataFrame) -> pd.DataFrame:
-    both = result.toArrow().to_pandas().merge(truth, how="outer", on=["callymd", "cert"], validate="1:1", indicator=True)
+    found = result.toArrow().to_pandas()
+    both = found.merge(truth, how="outer", on=["callymd", "cert"], validate="1:1", indicator=True)
     assert (both["_merge"] == "both").all()
     return both
 
@@ -90,7 +91,7 @@ def test_deposit_forecasts_beat_assuming_no_change(spark, data_dir):
     assert (np.isfinite(rows.forecast_next) & (rows.forecast_next > 0)).all()
     known = rows[rows.actual_next > 0]
     if len(known) >= 1000:
-        error, no_change = (np.log(known[name] / known.actual_next).abs().mean() for name in ("forecast_next", "depdom"))
+        error, no_change = np.log(known[["forecast_next", "depdom"]].div(known.actual_next, axis=0)).abs().mean()
         assert error <= 0.85 * no_change
 
 

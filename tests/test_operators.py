@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from quarterbook.operators.graphs import connected_components, follow_links
-from quarterbook.operators.offers import SWEEP_CLAIMS, judge_offers
+from quarterbook.operators.offers import SWEEP_CLAIMS, decide_offers
 from quarterbook.operators.ranking import exact_medians, with_ranks
 from quarterbook.operators.skew import join_group_figures
 from tests.support.compare import assert_same_rows, tuples
@@ -35,7 +35,7 @@ def test_components_of_paths_stars_and_trees(spark, last_edges):
 
 
 @pytest.mark.parametrize("sweep_claims", [25, SWEEP_CLAIMS])
-def test_offers_are_judged_as_if_one_after_another(spark, sweep_claims):
+def test_offers_are_decided_as_if_one_after_another(spark, sweep_claims):
     rng = random.Random(2)
     offers = {link: [link, link + 1] for link in range(40)}
     offers |= {100 + offer: rng.choices(range(100, 130), k=3) for offer in range(30)}
@@ -46,8 +46,9 @@ def test_offers_are_judged_as_if_one_after_another(spark, sweep_claims):
         overlap = len(stored & set(keys))
         expected.append((offer, len(keys), len(set(keys)), overlap))
         stored |= set() if overlap else set(keys)
-    rows = spark.createDataFrame([(offer, key) for offer, keys in offers.items() for key in keys], "offer long, key long")
-    assert_same_rows(judge_offers(rows, stored_keys, ["key"], sweep_claims), expected)
+    claims = [(offer, key) for offer, keys in offers.items() for key in keys]
+    rows = spark.createDataFrame(claims, "offer bigint, key bigint")
+    assert_same_rows(decide_offers(rows, stored_keys, ["key"], sweep_claims), expected)
 
 
 def test_ranks_are_exact_with_hot_values_and_long_integers(spark):
@@ -66,7 +67,8 @@ def test_ranks_are_exact_with_hot_values_and_long_integers(spark):
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_medians_are_exact_even_from_a_coarse_sketch(spark, accuracy):
     rng = random.Random(4)
-    groups = {size: [rng.choice([1.0, rng.expovariate(1), rng.random()]) for _ in range(size)] for size in [*range(1, 90), 30_000, 30_001]}
+    sizes = [*range(1, 90), 30_000, 30_001]
+    groups = {size: [rng.choice([1.0, rng.expovariate(1), rng.random()]) for _ in range(size)] for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     medians = exact_medians(spark.createDataFrame(rows, "g int, x double"), ["g"], "x", accuracy)
     assert_same_rows(medians, [(size, statistics.median(values)) for size, values in groups.items()])

@@ -86,7 +86,8 @@ def test_ranking_one_group_with_a_hot_value_uses_many_tasks(a_third_in_one_group
 
 def test_a_large_quarter_is_assembled_by_many_tasks_in_one_shuffle(spark):
     large, small = date(2020, 3, 31), date(2020, 6, 30)
-    rows = spark.range(20_000).selectExpr("id", f"IF(id % 10 = 0, DATE'{small}', DATE'{large}') AS callymd", "map('A', 'x') AS cells")
+    day = f"IF(id % 10 = 0, DATE'{small}', DATE'{large}')"
+    rows = spark.range(20_000).selectExpr("id", f"{day} AS callymd", "map('A', 'x') AS cells")
     reports = side_by_side(slice_by_date(rows, {large: 9 << 30, small: 1 << 30}, "id"), ["callymd", "id", "slice"])
     assert plan_of(reports).count("Exchange") == 1
     assert largest_task_share(reports) < 0.1

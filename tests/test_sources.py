@@ -57,7 +57,8 @@ def test_a_large_member_is_streamed_whole(spark, ending, accent):
     long_cell = "y" * 300_000
     lines = ["CERT,NAME", *(f"{cert},{'é' * 60}" for cert in range(1, 50_000)), f"50000,{long_cell}"]
     rows = data_rows(one_member(spark, "\n".join(lines).encode() + ending).records())
-    found = rows.selectExpr("count_if(cert = row_no)", f"count_if(cells.NAME = repeat('{accent}', 60))", "max(length(cells.NAME))")
+    intact = f"cells.NAME = repeat('{accent}', 60)"
+    found = rows.selectExpr("count_if(cert = row_no)", f"count_if({intact})", "max(length(cells.NAME))")
     assert tuples(found) == [(50_000, 49_999, len(long_cell) + len(ending))]
 
 
@@ -111,6 +112,7 @@ def test_quarter_files_in_a_folder_get_one_schema(spark, tmp_path):
     files = QuarterFiles.in_folder(spark, str(tmp_path))
 
     assert files.variable_types() == {"a": "double", "b": "string", "new": "string"}
-    expected = [(early.date(), n, float(n), str(n + 6), None) for n in (1, 2, 3)] + [(late.date(), 4, 2.5, "n.a.", None)]
+    expected = [(early.date(), n, float(n), str(n + 6), None) for n in (1, 2, 3)]
+    expected += [(late.date(), 4, 2.5, "n.a.", None)]
     assert_same_rows(files.scan().where("quarter_end = callymd").drop("file_path", "feed_id", "quarter_end"), expected)
     assert sorted(row.file_path[-9:] for row in files.unreadable().collect()) == ["200003.pq", "200006.pq"]

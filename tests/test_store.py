@@ -76,3 +76,13 @@ def test_replacing_dates_leaves_the_others(spark, store):
 
 def test_an_empty_table_keeps_its_schema(spark, store):
     assert store.replace("t", dated(spark), divide_by="callymd").dtypes == [("callymd", "date"), ("value", "bigint")]
+
+
+@pytest.mark.parametrize(("divide_by", "paths"), [(None, 1), ("callymd", 2)])
+def test_compacting_keeps_the_rows(spark, store, divide_by, paths):
+    rows = [(Q1, 1), (Q1, 1), (Q2, 2), (Q1, 3)]
+    for row in rows:
+        store.append("t", dated(spark, row), divide_by)
+    store.compact("t", most_writes=2)
+    assert len(store.paths("t")) == paths
+    assert_same_rows(store.read("t"), rows)
