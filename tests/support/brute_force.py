@@ -20,6 +20,7 @@ from tests.support.builders import quarter
 KEY_NAMES = ("CALLYMD", "CERT")
 SECTIONS = ("cdi", "stru", "fts", "rat")
 TYPES = ("bigint", "double", "string")
+MISSING = ("", "NA", "N/A", "NULL", "NaN")
 IDS, AMOUNTS = ("RSSDID", "RSSDHCD", "RSSDHCR"), ("ASSET", "DEPDOM", "EQ")
 
 
