@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quarterbook.conventions import KEY
+from quarterbook.functions.holders import TOP_HOLDER
 from quarterbook.functions.measures import clipped, percent, without_nan
 from quarterbook.functions.periods import shift_quarters
 from quarterbook.functions.sql import exprs, literal
@@ -15,19 +16,16 @@ from quarterbook.sources.store import Store
 MODEL, SCORES, QUALITY = "exit_model", "exit_scores", "exit_quality"
 
 _HORIZON = 4
-_CAPITAL_STEPS = (2, 5, 8)
+_MEMORY = 4
 _SCORE_BINS = 100_000
 
-# Each is known on the report's own date, bounded, and 0 where its inputs are missing.
+# Each is known on the report's own date, bounded, and 0 where its inputs are missing. Ratios are in percent.
 _FEATURES = {
-    **{f"capital_below_{level}": clipped(f"({level} - capital) / 3", 0, 1) for level in _CAPITAL_STEPS},
     "capital_level": clipped("(capital - 8) / 10", -2, 2),
-    "capital_unknown": "IF(capital IS NULL, 1, 0)",
-    "capital_lost": clipped("(capital_before - capital) / 2", 0, 2),
-    "loss_size": clipped("-2 * earnings", 0, 2),
-    "loss_share": "losses",
+    "capital_shortfall": clipped("(8 - capital) / 8", 0, 2),
+    "heavy_loss": clipped("(-earnings - 0.05) / 0.25", 0, 1),
     "size": clipped("log10(asset) - 5", -3, 4),
-    "deposits_lost": clipped("10 * (ln(depdom_before) - ln(depdom))", 0, 2),
+    "new_owner": f"1 - (quarter_no - changed_hands) / {_MEMORY}",
 }
 
 
@@ -37,15 +35,13 @@ def _examples(panel: DataFrame) -> DataFrame:
         *KEY,
         "quarter_no",
         "asset",
-        "depdom",
+        f"{TOP_HOLDER} AS top_rssd",
         f"coalesce({without_nan('eqtanr')}, {percent('eq', 'asset')}) AS capital",
         f"{percent('netincq', 'asset')} AS earnings",
     )
-    history = ratios.selectExpr(
+    history = ratios.selectExpr("*", f"{quarters_away('top_rssd', -1)} AS top_rssd_before").selectExpr(
         "*",
-        f"{quarters_away('capital', -1)} AS capital_before",
-        f"{quarters_away('depdom', -1)} AS depdom_before",
-        f"avg(CAST(earnings < 0 AS int)) {over_quarters(-1, 0)} AS losses",
+        f"max(IF(top_rssd != top_rssd_before, quarter_no, NULL)) {over_quarters(1 - _MEMORY, 0)} AS changed_hands",
         f"{quarters_away('callymd', _HORIZON)} IS NULL AS absent_later",
     )
     return history.withColumn("dates", all_dates(panel)).selectExpr(
@@ -64,7 +60,7 @@ def train(panel: DataFrame, store: Store, cutoff: date) -> None:
 
 def score(panel: DataFrame, store: Store, after: date) -> DataFrame:
     """Score the reports after a day with the saved model, and save the scores and their quality. Returns the scores."""
-    recent = panel.where(f"callymd >= add_months({literal(after)}, -4)")
+    recent = panel.where(f"callymd >= add_months({literal(after)}, {-3 * _MEMORY - 1})")
     probability = f"1 / (1 + exp(-{LinearModel.load(store, MODEL).score()}))"
     later = _examples(recent).where(f"callymd > {literal(after)}")
     with store.transaction():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.analytics.concentration import CONCENTRATION_CUTOFF, deposit_hhi
 from quarterbook.analytics.industry import industry_summary
 from quarterbook.analytics.ownership import ownership_changes
-from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
+from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
 from quarterbook.functions.periods import neighbour_quarters
 from quarterbook.functions.sql import exprs, one_of
 from quarterbook.plans import export
@@ -96,10 +96,10 @@ def refresh_ownership_changes(panel: DataFrame, store: Store, changed_quarters:
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    entry = f"struct({', '.join(_COMPARED)})"
-    pairs = old.selectExpr(*KEY, f"{entry} AS old").join(new.selectExpr(*KEY, f"{entry} AS new"), list(KEY), "full")
+    key, entry = ["callymd", *bank_columns(new)], f"struct({', '.join(_COMPARED)})"
+    pairs = old.selectExpr(*key, f"{entry} AS old").join(new.selectExpr(*key, f"{entry} AS new"), key, "full")
     return pairs.where("NOT old <=> new").selectExpr(
-        *KEY,
+        *key,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'altered' END AS outcome",
         *(f"coalesce(new, old).{name} AS {name}" for name in _COMPARED),
     )

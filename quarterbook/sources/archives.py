@@ -1,13 +1,13 @@
 """Deliveries of CSV members, zipped or loose, as tables of entries, headers and rows.
 
 A *data member* is a CSV file in a month's directory, ``rptYYMM/``, and holds one section of that quarter's reports.
-A *delivery* is all data members of one archive for one quarter. The member, not the archive, is the unit of work:
-entry lists are filtered and joined as ordinary tables, and only the chosen members are spread over tasks and unpacked.
+A *delivery* is all data members of one archive for one quarter. Entry lists are filtered and joined as ordinary
+tables. Only the chosen members are spread over tasks and unpacked, and a large one is shared among several.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,17 @@ from quarterbook.functions.periods import parse_day, quarter_end
 from quarterbook.functions.sql import text_array
 from quarterbook.scratch import materialize
 from quarterbook.session import leaves_cores_idle, task_count
-from quarterbook.sources.csv_members import HEADER_SCHEMA, RECORD_SCHEMA, read_header, read_records, record_bytes
+from quarterbook.sources.csv_members import (
+    HEADER_SCHEMA,
+    RECORD_SCHEMA,
+    cut_member,
+    read_header,
+    read_records,
+    record_bytes,
+)
 from quarterbook.sources.expand import expand_rows
 from quarterbook.sources.files import content_or_location, list_files
-from quarterbook.sources.zip_entries import ENTRY_SCHEMA, PARCEL_TYPE, entry_bytes, list_entries
+from quarterbook.sources.zip_entries import ENTRY_SCHEMA, PARCEL_TYPE, list_entries, parcel_bytes
 
 MEMBER = ["archive_path", "ordinal"]
 DELIVERY = ["archive_path", "quarter_end"]
@@ -30,13 +37,20 @@ FEED_QUARTER = ["feed_id", "quarter_end"]
 
 
 class MemberSource(ABC):
-    """Anything that delivers data members."""
+    """Anything that delivers data members.
+
+    Attributes:
+        piece_bytes: A member with more text than this is cut into pieces of about this size, for as many tasks.
+    """
+
+    piece_bytes = 16 << 20
 
     def __init__(self, files: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS, by_location: bool = False):
         self.spark = files.sparkSession
         self.conventions = conventions
         self.by_location = by_location
         self._files = files
+        self._manifest: DataFrame | None = None
 
     @abstractmethod
     def entries(self) -> DataFrame:
@@ -51,10 +65,12 @@ class MemberSource(ABC):
     def _parcels(self) -> DataFrame:
         """Like ``entries``, with the ``parcel`` that a task unpacks."""
 
-    @cached_property
+    @property
     def manifest(self) -> DataFrame:
         """``entries``, listed once for jobs that consult them often."""
-        return materialize(self.entries())
+        if self._manifest is None:
+            self._manifest = materialize(self.entries())
+        return self._manifest
 
     def members(self) -> DataFrame:
         """The data members of the manifest."""
@@ -70,8 +86,9 @@ class MemberSource(ABC):
 
         Rows are not parsed, unless to give ``row_count``. ``problem`` tells why a member can't be unpacked.
         """
-        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER, "member_path", "section_name"], parsing=count_rows)
-        return expand_rows(chosen, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
+        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER, "member_path", "section_name"])
+        spread = self._spread(chosen, MEMBER, parsing=count_rows)
+        return expand_rows(spread, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
 
     def records(self, members: DataFrame | None = None, variables: Sequence[str] | None = None) -> DataFrame:
         """The rows and headers of some members, or all, in one pass.
@@ -84,7 +101,7 @@ class MemberSource(ABC):
         Spark can't prune columns inside the scan, so name the variables needed: in ``variables`` for all
         members, or member by member in an array column ``wanted``.
         """
-        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER], parsing=True)
+        chosen = self._in_pieces(self._spread(self._choose(members, [*MEMBER, *FEED_QUARTER]), MEMBER))
         if "wanted" not in chosen.columns:
             wanted = "CAST(NULL AS array<string>)" if variables is None else text_array(dict.fromkeys(variables))
             chosen = chosen.withColumn("wanted", F.expr(wanted))
@@ -99,19 +116,29 @@ class MemberSource(ABC):
         """The data members that meet a condition, cut out once, so that further scans don't read the other members."""
         return _Extract(materialize(self._parcels().where(f"kind = 'data' AND ({condition})")), self)
 
-    def _choose(self, members: DataFrame | None, default_columns: list[str], parsing: bool) -> DataFrame:
+    def _choose(self, members: DataFrame | None, default_columns: list[str]) -> DataFrame:
         parcels = self._parcels().where("kind = 'data'")
         if members is None:
-            chosen = parcels.selectExpr(*default_columns, "parcel")
-        else:
-            chosen = parcels.selectExpr(*MEMBER, "parcel").join(members, MEMBER)
+            return parcels.selectExpr(*default_columns, "parcel")
+        return parcels.selectExpr(*MEMBER, "parcel").join(members, MEMBER)
+
+    def _spread(self, parcels: DataFrame, key: list[str], parsing: bool = True) -> DataFrame:
         if self.by_location:
             # These parcels are mere addresses; sized by their bytes, they would all end up in one task.
-            return chosen.repartition(task_count(self.spark), *MEMBER)
+            return parcels.repartition(task_count(self.spark), *key)
         if leaves_cores_idle(self._files):
-            return chosen.repartition(self.spark.sparkContext.defaultParallelism, *MEMBER)
+            return parcels.repartition(self.spark.sparkContext.defaultParallelism, *key)
         # Parsing is slow enough to be worth a shuffle that breaks up large archives; mere unpacking is not.
-        return chosen.hint("rebalance", *MEMBER) if parsing else chosen
+        return parcels.hint("rebalance", *key) if parsing else parcels
+
+    def _in_pieces(self, parcels: DataFrame) -> DataFrame:
+        entries = self.entries() if self._manifest is None else self._manifest
+        if entries.where(f"size_bytes > {self.piece_bytes}").isEmpty():
+            return parcels
+        cut = partial(cut_member, piece_bytes=self.piece_bytes)
+        pieces = expand_rows(parcels, ["parcel"], cut, f"parcel {PARCEL_TYPE}", parcel_bytes)
+        numbered = pieces.selectExpr("*", "parcel.rows_before AS piece")
+        return self._spread(numbered, [*MEMBER, "piece"]).drop("piece")
 
     def _classified(self, entries: DataFrame) -> DataFrame:
         kinds = entries.selectExpr("*", f"{member_kind('member_path', self.conventions.prefix)} AS kind")
@@ -147,7 +174,7 @@ class Archives(MemberSource):
 
     def _list(self, parcels: bool) -> DataFrame:
         produce = partial(list_entries, parcels=parcels)
-        return self._classified(expand_rows(self._archives, ["content", "uri"], produce, ENTRY_SCHEMA, entry_bytes))
+        return self._classified(expand_rows(self._archives, ["content", "uri"], produce, ENTRY_SCHEMA, parcel_bytes))
 
 
 class LooseMembers(MemberSource):
@@ -172,7 +199,7 @@ class LooseMembers(MemberSource):
         )
 
     def _parcels(self) -> DataFrame:
-        parcel = f"CAST(struct(CAST(csv_text AS binary), NULL, NULL, NULL, NULL, NULL, NULL) AS {PARCEL_TYPE})"
+        parcel = "struct(CAST(csv_text AS binary) AS packed, CAST(octet_length(csv_text) AS bigint) AS size)"
         return self._files.selectExpr("file_path", f"{parcel} AS parcel").join(self.manifest, "file_path", "left")
 
 

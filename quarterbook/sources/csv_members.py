@@ -45,6 +45,11 @@ class MemberText:
             self._inspect()
         except _DAMAGE as error:
             self.problem = str(error) or type(error).__name__
+        except OSError as error:
+            # This is how bzip2 reports damage. Failing storage must fail the task instead, so that it is retried.
+            if str(error) != "Invalid data stream":
+                raise
+            self.problem = str(error)
 
     def _inspect(self) -> None:
         decoder, valid, high_bytes, lead_bytes = codecs.getincrementaldecoder("utf-8")(), True, 0, 0
@@ -62,19 +67,23 @@ class MemberText:
         else:
             self.encoding, self.non_ascii_chars = "latin-1", high_bytes
 
-    def records(self) -> Iterator[list[str]]:
-        """The header and then the rows, without empty lines."""
+    def lines(self) -> Iterator[str]:
+        """The decoded text, cut after each line feed."""
         if self.problem:
             return
-        csv.field_size_limit(_LONGEST_CELL)
         small = self._whole is not None
         stream = io.BytesIO(self._whole) if small else io.BufferedReader(unpack(self._parcel), _CHUNK_BYTES)
-        with io.TextIOWrapper(stream, "utf-8-sig" if self.encoding == "utf-8" else "latin-1", newline="\n") as lines:
-            if not self._lone_cr:
-                yield from filter(None, csv.reader(lines))
-                return
-            for record in filter(None, csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in lines)):
-                yield [cell.replace(_CR_STAND_IN, "\r") for cell in record]
+        with io.TextIOWrapper(stream, "utf-8-sig" if self.encoding == "utf-8" else "latin-1", newline="\n") as text:
+            yield from text
+
+    def records(self, lines: Iterator[str] | None = None) -> Iterator[list[str]]:
+        """The header and then the rows, without empty lines. No line is read before its record is asked for."""
+        csv.field_size_limit(_LONGEST_CELL)
+        lines = lines or self.lines()
+        if not self._lone_cr:
+            return filter(None, csv.reader(lines))
+        records = filter(None, csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in lines))
+        return ([cell.replace(_CR_STAND_IN, "\r") for cell in record] for record in records)
 
 
 def _decodes(decoder: codecs.IncrementalDecoder, chunk: bytes) -> bool:
@@ -94,6 +103,35 @@ def read_header(parcel: dict, count_rows: bool) -> Iterator[tuple]:
     yield header, [name.upper() for name in header], text.encoding, text.non_ascii_chars, row_count, text.problem
 
 
+def cut_member(parcel: dict, piece_bytes: int) -> Iterator[tuple]:
+    """A large member as parcels of plain text, each with the header and whole rows; a small one as it is.
+
+    Only finding where rows end has to go in order, and it is a small part of what a row costs in all.
+    """
+    if parcel["size"] <= piece_bytes:
+        yield (parcel,)
+        return
+    text, seen = MemberText(parcel), io.StringIO(newline="")
+
+    def copied_lines() -> Iterator[str]:
+        for line in text.lines():
+            seen.write(line)
+            yield line
+
+    header, rows_before = "", 0
+    for rows, _ in enumerate(text.records(copied_lines())):
+        if rows == 0:
+            header, seen = seen.getvalue(), io.StringIO(newline="")
+        elif seen.tell() >= piece_bytes:
+            yield (_piece(header + seen.getvalue(), rows_before, continued=True),)
+            rows_before, seen = rows, io.StringIO(newline="")
+    yield (_piece(header + seen.getvalue(), rows_before, continued=False),)
+
+
+def _piece(text: str, rows_before: int, continued: bool) -> dict:
+    return {"packed": text.encode("utf-8-sig"), "rows_before": rows_before, "continued": continued}
+
+
 def read_records(parcel: dict, wanted: Sequence[str] | None, missing: frozenset[str]) -> Iterator[tuple]:
     """One ``RECORD_SCHEMA`` tuple per row with its filled cells, then a closing one with the header and row count."""
     records = MemberText(parcel).records()
@@ -103,15 +141,16 @@ def read_records(parcel: dict, wanted: Sequence[str] | None, missing: frozenset[
         places.setdefault(name, place)
     date_place, cert_place = (places.pop(name, None) for name in KEY_NAMES)
     variables = [(name, places[name]) for name in (places if wanted is None else wanted) if name in places]
-    row_no = 0
-    for row_no, record in enumerate(records, 1):
+    row_no = rows_before = parcel.get("rows_before") or 0
+    for row_no, record in enumerate(records, rows_before + 1):
         if len(record) < len(names):
             record += [""] * (len(names) - len(record))
         date_text = None if date_place is None else record[date_place]
         cert_text = None if cert_place is None else record[cert_place]
         cells = [(name, cell) for name, place in variables if (cell := record[place]) not in missing]
         yield row_no, date_text, cert_text, cells, None, None
-    yield None, None, None, [(name, None) for name, _ in variables], names, row_no
+    if not parcel.get("continued"):
+        yield None, None, None, [(name, None) for name, _ in variables], names, row_no
 
 
 def record_bytes(record: tuple) -> int:

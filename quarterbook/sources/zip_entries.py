@@ -8,9 +8,12 @@ from typing import BinaryIO
 
 from quarterbook.sources.files import open_file
 
-# All it takes to unpack a member: its stretch of the archive or the archive's location, and how it was packed.
-# Without a method, ``packed`` is the member's plain content.
-PARCEL_TYPE = "struct<packed binary, uri string, start bigint, packed_size bigint, size bigint, method int, crc bigint>"
+# A parcel is all that a task needs to read a member: its stretch of the archive (packed) or where to find that
+# (uri, start), and how it was packed. Without a method, packed is plain text, and may be one piece of a member.
+PARCEL_TYPE = (
+    "struct<packed binary, size bigint, uri string, start bigint, packed_size bigint, method int, crc bigint, "
+    "rows_before bigint, continued boolean>"
+)
 ENTRY_SCHEMA = f"ordinal int, member_path string, size_bytes bigint, problem string, parcel {PARCEL_TYPE}"
 
 # The fixed part of the header before an entry's data: signature, fields not needed, sizes of name and extra field.
@@ -30,20 +33,19 @@ def list_entries(content: bytes | None, uri: str | None, parcels: bool) -> Itera
         yield ordinal, entry.filename, entry.file_size, None, _parcel(entry, content, uri) if parcels else None
 
 
-def entry_bytes(entry: tuple) -> int:
-    """The packed bytes that an entry carries along."""
-    parcel = entry[-1]
-    return len(parcel[0] or b"") if parcel else 0
+def parcel_bytes(row: tuple) -> int:
+    """The bytes that a row carries along in its last value, a parcel."""
+    return len(row[-1].get("packed") or b"") if row[-1] else 0
 
 
-def _parcel(entry: zipfile.ZipInfo, content: bytes | None, uri: str | None) -> tuple:
-    start, packing = entry.header_offset, (entry.compress_size, entry.file_size, entry.compress_type, entry.CRC)
-    if start < 0:
-        return b"", None, 0, *packing
-    if content is None:
-        return None, uri, start, *packing
-    header_size = _header_size(content[start : start + _FIXED_SIZE])
-    return content[start : start + header_size + entry.compress_size] if header_size else b"", None, 0, *packing
+def _parcel(entry: zipfile.ZipInfo, content: bytes | None, uri: str | None) -> dict:
+    start = entry.header_offset
+    packing = {"size": entry.file_size, "packed_size": entry.compress_size, "method": entry.compress_type}
+    if content is None and start >= 0:
+        return {"uri": uri, "start": start, "crc": entry.CRC, **packing}
+    header_size = start >= 0 and _header_size(content[start : start + _FIXED_SIZE])
+    stretch = content[start : start + header_size + entry.compress_size] if header_size else b""
+    return {"packed": stretch, "start": 0, "crc": entry.CRC, **packing}
 
 
 def _header_size(fixed_part: bytes) -> int | None:
@@ -54,8 +56,8 @@ def _header_size(fixed_part: bytes) -> int | None:
 
 
 def unpack(parcel: dict) -> BinaryIO:
-    """A member's content as a stream. Reading it to the end verifies its checksum."""
-    if parcel["method"] is None:
+    """A parcel's content as a stream. Reading a packed one to the end verifies its checksum."""
+    if parcel.get("method") is None:
         return io.BytesIO(parcel["packed"])
     source = open_file(parcel["packed"], parcel["uri"])
     source.seek(parcel["start"])

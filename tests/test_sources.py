@@ -11,7 +11,8 @@ import pytest
 from quarterbook.conventions import Conventions
 from quarterbook.errors import RequestError
 from quarterbook.operators.variables import long_cells
-from quarterbook.sources.archives import Archives, data_rows
+from quarterbook.plans import queries
+from quarterbook.sources.archives import Archives, MemberSource, data_rows
 from quarterbook.sources.files import list_files
 from quarterbook.sources.quarter_files import QuarterFiles
 from tests.support.brute_force import BruteForce
@@ -28,7 +29,13 @@ def cells_of(archives: Archives) -> list[dict]:
     return [row.cells for row in data_rows(archives.records()).orderBy("row_no").collect()]
 
 
-def test_csv_rules(spark):
+@pytest.fixture(params=["whole", "in pieces"])
+def either_way(request, monkeypatch):
+    if request.param == "in pieces":
+        monkeypatch.setattr(MemberSource, "piece_bytes", 12)
+
+
+def test_csv_rules(spark, either_way):
     text = 'a,B,A\r\n\r\n"x,\n""y""",NA,shadowed\n\nshort\nlone\rreturn, NA,1,surplus\n""\n12" pipe,"never closed\n'
     assert cells_of(one_member(spark, text)) == [
         {"A": 'x,\n"y"'},
@@ -62,7 +69,7 @@ def test_a_large_member_is_streamed_whole(spark, ending, accent):
     assert tuples(found) == [(50_000, 49_999, len(long_cell) + len(ending))]
 
 
-def test_a_member_that_fails_its_checksum_is_empty(spark):
+def test_a_member_that_fails_its_checksum_is_empty(spark, either_way):
     sound = zipped({"rpt9912/A1.csv": "CERT,X\n1,first\n", "rpt9912/B1.csv": "CERT,X\n1,other\n"}, zipfile.ZIP_STORED)
     # The damage is made up for the test.
     archives = Archives(archive_table(spark, {"a.zip": sound.replace(b"first", b"fjrst"), "b.zip": sound[:-30]}))
@@ -72,6 +79,27 @@ def test_a_member_that_fails_its_checksum_is_empty(spark):
     assert [row.archive_path for row in archives.unreadable().collect()] == ["b.zip"]
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_no_flipped_byte_stops_a_scan_or_changes_a_value(spark, method):
+    sound = zipped({"rpt9912/A1.csv": "CERT,X\n1,first\n"}, method)
+    # The damage is made up for the test.
+    flipped = {str(at): sound[:at] + bytes([sound[at] ^ 0xFF]) + sound[at + 1 :] for at in range(len(sound))}
+    found = cells_of(Archives(archive_table(spark, flipped)))
+    assert 0 < len(found) < len(flipped) and all(cells == {"X": "first"} for cells in found)
+
+
+@pytest.mark.parametrize("query", [queries.infer_variable_types, queries.export_full_width, queries.load_range])
+def test_jobs_give_the_same_from_members_cut_into_pieces(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(MemberSource, "piece_bytes", 90)
+    assert_same_rows(query(spark, awkward_dir), getattr(BruteForce(awkward_dir), query.__name__)())
+
+
+def test_the_pieces_of_a_large_member_go_to_several_tasks(spark):
+    archives = one_member(spark, "CERT\n" + "12345\n" * 5000)
+    archives.piece_bytes = 500
+    assert data_rows(archives.records()).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_another_publishers_conventions(spark):
     archives = one_member(
         spark, "CALLYMD,A,B\n31.12.1999,NA,-\n", prefix="call", missing_tokens=("-",), date_formats=("dd.MM.yyyy",)
@@ -80,7 +108,7 @@ def test_another_publishers_conventions(spark):
     assert (row.quarter_end, row.callymd, row.cells) == (date(1999, 12, 31), date(1999, 12, 31), {"A": "NA"})
 
 
-def test_a_folder_gives_the_same_cells_as_a_table_of_bytes(spark, awkward_dir, tmp_path):
+def test_a_folder_gives_the_same_cells_as_a_table_of_bytes(spark, awkward_dir, tmp_path, either_way):
     for row in pq.read_table(f"{awkward_dir}/report_archives.parquet").to_pylist():
         put(tmp_path, row["archive_path"], row["zip_bytes"])
     archives = Archives.in_folder(spark, str(tmp_path))
