@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.analytics import queries as analytics_queries
@@ -194,11 +195,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parse_arguments(argv)
     try:
         result = args.run(spark or build_session(), args)
-    except QuarterbookError as error:
+        if args.save:
+            result.write.parquet(args.save, compression="zstd")
+        else:
+            result.show(truncate=False)
+    except (QuarterbookError, AnalysisException) as error:
         print(f"quarterbook: {error}", file=sys.stderr)
         return 1
-    if args.save:
-        result.write.parquet(args.save, compression="zstd")
-    else:
-        result.show(truncate=False)
     return 0

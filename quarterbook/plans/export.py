@@ -56,9 +56,8 @@ def export_folder(
 
     Readable ``FEED/pq/rpt_YYYYMM.pq`` files left in the output folder by other tools count as finished, too.
     """
-    store = Store(spark, output_dir)
-    finished = finished_quarters(earlier_files(store, conventions))
-    export_panel(Archives.in_folder(spark, archive_dir, conventions), store, finished)
+    archives, store = Archives.in_folder(spark, archive_dir, conventions), Store(spark, output_dir)
+    export_panel(archives, store, finished_quarters(earlier_files(store, conventions)))
     return store
 
 

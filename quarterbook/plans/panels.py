@@ -22,17 +22,22 @@ PANEL_VARIABLES = {
 
 def open_panel(spark: SparkSession, path: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """The panel at a path: an export's output folder, a folder of ``.pq`` files, merged filings or plain Parquet."""
-    store = Store(spark, path)
+    store, folder = Store(spark, path), HadoopFolder(spark, path)
     if store.exists(upsert.REPORTS):
         return store.read(upsert.REPORTS)
-    if not HadoopFolder(spark, path).has_any("{*.pq,*/*.pq,*/pq/*.pq,*/*/pq/*.pq}"):
-        return exported_panel(store) if store.exists(export.PANEL) else spark.read.parquet(path)
+    if folder.has_any("{*.pq,*/*.pq,*/pq/*.pq,*/*/pq/*.pq}"):
+        return _with_quarter_files(store, conventions)
+    if store.exists(export.PANEL):
+        return exported_panel(store)
+    if folder.has_any("*/write-id=*"):
+        raise RequestError(f"no panel has been committed in {path}; run the export, or run it again if it was stopped")
+    return spark.read.parquet(path)
+
+
+def _with_quarter_files(store: Store, conventions: Conventions) -> DataFrame:
     files = export.earlier_files(store, conventions).scan(PANEL_VARIABLES)
-    columns = ["feed_id", *KEY, *PANEL_VARIABLES]
-    if not store.exists(export.PANEL):
-        return files.selectExpr(*columns)
-    unexported = files.where("quarter_end IS NOT NULL").join(export.suppliers(store), FEED_QUARTER, "left_anti")
-    return exported_panel(store).union(unexported.selectExpr(*columns))
+    unexported = files.join(export.suppliers(store), FEED_QUARTER, "left_anti")
+    return exported_panel(store).union(unexported.selectExpr("feed_id", *KEY, *PANEL_VARIABLES))
 
 
 def exported_panel(store: Store) -> DataFrame:

@@ -28,7 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a large job over."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def leaves_cores_idle(table: DataFrame) -> bool:

@@ -35,6 +35,9 @@ MEMBER = ["archive_path", "ordinal"]
 DELIVERY = ["archive_path", "quarter_end"]
 FEED_QUARTER = ["feed_id", "quarter_end"]
 
+_TASK_BYTES = 128 << 20
+_MOST_TASKS = 200_000
+
 
 class MemberSource(ABC):
     """Anything that delivers data members.
@@ -87,8 +90,9 @@ class MemberSource(ABC):
         Rows are not parsed, unless to give ``row_count``. ``problem`` tells why a member can't be unpacked.
         """
         chosen = self._choose(members, [*MEMBER, *FEED_QUARTER, "member_path", "section_name"])
-        spread = self._spread(chosen, MEMBER, parsing=count_rows)
-        return expand_rows(spread, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
+        if count_rows or self.by_location or leaves_cores_idle(self._files):
+            chosen = chosen.repartition(task_count(self.spark), *MEMBER)
+        return expand_rows(chosen, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
 
     def records(self, members: DataFrame | None = None, variables: Sequence[str] | None = None) -> DataFrame:
         """The rows and headers of some members, or all, in one pass.
@@ -101,7 +105,7 @@ class MemberSource(ABC):
         Spark can't prune columns inside the scan, so name the variables needed: in ``variables`` for all
         members, or member by member in an array column ``wanted``.
         """
-        chosen = self._in_pieces(self._spread(self._choose(members, [*MEMBER, *FEED_QUARTER]), MEMBER))
+        chosen = self._spread_by_size(self._choose(members, [*MEMBER, *FEED_QUARTER]), members)
         if "wanted" not in chosen.columns:
             wanted = "CAST(NULL AS array<string>)" if variables is None else text_array(dict.fromkeys(variables))
             chosen = chosen.withColumn("wanted", F.expr(wanted))
@@ -122,23 +126,19 @@ class MemberSource(ABC):
             return parcels.selectExpr(*default_columns, "parcel")
         return parcels.selectExpr(*MEMBER, "parcel").join(members, MEMBER)
 
-    def _spread(self, parcels: DataFrame, key: list[str], parsing: bool = True) -> DataFrame:
-        if self.by_location:
-            # These parcels are mere addresses; sized by their bytes, they would all end up in one task.
-            return parcels.repartition(task_count(self.spark), *key)
-        if leaves_cores_idle(self._files):
-            return parcels.repartition(self.spark.sparkContext.defaultParallelism, *key)
-        # Parsing is slow enough to be worth a shuffle that breaks up large archives; mere unpacking is not.
-        return parcels.hint("rebalance", *key) if parsing else parcels
-
-    def _in_pieces(self, parcels: DataFrame) -> DataFrame:
-        entries = self.entries() if self._manifest is None else self._manifest
-        if entries.where(f"size_bytes > {self.piece_bytes}").isEmpty():
-            return parcels
+    def _spread_by_size(self, parcels: DataFrame, members: DataFrame | None) -> DataFrame:
+        """Size the tasks by the text they will parse, which the bytes of a parcel say little about."""
+        entries = (self.entries() if self._manifest is None else self._manifest).where("kind = 'data'")
+        chosen = entries if members is None else entries.join(members, MEMBER, "left_semi")
+        total, largest = chosen.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").first()
+        tasks = max(self.spark.sparkContext.defaultParallelism, min(total // _TASK_BYTES, _MOST_TASKS))
+        spread = parcels.repartition(tasks, *MEMBER)
+        if largest <= self.piece_bytes:
+            return spread
         cut = partial(cut_member, piece_bytes=self.piece_bytes)
-        pieces = expand_rows(parcels, ["parcel"], cut, f"parcel {PARCEL_TYPE}", parcel_bytes)
-        numbered = pieces.selectExpr("*", "parcel.rows_before AS piece")
-        return self._spread(numbered, [*MEMBER, "piece"]).drop("piece")
+        pieces = expand_rows(spread, ["parcel"], cut, f"piece int, parcel {PARCEL_TYPE}", parcel_bytes)
+        next_task = f"CAST(pmod(CAST(hash({', '.join(MEMBER)}) AS bigint) + piece, {tasks}) AS int)"
+        return pieces.repartitionById(tasks, F.expr(next_task)).drop("piece")
 
     def _classified(self, entries: DataFrame) -> DataFrame:
         kinds = entries.selectExpr("*", f"{member_kind('member_path', self.conventions.prefix)} AS kind")

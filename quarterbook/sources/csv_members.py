@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 from quarterbook.conventions import KEY_NAMES
 from quarterbook.sources.zip_entries import unpack
@@ -104,12 +105,12 @@ def read_header(parcel: dict, count_rows: bool) -> Iterator[tuple]:
 
 
 def cut_member(parcel: dict, piece_bytes: int) -> Iterator[tuple]:
-    """A large member as parcels of plain text, each with the header and whole rows; a small one as it is.
+    """A large member as numbered parcels of plain text, each with the header and whole rows; a small one as it is.
 
     Only finding where rows end has to go in order, and it is a small part of what a row costs in all.
     """
     if parcel["size"] <= piece_bytes:
-        yield (parcel,)
+        yield 0, parcel
         return
     text, seen = MemberText(parcel), io.StringIO(newline="")
 
@@ -118,14 +119,14 @@ def cut_member(parcel: dict, piece_bytes: int) -> Iterator[tuple]:
             seen.write(line)
             yield line
 
-    header, rows_before = "", 0
+    header, rows_before, numbers = "", 0, count()
     for rows, _ in enumerate(text.records(copied_lines())):
         if rows == 0:
             header, seen = seen.getvalue(), io.StringIO(newline="")
         elif seen.tell() >= piece_bytes:
-            yield (_piece(header + seen.getvalue(), rows_before, continued=True),)
+            yield next(numbers), _piece(header + seen.getvalue(), rows_before, continued=True)
             rows_before, seen = rows, io.StringIO(newline="")
-    yield (_piece(header + seen.getvalue(), rows_before, continued=False),)
+    yield next(numbers), _piece(header + seen.getvalue(), rows_before, continued=False)
 
 
 def _piece(text: str, rows_before: int, continued: bool) -> dict:

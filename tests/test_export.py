@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from quarterbook.errors import RequestError
 from quarterbook.plans import export, reports
 from quarterbook.plans.panels import open_panel
 from quarterbook.sources.archives import Archives, MemberSource
@@ -98,6 +99,8 @@ def test_a_stop_after_the_rows_are_written_finishes_nothing(spark, folders, monk
         patch.setattr(Store, "append", stop_at_the_ledger)
         export.export_folder(spark, *folders)
     assert not Store(spark, folders[1]).exists(export.PANEL)
+    with pytest.raises(RequestError, match="no panel has been committed"):
+        open_panel(spark, folders[1])
     assert export.read_panel(export.export_folder(spark, *folders)).count() == 4
 
 
