@@ -222,9 +222,12 @@ def _apply(
 def _append_reports(store: Store, deliveries: CheckedDeliveries, conventions: Conventions) -> None:
     """One shuffle both joins the members and lays the rows out for writing."""
     records = deliveries.kept_records()
-    types = at_least(storage_types(records, conventions.text_variables).get("", {}), store.columns(PANEL))
-    # Directory names have two digits for the year, so there are at most 400 quarters.
-    quarter_bytes = dict(deliveries.members.groupBy("quarter_end").sum("size_bytes").collect())
+    types, quarter_bytes = concurrently(
+        store.spark,
+        lambda: at_least(storage_types(records, conventions.text_variables).get("", {}), store.columns(PANEL)),
+        # Directory names have two digits for the year, so there are at most 400 quarters.
+        lambda: dict(deliveries.members.groupBy("quarter_end").sum("size_bytes").collect()),
+    )
     rows = slice_by_date(data_rows(records).selectExpr(*OWN_COLUMNS, "cells"), quarter_bytes, "feed_id, cert")
     reports = side_by_side(rows, [*OWN_COLUMNS, "slice"]).drop("slice")
     store.append(PANEL, spread_cells(reports, types), divide_by="callymd", arranged=True)

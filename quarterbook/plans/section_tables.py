@@ -44,10 +44,10 @@ class SectionTables:
         return self.store.exists(self._permitted(section))
 
     def table(self, section: str) -> DataFrame:
-        """The section's rows. They are also registered for SQL as the view ``section_NAME``."""
-        view = f"section_{self._permitted(section)}"
-        self.store.read(section).createOrReplaceTempView(view)
-        return self.store.spark.table(view)
+        """The section's rows, which the session's catalog then also knows as ``section_NAME``."""
+        rows = self.store.read(self._permitted(section))
+        rows.createOrReplaceTempView(f"section_{section.lower()}")
+        return rows
 
     def set_aside(self, section: str) -> DataFrame:
         """The batch rows that were not stored for want of a key."""
@@ -195,6 +195,8 @@ class SectionTables:
         with self.store.transaction():
             self._append(section, accepted)
             self.store.append_unseen(f"{section}_set_aside", batches.where(f"NOT {key_filled()}"), ["batch_id"])
+        # Bring the catalog's view up to date.
+        self.table(section)
 
     def _append(self, section: str, rows: DataFrame) -> None:
         self.store.append(self._permitted(section), rows.sortWithinPartitions(*KEY))

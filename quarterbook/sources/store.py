@@ -33,7 +33,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Store:
     """The tables under one folder, as of the last commit when the store was opened.
 
-    Table names ignore case. A table may be divided by one date column. One job writes at a time.
+    Table names ignore case. A table may be divided by one date column. One job writes at a time, though
+    within a transaction it may write different tables from different threads.
 
     Attributes:
         marks: Small JSON values that are committed with the tables, such as how far a stream has come.

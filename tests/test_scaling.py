@@ -15,6 +15,7 @@ from quarterbook.operators.deliveries import side_by_side
 from quarterbook.operators.ranking import with_ranks
 from quarterbook.operators.skew import join_group_figures, join_lookup, slice_by_date
 from quarterbook.scratch import materialize, scratch_scope, shared_folder
+from tests.support.compare import assert_same_rows, tuples
 
 ANALYSES = sorted(name for name, query in QUERIES.items() if query.__module__ == analytics.__name__)
 
@@ -112,3 +113,13 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
         passing = materialize(spark.range(3))
     assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
     assert lasting.count() == 3
+
+
+@pytest.mark.parametrize("name", ["holder_chains", "ownership_networks", "peer_percentiles", "append_batches_strict"])
+def test_results_outlive_everything_that_executors_hold(spark, awkward_dir, name):
+    result, context = QUERIES[name](spark, awkward_dir), spark.sparkContext._jsc
+    before = tuples(result)
+    assert not context.getPersistentRDDs()
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)

@@ -42,7 +42,7 @@ def test_partial_overlap_and_unknown_sections_are_refused(spark, tables):
 
 def test_batches_may_add_and_lack_columns(spark, tables):
     tables.append("fts", batch(spark, Q1, 1, None).selectExpr("cert", "callymd", "1L AS flag"))
-    tables.table("fts")
+    assert spark.catalog.tableExists("SECTION_FTS")
     by_name = spark.sql("SELECT cert, asset, flag FROM section_fts")
     assert_same_rows(by_name, [(1, 10, None), (2, 10, None), (1, None, 1)])
     assert tables.set_aside("fts").count() == 1
