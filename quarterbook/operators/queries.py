@@ -127,7 +127,7 @@ def join_sections_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     joined, store = sections.join_sections_outer(read_sections(spark, data_dir)), scratch_store(spark)
     with store.transaction():
         store.replace("set_aside_rows", joined.set_aside)
-        return store.replace("panel", joined.reports, divide_by="callymd")
+        return store.replace("panel", joined.reports, partition_by="callymd")
 
 
 def section_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

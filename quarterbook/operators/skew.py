@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import literal
 
-# Outside the largest N groups, no group can hold more than one N-th of all rows.
-LARGEST_GROUPS = 10_000
+# A group is hot if it has at least HOT_ROWS rows and is among the MOST_HOT_GROUPS largest. Any other group is
+# small, either outright or as a share of all rows.
+HOT_ROWS = 50_000
+MOST_HOT_GROUPS = 10_000
 
 BROADCAST_ENTRIES = 2_000_000
 
@@ -39,17 +41,18 @@ def join_group_figures(
     key: Sequence[str],
     size: str,
     spread_by: str,
-    largest: int = LARGEST_GROUPS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Left-join each row to the figures of its group without bringing a large group together.
 
-    ``figures`` has one row per key, and its column ``size`` tells how large the group is. A fixed number of the
-    largest groups are broadcast. Their rows, and those with a null key, are scattered by ``spread_by`` while the
+    ``figures`` has one row per key, and its column ``size`` tells how large the group is. The figures of the
+    hot groups are broadcast. Their rows, and those with a null key, are scattered by ``spread_by`` while the
     others meet their figures in a shuffle join.
     """
     key, listed = list(key), ", ".join(key)
     values = ", ".join(column for column in figures.columns if column not in key)
-    hot = figures.orderBy(F.desc(size), *key).limit(largest).selectExpr(*key, f"struct({values}) AS _hot")
+    largest = figures.where(f"{size} >= {hot_rows}").orderBy(F.desc(size), *key).limit(MOST_HOT_GROUPS)
+    hot = largest.selectExpr(*key, f"struct({values}) AS _hot")
     cold = figures.selectExpr(*key, f"xxhash64({listed}) AS _lane", f"struct({values}) AS _cold")
     needs_cold = " AND ".join(["_hot IS NULL", *(f"{column} IS NOT NULL" for column in key)])
     lane = f"IF({needs_cold}, xxhash64({listed}), xxhash64({spread_by}, {listed})) AS _lane"

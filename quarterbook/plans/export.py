@@ -2,7 +2,7 @@
 
 The store gets three tables, always committed together, so a quarter is finished only once all of it is written:
 
-- ``panel``: zstd Parquet divided by ``callymd``, with each row's feed and supplying archive.
+- ``panel``: zstd Parquet partitioned by ``callymd``, with each row's feed and supplying archive.
 - ``deliveries``: every delivery that was looked at, with its ``status`` (``stored``, ``rejected`` or
   ``passed_over``) and its ``faults``.
 - ``unreadable_archives``.
@@ -230,4 +230,4 @@ def _append_reports(store: Store, deliveries: CheckedDeliveries, conventions: Co
     )
     rows = slice_by_date(data_rows(records).selectExpr(*OWN_COLUMNS, "cells"), quarter_bytes, "feed_id, cert")
     reports = side_by_side(rows, [*OWN_COLUMNS, "slice"]).drop("slice")
-    store.append(PANEL, spread_cells(reports, types), divide_by="callymd", arranged=True)
+    store.append(PANEL, spread_cells(reports, types), partition_by="callymd", arranged=True)

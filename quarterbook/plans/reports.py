@@ -67,11 +67,11 @@ def write_ownership_changes(panel: DataFrame, output_dir: str) -> DataFrame:
 
 
 def start_ownership_changes(panel: DataFrame, store: Store) -> None:
-    """Save the change list divided by quarter, so that ``refresh_ownership_changes`` can keep it current."""
+    """Save the change list partitioned by quarter, so that ``refresh_ownership_changes`` can keep it current."""
     latest = _latest_date(panel)
     with store.transaction():
         store.drop(CHANGES)
-        store.append(CHANGES, ownership_changes(panel, bank_columns(panel), latest), divide_by="callymd")
+        store.append(CHANGES, ownership_changes(panel, bank_columns(panel), latest), partition_by="callymd")
         store.marks[_CHANGES_UP_TO] = latest and latest.isoformat()
 
 

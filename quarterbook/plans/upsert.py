@@ -14,14 +14,14 @@ QUARANTINE = "quarantined_filings"
 
 
 def start_panel(store: Store, panel: DataFrame) -> None:
-    """Store the panel that filings will be merged into, divided by quarter. Does nothing if it is there.
+    """Store the panel that filings will be merged into, partitioned by quarter. Does nothing if it is there.
 
     Each row records the ``filing_id`` and ``received_at`` that it comes from and its ``outcome`` so far:
     ``kept``, ``updated`` or ``inserted``.
     """
     if not store.exists(REPORTS):
         origin = ("CAST(NULL AS timestamp) AS received_at", "CAST(NULL AS bigint) AS filing_id", "'kept' AS outcome")
-        store.append(REPORTS, panel.selectExpr("*", *origin), divide_by="callymd")
+        store.append(REPORTS, panel.selectExpr("*", *origin), partition_by="callymd")
 
 
 def quarantine_filings(store: Store, filings: DataFrame) -> None:

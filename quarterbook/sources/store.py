@@ -33,7 +33,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Store:
     """The tables under one folder, as of the last commit when the store was opened.
 
-    Table names ignore case. A table may be divided by one date column. One job writes at a time, though
+    Table names ignore case. A table may be partitioned by one date column. One job writes at a time, though
     within a transaction it may write different tables from different threads.
 
     Attributes:
@@ -89,7 +89,7 @@ class Store:
         return dict(self._table(name)["columns"]) if self.exists(name) else {}
 
     def writes_per_date(self, name: str) -> dict[date | None, int]:
-        """The dates that a divided table holds, each with the number of writes that its rows are spread over."""
+        """The dates that a partitioned table holds, each with the number of writes that its rows are spread over."""
         counts: dict[date | None, int] = defaultdict(int)
         for write in self._table(name)["writes"]:
             for label in write["dates"]:
@@ -119,7 +119,7 @@ class Store:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.range(0).where("false").select().to(schema)
 
-    def append(self, name: str, rows: DataFrame, divide_by: str | None = None, arranged: bool = False) -> Dates:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, arranged: bool = False) -> Dates:
         """Add rows, creating the table on first use. Returns the dates written.
 
         Columns match by name. New ones are null in older rows, absent ones in these, and a type widens from
@@ -127,7 +127,7 @@ class Store:
         already lie together, which saves a shuffle.
         """
         with self.transaction():
-            table = self._tables.setdefault(name.lower(), {"divide_by": divide_by, "columns": {}, "writes": []})
+            table = self._tables.setdefault(name.lower(), {"partition_by": partition_by, "columns": {}, "writes": []})
             columns = widen(table["columns"], columns_of(rows.schema))
             outgrown = {column: kind for column, kind in table["columns"].items() if columns[column] != kind}
             for write in table["writes"]:
@@ -148,18 +148,18 @@ class Store:
         with self.transaction():
             self._tables.pop(name.lower(), None)
 
-    def replace(self, name: str, rows: DataFrame, divide_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Put ``rows`` in the place of a whole table. Returns them as stored."""
         with self.transaction():
             self.drop(name)
-            self.append(name, rows, divide_by)
+            self.append(name, rows, partition_by)
         return self.read(name)
 
     def replace_dates(self, name: str, rows: DataFrame, dates: Dates) -> None:
-        """Put ``rows`` in the place of some dates of a divided table, leaving the others untouched."""
+        """Put ``rows`` in the place of some dates of a partitioned table, leaving the others untouched."""
         table, labels = self._table(name), set(map(_label_of, dates))
-        if not table["divide_by"]:
-            raise RequestError(f"table {name!r} is not divided by date")
+        if not table["partition_by"]:
+            raise RequestError(f"table {name!r} is not partitioned by date")
         with self.transaction():
             for write in table["writes"]:
                 write["dates"] = [label for label in write["dates"] if label not in labels]
@@ -168,16 +168,16 @@ class Store:
                 raise RequestError(f"some rows for table {name!r} lie outside the dates that they replace")
 
     def compact(self, name: str, most_writes: int) -> None:
-        """Write anew, as one, an undivided table or the dates of a divided one that are spread over too many writes."""
+        """Rewrite a table, or those dates of a partitioned one, that are spread over too many writes."""
         table = self._table(name)
-        if not table["divide_by"] and len(table["writes"]) > most_writes:
+        if not table["partition_by"] and len(table["writes"]) > most_writes:
             self.replace(name, self.read(name))
         if scattered := [day for day, writes in self.writes_per_date(name).items() if writes > most_writes]:
             self.replace_dates(name, self.read(name, scattered), scattered)
 
     def _write(self, name: str, rows: DataFrame, arranged: bool) -> Dates:
         table, write = self._table(name), {"id": uuid.uuid4().hex, "narrower": {}, "dates": []}
-        column, path = table["divide_by"], self._write_folder(name, write)
+        column, path = table["partition_by"], self._write_folder(name, write)
         if column:
             # Unlike a repartition by date, a rebalance splits a large quarter over many tasks.
             rows = rows if arranged else rows.hint("rebalance", column)
@@ -194,17 +194,17 @@ class Store:
         return [_date_of(label) for label in write["dates"]]
 
     def _scan(self, name: str, columns: Columns, paths: list[str]) -> DataFrame:
-        reader, column = self.spark.read.schema(struct_of(columns)), self._table(name)["divide_by"]
+        reader, column = self.spark.read.schema(struct_of(columns)), self._table(name)["partition_by"]
         if not column:
             return reader.parquet(*map(escape_glob, paths))
         with batched_listing(self.spark):
             rows = reader.option("basePath", f"{self.folder}/{name.lower()}").parquet(*map(escape_glob, paths))
-        # Spark moves the dividing column to the end; this puts it back.
+        # Spark moves the partition column to the end; this puts it back.
         leading = [*map(quoted, takewhile(lambda other: other != column, columns)), column]
         return rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, `write-id`)")
 
     def _paths(self, name: str, write: dict, dates: Dates | None) -> list[str]:
-        column, folder = self._table(name)["divide_by"], self._write_folder(name, write)
+        column, folder = self._table(name)["partition_by"], self._write_folder(name, write)
         if not column:
             return [folder]
         return [f"{folder}/{column}={label}" for label in write["dates"] if dates is None or _date_of(label) in dates]

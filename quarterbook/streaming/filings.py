@@ -125,7 +125,7 @@ class OwnershipChanges(FilingJob):
         """Only the entries of the lot's banks, in its quarters and those just before, are worked out again."""
         filed = set(self._winners.merge(lot))
         if not self.store.exists(self.name):
-            self.store.append(self.name, self._entries(self._winners.read()), divide_by="callymd")
+            self.store.append(self.name, self._entries(self._winners.read()), partition_by="callymd")
             return
         affected, banks = filed | neighbour_quarters(filed, -1), lot.selectExpr("cert")
         winners = self._winners.read(affected | neighbour_quarters(affected, 1), among=banks)
@@ -154,7 +154,7 @@ class FilingArrivals(FilingJob):
     def __init__(self, store: Store, filing_days: int = FILING_DAYS):
         super().__init__(store)
         self._filing_days = int(filing_days)
-        self._receipts = MergedTable(store, "receipts", lambda rows: rows.distinct(), divide_by="received_quarter")
+        self._receipts = MergedTable(store, "receipts", lambda rows: rows.distinct(), partition_by="received_quarter")
 
     def _update(self, lot: DataFrame) -> None:
         days = lot.selectExpr("filing_id", *KEY, f"{utc_day('received_at')} AS received_day")

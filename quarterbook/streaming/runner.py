@@ -1,7 +1,7 @@
-"""Apply a stream to a store, lot by lot and exactly once.
+"""Apply a stream to a store exactly once, one *lot* (micro-batch) at a time.
 
 A filing may amend a quarter of years ago, so no watermark could ever release a key. What has to be remembered
-therefore lies in the store's tables, divided by quarter, and not in the memory of executors.
+therefore lies in the store's tables, partitioned by quarter, and not in the memory of executors.
 """
 
 from collections.abc import Callable
@@ -56,16 +56,16 @@ class MergedTable:
         store: Store,
         name: str,
         combine: Callable[[DataFrame], DataFrame],
-        divide_by: str = "callymd",
+        partition_by: str = "callymd",
         most_writes: int = MOST_WRITES,
     ):
         self._store, self._name, self._combine = store, name, combine
-        self._divide_by, self._most_writes = divide_by, most_writes
+        self._partition_by, self._most_writes = partition_by, most_writes
 
     def merge(self, rows: DataFrame) -> Dates:
         """Add a lot's rows. Returns the quarters that they touch."""
         with self._store.transaction():
-            touched = self._store.append(self._name, self._combine(rows), self._divide_by)
+            touched = self._store.append(self._name, self._combine(rows), self._partition_by)
             writes = self._store.writes_per_date(self._name)
             if scattered := [quarter for quarter in touched if writes[quarter] > self._most_writes]:
                 self._store.replace_dates(self._name, self.read(scattered), scattered)

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from quarterbook.cli import QUERIES
 from quarterbook.session import build_session
 from quarterbook.sources.store import Store
 from tests.support import awkward_data
@@ -48,6 +50,16 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future result of each ``query`` that the module's selected tests ask for, computed side by side."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(test.callspec.params["query"] for test in tests if "query" in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

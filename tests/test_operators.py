@@ -77,5 +77,5 @@ def test_medians_are_exact_even_from_a_coarse_sketch(spark, accuracy):
 def test_group_figures_reach_rows_of_large_and_small_groups(spark):
     rows = spark.range(400).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 380 THEN id % 30 END AS g")
     figures = rows.where("g < 25").groupBy("g").count()
-    joined = join_group_figures(rows, figures, ["g"], "count", "id", largest=3)
+    joined = join_group_figures(rows, figures, ["g"], "count", "id", hot_rows=100)
     assert_same_rows(joined, rows.join(figures, "g", "left"))

@@ -2,41 +2,11 @@
 
 import pytest
 
-from quarterbook.analytics import queries as analytics
-from quarterbook.operators import queries as operators
-from quarterbook.plans import queries as plans
+from quarterbook.cli import QUERIES
 from tests.support.brute_force import BruteForce
-from tests.support.compare import assert_same_rows
-
-QUERIES = [
-    operators.archive_manifest,
-    operators.member_columns,
-    operators.member_encodings,
-    operators.archive_cells,
-    operators.scan_quarter_files,
-    operators.profile_wide_variables,
-    operators.schema_drift,
-    operators.pending_quarters,
-    operators.request_quarters,
-    operators.members_per_quarter,
-    operators.check_deliveries,
-    operators.check_report_dates,
-    operators.check_member_headers,
-    operators.shadowed_variable_conflicts,
-    operators.reissue_differences,
-    plans.export_panel,
-    plans.export_full_width,
-    plans.replace_reissued_quarters,
-    plans.archives_to_reports,
-    plans.export_section_tables,
-    plans.append_batches_strict,
-    plans.load_quarter,
-    plans.load_range,
-    plans.infer_variable_types,
-    plans.resolve_request_columns,
-    plans.serve_load_requests,
-    analytics.ownership_networks,
-]
+from tests.support.compare import STATEMENTS, assert_same_rows
+
+BY_LOOPS = [name for name in QUERIES if hasattr(BruteForce, name)]
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +14,13 @@ def brute_force(data_dir):
     return BruteForce(data_dir)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_brute_force(spark, data_dir, brute_force, query):
-    expected = list(getattr(brute_force, query.__name__)())
+@pytest.mark.parametrize("query", BY_LOOPS)
+def test_query_equals_brute_force(results, brute_force, query):
+    expected = list(getattr(brute_force, query)())
     assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)
+
+
+def test_only_models_and_estimates_go_without_an_exact_comparison():
+    for name in QUERIES.keys() - STATEMENTS.keys() - set(BY_LOOPS):
+        assert name.startswith("approx_") or ".models." in QUERIES[name].__module__

@@ -2,15 +2,14 @@
 
 import pytest
 
-from quarterbook.cli import QUERIES
 from tests.support.compare import STATEMENTS, assert_same_rows, run_sql, statement
 
 ORDERED = {"industry_summary", "deposit_hhi", "ownership_changes"}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name))
-    assert actual.columns == expected.column_names
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_equals_its_sql(results, data_dir, query):
+    actual, expected = results[query].result(), run_sql(data_dir, statement(query))
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
-    assert_same_rows(actual, expected, ordered=name in ORDERED)
+    assert_same_rows(actual, expected, ordered=query in ORDERED)

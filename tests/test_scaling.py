@@ -77,7 +77,8 @@ def test_a_hot_key_of_a_lookup_join_is_split(a_third_in_one_group):
 
 def test_a_hot_group_is_scattered(a_third_in_one_group):
     sizes = a_third_in_one_group.groupBy("g").count()
-    assert largest_task_share(join_group_figures(a_third_in_one_group, sizes, ["g"], "count", "id", largest=5)) < 0.1
+    joined = join_group_figures(a_third_in_one_group, sizes, ["g"], "count", "id", hot_rows=1000)
+    assert largest_task_share(joined) < 0.1
 
 
 def test_ranking_one_group_with_a_hot_value_uses_many_tasks(a_third_in_one_group):

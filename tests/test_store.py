@@ -18,7 +18,7 @@ def dated(spark, *rows):
 
 def test_tables_are_found_in_any_case_by_a_later_reader(spark, tmp_path):
     folder = str(tmp_path / "odd [name] {x} 5%")
-    Store(spark, folder).append("FTS", dated(spark, (Q1, 1), (None, 2)), divide_by="callymd")
+    Store(spark, folder).append("FTS", dated(spark, (Q1, 1), (None, 2)), partition_by="callymd")
     later = Store(spark, folder)
     assert later.names() == ["fts"] and later.exists("Fts") and not later.exists("rat")
     assert_same_rows(later.read("fts"), [(Q1, 1), (None, 2)])
@@ -48,9 +48,9 @@ def test_the_second_of_two_writers_is_turned_away(spark, store):
     assert_same_rows(rival.read("a"), [(Q1, 1)])
 
 
-@pytest.mark.parametrize("divide_by", [None, "callymd"])
-def test_schemas_widen_without_a_rewrite(spark, store, tmp_path, divide_by):
-    store.append("t", dated(spark, (Q1, 1)), divide_by)
+@pytest.mark.parametrize("partition_by", [None, "callymd"])
+def test_schemas_widen_without_a_rewrite(spark, store, tmp_path, partition_by):
+    store.append("t", dated(spark, (Q1, 1)), partition_by)
     before = file_states(tmp_path)
     store.append("t", spark.createDataFrame([(True, 2.5, Q1)], "flag boolean, VALUE double, callymd date"))
     assert_same_rows(store.read("t"), [(Q1, 1.0, None), (Q1, 2.5, True)])
@@ -64,7 +64,7 @@ def test_schemas_widen_without_a_rewrite(spark, store, tmp_path, divide_by):
 
 
 def test_replacing_dates_leaves_the_others(spark, store):
-    store.append("t", dated(spark, (Q1, 1), (Q2, 2)), divide_by="callymd")
+    store.append("t", dated(spark, (Q1, 1), (Q2, 2)), partition_by="callymd")
     first_quarter = store.paths("t")[0]
     store.replace_dates("t", dated(spark, (Q2, 3)), [Q2])
     assert_same_rows(store.read("t"), [(Q1, 1), (Q2, 3)])
@@ -75,14 +75,14 @@ def test_replacing_dates_leaves_the_others(spark, store):
 
 
 def test_an_empty_table_keeps_its_schema(spark, store):
-    assert store.replace("t", dated(spark), divide_by="callymd").dtypes == [("callymd", "date"), ("value", "bigint")]
+    assert store.replace("t", dated(spark), partition_by="callymd").dtypes == [("callymd", "date"), ("value", "bigint")]
 
 
-@pytest.mark.parametrize(("divide_by", "paths"), [(None, 1), ("callymd", 2)])
-def test_compacting_keeps_the_rows(spark, store, divide_by, paths):
+@pytest.mark.parametrize(("partition_by", "paths"), [(None, 1), ("callymd", 2)])
+def test_compacting_keeps_the_rows(spark, store, partition_by, paths):
     rows = [(Q1, 1), (Q1, 1), (Q2, 2), (Q1, 3)]
     for row in rows:
-        store.append("t", dated(spark, row), divide_by)
+        store.append("t", dated(spark, row), partition_by)
     store.compact("t", most_writes=2)
     assert len(store.paths("t")) == paths
     assert_same_rows(store.read("t"), rows)
