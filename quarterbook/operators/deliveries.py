@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.conventions import KEY, KEY_NAMES
 from quarterbook.functions.paths import quarter_file_name
 from quarterbook.functions.sql import exprs, one_of
 from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME, report
 from quarterbook.operators.keys import key_filled
+from quarterbook.operators.skew import is_small
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import DELIVERY, FEED_QUARTER, MEMBER, MemberSource, data_rows, header_rows
 
@@ -143,13 +145,13 @@ class CheckedDeliveries:
         return CheckedDeliveries(self.records, self.members.join(deliveries, DELIVERY_COLUMNS, "left_semi"))
 
     def kept_records(self) -> DataFrame:
-        """The records of these deliveries without the cells of shadowed variables."""
-        own = self.records.join(self.members.selectExpr(*MEMBER, "shadowed"), MEMBER)
-        return own.selectExpr(
-            "* EXCEPT (cells, shadowed)",
-            "IF(shadowed IS NULL, cells, map_filter(cells, (name, cell) -> NOT array_contains(shadowed, name)))"
-            " AS cells",
-        )
+        """The records of these deliveries without the cells of shadowed variables. They are cheap to scan again."""
+        members = self.members.selectExpr(*MEMBER, "shadowed")
+        unshadowed = "map_filter(cells, (name, cell) -> NOT array_contains(shadowed, name))"
+        kept = ("* EXCEPT (cells, shadowed)", f"IF(shadowed IS NULL, cells, {unshadowed}) AS cells")
+        if is_small(members, "1 + coalesce(array_size(shadowed), 0)"):
+            return self.records.join(F.broadcast(members), MEMBER).selectExpr(*kept)
+        return materialize(self.records.join(members, MEMBER).selectExpr(*kept))
 
 
 def side_by_side(rows: DataFrame, key: list[str]) -> DataFrame:

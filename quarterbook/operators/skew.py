@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import literal
+from quarterbook.session import BROADCAST_ENTRIES
 
 # A group is hot if it has at least HOT_ROWS rows and is among the MOST_HOT_GROUPS largest. Any other group is
 # small, either outright or as a share of all rows.
 HOT_ROWS = 50_000
 MOST_HOT_GROUPS = 10_000
 
-BROADCAST_ENTRIES = 2_000_000
-
 SMALLEST_SLICE_BYTES = 4 << 20
 LARGEST_SLICE_BYTES = 512 << 20
 
 
+def is_small(table: DataFrame, entries: str = "1") -> bool:
+    """Whether the rows of a written table hold few enough ``entries`` in all to be broadcast. This runs a count."""
+    return table.selectExpr(f"coalesce(sum({entries}), 0)").first()[0] <= BROADCAST_ENTRIES
+
+
 def broadcast_if_small(table: DataFrame, entries: str = "1") -> DataFrame:
-    """Mark a written table for broadcast if its rows hold few enough ``entries`` in all. This runs a count."""
-    size = table.selectExpr(f"coalesce(sum({entries}), 0)").first()[0]
-    return F.broadcast(table) if size <= BROADCAST_ENTRIES else table
+    """The table, marked for broadcast if it ``is_small``."""
+    return F.broadcast(table) if is_small(table, entries) else table
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,8 @@
 """From maps of cells to one typed column per variable, at a width of thousands, and figures across those columns."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import quote
 
@@ -33,37 +35,56 @@ def column_name(variable: str) -> str:
     return name + "%" if not name or name in OWN_COLUMNS else name
 
 
-def storage_types(records: DataFrame, text_variables: Collection[str], table: str = "''") -> dict[str, dict[str, str]]:
-    """For each value of the expression ``table``, its variables with the narrowest type that loses none of their cells.
+@dataclass
+class CellKinds:
+    """What the cells of some variables are like.
 
-    A variable that mixes fractions with integers too long for a double stays text.
+    Attributes:
+        widest: Each variable with the widest of ``CELL_TYPES`` among its cells.
+        too_long: The variables with a number that a double would not keep exactly.
     """
-    too_long = f"(length(cell) > 15 OR contains(cell, 'e') OR contains(cell, 'E')) AND abs({number('cell')}) >= {2**53}"
+
+    widest: dict[str, str] = field(default_factory=dict)
+    too_long: set[str] = field(default_factory=set)
+
+    def including(self, stored: Columns, too_long: Collection[str]) -> "CellKinds":
+        """The same variables, counting what a table holds of them already."""
+        known = cell_types(stored)
+        widest = {
+            name: max(kind, known.get(column_name(name), kind), key=CELL_TYPES.index)
+            for name, kind in self.widest.items()
+        }
+        return CellKinds(widest, self.too_long.union(too_long))
+
+    def storage_types(self) -> dict[str, str]:
+        """The narrowest types that lose no value. A variable with fractions and with long integers stays text."""
+        return self.widest | {name: "string" for name in self.too_long if self.widest.get(name) == "double"}
+
+
+def cell_kinds(records: DataFrame, text_variables: Collection[str], table: str = "''") -> dict[str, CellKinds]:
+    """The kinds of cells in some records, for each value of the expression ``table``."""
+    may_be_long = "length(cell) > 15 OR contains(cell, 'e') OR contains(cell, 'E')"
+    too_long = f"({may_be_long}) AND abs({number('cell')}) >= {2**53}"
     variables = mentions(records, f"{table} AS target").groupBy("target", "var_name")
     ranks = variables.agg(*exprs(f"max({type_rank('cell')}) AS rank", f"bool_or({too_long}) AS too_long"))
     found = ranks.orderBy("target", "var_name").take(MOST_VARIABLES + 1)
     if len(found) > MOST_VARIABLES:
         raise DataCheckError(f"the headers name more than {MOST_VARIABLES} variables")
-    types: dict[str, dict[str, str]] = {}
+    kinds: dict[str, CellKinds] = defaultdict(CellKinds)
     for target, variable, rank, has_long in found:
-        as_text = variable in text_variables or (rank == 1 and has_long)
-        types.setdefault(target, {})[variable] = "string" if as_text else CELL_TYPES[rank or 0]
-    return types
-
-
-def at_least(types: Mapping[str, str], stored: Columns) -> dict[str, str]:
-    """Variable types widened to those a table already has, so that text is stored as written."""
-    known = cell_types(stored)
-    return {name: max(kind, known.get(column_name(name), kind), key=CELL_TYPES.index) for name, kind in types.items()}
+        kinds[target].widest[variable] = "string" if variable in text_variables else CELL_TYPES[rank or 0]
+        if has_long:
+            kinds[target].too_long.add(variable)
+    return kinds
 
 
 def spread_cells(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Replace the map ``cells`` by one column per variable, typed as ``storage_types`` found.
+    """Replace the map ``cells`` by one column per variable, typed as ``CellKinds.storage_types`` says.
 
     Spark searches a map from its start, so one lookup per column would cost the square of the width in every row.
     Arrow scatters each cell once instead. The order and partitions of the rows stay as they are.
     """
-    kept = [field for field in rows.schema if field.name != "cells"]
+    kept = [column for column in rows.schema if column.name != "cells"]
     schema = StructType(kept + [StructField(column_name(name), _SPARK_TYPES[kind]) for name, kind in types.items()])
     return rows.mapInArrow(partial(_spread_batches, types=dict(types), names=schema.names), schema)
 

@@ -25,7 +25,7 @@ from quarterbook.operators.deliveries import (
     side_by_side,
 )
 from quarterbook.operators.skew import slice_by_date
-from quarterbook.operators.wide import OWN_COLUMNS, StoredVariables, at_least, spread_cells, storage_types
+from quarterbook.operators.wide import OWN_COLUMNS, CellKinds, StoredVariables, cell_kinds, spread_cells
 from quarterbook.scratch import materialize, scratch_scope
 from quarterbook.session import concurrently
 from quarterbook.sources.archives import FEED_QUARTER, Archives, MemberSource, data_rows
@@ -64,7 +64,8 @@ def export_folder(
 def earlier_files(store: Store, conventions: Conventions = DEFAULT_CONVENTIONS) -> QuarterFiles:
     """The per-quarter files that lie in a store's folder beside its tables."""
     HadoopFolder(store.spark, store.folder).create()
-    return QuarterFiles.in_folder(store.spark, store.folder, conventions, skip=(PANEL, "_commits", *store.names()))
+    own = (PANEL, "_commits", "_streams", *store.names())
+    return QuarterFiles.in_folder(store.spark, store.folder, conventions, skip=own)
 
 
 def finished_quarters(files: QuarterFiles) -> DataFrame:
@@ -222,12 +223,21 @@ def _apply(
 def _append_reports(store: Store, deliveries: CheckedDeliveries, conventions: Conventions) -> None:
     """One shuffle both joins the members and lays the rows out for writing."""
     records = deliveries.kept_records()
-    types, quarter_bytes = concurrently(
+    kinds, quarter_bytes = concurrently(
         store.spark,
-        lambda: at_least(storage_types(records, conventions.text_variables).get("", {}), store.columns(PANEL)),
+        lambda: cell_kinds(records, conventions.text_variables)[""],
         # Directory names have two digits for the year, so there are at most 400 quarters.
         lambda: dict(deliveries.members.groupBy("quarter_end").sum("size_bytes").collect()),
     )
     rows = slice_by_date(data_rows(records).selectExpr(*OWN_COLUMNS, "cells"), quarter_bytes, "feed_id, cert")
     reports = side_by_side(rows, [*OWN_COLUMNS, "slice"]).drop("slice")
-    store.append(PANEL, spread_cells(reports, types), partition_by="callymd", arranged=True)
+    append_cells(store, PANEL, reports, kinds, partition_by="callymd")
+
+
+def append_cells(store: Store, table: str, rows: DataFrame, kinds: CellKinds, partition_by: str | None = None) -> None:
+    """Append rows as they lie, their ``cells`` as columns of types that hold both these and the stored values."""
+    mark = f"{table}_long_numbers"
+    kinds = kinds.including(store.columns(table), store.marks.get(mark, ()))
+    with store.transaction():
+        store.append(table, spread_cells(rows, kinds.storage_types()), partition_by, arranged=True)
+        store.marks[mark] = sorted(kinds.too_long)

@@ -18,7 +18,7 @@ from quarterbook.operators import requests as asking
 from quarterbook.operators.keys import rows_among, rows_set_aside
 from quarterbook.operators.skew import broadcast_if_small, join_lookup
 from quarterbook.operators.variables import infer_variable_types
-from quarterbook.operators.wide import column_name, storage_types
+from quarterbook.operators.wide import cell_kinds, column_name
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import FEED_QUARTER, MEMBER, Archives, MemberSource, data_rows
 from quarterbook.sources.store import Store
@@ -125,7 +125,7 @@ def _load(source: MemberSource, quarters: list[date], variables: Variables) -> L
 
     records = materialize(in_range.records(members))
     if None in types.values():
-        inferred = storage_types(records, source.conventions.text_variables).get("", {})
+        inferred = cell_kinds(records, source.conventions.text_variables)[""].storage_types()
         types = {name: kind or inferred.get(name, "string") for name, kind in types.items()}
     columns = (f"{cell_as(f'cells[{literal(name)}]', types[name])} AS {quoted(column_name(name))}" for name in types)
     answers = asking.fetch_cells(asking.plan_answers(holders), asking.gather_banks(data_rows(records)))

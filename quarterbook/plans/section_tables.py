@@ -11,8 +11,9 @@ from quarterbook.functions.sql import exprs, literal, one_of
 from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME
 from quarterbook.operators.keys import key_filled
 from quarterbook.operators.offers import decide_offers
-from quarterbook.operators.wide import StoredVariables, at_least, spread_cells, storage_types
-from quarterbook.plans.export import log_unreadable
+from quarterbook.operators.skew import broadcast_if_small
+from quarterbook.operators.wide import CellKinds, StoredVariables, cell_kinds
+from quarterbook.plans.export import append_cells, log_unreadable
 from quarterbook.scratch import materialize, scratch_scope
 from quarterbook.session import concurrently
 from quarterbook.sources.archives import MEMBER, Archives, MemberSource, data_rows, header_rows
@@ -142,7 +143,7 @@ class SectionTables:
 
     def _load(self, source: MemberSource, members: DataFrame) -> None:
         records = materialize(source.records(members.where("known").selectExpr(*MEMBER, "feed_id", "section_name")))
-        problems = header_rows(records).selectExpr(*MEMBER, f"{_HEADER_PROBLEM} AS problem").dropna()
+        problems = materialize(header_rows(records).selectExpr(*MEMBER, f"{_HEADER_PROBLEM} AS problem").dropna())
         rows = data_rows(records).join(problems, MEMBER, "left_anti")
         decided = self._decide_members(rows.where(key_filled()))
         log = materialize(
@@ -155,7 +156,8 @@ class SectionTables:
                     WHEN overlap_keys BETWEEN 1 AND batch_keys - 1 THEN 'overlap' ELSE problem END AS reason""",
             )
         )
-        accepted = records.join(log.where("status = 'appended'"), MEMBER, "left_semi")
+        turned_down = broadcast_if_small(log.where("status != 'appended'").selectExpr(*MEMBER))
+        accepted = records.join(turned_down, MEMBER, "left_anti")
         keyless = rows.where(f"NOT {key_filled()}").drop(*KEY)
         concurrently(
             self.store.spark,
@@ -175,12 +177,12 @@ class SectionTables:
         return decided.selectExpr("offer.*", "batch_keys", "overlap_keys")
 
     def _append_records(self, records: DataFrame, conventions: Conventions) -> None:
-        def append(section: str, types: dict[str, str]) -> None:
+        def append(section: str, kinds: CellKinds) -> None:
             rows = data_rows(records).where(f"section_name = {literal(section)}")
             ordered = rows.selectExpr(*_FEED_KEY, "archive_path", "cells").sortWithinPartitions(*KEY)
-            self.store.append(section, spread_cells(ordered, at_least(types, self.store.columns(section))))
+            append_cells(self.store, section, ordered, kinds)
 
-        tables = storage_types(records, conventions.text_variables, "section_name")
+        tables = cell_kinds(records, conventions.text_variables, "section_name")
         concurrently(self.store.spark, *(partial(append, *table) for table in tables.items()))
 
     def _stored_keys(self, section: str, offered: DataFrame, key: Sequence[str] = KEY) -> DataFrame | None:

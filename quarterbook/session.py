@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
+# A table is broadcast only if its rows, with the elements of their arrays, were counted to be no more than this.
+BROADCAST_ENTRIES = 2_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""

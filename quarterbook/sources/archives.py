@@ -18,7 +18,7 @@ from quarterbook.functions.paths import directory_name, member_kind, member_mont
 from quarterbook.functions.periods import parse_day, quarter_end
 from quarterbook.functions.sql import text_array
 from quarterbook.scratch import materialize
-from quarterbook.session import leaves_cores_idle, task_count
+from quarterbook.session import BROADCAST_ENTRIES, leaves_cores_idle, task_count
 from quarterbook.sources.csv_members import (
     HEADER_SCHEMA,
     RECORD_SCHEMA,
@@ -89,7 +89,10 @@ class MemberSource(ABC):
 
         Rows are not parsed, unless to give ``row_count``. ``problem`` tells why a member can't be unpacked.
         """
-        chosen = self._choose(members, [*MEMBER, *FEED_QUARTER, "member_path", "section_name"])
+        if members is None:
+            chosen = self._data_parcels(*FEED_QUARTER, "member_path", "section_name")
+        else:
+            chosen = self._data_parcels().join(members, MEMBER)
         if count_rows or self.by_location or leaves_cores_idle(self._files):
             chosen = chosen.repartition(task_count(self.spark), *MEMBER)
         return expand_rows(chosen, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
@@ -105,7 +108,7 @@ class MemberSource(ABC):
         Spark can't prune columns inside the scan, so name the variables needed: in ``variables`` for all
         members, or member by member in an array column ``wanted``.
         """
-        chosen = self._spread_by_size(self._choose(members, [*MEMBER, *FEED_QUARTER]), members)
+        chosen = self._spread_by_size(members)
         if "wanted" not in chosen.columns:
             wanted = "CAST(NULL AS array<string>)" if variables is None else text_array(dict.fromkeys(variables))
             chosen = chosen.withColumn("wanted", F.expr(wanted))
@@ -120,19 +123,23 @@ class MemberSource(ABC):
         """The data members that meet a condition, cut out once, so that further scans don't read the other members."""
         return _Extract(materialize(self._parcels().where(f"kind = 'data' AND ({condition})")), self)
 
-    def _choose(self, members: DataFrame | None, default_columns: list[str]) -> DataFrame:
-        parcels = self._parcels().where("kind = 'data'")
-        if members is None:
-            return parcels.selectExpr(*default_columns, "parcel")
-        return parcels.selectExpr(*MEMBER, "parcel").join(members, MEMBER)
+    def _data_parcels(self, *columns: str) -> DataFrame:
+        return self._parcels().where("kind = 'data'").selectExpr(*MEMBER, *columns, "parcel")
 
-    def _spread_by_size(self, parcels: DataFrame, members: DataFrame | None) -> DataFrame:
-        """Size the tasks by the text they will parse, which the bytes of a parcel say little about."""
+    def _spread_by_size(self, members: DataFrame | None) -> DataFrame:
+        """The chosen parcels after one shuffle, in tasks sized by the text to parse and not by its packed bytes."""
         entries = (self.entries() if self._manifest is None else self._manifest).where("kind = 'data'")
-        chosen = entries if members is None else entries.join(members, MEMBER, "left_semi")
-        total, largest = chosen.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").first()
+        sizes = entries.selectExpr(*MEMBER, "size_bytes AS _size")
+        sizes = sizes if members is None else sizes.join(members, MEMBER)
+        weight = "1 + size(wanted)" if "wanted" in sizes.columns else "1"
+        total, largest, listed = sizes.selectExpr("sum(_size)", "max(_size)", f"sum({weight})").fillna(0).first()
         tasks = max(self.spark.sparkContext.defaultParallelism, min(total // _TASK_BYTES, _MOST_TASKS))
-        spread = parcels.repartition(tasks, *MEMBER)
+        if members is None:
+            spread = self._data_parcels(*FEED_QUARTER).repartition(tasks, *MEMBER)
+        elif listed <= BROADCAST_ENTRIES:
+            spread = self._data_parcels().join(F.broadcast(members), MEMBER).repartition(tasks, *MEMBER)
+        else:
+            spread = self._data_parcels().repartition(tasks, *MEMBER).join(members, MEMBER)
         if largest <= self.piece_bytes:
             return spread
         cut = partial(cut_member, piece_bytes=self.piece_bytes)

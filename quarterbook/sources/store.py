@@ -3,6 +3,9 @@
 Plain Parquet has no transactions: an overwrite that stops halfway loses rows, and an append that stops halfway
 shows some of them. So every write goes to a new directory, ``TABLE/write-id=ID/``, and a small commit file says
 which directories count. Readers never see a stopped job's output, and no stored file is ever changed or removed.
+
+A commit file is JSON. For each table it has the ``columns``, the column to ``partition_by``, and the ``writes``:
+each with its ``id``, the ``dates`` of it that still count, and the columns it stored in a ``narrower`` type.
 """
 
 import json
@@ -185,11 +188,11 @@ class Store:
                 rows.write.parquet(path, partitionBy=column, compression="zstd")
             entries = HadoopFolder(self.spark, path).names()
             write["dates"] = [entry.partition("=")[2] for entry in entries if "=" in entry]
-            counts = bool(write["dates"])
+            keep = bool(write["dates"])
         else:
             rows.write.parquet(path, compression="zstd")
-            counts = not table["writes"] or not self._scan(name, columns_of(rows.schema), [path]).isEmpty()
-        if counts:
+            keep = not table["writes"] or not self._scan(name, columns_of(rows.schema), [path]).isEmpty()
+        if keep:
             table["writes"].append(write)
         return [_date_of(label) for label in write["dates"]]
 

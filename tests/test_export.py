@@ -142,8 +142,11 @@ def test_corrections_replace_whole_quarters_in_later_runs(spark, store, tmp_path
     assert_same_rows(stored_assets(store), [(Q1, 1, 30)])
 
 
-def test_long_ids_next_to_fractions_lose_no_digits(spark, store):
-    export.export_panel(Archives(archive_table(spark, {"a.zip": assets(Q4, {1: str(2**60 + 1), 2: "2.5"})})), store)
+@pytest.mark.parametrize("runs", ["ab", "a b", "b a"], ids=["together", "long id first", "fraction first"])
+def test_long_ids_next_to_fractions_lose_no_digits(spark, store, runs):
+    archives = {"a": assets(Q4, {1: str(2**60 + 1)}), "b": assets(Q1, {1: "2.5"})}
+    for run in runs.split():
+        export.export_panel(Archives(archive_table(spark, {name: archives[name] for name in run})), store)
     values = export.read_panel(store).selectExpr(*export.panel_variables(store).whole_numbers("asset", "absent"))
     assert_same_rows(values, [(2**60 + 1, None), (None, None)])
 

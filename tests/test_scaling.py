@@ -15,7 +15,8 @@ from quarterbook.operators.deliveries import side_by_side
 from quarterbook.operators.ranking import with_ranks
 from quarterbook.operators.skew import join_group_figures, join_lookup, slice_by_date
 from quarterbook.scratch import materialize, scratch_scope, shared_folder
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.brute_force import BruteForce
+from tests.support.compare import STATEMENTS, assert_same_rows, run_sql, statement, tuples
 
 ANALYSES = sorted(name for name, query in QUERIES.items() if query.__module__ == analytics.__name__)
 
@@ -124,3 +125,15 @@ def test_results_outlive_everything_that_executors_hold(spark, awkward_dir, name
     environment = context.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_same_rows(result, before)
+
+
+@pytest.mark.parametrize(
+    "name", ["export_panel", "export_section_tables", "serve_load_requests", "peer_percentiles", "size_class_summary"]
+)
+def test_results_are_the_same_when_nothing_passes_the_size_check(spark, awkward_dir, monkeypatch, name):
+    for module in ("operators.skew", "sources.archives"):
+        monkeypatch.setattr(f"quarterbook.{module}.BROADCAST_ENTRIES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    expected = run_sql(awkward_dir, statement(name)) if name in STATEMENTS else getattr(BruteForce(awkward_dir), name)()
+    assert_same_rows(QUERIES[name](session, awkward_dir), expected)
