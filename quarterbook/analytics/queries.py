@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.analytics import concentration, distributions, industry, lifecycle, lineage, ownership, revisions
+from quarterbook.analytics import (
+    concentration,
+    distributions,
+    event_study,
+    industry,
+    lifecycle,
+    lineage,
+    ownership,
+    revisions,
+)
 from quarterbook.operators import timeline
 from quarterbook.sources.store import scratch_store
 from quarterbook.sources.tables import read_table
@@ -87,6 +96,11 @@ def holder_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.holder_id_conflicts(_panel(spark, data_dir))
 
 
+def takeover_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit growth and capital in the year before and after a change of owner."""
+    return event_study.takeover_event_study(_panel(spark, data_dir))
+
+
 def holder_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head of each bank's chain of direct holders."""
     return lineage.holder_chains(_panel(spark, data_dir))
