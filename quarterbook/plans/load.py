@@ -151,6 +151,19 @@ def _set_aside(records: DataFrame) -> DataFrame:
     return rows.selectExpr(*FEED_QUARTER, *MEMBER, "row_no", "date_text", "cert_text", "reason", "cells")
 
 
+@dataclass(frozen=True)
+class Served:
+    """The answers to many requests.
+
+    Attributes:
+        cells: One row per request, quarter, kept key and variable, with ``text_value`` and ``number_value``.
+        unserved: The requests without rows, with the ``reason``.
+    """
+
+    cells: DataFrame
+    unserved: DataFrame
+
+
 class LoadRequests:
     """Many calls for variables, answered together. No request affects another, and a bad one stops none.
 
@@ -174,7 +187,7 @@ class LoadRequests:
         """The requested names that match no member."""
         return asking.unmatched_names(self._parsed, self._asked, self._needed)
 
-    def serve(self) -> "Served":
+    def serve(self) -> Served:
         """Read the contributing members and answer every request."""
         members = materialize(asking.members_to_read(self._needed))
         banks = materialize(asking.gather_banks(data_rows(self._source.records(members))))
@@ -199,16 +212,3 @@ class LoadRequests:
                 ELSE 'no_common_key'
             END AS reason""",
         )
-
-
-@dataclass(frozen=True)
-class Served:
-    """The answers to many requests.
-
-    Attributes:
-        cells: One row per request, quarter, kept key and variable, with ``text_value`` and ``number_value``.
-        unserved: The requests without rows, with the ``reason``.
-    """
-
-    cells: DataFrame
-    unserved: DataFrame

@@ -106,7 +106,7 @@ class MemberSource(ABC):
         ``members`` are repeated on both.
 
         Spark can't prune columns inside the scan, so name the variables needed: in ``variables`` for all
-        members, or member by member in an array column ``wanted``.
+        members, or member by member in an array column ``wanted``. The call itself only adds up the members' sizes.
         """
         chosen = self._spread_by_size(members)
         if "wanted" not in chosen.columns:

@@ -72,7 +72,7 @@ def describe_files(found: DataFrame, root: str) -> DataFrame:
     spread = found.repartition(task_count(found.sparkSession), "uri")
     below = spread.selectExpr("uri", "modified_at", f"substring(uri, {len(root) + 2}) AS below")
     return below.selectExpr(
-        "regexp_replace(below, '^((feed_id|delivered_at)=-?[0-9]+/)*', '') AS file_path",
+        "below AS file_path",
         """coalesce(
             try_cast(nullif(regexp_extract(below, '^feed(?:_id=)?(-?[0-9]+)/'), '') AS bigint),
             IF(below RLIKE '^(pq/)?[^/]*$', 0, xxhash64(substring_index(below, '/', 1)))) AS feed_id""",

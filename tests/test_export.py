@@ -87,6 +87,13 @@ def test_a_rerun_adds_only_what_is_new_and_widens_the_schema(spark, folders, tmp
     assert before.items() <= file_states(tmp_path / "out").items() and unpacked == [Q1]
 
 
+def test_feeds_with_the_same_file_names_and_bank_numbers_stay_apart(spark, tmp_path):
+    for feed in (1, 2):
+        put(tmp_path, f"in/feed_id={feed}/rpt1999.zip", assets(Q4, {7: f"{feed}0"}))
+    store = export.export_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(export.read_panel(store).select("feed_id", "cert", "asset"), [(1, 7, 10), (2, 7, 20)])
+
+
 def test_a_stop_after_the_rows_are_written_finishes_nothing(spark, folders, monkeypatch):
     append = Store.append
 

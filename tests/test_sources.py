@@ -121,9 +121,9 @@ def test_feeds_and_delivery_times_follow_from_directories(spark, tmp_path):
     for path in ("a.zip", "pq/b.zip", "feed0012/c.zip", stamped, "east1/e.zip", "west1/f.zip", "west1/no.txt"):
         put(tmp_path, path, b"")
     files = {row[0]: row for row in tuples(list_files(spark, str(tmp_path), "*.zip"))}
-    assert [files[path][1] for path in ("a.zip", "pq/b.zip", "feed0012/c.zip", "x/d.zip")] == [0, 0, 12, -4]
+    assert [files[path][1] for path in ("a.zip", "pq/b.zip", "feed0012/c.zip", stamped)] == [0, 0, 12, -4]
     assert len(files) == 6 and files["east1/e.zip"][1] != files["west1/f.zip"][1]
-    assert files["x/d.zip"][2] == moment(2)
+    assert files[stamped][2] == moment(2)
     with pytest.raises(RequestError, match="not a folder"):
         list_files(spark, str(tmp_path / "absent"), "*.zip")
 
