@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import QuarterbookError
+from quarterbook.session import short_lived_shuffles
 from quarterbook.sources.hadoop import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -26,10 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """Make a folder inside the shared one. It lasts until the end of the ``scratch_scope`` or of the application."""
+    return _scoped_folder(spark).path
+
+
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -40,12 +45,29 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     Besides cutting the lineage, a written table lets later steps read single columns, splits large
     partitions anew and gives the optimizer a true size, so that it broadcasts only what is small.
+    To let the table outlive a ``scratch_scope``, pass a ``new_folder`` made before the scope began.
     """
-    path = f"{new_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{folder or new_folder(spark)}/rows"
+    with short_lived_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """The table that an iterative job rewrites in each pass. Only its latest version takes up space."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = _scoped_folder(rows.sparkSession)
+        self.rows = materialize(rows, self._folder.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write the next version, which may be computed from the current one, then free the current one."""
+        outdated, self._folder = self._folder, _scoped_folder(rows.sparkSession)
+        self.rows = materialize(rows, self._folder.path)
+        outdated.remove()

@@ -1,5 +1,7 @@
 """A Spark session that suits the jobs, and sizing work to the session at hand. No result depends on a setting."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import AbstractContextManager, contextmanager
@@ -50,16 +52,33 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager:
     return _unless_set(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark frees a job's shuffle files when the job ends, not at some later garbage collection."""
+    return _unless_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    if spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, value)
+    """Borrow a setting that the user left unset. Of several threads, the last to leave gives it back."""
+    key = spark, setting
+    with _borrowers_lock:
+        borrowed = key in _borrowers or not spark.conf.get(setting, None)
+        if borrowed:
+            spark.conf.set(setting, value)
+            _borrowers[key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        if borrowed:
+            with _borrowers_lock:
+                _borrowers[key] -= 1
+                if not _borrowers[key]:
+                    del _borrowers[key]
+                    spark.conf.unset(setting)
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
