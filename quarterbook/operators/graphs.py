@@ -1,19 +1,16 @@
-"""Walks and components over ownership links, in a number of passes that grows with the logarithm of their length.
+"""Walks and components over links, in a number of passes that grows with the logarithm of their length.
 
 Each pass ends in a written table. Joins between such tables are broadcast if their true size allows it;
 otherwise both sides are shuffled, and adaptive execution splits the partition of a much linked node.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.sql import exprs
-from quarterbook.scratch import materialize
-
-# Contraction goes on until no more edges than this are left; one task then joins them up.
-LAST_EDGES = 250_000
+from quarterbook.operators.skew import join_lookup
+from quarterbook.scratch import LoopState, materialize, new_folder, scratch_scope
 
 _JUMPS_PER_PASS = 3
 
@@ -26,11 +23,11 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     brings no node to an end, all that remain lead into cycles.
     """
     scope = list(scope)
-    walks = materialize(links.selectExpr(*scope, "node", "target", "1L AS hops", "false AS ended"))
+    walks = LoopState(links.selectExpr(*scope, "node", "target", "1L AS hops", "false AS ended"))
     still_open = None
     while True:
-        ahead = walks.selectExpr(*scope, "node AS target", "struct(target, hops, ended) AS ahead")
-        moving = walks.where("NOT ended")
+        ahead = walks.rows.selectExpr(*scope, "node AS target", "struct(target, hops, ended) AS ahead")
+        moving = walks.rows.where("NOT ended")
         for _ in range(_JUMPS_PER_PASS):
             moving = moving.join(ahead, [*scope, "target"], "left").selectExpr(
                 *scope,
@@ -39,10 +36,10 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 "hops + coalesce(ahead.hops, 0) AS hops",
                 "coalesce(ahead.ended, true) AS ended",
             )
-        walks = materialize(moving.union(walks.where("ended")))
-        open_before, still_open = still_open, walks.where("NOT ended").count()
+        walks.replace(moving.union(walks.rows.where("ended")))
+        open_before, still_open = still_open, walks.rows.where("NOT ended").count()
         if still_open in (0, open_before):
-            return walks.selectExpr(
+            return walks.rows.selectExpr(
                 *scope,
                 "node",
                 "IF(ended, target, NULL) AS root",
@@ -51,48 +48,36 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             )
 
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``a``-``b``, a ``component``: some node of it, the same for all.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the neighbour, or
-    itself, with the lowest hash. That shrinks any graph by a constant share per pass, and a star at once.
+    Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): every node takes the name of the node with the lowest
+    hash within two hops. That shrinks any graph by a constant share per pass, and a star at once.
     """
-    edges, renamings = materialize(_distinct_edges(edges)), []
-    while edges.count() > last_edges:
-        names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
-        renamed = edges.join(names.selectExpr("node AS a", "name AS name_a"), "a")
-        renamed = renamed.join(names.selectExpr("node AS b", "name AS name_b"), "b")
-        edges = materialize(_distinct_edges(renamed.selectExpr("name_a AS a", "name_b AS b")))
-        renamings.append(names)
-    components = materialize(edges.coalesce(1).mapInArrow(_unite, "node bigint, component bigint"))
-    for names in reversed(renamings):
-        named = names.join(components.withColumnRenamed("node", "name"), "name", "left")
-        components = materialize(named.selectExpr("node", "coalesce(component, name) AS component"))
-    return components
+    result = new_folder(edges.sparkSession)
+    with scratch_scope():
+        left, renamings = LoopState(_distinct_edges(edges)), []
+        while not left.rows.isEmpty():
+            names = materialize(_lowest_nearby(left.rows, seed=len(renamings)))
+            renamed = left.rows.join(names.selectExpr("node AS a", "component AS name_a"), "a")
+            renamed = renamed.join(names.selectExpr("node AS b", "component AS name_b"), "b")
+            left.replace(_distinct_edges(renamed.selectExpr("name_a AS a", "name_b AS b")))
+            renamings.append(names)
+        components = renamings.pop() if renamings else left.rows.selectExpr("a AS node", "b AS component")
+        for names in reversed(renamings):
+            later = components.selectExpr("node AS component", "component AS final")
+            named = names.join(later, "component", "left")
+            components = named.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(components, result)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    ends = edges.selectExpr(f"{lower} AS lower", "explode(array(a, b)) AS node")
-    return ends.groupBy("node").agg(*exprs(f"min_by(lower, xxhash64({seed}, lower)) AS name"))
-
-
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root_of(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root_of(a)] = root_of(b)
-    nodes = list(parent)
-    columns = [pa.array(nodes, pa.int64()), pa.array(list(map(root_of, nodes)), pa.int64())]
-    yield pa.record_batch(columns, names=["node", "component"])
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    lowest = exprs(f"min_by(component, xxhash64({seed}, component)) AS component")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lower_end = f"IF(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS component"
+    one_hop = both_ways.selectExpr("neighbour", lower_end).groupBy("neighbour").agg(*lowest)
+    return join_lookup(both_ways, one_hop, ["neighbour"], "inner").groupBy("node").agg(*lowest)

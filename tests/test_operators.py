@@ -21,14 +21,13 @@ def test_links_are_followed_to_any_length_and_cycles_are_told(spark):
     assert_same_rows(follow_links(links, ["scope"]), expected)
 
 
-@pytest.mark.parametrize("last_edges", [0, 60, 10_000])
-def test_components_of_paths_stars_and_trees(spark, last_edges):
+def test_components_of_paths_stars_and_trees(spark):
     rng = random.Random(1)
     parts = [range(300), range(1000, 1200), range(2000, 2100), range(-2, 0)]
     edges = [(n - 1, n) for n in parts[0][1:]] + [(n, 1000) for n in parts[1]] + [(-1, -2), (-2, -1)]
     edges += [(n, rng.randrange(2000, n)) for n in parts[2][1:] for _ in range(2)]
     found = defaultdict(set)
-    for node, component in tuples(connected_components(spark.createDataFrame(edges, "a long, b long"), last_edges)):
+    for node, component in tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(list, parts))
     assert all(component in nodes for component, nodes in found.items())
