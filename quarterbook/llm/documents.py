@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.functions.sql import quoted
+from quarterbook.operators.skew import broadcast_if_small
 
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_CLASS = r"\x20\x09-\x0D"
@@ -35,10 +36,22 @@ def unboxed(rows: DataFrame, results: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(*(f"input.{quoted(name)}" for name in names), *results)
 
 
-def flag_one_per_key(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Leave ``flag`` true in one row of each key. Each partition picks first, so a hot key never meets in one task."""
-    listed = ", ".join(key)
-    placed = rows.drop(flag).selectExpr("*", "spark_partition_id() AS origin")
-    picked = placed.selectExpr("*", f"row_number() OVER (PARTITION BY {listed}, origin ORDER BY origin) = 1 AS picked")
-    first = f"row_number() OVER (PARTITION BY {listed}, IF(picked, NULL, origin) ORDER BY origin) = 1"
-    return picked.selectExpr("* EXCEPT (origin, picked)", f"picked AND {first} AS {flag}")
+def with_verdicts(rows: DataFrame, verdicts: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+    """Left-join a written table that says whether a key is ``kept`` and on how many rows, its ``repeats``, it stands.
+
+    Rows without a verdict are kept. Of the rows that repeat a kept key, just one is.
+    """
+    joined = rows.join(broadcast_if_small(verdicts, entries=str(len(verdicts.columns))), list(key), "left")
+    judged = joined.selectExpr("* EXCEPT (kept)", "coalesce(kept, true) AS kept")
+    contested = "kept AND coalesce(repeats, 1) > 1"
+    if verdicts.where(contested).isEmpty():
+        return judged
+    return judged.where(f"NOT ({contested})").unionByName(_one_kept(judged.where(contested), ", ".join(key)))
+
+
+def _one_kept(rows: DataFrame, key: str) -> DataFrame:
+    """Each partition picks a row of its own first, so a hot key never meets in one task."""
+    placed = rows.drop("kept").selectExpr("*", "spark_partition_id() AS origin")
+    picked = placed.selectExpr("*", f"row_number() OVER (PARTITION BY {key}, origin ORDER BY origin) = 1 AS picked")
+    first = f"row_number() OVER (PARTITION BY {key}, IF(picked, NULL, origin) ORDER BY origin) = 1"
+    return picked.selectExpr("* EXCEPT (origin, picked)", f"picked AND {first} AS kept")

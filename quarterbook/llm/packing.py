@@ -84,6 +84,13 @@ def pack_documents(
     return ordered.selectExpr("*", "spark_partition_id() AS partition").mapInArrow(pack, schema)
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row for each piece of each packed sequence, with its own ``ids``."""
+    own_ids = "substring(ids, 4 * offset + 1, 4 * length) AS ids"
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
+    return pieces.selectExpr("doc_id", "start", "length", own_ids, "doc_tokens", "sequence_id", "offset")
+
+
 def fill_windows(documents: Iterable[Piece], size: int, max_padding: float) -> Iterator[Window]:
     """Pack a stream of documents, yielding each window as it closes."""
     levels = FillLevels(size)

@@ -5,8 +5,13 @@ Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.llm.documents import read_corpus_table
-from quarterbook.llm.packing import pack_documents
+from quarterbook.functions.sql import literal
+from quarterbook.llm import quality, url_filter, warc
+from quarterbook.llm.documents import SPACE_CLASS, read_corpus_table
+from quarterbook.llm.exact_dedup import mark_exact_copies
+from quarterbook.llm.masked_lm import score_documents, train_model
+from quarterbook.llm.near_dedup import near_copy_groups
+from quarterbook.llm.packing import pack_documents, pieces_of
 from quarterbook.llm.token_counts import count_tokens
 from quarterbook.llm.token_files import read_token_files, write_token_files
 from quarterbook.llm.tokenizer import tokenizer_file
@@ -19,6 +24,54 @@ END_ID = 2
 TOKEN_LIMIT = 1024
 SEQUENCE_LENGTH = 4096
 
+ALLOWED_SITES = ["org/", "com/fr/"]
+BLOCKED_SITES = ["example.org/es/", "example.org/en/1", "com/de/"]
+_SITE_TIER = 1
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, equal payloads as revisits, and read the archives back; each page's record."""
+    folder = new_folder(spark)
+    warc.write_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    bare_digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
+    return warc.read_pages(spark, folder).selectExpr("page_id", "payload_bytes", bare_digest, "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest site rule that fits, or else by the stock patterns."""
+    sites = url_filter.site_rules(spark, BLOCKED_SITES, ALLOWED_SITES, _SITE_TIER)
+    patterns = url_filter.pattern_rules(spark, url_filter.BLOCKED_PATTERNS, url_filter.ALLOWED_PATTERNS)
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    site = f"IF(tier = {_SITE_TIER}, substring(pattern, 3), NULL) AS rule"
+    judged = url_filter.judge_urls(pages, sites.union(patterns))
+    return judged.selectExpr("page_id", "host", "path", site, "verdict", "pattern")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labels; each document's statistics, its verdict and the rule that rejects it."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality.learn_quality_rules(documents, read_corpus_table(spark, data_dir, "labels"))
+    return quality.judge_quality(documents, rules).drop("text")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on the corpus; each document's pseudo-likelihood and pseudo-perplexity."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(documents, train_model(documents))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text apart from white space."""
+    bare = f"regexp_replace(coalesce(text, ''), {literal(f'[{SPACE_CLASS}]+')}, '')"
+    documents = read_corpus_table(spark, data_dir, "documents")
+    marked = mark_exact_copies(documents.selectExpr("doc_id", "text", f"sha2({bare}, 256) AS text_sha256"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group of near copies by four-word shingles."""
+    return near_copy_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=4)
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it is over the token limit."""
@@ -49,13 +102,6 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences; where each piece of each document lies, with its checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    sequences = pack_documents(documents, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH)
-    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(substring(ids, 4 * offset + 1, 4 * length)) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    pieces = pieces_of(pack_documents(documents, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH))
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

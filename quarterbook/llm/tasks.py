@@ -11,6 +11,7 @@ from typing import BinaryIO, TypeVar
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quarterbook.errors import RequestError
 from quarterbook.llm.ragged import Ragged, runs
@@ -22,6 +23,18 @@ Batches = Iterable[pa.RecordBatch]
 
 SLICE_VALUES = 1 << 20
 _MERGED_AT_ONCE = 8
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of a few megabytes, unless the session has chosen a size.
+
+    Spark's default of 64 MB is held several times over in each task. It reads the size only when the rows are
+    computed, so the setting has to stay in the session; it changes no result.
+    """
+    if not rows.sparkSession.conf.get(_BATCH_SETTING, None):
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_VALUES) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
@@ -56,7 +69,7 @@ def summarize(
     def pickled(batches: Batches) -> Batches:
         yield pa.record_batch({"summary": [cloudpickle.dumps(of_task(batches))]})
 
-    summaries = rows.mapInArrow(pickled, "summary binary").rdd.map(lambda row: pickle.loads(row.summary))
+    summaries = map_batches(rows, pickled, "summary binary").rdd.map(lambda row: pickle.loads(row.summary))
     tasks = summaries.getNumPartitions()
     if not tasks:
         return of_task([])

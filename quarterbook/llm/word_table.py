@@ -17,15 +17,14 @@ from quarterbook.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, texts_
 from quarterbook.llm.ragged import Ragged
 from quarterbook.llm.tasks import Batches, share, slices
 from quarterbook.llm.tokenizer import WordEncoder
-from quarterbook.llm.words import KEY_BYTES, WordIndex, WordSplitter, count_words
+from quarterbook.llm.words import WordIndex, WordSplitter, count_words, frequent_condition
 from quarterbook.scratch import materialize, new_folder, scratch_scope
 
-# Broadcast words have at most KEY_BYTES bytes and as many ids: about 55 MB in all for prose, and never above 150 MB.
+# Broadcast words have at most 24 bytes and as many ids: about 55 MB in all for prose, and never above 150 MB.
 BROADCAST_WORDS = 1 << 20
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and all others from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_LEVELS_PER_DOUBLING = 8
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -39,7 +38,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, broadcast_words: int
     result = new_folder(spark)
     with scratch_scope():
         table = materialize(word_table(texts, encoder))
-        is_frequent = _frequent_condition(table, broadcast_words)
+        is_frequent = frequent_condition(table, broadcast_words)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
         words, ids = (Ragged.from_arrow(frequent[name].combine_chunks()) for name in ("word", "ids"))
         index = share(spark, WordIndex.of(words))
@@ -59,16 +58,6 @@ def word_table(texts: DataFrame, encoder: WordEncoder) -> DataFrame:
     return count_words(texts, encoder.split).mapInArrow(encode, "word binary, count bigint, ids array<int>")
 
 
-def _frequent_condition(table: DataFrame, most: int) -> str:
-    """A condition that at most ``most`` words meet, the most frequent ones, found from a histogram of their counts."""
-    short, level = f"length(word) <= {KEY_BYTES}", f"int(log2(count) * {_LEVELS_PER_DOUBLING})"
-    for at, words in sorted(table.where(short).groupBy(*exprs(level)).count().collect(), reverse=True):
-        most -= words
-        if most < 0:
-            return f"{short} AND {level} > {at}"
-    return short
-
-
 def _rare_ids(texts: DataFrame, split: WordSplitter, index: Broadcast, rare_words: DataFrame) -> DataFrame:
     """Per document, ``rare_ids``: the ids of each word that isn't broadcast, in order of position."""
 

@@ -23,6 +23,7 @@ KEY_BYTES = 24
 COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
 
 _COUNTED_AT_ONCE = 32 << 20
+_LEVELS_PER_DOUBLING = 8
 _SPACE, _MARK = 1, 2
 
 # Row n fills a key beyond its n-th byte with 0xFF, which UTF-8 never uses. The last row blanks a word that is too long.
@@ -90,6 +91,16 @@ def count_words(texts: DataFrame, split: WordSplitter) -> DataFrame:
     return partial.groupBy("word").agg(*exprs("sum(count) AS count"))
 
 
+def frequent_condition(counts: DataFrame, most: int) -> str:
+    """A condition that at most ``most`` words meet, the most frequent ones, found from a histogram of their counts."""
+    short, level = f"length(word) <= {KEY_BYTES}", f"int(log2(count) * {_LEVELS_PER_DOUBLING})"
+    for at, words in sorted(counts.where(short).groupBy(*exprs(level)).count().collect(), reverse=True):
+        most -= words
+        if most < 0:
+            return f"{short} AND {level} > {at}"
+    return short
+
+
 def word_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each word itself as three integers. All words of more than ``KEY_BYTES`` get the same blank key."""
     padded = np.concatenate([data, np.zeros(KEY_BYTES, np.uint8)])

@@ -3,6 +3,7 @@
 import random
 import re
 from functools import cache
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -82,3 +83,27 @@ def library_ids(name: str, text: str | None) -> list[int]:
 def words_of(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def shingles_of(text: str | None, size: int) -> frozenset:
+    """The distinct runs of ``size`` words, or all the words if there are fewer."""
+    words = words_of(re.sub("[A-Z]+", lambda capitals: capitals[0].lower(), text or ""))
+    return frozenset(tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words)
+
+
+def near_groups(texts, size: int, percent: int = 80) -> list[int]:
+    """A label for each text that all linked texts share, from comparing every pair."""
+    sets, labels = [shingles_of(text, size) for text in texts], list(range(len(texts)))
+    for (i, left), (j, right) in combinations(enumerate(sets), 2):
+        common = len(left & right)
+        if common and labels[i] != labels[j] and 100 * common >= percent * (len(left) + len(right) - common):
+            labels = [labels[i] if label == labels[j] else label for label in labels]
+    return labels
+
+
+def edited(rng: random.Random, text: str, edits: int) -> str:
+    """The text with some words replaced by new ones."""
+    words = words_of(text)
+    for place in rng.sample(range(len(words)), edits):
+        words[place] = f"new{rng.randrange(10**9)}"
+    return " ".join(words)
