@@ -1,6 +1,7 @@
 """Decision lists of threshold rules, learned by sequential covering with reduced-error pruning (Cohen, 1995)."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +71,8 @@ def _grown(rows: Statistics, bad: np.ndarray, among: np.ndarray) -> Rule:
     rule = ()
     while True:
         covered = _covered(rule, rows, among)
-        splits = (_best_split(name, above, rows[name][covered], bad[covered]) for name in rows for above in (True, False))
+        choices = product(rows, (True, False))
+        splits = (_best_split(name, above, rows[name][covered], bad[covered]) for name, above in choices)
         gain, _, condition = max(splits, key=lambda split: split[:2])
         if gain <= 0:
             return rule

@@ -63,8 +63,10 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     return filled
 
 
-def estimate_jaccard(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
-    """For pairs of sketches, the share of agreeing buckets, less those that the short registers make agree by chance."""
+def estimate_jaccard(
+    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
+    """For pairs of sketches, the share of agreeing buckets, less those that such short registers share by chance."""
     agreeing = np.count_nonzero((left == right) & (left > 0), axis=1)
     by_chance = BUCKETS * (_zero_counts(left_sizes) * _zero_counts(right_sizes)).sum(axis=1) / (1 << MANTISSA_BITS)
     return np.maximum(agreeing - by_chance, 0) / np.count_nonzero(left | right, axis=1)

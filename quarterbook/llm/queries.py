@@ -34,7 +34,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark)
     warc.write_pages(read_corpus_table(spark, data_dir, "pages"), folder)
     bare_digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
-    return warc.read_pages(spark, folder).selectExpr("page_id", "payload_bytes", bare_digest, "record_type", "refers_to")
+    records = warc.read_pages(spark, folder)
+    return records.selectExpr("page_id", "payload_bytes", bare_digest, "record_type", "refers_to")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

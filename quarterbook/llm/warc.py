@@ -32,7 +32,7 @@ DICTIONARY_SAMPLES = 2000
 RECORDS = """offset bigint, problem string, record_type string, record_id string, refers_to string, url string,
     date string, payload_bytes bigint, payload_digest string, payload binary"""
 
-# Zstandard's skippable frames have the sixteen magic numbers from the first on; archives give the dictionary the second.
+# The first of the sixteen magic numbers of Zstandard's skippable frames, and the one that marks a dictionary.
 _SKIPPABLE, _DICTIONARY = 0x184D2A50, 0x184D2A5D
 _SKIPPABLE_HEAD = "<II"
 _SAMPLE_BYTES = 8 << 10

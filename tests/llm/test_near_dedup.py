@@ -18,7 +18,8 @@ def brute_force(rows, size: int, percent: int = 80) -> list[tuple]:
     for (doc_id, _), label in zip(rows, labels):
         ids[label].add(doc_id)
     smallest = [min(ids[label] - {None}, default=None) for label in labels]
-    return [(own, len(corpus.shingles_of(text, size)), first, own == first) for (own, text), first in zip(rows, smallest)]
+    sizes = [len(corpus.shingles_of(text, size)) for _, text in rows]
+    return [(own, shingles, first, own == first) for (own, _), shingles, first in zip(rows, sizes, smallest)]
 
 
 def sketches_of(sets: list[np.ndarray]) -> np.ndarray:

@@ -23,7 +23,8 @@ def data_folder(folder, rows, bad=()) -> str:
 def test_each_stage_removes_what_it_is_for_and_the_rest_is_packed(spark, tmp_path):
     rng = random.Random(1)
     clean = {number: corpus.prose(rng, 200) for number in range(40)}
-    junk = {100 + number: corpus.prose(rng, 200).replace(" ", "### ") for number in range(10)} | {110: "short", 111: None}
+    junk = {100 + number: corpus.prose(rng, 200).replace(" ", "### ") for number in range(10)}
+    junk |= {110: "short", 111: None}
     copies = {200: clean[0], 201: clean[1] + "\n"}
     variants = {300 + number: corpus.edited(rng, clean[2], 2) for number in range(5)}
     texts = clean | junk | copies | variants

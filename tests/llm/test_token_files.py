@@ -40,7 +40,8 @@ def test_one_wide_id_escapes_instead_of_widening_its_word():
 
 def test_documents_come_back_in_order_of_id(spark, corpus_dir):
     stored = queries.token_files(spark, corpus_dir)
-    ended = [(doc_id, [*corpus.library_ids(BYTE_TOKENIZER, text), 2]) for doc_id, text in corpus.sample_rows(corpus_dir)]
+    documents = corpus.sample_rows(corpus_dir)
+    ended = [(doc_id, [*corpus.library_ids(BYTE_TOKENIZER, text), 2]) for doc_id, text in documents]
     expected = [(doc_id, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, ids in ended]
     assert_same_rows(stored.drop("start"), expected)
     rows = tuples(stored.orderBy("start"))

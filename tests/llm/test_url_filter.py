@@ -1,7 +1,5 @@
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.errors import RequestError
@@ -45,8 +43,7 @@ def brute_force(page_id, url) -> tuple:
 def test_verdicts_are_those_of_trying_every_rule(spark, sample_dir, tmp_path, case):
     odd = [*enumerate(ODD_URLS), (None, ODD_URLS[9]), (9, ODD_URLS[9])]
     rows = {"sample": corpus.sample_rows(sample_dir, "pages", ["page_id", "url"]), "odd": odd, "empty": []}[case]
-    schema = pa.schema({"page_id": pa.int64(), "url": pa.string()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), tmp_path / "pages.parquet")
+    corpus.frame(spark, rows, schema=PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     judged = queries.url_verdicts(spark, str(tmp_path))
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", judged._jdf.queryExecution().executedPlan().toString())
     assert_same_rows(judged.drop("pattern"), [brute_force(*row) for row in rows])

@@ -54,7 +54,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_bytes):
 
 def test_files_begin_with_the_dictionary_and_each_frame_decodes_alone(spark, sample_dir, tmp_path):
     warc.write_pages(spark.read.parquet(f"{sample_dir}/pages.parquet").repartition(2), str(tmp_path))
-    for path, offset, record_id in tuples(warc.read_records(spark, str(tmp_path)).select("file_path", "offset", "record_id")):
+    records = warc.read_records(spark, str(tmp_path))
+    for path, offset, record_id in tuples(records.select("file_path", "offset", "record_id")):
         content = (tmp_path / path).read_bytes()
         magic, size = struct.unpack_from("<II", content)
         assert magic == 0x184D2A5D

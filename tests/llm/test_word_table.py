@@ -27,7 +27,9 @@ def test_the_round_trip_is_that_of_the_library(spark, corpus_dir):
     assert_same_rows(queries.bpe_round_trip(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize(("name", "broadcast_words"), [(BYTE_TOKENIZER, 0), (BYTE_TOKENIZER, 300), (WORD_TOKENIZER, 30)])
+@pytest.mark.parametrize(
+    ("name", "broadcast_words"), [(BYTE_TOKENIZER, 0), (BYTE_TOKENIZER, 300), (WORD_TOKENIZER, 30)]
+)
 def test_rare_words_return_to_their_positions(spark, name, broadcast_words):
     rows = corpus.odd_documents()
     encoded = encode_documents(corpus.frame(spark, rows), tokenizer_file(name), broadcast_words)
@@ -35,6 +37,12 @@ def test_rare_words_return_to_their_positions(spark, name, broadcast_words):
     assert_same_rows(encoded.selectExpr("doc_id", "string(ids)"), expected)
 
 
+def test_more_broadcast_words_than_sixteen_bits_can_number(spark):
+    text = " ".join(map(str, range(70_000)))
+    encoded = encode_documents(corpus.frame(spark, [(1, text)]), tokenizer_file(BYTE_TOKENIZER))
+    assert encoded.first().ids == corpus.library_ids(BYTE_TOKENIZER, text)
+
+
 def test_the_table_has_each_distinct_word_once(spark):
     texts = texts_of(corpus.frame(spark, [(1, "to be or not to be"), (2, "not to be")]))
     table = word_table(texts, WordEncoder(tokenizer_file(BYTE_TOKENIZER))).selectExpr("string(word)", "count")
@@ -46,7 +54,8 @@ def test_any_ids_decode_as_by_the_library(spark):
     lists = [[rng.choice([rng.randrange(256), rng.randrange(50_300)]) for _ in range(40)] for _ in range(300)]
     lists += [[], list(range(50_257))]
     rows = [*enumerate(lists), (-1, None), (-2, [64, None, -5, 65])]
-    texts = decode_documents(spark.createDataFrame(rows, "doc_id int, ids array<bigint>"), tokenizer_file(BYTE_TOKENIZER))
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<bigint>")
+    texts = decode_documents(encoded, tokenizer_file(BYTE_TOKENIZER))
     assert_same_rows(texts.drop("ids"), [*enumerate(map(decoded, lists)), (-1, ""), (-2, "ab")])
 
 
