@@ -40,7 +40,12 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pieces_of(pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH))
 
 
-STAGES = [("quality_rules", filter_quality), ("exact_dedup", dedup_exact), ("near_dedup", dedup_near), ("packing", pack)]
+STAGES = [
+    ("quality_rules", filter_quality),
+    ("exact_dedup", dedup_exact),
+    ("near_dedup", dedup_near),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
