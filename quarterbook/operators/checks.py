@@ -19,6 +19,9 @@ REPEATS_A_NAME = "size(array_distinct(names)) < size(names)"
 LACKING_KEY_NAMES = f"array_except({text_array(KEY_NAMES)}, names)"
 LACKS_A_KEY_NAME = f"size({LACKING_KEY_NAMES}) > 0"
 
+# So many names mean that a member's line ends were lost and its rows read as its header. No table could take them.
+HAS_RUNAWAY_HEADER = "size(names) > 100000"
+
 
 def require_none(findings: DataFrame, what: str) -> None:
     """Raise ``DataCheckError``, with the count and a few examples, unless ``findings`` is empty."""

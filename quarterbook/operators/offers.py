@@ -5,24 +5,24 @@ their keys rather than one job each. A batch is identified by the column ``offer
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import groupby
+from functools import reduce
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarterbook.functions.sql import exprs
+from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.keys import rows_not_among
 from quarterbook.operators.skew import join_lookup
-from quarterbook.scratch import materialize
+from quarterbook.scratch import LoopState, materialize
+from quarterbook.session import task_count
 
-# The most claims that one task settles in a pass. It sets the speed on long chains, never the result.
-SWEEP_CLAIMS = 200_000
+_OFFERS_PER_BATCH = 10_000
 
 
-def decide_offers(
-    rows: DataFrame, stored_keys: DataFrame | None, key: Sequence[str], sweep_claims: int = SWEEP_CLAIMS
-) -> DataFrame:
+def decide_offers(rows: DataFrame, stored_keys: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """One row per offer: its ``row_count``, its distinct ``batch_keys`` and the ``overlap_keys`` stored at its turn.
 
     An offer is accepted if ``overlap_keys`` is 0. The keys of ``rows`` must be filled.
@@ -31,7 +31,7 @@ def decide_offers(
     disputed_keys = _disputed_keys(claims, stored_keys, key)
     disputed = materialize(join_lookup(claims.drop("row_count"), disputed_keys, key, "inner"))
     open_claims = rows_not_among(disputed, disputed.where("stored"), ["offer"]).drop("stored")
-    accepted = _accepted_offers(open_claims, key, sweep_claims)
+    accepted = _accepted_offers(open_claims, key)
     owners = disputed.join(accepted, "offer", "left_semi").selectExpr(*key, "offer AS owner")
     lost = disputed.join(owners, list(key), "left").where("stored OR owner < offer")
     tallies = claims.selectExpr("offer", "row_count", "false AS lost").union(lost.selectExpr("offer", "0", "true"))
@@ -49,23 +49,22 @@ def _disputed_keys(claims: DataFrame, stored_keys: DataFrame | None, key: Sequen
     return keys.where("offers > IF(stored, 0, 1)").drop("offers")
 
 
-def _accepted_offers(claims: DataFrame, key: Sequence[str], sweep_claims: int) -> DataFrame:
-    """Alternate two exact steps until no claim is open.
+def _accepted_offers(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Accept every offer that leads on all its keys, and repeat for as long as that halves the open claims.
 
-    The first accepts, in parallel, every offer that leads on all its keys; that settles resent batches of any size.
-    It would need a pass per link for a chain in which each batch overlaps the next, so the second step walks
-    through the earliest open claims in order.
+    This settles resent batches and hot keys of any size by joins alone. It would need a pass per link of a chain in
+    which each batch overlaps the next, so what it leaves is walked.
     """
-    accepted = []
-    while True:
-        accepted.append(materialize(_leading_offers(claims, key)))
-        claims = materialize(_still_open(claims, accepted[-1], key))
-        open_count = claims.count()
-        if open_count:
-            accepted.append(materialize(_sweep(claims, key, sweep_claims)))
-        if open_count <= sweep_claims:
-            return reduce(DataFrame.union, accepted)
-        claims = materialize(_still_open(claims, accepted[-1], key))
+    accepted = [materialize(_leading_offers(claims, key))]
+    left, open_before = LoopState(_still_open(claims, accepted[-1], key)), None
+    while open_count := left.rows.count():
+        if open_before and 2 * open_count > open_before:
+            accepted.append(materialize(walk_chains(left.rows, key)))
+            break
+        accepted.append(materialize(_leading_offers(left.rows, key)))
+        left.replace(_still_open(left.rows, accepted[-1], key))
+        open_before = open_count
+    return reduce(DataFrame.union, accepted)
 
 
 def _leading_offers(claims: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,20 +78,40 @@ def _still_open(claims: DataFrame, accepted: DataFrame, key: Sequence[str]) -> D
     return rows_not_among(claims, claims.join(taken, list(key), "left_semi"), ["offer"])
 
 
-def _sweep(claims: DataFrame, key: Sequence[str], sweep_claims: int) -> DataFrame:
-    earliest = claims.selectExpr("offer", *key).orderBy("offer").limit(sweep_claims + 1)
-    ordered = earliest.repartition(1).sortWithinPartitions("offer")
-    return ordered.mapInArrow(partial(_walk, sweep_claims=sweep_claims), claims.selectExpr("offer").schema)
+def walk_chains(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The accepted offers among some distinct claims, from one walk along each chain of offers that share keys.
 
-
-def _walk(batches: Iterator[pa.RecordBatch], sweep_claims: int) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(list(batches))
-    offers, *parts = (column.to_pylist() for column in table.columns)
-    keys, taken, accepted = list(zip(*parts)), set(), []
-    for _, group in groupby(range(len(offers)), offers.__getitem__):
-        places = list(group)
-        seen_whole = places[-1] < sweep_claims
-        if seen_whole and taken.isdisjoint(own := [keys[place] for place in places]):
-            taken.update(own)
-            accepted.append(places[0])
-    yield from table.select(["offer"]).take(pa.array(accepted, pa.int64())).to_batches()
+    Each link of a chain depends on the one before, but chains are independent and spread over the tasks. Keys with
+    the same rivals decide alike, so one of them stands for all as a *contest*: a walk grows with the offers, not with
+    their rows. It is streamed, and remembers a contest only until the last rival has had its turn.
+    """
+    key = list(key)
+    rivalry = ["last_offer", "rivals", "digest_1", "digest_2"]
+    digests = (f"bit_xor(xxhash64({seed}, offer)) AS digest_{seed}" for seed in (1, 2))
+    keys = claims.groupBy(*key).agg(*exprs("max(offer) AS last_offer", "count(*) AS rivals", *digests))
+    distinct = keys.groupBy(*rivalry).agg(*exprs(f"min(struct({', '.join(key)})) AS key"))
+    contests = materialize(distinct.selectExpr("key.*", "last_offer", "monotonically_increasing_id() AS contest"))
+    entries = materialize(claims.join(contests, key).selectExpr("offer", "contest", "offer = last_offer AS is_last"))
+    anchors = entries.groupBy("offer").agg(*exprs("min(contest) AS a"))
+    chains = connected_components(join_lookup(entries, anchors, ["offer"]).selectExpr("a", "contest AS b"))
+    placed = entries.join(chains.withColumnRenamed("node", "contest"), "contest", "left")
+    steps = placed.selectExpr("coalesce(component, contest) AS chain", *entries.columns)
+    ordered = steps.repartition(task_count(claims.sparkSession), "chain").sortWithinPartitions("chain", "offer")
+    return ordered.mapInArrow(_walk, claims.selectExpr("offer").schema)
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if first := next(batches, None):
+        winners = _winners(step for batch in chain([first], batches) for step in batch.to_pylist())
+        while some := list(islice(winners, _OFFERS_PER_BATCH)):
+            yield pa.record_batch({"offer": pa.array(some, first["offer"].type)})
+
+
+def _winners(steps: Iterator[dict]) -> Iterator:
+    taken = set()
+    for offer, entries in groupby(steps, itemgetter("offer")):
+        closes = {entry["contest"]: entry["is_last"] for entry in entries}
+        if taken.isdisjoint(closes):
+            taken.update(closes)
+            yield offer
+        taken.difference_update(filter(closes.get, closes))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
 from quarterbook.errors import DataCheckError, RequestError
 from quarterbook.functions.sql import exprs, literal, one_of
-from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME
-from quarterbook.operators.keys import key_filled
+from quarterbook.operators.checks import HAS_RUNAWAY_HEADER, LACKS_A_KEY_NAME, REPEATS_A_NAME
+from quarterbook.operators.keys import key_filled, rows_not_among
 from quarterbook.operators.offers import decide_offers
 from quarterbook.operators.skew import broadcast_if_small
 from quarterbook.operators.wide import CellKinds, StoredVariables, cell_kinds
@@ -23,7 +23,11 @@ MEMBER_LOG = "member_log"
 SET_ASIDE_ROWS = "set_aside_rows"
 
 _FEED_KEY = ["feed_id", *KEY]
-_HEADER_PROBLEM = f"CASE WHEN {LACKS_A_KEY_NAME} THEN 'no_key_name' WHEN {REPEATS_A_NAME} THEN 'repeated_name' END"
+_HEADER_PROBLEM = f"""CASE
+    WHEN {LACKS_A_KEY_NAME} THEN 'no_key_name'
+    WHEN {REPEATS_A_NAME} THEN 'repeated_name'
+    WHEN {HAS_RUNAWAY_HEADER} THEN 'runaway_header'
+END"""
 _OFFER_STATUS = """CASE
     WHEN overlap_keys <=> batch_keys THEN 'already_stored' WHEN overlap_keys > 0 THEN 'refused' ELSE 'appended'
 END"""
@@ -60,18 +64,19 @@ class SectionTables:
             self._append(section, rows)
 
     def append(self, section: str, rows: DataFrame, skip_overlap: bool = False) -> None:
-        """Append one batch, numbered after the commit that brings it; one whose keys are all stored changes nothing.
+        """Append one batch without a number; one whose keys are all stored changes nothing.
 
-        If only some are, raise ``DataCheckError`` or, with ``skip_overlap``, append the rows of the others.
+        If only some are, raise ``DataCheckError`` or, with ``skip_overlap``, append the rows of the others. Its
+        set-aside rows have no ``batch_id``; a ``batch_digest`` of all its rows tells whether they are kept already.
         """
-        batch = rows.selectExpr("*", f"{self.store.version + 1}L AS batch_id")
-        if skip_overlap:
-            self.append_new_keys(section, batch)
-            return
-        with self.store.transaction():
-            outcome = self.append_whole_batches(section, batch).first()
-            if outcome and outcome.status == "refused":
-                raise DataCheckError(f"{outcome.overlap_keys} of {outcome.batch_keys} keys are already in {section}")
+        keyed = new = rows.where(key_filled())
+        if (stored := self._stored_keys(section, keyed)) is not None:
+            new = materialize(rows_not_among(keyed, stored))
+            offered_keys, new_keys = (side.select(*KEY).distinct().count() for side in (keyed, new))
+            if 0 < new_keys < offered_keys and not skip_overlap:
+                raise DataCheckError(f"{offered_keys - new_keys} of {offered_keys} keys are already in {section}")
+        digest = rows.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20, 0)))").first()[0]
+        self._take(section, rows.selectExpr("*", f"'{digest}' AS batch_digest"), new, identity="batch_digest")
 
     def append_whole_batches(self, section: str, batches: DataFrame) -> DataFrame:
         """Offer batches by ascending ``batch_id``, appending each only if none of its keys is stored at its turn.
@@ -112,8 +117,8 @@ class SectionTables:
         """Offer every data member, by archive and then in ZIP order, to its section's table, feed by feed.
 
         ``member_log`` gets each member's ``status`` and, if it was refused, the ``reason``: ``unknown_section``,
-        ``no_key_name``, ``repeated_name`` or ``overlap``. Rows with a bad key go to ``set_aside_rows``.
-        Members in the log are not unpacked again.
+        ``no_key_name``, ``repeated_name``, ``runaway_header`` or ``overlap``. Rows with a bad key go to
+        ``set_aside_rows``. Members in the log are not unpacked again.
         """
         identity = [*MEMBER, "delivered_at"]
         members = source.members().selectExpr(*identity, "feed_id", "member_path", "section_name")
@@ -193,10 +198,10 @@ class SectionTables:
         in_range = f"callymd BETWEEN {literal(first)} AND {literal(last)}" if first else "false"
         return self.store.read(section).where(in_range).selectExpr(*key)
 
-    def _take(self, section: str, batches: DataFrame, accepted: DataFrame) -> None:
+    def _take(self, section: str, batches: DataFrame, accepted: DataFrame, identity: str = "batch_id") -> None:
         with self.store.transaction():
             self._append(section, accepted)
-            self.store.append_unseen(f"{section}_set_aside", batches.where(f"NOT {key_filled()}"), ["batch_id"])
+            self.store.append_unseen(f"{section}_set_aside", batches.where(f"NOT {key_filled()}"), [identity])
         # Bring the catalog's view up to date.
         self.table(section)
 

@@ -140,7 +140,7 @@ class Store:
 
     def append_unseen(self, name: str, rows: DataFrame, identity: list[str]) -> None:
         """Add the rows whose ``identity`` the table lacks, so that a log stays the same when a job is run again."""
-        if self.exists(name):
+        if self.columns(name).keys() >= set(identity):
             rows = rows.join(self.read(name), identity, "left_anti")
             if rows.isEmpty():
                 return

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from quarterbook.operators.graphs import connected_components, follow_links
-from quarterbook.operators.offers import SWEEP_CLAIMS, decide_offers
+from quarterbook.operators.offers import decide_offers
 from quarterbook.operators.ranking import exact_medians, with_ranks
 from quarterbook.operators.skew import join_group_figures
 from tests.support.compare import assert_same_rows, tuples
@@ -33,10 +33,11 @@ def test_components_of_paths_stars_and_trees(spark):
     assert all(component in nodes for component, nodes in found.items())
 
 
-@pytest.mark.parametrize("sweep_claims", [25, SWEEP_CLAIMS])
-def test_offers_are_decided_as_if_one_after_another(spark, sweep_claims):
+@pytest.mark.parametrize("links", [0, 400])
+def test_offers_are_decided_as_if_one_after_another(spark, links):
     rng = random.Random(2)
-    offers = {link: [link, link + 1] for link in range(40)}
+    offers = {link: list(range(3 * link - rng.randrange(5), 3 * link + 4)) for link in range(-links - 9, -9)}
+    offers |= {link: [link, link + 1] for link in range(min(links, 40))}
     offers |= {100 + offer: rng.choices(range(100, 130), k=3) for offer in range(30)}
     offers |= {200: [300], 201: [300, 301], 202: list(range(301, 360)), 203: list(range(301, 360))}
     stored, expected = {7, 101}, []
@@ -47,7 +48,7 @@ def test_offers_are_decided_as_if_one_after_another(spark, sweep_claims):
         stored |= set() if overlap else set(keys)
     claims = [(offer, key) for offer, keys in offers.items() for key in keys]
     rows = spark.createDataFrame(claims, "offer bigint, key bigint")
-    assert_same_rows(decide_offers(rows, stored_keys, ["key"], sweep_claims), expected)
+    assert_same_rows(decide_offers(rows, stored_keys, ["key"]), expected)
 
 
 def test_ranks_are_exact_with_hot_values_and_long_integers(spark):

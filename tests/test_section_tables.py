@@ -48,6 +48,16 @@ def test_batches_may_add_and_lack_columns(spark, tables):
     assert tables.set_aside("fts").count() == 1
 
 
+def test_numbered_and_unnumbered_batches_all_keep_their_set_aside_rows(spark, store):
+    tables = SectionTables(store)
+    tables.append_whole_batches("fts", batch(spark, Q4, 1, None).selectExpr("*", "2L AS batch_id"))
+    for cert in (2, 3, 3):
+        tables.append("fts", batch(spark, Q4, cert, None))
+    tables.append_new_keys("fts", batch(spark, Q4, 4, None).selectExpr("*", "3L AS batch_id"))
+    assert_same_rows(tables.set_aside("fts").select("batch_id"), [(2,), (None,), (None,), (3,)])
+    assert_same_rows(tables.table("fts").select("cert", "batch_id"), [(1, 2), (2, None), (3, None), (4, 3)])
+
+
 @pytest.mark.parametrize("offer", [SectionTables.append_whole_batches, SectionTables.append_new_keys])
 def test_offering_all_batches_again_adds_nothing(spark, store, awkward_dir, offer):
     tables, batches = SectionTables(store), read_table(spark, awkward_dir, "fts_batches")
