@@ -24,11 +24,15 @@ def member_file(path: str) -> str:
     return f"substring_index({_trimmed(path)}, '/', -1)"
 
 
+def is_monthly_csv(path: str, prefix: str) -> str:
+    """Whether a member is a CSV file directly inside a month's directory."""
+    return matches(_trimmed(path), f"{re.escape(prefix)}[0-9]{{2}}(?:0[1-9]|1[0-2])/[^/]*(?i:csv)[^/]*")
+
+
 def member_kind(path: str, prefix: str) -> str:
     """``data`` for a CSV file directly inside a month's directory, ``merger`` for merger lists, else ``other``."""
-    in_place = matches(_trimmed(path), f"{re.escape(prefix)}[0-9]{{2}}(?:0[1-9]|1[0-2])/[^/]*(?i:csv)[^/]*")
     return f"""CASE
-        WHEN {in_place} AND NOT {_is_merger(member_file(path))} THEN 'data'
+        WHEN {is_monthly_csv(path, prefix)} AND NOT {_is_merger(member_file(path))} THEN 'data'
         WHEN {_is_merger(path)} THEN 'merger'
         ELSE 'other'
     END"""

@@ -15,14 +15,15 @@ from quarterbook.functions.periods import CENTURY_PIVOT, parse_period, quarter_e
 from quarterbook.functions.sql import exprs, text_array, upper_case
 from quarterbook.operators.checks import LACKS_A_KEY_NAME
 from quarterbook.operators.keys import rows_among, rows_with_unique_key
-from quarterbook.operators.skew import join_lookup
+from quarterbook.operators.skew import join_in_tiles, join_lookup
 from quarterbook.operators.variables import HEADER_VARIABLES
-from quarterbook.session import task_count
 from quarterbook.sources.archives import FEED_QUARTER, MEMBER
 
 FEED_VARIABLE = [*FEED_QUARTER, "var_name"]
 MEMBER_ROW_KEY = [*FEED_QUARTER, "member_no", *KEY]
 
+_IN_EVERY_CONTRIBUTOR = "size(array_except(contributors, {})) = 0"
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Requests with the ``first_day`` and ``last_day`` they cover, null where unreadable, and their ``variables``.
@@ -118,19 +119,29 @@ def plan_answers(holders: DataFrame, asker: Sequence[str] = ()) -> DataFrame:
 def gather_banks(rows: DataFrame) -> DataFrame:
     """One row per feed, quarter and key, mapping each member that has the key exactly once to its cells (``held``)."""
     unique = rows_with_unique_key(rows.selectExpr(*MEMBER_ROW_KEY, "cells"), MEMBER_ROW_KEY)
-    # A fixed number of tasks, since Spark would size them by these rows and not by the answers made from them.
-    banks = unique.repartition(task_count(rows.sparkSession), *FEED_QUARTER, *KEY).groupBy(*FEED_QUARTER, *KEY)
+    banks = unique.groupBy(*FEED_QUARTER, *KEY)
     return banks.agg(*exprs("map_from_entries(collect_list(struct(member_no, cells))) AS held"))
 
 
 def fetch_cells(plans: DataFrame, banks: DataFrame) -> DataFrame:
     """One row per plan and kept key, with ``cells``, a map from each asked variable to its text or null.
 
-    A bank's rows are gathered once, however many ask for them; the answers fan out from there and are never shuffled.
+    There is one plan for each feed and quarter or, if plans have a ``request_id``, any number. Then a bank's rows are
+    gathered once, however many ask for them; the answers fan out from there and are never shuffled.
     """
-    in_every_member = "size(array_except(contributors, map_keys(held))) = 0"
-    kept = join_lookup(banks, plans, FEED_QUARTER, "inner").where(in_every_member)
+    if "request_id" in plans.columns:
+        paired = join_in_tiles(banks, plans, FEED_QUARTER, ", ".join(KEY), "request_id")
+    else:
+        paired = join_lookup(banks, plans, FEED_QUARTER, "inner")
+    kept = paired.where(_IN_EVERY_CONTRIBUTOR.format("map_keys(held)"))
     return kept.selectExpr(
         "* EXCEPT (held, contributors, suppliers)",
         "transform_values(suppliers, (name, member) -> held[member][name]) AS cells",
     )
+
+
+def answered_requests(plans: DataFrame, banks: DataFrame) -> DataFrame:
+    """Whether each request with a plan is ``answered`` by any key. The few sets of members that hold a key tell."""
+    holder_sets = banks.selectExpr(*FEED_QUARTER, "sort_array(map_keys(held)) AS holding").distinct()
+    covered = f"bool_or(holding IS NOT NULL AND {_IN_EVERY_CONTRIBUTOR.format('holding')}) AS answered"
+    return plans.join(holder_sets, FEED_QUARTER, "left").groupBy("request_id").agg(*exprs(covered))

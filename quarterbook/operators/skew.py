@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.sql import literal
-from quarterbook.session import BROADCAST_ENTRIES
+from quarterbook.functions.sql import exprs, literal
+from quarterbook.session import BROADCAST_ENTRIES, task_count
 
 # A group is hot if it has at least HOT_ROWS rows and is among the MOST_HOT_GROUPS largest. Any other group is
 # small, either outright or as a share of all rows.
 HOT_ROWS = 50_000
 MOST_HOT_GROUPS = 10_000
 
+TILE_SIDE = 128
+
 SMALLEST_SLICE_BYTES = 4 << 20
 LARGEST_SLICE_BYTES = 512 << 20
 
@@ -64,6 +66,25 @@ def join_group_figures(
     return merged.selectExpr("* EXCEPT (_figures)", "_figures.*")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], left_by: str, right_by: str) -> DataFrame:
+    """A many-to-many join of two written tables, in tasks sized by its output.
+
+    Adaptive execution goes by input bytes and can't see that a key fans out. So each key's rows are dealt into bands
+    of about ``TILE_SIDE``, by ``left_by`` and ``right_by``, and every pair of bands is joined on its own.
+    """
+    key, tile = list(key), ["_left_band", "_right_band"]
+    sides = left.selectExpr(*key, "0 AS side").union(right.selectExpr(*key, "1"))
+    counts = (f"ceil(count_if(side = {side}) / {TILE_SIDE}) AS {band}s" for side, band in enumerate(tile))
+    bands = sides.groupBy(*key).agg(*exprs(*counts)).where("_left_bands > 0 AND _right_bands > 0")
+
+    def dealt(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        tiles = f"pmod(xxhash64({by}), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        copies = join_lookup(rows, bands, key, "inner").selectExpr(*rows.columns, *tiles)
+        return copies.repartition(task_count(rows.sparkSession), *key, *tile)
+
+    return dealt(left, left_by, *tile).join(dealt(right, right_by, *reversed(tile)), [*key, *tile]).drop(*tile)
+
+
 def slice_by_date(rows: DataFrame, date_bytes: Mapping[date, int], spread_by: str) -> DataFrame:
     """Shuffle rows into partitions of equal size, numbered ``slice``, that each hold few dates.
 

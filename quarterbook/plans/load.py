@@ -13,14 +13,14 @@ from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, KEY_NAMES, Convent
 from quarterbook.errors import RequestError
 from quarterbook.functions.cells import cell_as, number
 from quarterbook.functions.periods import parse_period, quarter_end, quarter_range
-from quarterbook.functions.sql import exprs, literal, one_of, quoted
+from quarterbook.functions.sql import literal, one_of, quoted, text_array
 from quarterbook.operators import requests as asking
 from quarterbook.operators.keys import rows_among, rows_set_aside
-from quarterbook.operators.skew import broadcast_if_small, join_lookup
+from quarterbook.operators.skew import join_lookup
 from quarterbook.operators.variables import infer_variable_types
 from quarterbook.operators.wide import cell_kinds, column_name
 from quarterbook.scratch import materialize
-from quarterbook.sources.archives import FEED_QUARTER, MEMBER, Archives, MemberSource, data_rows
+from quarterbook.sources.archives import FEED_QUARTER, MEMBER, Archives, MemberSource, data_rows, header_rows
 from quarterbook.sources.store import Store
 
 # Variable names, or a mapping from each name to the type it is wanted in: bigint, double or string.
@@ -116,14 +116,14 @@ def _load(source: MemberSource, quarters: list[date], variables: Variables) -> L
     types = {name.upper(): kind for name, kind in given.items() if name.upper() not in KEY_NAMES}
     if not types:
         raise RequestError("no variable was asked for")
-    in_range = source.extract(f"closes_quarter AND {one_of('quarter_end', quarters)}")
-    offered = asking.offered_variables(in_range.headers())
-    members = materialize(asking.members_to_read(offered.where(one_of("var_name", types))))
-    holders = asking.variable_holders(members)
+    contributors = source.offering(types, f"closes_quarter AND {one_of('quarter_end', quarters)}").extract()
+    in_order = f"struct({', '.join(MEMBER)}) AS member_no"
+    records = materialize(contributors.records(variables=list(types))).selectExpr("*", in_order)
+    wanted = f"array_intersect(names, {text_array(types)}) AS wanted"
+    holders = asking.variable_holders(header_rows(records).selectExpr("*", wanted))
     found_names, found_quarters = holders.selectExpr("collect_set(var_name)", "collect_set(quarter_end)").first()
     _require_known(source, set(types) - set(found_names))
 
-    records = materialize(in_range.records(members))
     if None in types.values():
         inferred = cell_kinds(records, source.conventions.text_variables)[""].storage_types()
         types = {name: kind or inferred.get(name, "string") for name, kind in types.items()}
@@ -140,7 +140,8 @@ def _require_known(source: MemberSource, names: set[str]) -> None:
     """Tell a variable that these quarters lack from one that no quarter has, which is likely a slip of the pen."""
     if not names:
         return
-    anywhere = source.headers().selectExpr("explode(names) AS name").where(one_of("name", names))
+    headers = source.offering(names, with_keys=False).headers()
+    anywhere = headers.selectExpr("explode(names) AS name").where(one_of("name", names))
     unknown = names - set(anywhere.selectExpr("collect_set(name)").first()[0])
     if unknown:
         raise RequestError(f"no member has the variable {', '.join(sorted(unknown))}")
@@ -193,13 +194,12 @@ class LoadRequests:
         banks = materialize(asking.gather_banks(data_rows(self._source.records(members))))
         wanted = join_lookup(self._asked, asking.variable_holders(members), asking.FEED_VARIABLE, "inner")
         plans = materialize(asking.plan_answers(wanted, ["request_id"]))
-        answers = asking.fetch_cells(broadcast_if_small(plans, "size(contributors) + size(suppliers)"), banks)
+        answers = asking.fetch_cells(plans, banks)
         cells = answers.selectExpr("request_id", "quarter_end", *KEY, "explode_outer(cells) AS (var_name, text_value)")
-        return Served(cells.selectExpr("*", f"{number('text_value')} AS number_value"), self._unserved(plans, answers))
+        unserved = self._unserved(asking.answered_requests(plans, banks))
+        return Served(cells.selectExpr("*", f"{number('text_value')} AS number_value"), unserved)
 
-    def _unserved(self, plans: DataFrame, answers: DataFrame) -> DataFrame:
-        stages = plans.selectExpr("request_id", "false AS answered").union(answers.selectExpr("request_id", "true"))
-        reached = stages.groupBy("request_id").agg(*exprs("bool_or(answered) AS answered"))
+    def _unserved(self, reached: DataFrame) -> DataFrame:
         unserved = self._parsed.join(reached, "request_id", "left").where("answered IS NOT TRUE")
         return unserved.selectExpr(
             "request_id",

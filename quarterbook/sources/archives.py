@@ -6,27 +6,24 @@ tables. Only the chosen members are spread over tasks and unpacked, and a large
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
 from quarterbook.functions.cells import whole_number
-from quarterbook.functions.paths import directory_name, member_kind, member_month, member_section
+from quarterbook.functions.paths import directory_name, is_monthly_csv, member_kind, member_month, member_section
 from quarterbook.functions.periods import parse_day, quarter_end
 from quarterbook.functions.sql import text_array
 from quarterbook.scratch import materialize
 from quarterbook.session import BROADCAST_ENTRIES, leaves_cores_idle, task_count
-from quarterbook.sources.csv_members import (
-    HEADER_SCHEMA,
-    RECORD_SCHEMA,
-    cut_member,
-    read_header,
-    read_records,
-    record_bytes,
-)
+from quarterbook.sources.csv_members import HEADER_SCHEMA, cut_member, offers_any, read_header
+from quarterbook.sources.csv_records import RECORD_FIELDS, read_records
 from quarterbook.sources.expand import expand_rows
 from quarterbook.sources.files import content_or_location, list_files
 from quarterbook.sources.zip_entries import ENTRY_SCHEMA, PARCEL_TYPE, list_entries, parcel_bytes
@@ -113,15 +110,32 @@ class MemberSource(ABC):
             wanted = "CAST(NULL AS array<string>)" if variables is None else text_array(dict.fromkeys(variables))
             chosen = chosen.withColumn("wanted", F.expr(wanted))
         read = partial(read_records, missing=frozenset({"", *self.conventions.missing_tokens}))
-        return expand_rows(chosen, ["parcel", "wanted"], read, RECORD_SCHEMA, record_bytes).selectExpr(
+        schema = StructType([*chosen.drop("parcel", "wanted").schema, *from_arrow_schema(RECORD_FIELDS)])
+        return chosen.mapInArrow(read, schema).selectExpr(
             "*",
             f"{parse_day('date_text', self.conventions.date_formats)} AS callymd",
             f"{whole_number('cert_text')} AS cert",
         )
 
-    def extract(self, condition: str) -> "MemberSource":
-        """The data members that meet a condition, cut out once, so that further scans don't read the other members."""
-        return _Extract(materialize(self._parcels().where(f"kind = 'data' AND ({condition})")), self)
+    def offering(self, variables: Collection[str], condition: str = "true", with_keys: bool = True) -> "MemberSource":
+        """The data members that meet a condition and have one of some variables. Only headers are unpacked to tell."""
+        variables, parcels = frozenset(variables), self._parcels().where(f"kind = 'data' AND ({condition})")
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                offers = (offers_any(parcel.as_py(), variables, with_keys) for parcel in batch["parcel"])
+                yield batch.filter(pa.array(offers, pa.bool_()))
+
+        return _Extract(parcels.mapInArrow(sift, parcels.schema), self)
+
+    def merger_files(self) -> "MemberSource":
+        """The lists of mergers, which every other job skips, as if they were the data members."""
+        lists = self._parcels().where(f"kind = 'merger' AND {is_monthly_csv('member_path', self.conventions.prefix)}")
+        return _Extract(lists.withColumn("kind", F.lit("data")), self)
+
+    def extract(self) -> "MemberSource":
+        """The same members, cut out once, so that further scans don't read the rest of their archives."""
+        return _Extract(materialize(self._parcels()), self)
 
     def _data_parcels(self, *columns: str) -> DataFrame:
         return self._parcels().where("kind = 'data'").selectExpr(*MEMBER, *columns, "parcel")

@@ -1,4 +1,4 @@
-"""Inside a task: decode one member and split it into cells. What the cells mean is left to Spark.
+"""Inside a task: decode one member and split it into records. What their cells mean is left to Spark.
 
 Spark's CSV reader can't do this part: it doesn't look inside ZIP files, replaces invalid UTF-8 silently,
 and reads several files by position under one header. A member is streamed, so its size doesn't matter.
@@ -11,9 +11,10 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import count
+from typing import BinaryIO
 
 from quarterbook.conventions import KEY_NAMES
 from quarterbook.sources.zip_entries import unpack
@@ -22,12 +23,9 @@ HEADER_SCHEMA = (
     "raw_names array<string>, names array<string>, text_encoding string, non_ascii_chars bigint, "
     "row_count bigint, problem string"
 )
-RECORD_SCHEMA = (
-    "row_no bigint, date_text string, cert_text string, cells map<string, string>, "
-    "names array<string>, row_count bigint"
-)
 
 _CHUNK_BYTES = 4 << 20
+_PEEK_BYTES = 4 << 10
 _LONGEST_CELL = 2**31 - 1
 _BELOW_128, _BELOW_192 = bytes(range(128)), bytes(range(192))
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError)
@@ -41,24 +39,20 @@ class MemberText:
 
     def __init__(self, parcel: dict):
         self._parcel = parcel
-        self.encoding, self.non_ascii_chars, self.problem = "utf-8", 0, None
+        self.encoding, self.non_ascii_chars, self.size, self.problem = "utf-8", 0, 0, None
         try:
             self._inspect()
-        except _DAMAGE as error:
-            self.problem = str(error) or type(error).__name__
-        except OSError as error:
-            # This is how bzip2 reports damage. Failing storage must fail the task instead, so that it is retried.
-            if str(error) != "Invalid data stream":
-                raise
-            self.problem = str(error)
+        except Exception as error:
+            self.problem = _damage(error)
 
     def _inspect(self) -> None:
         decoder, valid, high_bytes, lead_bytes = codecs.getincrementaldecoder("utf-8")(), True, 0, 0
-        self._whole, self._lone_cr = b"", False
+        self._whole, self.has_lone_cr = b"", False
         with unpack(self._parcel) as stream:
             for index, chunk in enumerate(iter(partial(stream.read, _CHUNK_BYTES), b"")):
                 self._whole = chunk if index == 0 else None
-                self._lone_cr |= chunk.count(b"\r") != chunk.count(b"\r\n")
+                self.size += len(chunk)
+                self.has_lone_cr |= chunk.count(b"\r") != chunk.count(b"\r\n")
                 valid = valid and _decodes(decoder, chunk)
                 high = chunk.translate(None, _BELOW_128)
                 high_bytes += len(high)
@@ -68,23 +62,44 @@ class MemberText:
         else:
             self.encoding, self.non_ascii_chars = "latin-1", high_bytes
 
+    def as_utf8(self) -> bytes:
+        """The whole text in UTF-8. For members, or pieces of them, of bounded size."""
+        if self._whole is None:
+            with unpack(self._parcel) as stream:
+                self._whole = stream.read()
+        return self._whole if self.encoding == "utf-8" else self._whole.decode(self.encoding).encode()
+
     def lines(self) -> Iterator[str]:
         """The decoded text, cut after each line feed."""
-        if self.problem:
-            return
-        small = self._whole is not None
-        stream = io.BytesIO(self._whole) if small else io.BufferedReader(unpack(self._parcel), _CHUNK_BYTES)
-        with io.TextIOWrapper(stream, "utf-8-sig" if self.encoding == "utf-8" else "latin-1", newline="\n") as text:
-            yield from text
+        if not self.problem:
+            stream = unpack(self._parcel) if self._whole is None else io.BytesIO(self._whole)
+            yield from _lines(stream, self.encoding, _CHUNK_BYTES if self._whole is None else _PEEK_BYTES)
 
     def records(self, lines: Iterator[str] | None = None) -> Iterator[list[str]]:
         """The header and then the rows, without empty lines. No line is read before its record is asked for."""
-        csv.field_size_limit(_LONGEST_CELL)
-        lines = lines or self.lines()
-        if not self._lone_cr:
-            return filter(None, csv.reader(lines))
-        records = filter(None, csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in lines))
-        return ([cell.replace(_CR_STAND_IN, "\r") for cell in record] for record in records)
+        return _records(lines or self.lines(), self.has_lone_cr)
+
+
+def _lines(stream: BinaryIO, encoding: str, read_bytes: int) -> Iterator[str]:
+    codec = "utf-8-sig" if encoding == "utf-8" else encoding
+    with io.TextIOWrapper(io.BufferedReader(stream, read_bytes), codec, "replace", newline="\n") as text:
+        yield from text
+
+
+def _records(lines: Iterator[str], has_lone_cr: bool) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_CELL)
+    if not has_lone_cr:
+        return filter(None, csv.reader(lines))
+    records = filter(None, csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in lines))
+    return ([cell.replace(_CR_STAND_IN, "\r") for cell in record] for record in records)
+
+
+def _damage(error: Exception) -> str:
+    """How a member is damaged. Any other error, such as failing storage, must fail the task so that it is retried."""
+    from_bzip2 = isinstance(error, OSError) and str(error) == "Invalid data stream"
+    if not (isinstance(error, _DAMAGE) or from_bzip2):
+        raise error
+    return str(error) or type(error).__name__
 
 
 def _decodes(decoder: codecs.IncrementalDecoder, chunk: bytes) -> bool:
@@ -104,6 +119,28 @@ def read_header(parcel: dict, count_rows: bool) -> Iterator[tuple]:
     yield header, [name.upper() for name in header], text.encoding, text.non_ascii_chars, row_count, text.problem
 
 
+def offers_any(parcel: dict, variables: Collection[str], with_keys: bool) -> bool:
+    """Whether the header has one of some variables and, if asked, both key names. Only the header is unpacked.
+
+    So a member that is damaged further on still counts. The encoding is settled only if the answer depends on it.
+    """
+
+    def fits(header: list[str]) -> bool:
+        names = set(map(str.upper, header))
+        return not names.isdisjoint(variables) and (not with_keys or names.issuperset(KEY_NAMES))
+
+    def header_in(encoding: str) -> list[str]:
+        return next(_records(_lines(unpack(parcel), encoding, _PEEK_BYTES), has_lone_cr=True), [])
+
+    try:
+        header = header_in("latin-1")
+        if "".join(header).isascii() or fits(header) == fits(header_in("utf-8")):
+            return fits(header)
+    except Exception as error:
+        return not _damage(error)
+    return fits(next(MemberText(parcel).records(), []))
+
+
 def cut_member(parcel: dict, piece_bytes: int) -> Iterator[tuple]:
     """A large member as numbered parcels of plain text, each with the header and whole rows; a small one as it is.
 
@@ -131,29 +168,3 @@ def cut_member(parcel: dict, piece_bytes: int) -> Iterator[tuple]:
 
 def _piece(text: str, rows_before: int, continued: bool) -> dict:
     return {"packed": text.encode("utf-8-sig"), "rows_before": rows_before, "continued": continued}
-
-
-def read_records(parcel: dict, wanted: Sequence[str] | None, missing: frozenset[str]) -> Iterator[tuple]:
-    """One ``RECORD_SCHEMA`` tuple per row with its filled cells, then a closing one with the header and row count."""
-    records = MemberText(parcel).records()
-    names = [name.upper() for name in next(records, [])]
-    places: dict[str, int] = {}
-    for place, name in enumerate(names):
-        places.setdefault(name, place)
-    date_place, cert_place = (places.pop(name, None) for name in KEY_NAMES)
-    variables = [(name, places[name]) for name in (places if wanted is None else wanted) if name in places]
-    row_no = rows_before = parcel.get("rows_before") or 0
-    for row_no, record in enumerate(records, rows_before + 1):
-        if len(record) < len(names):
-            record += [""] * (len(names) - len(record))
-        date_text = None if date_place is None else record[date_place]
-        cert_text = None if cert_place is None else record[cert_place]
-        cells = [(name, cell) for name, place in variables if (cell := record[place]) not in missing]
-        yield row_no, date_text, cert_text, cells, None, None
-    if not parcel.get("continued"):
-        yield None, None, None, [(name, None) for name, _ in variables], names, row_no
-
-
-def record_bytes(record: tuple) -> int:
-    """About how much memory a record's cells take."""
-    return 64 * len(record[3])
