@@ -15,3 +15,7 @@ class RequestError(QuarterbookError, ValueError):
 
 class ConcurrentWriteError(QuarterbookError):
     """Another writer committed to a store first."""
+
+
+class StorageError(QuarterbookError):
+    """A file couldn't be fetched. Unlike damage to its content, this fails the task, which Spark then tries again."""

@@ -1,39 +1,44 @@
 """Per-quarter Parquet files, ``FEED/pq/rpt_YYYYMM.pq``, whose columns and types differ from file to file.
 
-Spark's own reader gives up where one file has a bigint and the next a double or text, and on nanosecond
-timestamps. Here Arrow reads the needed columns of each file, and text is parsed like any CSV cell.
+One Spark scan gives up where one file has a bigint and the next a double or text. So the files are inspected once,
+those that store the wanted columns alike are scanned together, and text is parsed like any CSV cell. Files that are
+held as bytes in a table are out of reach of Spark's reader and go through Arrow's.
 """
 
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import partial, reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
 from quarterbook.functions.cells import CELL_TYPES, cell_as
 from quarterbook.functions.paths import quarter_of_file
 from quarterbook.functions.periods import parse_day
-from quarterbook.functions.sql import exprs, one_of, quoted
-from quarterbook.session import leaves_cores_idle, task_count
+from quarterbook.functions.sql import exprs, literal, one_of, quoted
+from quarterbook.operators.skew import broadcast_if_small
+from quarterbook.scratch import materialize
+from quarterbook.session import batched_listing, leaves_cores_idle
 from quarterbook.sources.expand import expand_rows
-from quarterbook.sources.files import content_or_location, list_files, open_file
+from quarterbook.sources.files import content_or_location, list_files
+from quarterbook.sources.parquet_files import INSPECTION_SCHEMA, inspect_file, read_contents
+from quarterbook.sources.tables import escape_glob
 
-_ARROW_TYPES = {"date": pa.date32(), "bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
-_BATCH_CELLS = 1 << 20
+_FILE = ["file_path", "feed_id"]
 
 
 class QuarterFiles:
     """Parquet files, given as a table of ``file_path``, ``feed_id`` and ``file_bytes`` or ``uri``."""
 
     def __init__(self, files: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS):
-        self.conventions = conventions
+        self.spark, self.conventions = files.sparkSession, conventions
         self._by_location = "file_bytes" not in files.columns
         if not self._by_location and leaves_cores_idle(files):
-            files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
-        self._files = files.selectExpr("file_path", "feed_id", *content_or_location(files, "file_bytes"))
+            files = files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        # ``identity`` tells apart two files that were given the same path.
+        identity = "uri" if self._by_location else "xxhash64(file_bytes)"
+        self._files = files.selectExpr(*_FILE, f"{identity} AS identity", *content_or_location(files, "file_bytes"))
+        self._inspection: DataFrame | None = None
 
     @classmethod
     def in_folder(
@@ -48,17 +53,17 @@ class QuarterFiles:
 
     def inventory(self) -> DataFrame:
         """One row per file, with the ``quarter_end`` it is named for and its ``row_count``, or its ``problem``."""
-        return self._footers(self._files).selectExpr(
+        return self._inspected().selectExpr(
             "file_path", "feed_id", f"{self._quarter()} AS quarter_end", "row_count", "problem"
         )
 
     def unreadable(self) -> DataFrame:
-        """The cut-off, empty and otherwise damaged files, with the reason."""
+        """The cut-off, empty and garbled files, with the reason."""
         return self.inventory().where("problem IS NOT NULL").selectExpr("feed_id", "file_path", "problem AS reason")
 
     def variable_types(self) -> dict[str, str]:
         """One schema over all files: every variable in lower case, with the widest type that any file gives it."""
-        columns = self._footers(self._files).selectExpr("inline(columns)").where(f"NOT {one_of('name', KEY)}")
+        columns = self._inspected().selectExpr("inline(columns)").where(f"NOT {one_of('name', KEY)}")
         widest = columns.groupBy("name").agg(*exprs("max(type_rank)")).collect()
         return {name: CELL_TYPES[rank] for name, rank in sorted(widest)}
 
@@ -69,124 +74,73 @@ class QuarterFiles:
         Names match in any case. An absent column, NaN and any value that isn't of the wanted kind are null.
         """
         types = {"callymd": "date", "cert": "bigint", **(self.variable_types() if types is None else types)}
+        rows = self._scan_locations(types) if self._by_location else self._scan_contents(types)
+        values = (f"value{place} AS {quoted(name)}" for place, name in enumerate(types))
+        return rows.selectExpr(*_FILE, f"{self._quarter()} AS quarter_end", *values)
+
+    def _inspected(self) -> DataFrame:
+        if self._inspection is None:
+            inspected = expand_rows(self._files, ["content", "uri"], inspect_file, INSPECTION_SCHEMA)
+            self._inspection = materialize(inspected)
+        return self._inspection
+
+    def _scan_contents(self, types: Mapping[str, str]) -> DataFrame:
+        damaged = broadcast_if_small(self._inspected().where("problem IS NOT NULL").select(*_FILE, "identity"))
+        readable = self._files.join(damaged, damaged.columns, "left_anti")
         lanes = ", ".join(f"typed{place} {kind}, text{place} string" for place, kind in enumerate(types.values()))
-        rows = self._pieces().mapInArrow(partial(_read_pieces, types=types), f"file_path string, feed_id long, {lanes}")
-        return rows.selectExpr(
-            "file_path",
-            "feed_id",
-            f"{self._quarter()} AS quarter_end",
-            *(
-                f"coalesce(typed{place}, {self._parsed(f'text{place}', kind)}) AS {quoted(name)}"
-                for place, (name, kind) in enumerate(types.items())
-            ),
+        rows = readable.mapInArrow(partial(read_contents, types=types), f"file_path string, feed_id long, {lanes}")
+        values = (
+            f"coalesce(typed{place}, {self._parsed(f'text{place}', kind)}) AS value{place}"
+            for place, kind in enumerate(types.values())
         )
+        return rows.selectExpr(*_FILE, *values)
+
+    def _scan_locations(self, types: Mapping[str, str]) -> DataFrame:
+        """The list of files passes through this process, as it does for any scan by Spark's reader."""
+        layout = f"filter(columns, stored -> {one_of('stored.name', map(str.lower, types))}) AS layout"
+        readable = self._inspected().where("row_count > 0")
+        by_layout = defaultdict(list)
+        for uri, columns in readable.selectExpr("identity", layout).collect():
+            by_layout[frozenset({column.name: column for column in reversed(columns)}.values())].append(uri)
+        nothing = (f"CAST(NULL AS {kind}) AS value{place}" for place, kind in enumerate(types.values()))
+        scans = [self._scan_alike(uris, columns, types) for columns, uris in by_layout.items()]
+        rows = reduce(DataFrame.union, scans or [self.spark.range(0).selectExpr("'' AS path", *nothing)])
+        files = readable.selectExpr(*_FILE, f"{_without_scheme('identity')} AS path")
+        return rows.join(broadcast_if_small(files), "path", "left")
+
+    def _scan_alike(self, uris: list[str], columns: frozenset[Row], types: Mapping[str, str]) -> DataFrame:
+        stored = {column.name: column for column in sorted(columns) if column.read_as}
+        schema = ", ".join(f"{quoted(column.spelling)} {column.read_as}" for column in stored.values())
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(schema or "_none string").parquet(*map(escape_glob, uris))
+        path = _without_scheme("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        values = (self._converted(stored.get(name.lower()), kind) for name, kind in types.items())
+        return rows.selectExpr(f"{path} AS path", *(f"{value} AS value{place}" for place, value in enumerate(values)))
+
+    def _converted(self, stored: Row | None, kind: str) -> str:
+        if stored is None:
+            return f"CAST(NULL AS {kind})"
+        value, read_as = quoted(stored.spelling), stored.read_as
+        if stored.ticks_per_second or read_as == "timestamp":
+            ticks = stored.ticks_per_second
+            seconds = f"({value} - pmod({value}, {ticks})) div {ticks}" if ticks else f"unix_seconds({value})"
+            local = f"from_utc_timestamp(timestamp_seconds({seconds}), {literal(stored.zone or 'UTC')})"
+            value, read_as = f"date_from_unix_date(int(floor(unix_seconds({local}) / 86400)))", "date"
+        if read_as == "double":
+            value = f"IF(abs({value}) < double('inf'), {value}, NULL)"
+        if (read_as, kind) == ("double", "bigint"):
+            return f"IF({value} = rint({value}) AND {value} < pow(2, 63), try_cast({value} AS bigint), NULL)"
+        if read_as == kind or (read_as, kind) == ("bigint", "double"):
+            return f"CAST({value} AS {kind})"
+        text = f"regexp_replace(string({value}), '[.]0$', '')" if read_as == "double" else f"string({value})"
+        return self._parsed(text, kind)
 
     def _parsed(self, text: str, kind: str) -> str:
         return parse_day(text, self.conventions.date_formats) if kind == "date" else cell_as(text, kind)
 
-    def _pieces(self) -> DataFrame:
-        if not self._by_location:
-            return self._files.selectExpr("*", "CAST(NULL AS int) AS row_group")
-        footers = self._footers(self._files.selectExpr("*", "uri AS location")).where("row_groups > 0")
-        groups = footers.selectExpr(
-            "file_path",
-            "feed_id",
-            "CAST(NULL AS binary) AS content",
-            "location AS uri",
-            "explode(sequence(0, row_groups - 1)) AS row_group",
-        )
-        return groups.repartition(task_count(groups.sparkSession), "uri", "row_group")
-
     def _quarter(self) -> str:
         return quarter_of_file("file_path", self.conventions.prefix)
 
-    @staticmethod
-    def _footers(files: DataFrame) -> DataFrame:
-        schema = "row_count bigint, row_groups int, columns array<struct<name string, type_rank int>>, problem string"
-        return expand_rows(files, ["content", "uri"], _read_footer, schema)
-
-
-def _open(content: bytes | None, uri: str | None) -> pq.ParquetFile | str:
-    """The opened file, or why it is unreadable. Failing storage is no damage: it fails the task, which is retried."""
-    damage = (pa.ArrowInvalid,) if content is None else (pa.ArrowException, OSError)
-    try:
-        file = pq.ParquetFile(open_file(None, uri) if content is None else pa.BufferReader(content))
-        if content is not None:
-            file.scan_contents()
-    except damage as error:
-        return str(error)
-    return file
-
-
-def _read_footer(content: bytes | None, uri: str | None) -> Iterator[tuple]:
-    file = _open(content, uri)
-    if isinstance(file, str):
-        yield None, None, None, file
-        return
-    ranks = [(field.name.lower(), _type_rank(field.type)) for field in file.schema_arrow]
-    yield file.metadata.num_rows, file.num_row_groups, ranks, None
-
-
-def _type_rank(stored: pa.DataType) -> int:
-    if pa.types.is_integer(stored) or pa.types.is_null(stored):
-        return CELL_TYPES.index("bigint")
-    return CELL_TYPES.index("double" if pa.types.is_floating(stored) or pa.types.is_decimal(stored) else "string")
-
-
-def _read_pieces(batches: Iterator[pa.RecordBatch], types: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
-    batch_rows, held, held_rows = max(1, _BATCH_CELLS // len(types)), [], 0
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        for rows in _read_piece(piece, types, batch_rows):
-            held.append(rows)
-            held_rows += rows.num_rows
-            if held_rows >= batch_rows:
-                yield pa.concat_batches(held)
-                held, held_rows = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _read_piece(piece: dict, types: Mapping[str, str], batch_rows: int) -> Iterator[pa.RecordBatch]:
-    file = _open(piece["content"], piece["uri"])
-    if isinstance(file, str):
-        return
-    spellings = {name.lower(): name for name in reversed(file.schema_arrow.names)}
-    stored = {name: spellings[name.lower()] for name in types if name.lower() in spellings}
-    groups = None if piece["row_group"] is None else [piece["row_group"]]
-    for rows in file.iter_batches(batch_rows, groups, list(stored.values()), use_threads=False):
-        columns = [pa.repeat(piece["file_path"], rows.num_rows), pa.repeat(piece["feed_id"], rows.num_rows)]
-        for name, kind in types.items():
-            typed = text = None
-            if name in stored:
-                typed = _converted(rows[stored[name]], kind)
-                text = _as_text(rows[stored[name]]) if typed is None else None
-            columns.append(pa.nulls(rows.num_rows, _ARROW_TYPES[kind]) if typed is None else typed)
-            columns.append(pa.nulls(rows.num_rows, pa.string()) if text is None else text)
-        lanes = [f"{lane}{place}" for place in range(len(types)) for lane in ("typed", "text")]
-        yield pa.record_batch(columns, names=["file_path", "feed_id", *lanes])
-
-
-def _converted(values: pa.Array, kind: str) -> pa.Array | None:
-    """``values`` in the wanted kind where that takes no parsing, else nothing."""
-    if values.type == _ARROW_TYPES[kind] and kind != "double":
-        return values
-    if kind == "date":
-        is_day = pa.types.is_timestamp(values.type) or pa.types.is_date(values.type)
-        return values.cast(pa.date32(), safe=False) if is_day else None
-    if pa.types.is_signed_integer(values.type):
-        return values.cast(_ARROW_TYPES[kind], safe=False)
-    if not pa.types.is_floating(values.type):
-        return None
-    values = values.cast(pa.float64())
-    fits = pc.is_finite(values)
-    if kind == "bigint":
-        in_range = pc.and_(pc.greater_equal(values, -(2.0**63)), pc.less(values, 2.0**63))
-        fits = pc.and_(in_range, pc.equal(pc.floor(values), values))
-    return pc.if_else(fits, values, None).cast(_ARROW_TYPES[kind], safe=False)
-
-
-def _as_text(values: pa.Array) -> pa.Array | None:
-    try:
-        return values.cast(pa.string())
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return None
+
+def _without_scheme(uri: str) -> str:
+    return f"regexp_replace({uri}, '^[^/]+:(//[^/]*)?', '')"

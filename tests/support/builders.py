@@ -60,6 +60,12 @@ def parquet_bytes(columns: Mapping, **options) -> bytes:
     return buffer.getvalue()
 
 
+def garbled(parquet: bytes, part: str) -> bytes:
+    """A Parquet file whose ``footer`` or first ``page`` is deliberately corrupted."""
+    start = 4 if part == "page" else len(parquet) - 8 - int.from_bytes(parquet[-8:-4], "little")
+    return parquet[:start] + b"\xff" * 12 + parquet[start + 12 :]
+
+
 def put(folder: Path, path: str, content: bytes) -> Path:
     target = folder / path
     target.parent.mkdir(parents=True, exist_ok=True)

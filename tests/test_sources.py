@@ -1,5 +1,8 @@
 """Reading archives and quarter files, from tables of bytes and from folders."""
 
+import io
+import random
+import re
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,14 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.conventions import Conventions
-from quarterbook.errors import RequestError
+from quarterbook.errors import RequestError, StorageError
 from quarterbook.operators.variables import long_cells
 from quarterbook.plans import queries
+from quarterbook.sources import csv_records, parquet_files, zip_entries
 from quarterbook.sources.archives import Archives, MemberSource, data_rows
+from quarterbook.sources.csv_members import offers_any
 from quarterbook.sources.files import list_files
 from quarterbook.sources.quarter_files import QuarterFiles
 from tests.support.brute_force import BruteForce
-from tests.support.builders import archive_table, moment, parquet_bytes, put, zipped
+from tests.support.builders import archive_table, garbled, moment, parquet_bytes, put, zipped
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -144,3 +149,93 @@ def test_quarter_files_in_a_folder_get_one_schema(spark, tmp_path):
     expected += [(late.date(), 4, 2.5, "n.a.", None)]
     assert_same_rows(files.scan().where("quarter_end = callymd").drop("file_path", "feed_id", "quarter_end"), expected)
     assert sorted(row.file_path[-9:] for row in files.unreadable().collect()) == ["200003.pq", "200006.pq"]
+
+
+def test_a_folder_of_quarter_files_reads_like_the_same_bytes_in_a_table(spark, awkward_dir, tmp_path):
+    day, values = datetime(1969, 3, 31, 23), [1.0, 2.5, float("inf"), 2.0**63]
+    rare_types = {
+        "CERT": pa.array([1, 2, 3, 4], pa.uint32()),
+        "ASSET": pa.array(values, pa.float32()),
+        "EQ": pa.array([1, 2, 3, 2**63], pa.uint64()),
+        "EQTANR": pa.array([1, 2, None, 4], pa.int8()),
+        "NAME": [1.0, 2.5, None, float("nan")],
+        "RSSDID": pa.array(["1", "x", "1", None]).dictionary_encode(),
+    }
+    sound = parquet_bytes({"CALLYMD": pa.array([day] * 4, pa.timestamp("s", "Asia/Tokyo")), **rare_types})
+    contents = {row["file_path"]: row["file_bytes"] for row in BruteForce(awkward_dir).table("quarter_files")} | {
+        "odd +%41 [name]/zoned.pq": sound,
+        "int96.pq": parquet_bytes({"CALLYMD": [day], "CERT": [True]}, use_deprecated_int96_timestamps=True),
+        "foreign.pq": parquet_bytes({"OTHER": [1]}),
+        "footer.pq": garbled(sound, "footer"),
+        "page.pq": garbled(sound, "page"),
+    }
+    for path, content in contents.items():
+        put(tmp_path, path, content)
+    as_rows = spark.createDataFrame(contents.items(), ["file_path", "file_bytes"])
+    in_table = QuarterFiles(as_rows.selectExpr("*", "1L AS feed_id"))
+    in_folder = QuarterFiles.in_folder(spark, str(tmp_path))
+    types = {"name": "string", "rssdid": "bigint", "asset": "bigint", "eq": "bigint", "eqtanr": "double"}
+
+    assert_same_rows(in_folder.scan(types).drop("feed_id"), in_table.scan(types).drop("feed_id"))
+    unreadable = tuples(in_folder.unreadable().select("file_path"))
+    assert_same_rows(in_table.unreadable().select("file_path"), unreadable)
+    assert {("footer.pq",), ("page.pq",)} < set(unreadable)
+    plan = in_folder.scan(types).select("asset")._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and not re.search("ReadSchema: [^\n]*eqtanr", plan, re.IGNORECASE)
+
+
+def test_failing_storage_is_not_mistaken_for_damage(monkeypatch):
+    class Failing(io.BytesIO):
+        def read(self, size):
+            raise OSError("connection reset")
+
+    monkeypatch.setattr(parquet_files, "open_file", lambda content, uri: Failing(parquet_bytes({"A": [1]})))
+    with pytest.raises(StorageError, match="connection reset"):
+        list(parquet_files.inspect_file(None, "a.pq"))
+
+
+@pytest.mark.parametrize(
+    ("header", "offers"),
+    [
+        (b"CERT,CALLYMD,OTHER", False),
+        (b"CERT,ASSET", False),
+        (b"CERT,CALLYMD,\xc3\xa9", False),
+        (b'\r\ncert,"CALLYMD",asset', True),
+    ],
+)
+def test_a_large_member_is_judged_by_its_first_kilobytes(monkeypatch, header, offers):
+    archive = zipped({"a.csv": header + b"\n" + random.Random(1).randbytes(2 << 20).hex("\n", 8).encode()})
+    ((*_, parcel),), sizes = zip_entries.list_entries(archive, None, parcels=True), []
+
+    class Counting(io.BytesIO):
+        def read(self, size):
+            sizes.append(size)
+            return super().read(size)
+
+    monkeypatch.setattr(zip_entries, "open_file", lambda content, uri: Counting(content))
+    assert offers_any(parcel | {"uri": None}, {"ASSET"}, with_keys=True) == offers
+    assert 0 < sum(sizes) < 20_000
+
+
+def test_both_tokenizers_give_the_same_records(monkeypatch):
+    rng = random.Random(2)
+    cells = ["", "NA", "1", "é", " x ", '""', '"a,b"', '"l\r\n\nm"', '"q""q"', 'a"b', '"a"b', '"a"b"', "\x00", '"open']
+    weights = [9] * (len(cells) - 1) + [1]
+    texts = [
+        rng.choice(["", "\ufeff", "\n"])
+        + "".join(
+            ",".join(row) + rng.choice(["\n", "\r\n", "\n\n"])
+            for row in [rng.sample(["CERT", "CALLYMD", "A", "a", "B"], width)]
+            + [rng.choices(cells, weights, k=width) for _ in range(rng.randrange(5))]
+        )[: rng.choice([None, -1])]
+        for width in rng.choices(range(1, 5), k=1500)
+    ]
+    parcels = [{"packed": text.encode(rng.choice(["utf-8", "latin-1"]), "ignore")} for text in texts]
+    wanted = [rng.choice([None, [], ["B", "NOSUCH"]]) for _ in texts]
+    members = pa.record_batch({"member": range(len(texts)), "parcel": parcels, "wanted": wanted})
+
+    def records(arrow_from: float) -> list[dict]:
+        monkeypatch.setattr(csv_records, "_ARROW_BYTES_PER_COLUMN", arrow_from)
+        return pa.Table.from_batches(csv_records.read_records([members], {"", "NA"})).to_pylist()
+
+    assert records(0.1) == records(1e9)
