@@ -8,7 +8,7 @@ from quarterbook.functions.holders import DIRECT_HOLDER, FILED_HOLDER, TOP_HOLDE
 from quarterbook.functions.measures import hhi, percent, total
 from quarterbook.functions.sql import exprs, literal
 from quarterbook.operators.skew import join_group_figures, join_lookup
-from quarterbook.operators.timeline import join_by_date, with_next_quarter
+from quarterbook.operators.timeline import follows_banks_by_cert, join_by_date, with_next_quarter
 
 # By default, concentration is measured on the dates strictly after this day.
 CONCENTRATION_CUTOFF = date(2011, 7, 21)
@@ -37,6 +37,7 @@ def deposit_hhi(panel: DataFrame, cutoff: date = CONCENTRATION_CUTOFF, holder: s
     return deposit_concentration(after(panel, cutoff), holder).selectExpr("callymd", "hhi").orderBy("callymd")
 
 
+@follows_banks_by_cert
 def bank_market_shares(panel: DataFrame, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
     """Each bank's percentage of nationwide deposits (``mkt_sh``), and its holder's, on the dates after the cut-off."""
     firm = ["has_id", "firm_id"]
@@ -103,6 +104,7 @@ def market_hhi(panel: DataFrame, cutoff: date = CONCENTRATION_CUTOFF) -> DataFra
     )
 
 
+@follows_banks_by_cert
 def acquisition_hhi_effect(panel: DataFrame) -> DataFrame:
     """Per date, market, ``seller`` and ``buyer``: the banks that change hands by next quarter, and the ``hhi_change``.
 

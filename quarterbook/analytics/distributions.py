@@ -10,6 +10,7 @@ from quarterbook.functions.holders import FILED_HOLDER
 from quarterbook.functions.measures import AMOUNTS, percent, without_nan
 from quarterbook.functions.sql import exprs, literal
 from quarterbook.operators.ranking import with_ranks
+from quarterbook.operators.timeline import follows_banks_by_cert
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -26,6 +27,7 @@ _ESTIMATES = (
 )
 
 
+@follows_banks_by_cert
 def peer_percentiles(panel: DataFrame) -> DataFrame:
     """Each report's exact standing in assets, deposits and capital: the percentage of its peers not above it."""
     measures = ["asset", "depdom", "eqtanr"]
@@ -49,6 +51,7 @@ def approx_size_quantiles(panel: DataFrame, percentiles: Sequence[int] = PERCENT
     return estimates.selectExpr("callymd", "measure_name", pct, "value_count", "estimate")
 
 
+@follows_banks_by_cert
 def quarter_sketches(panel: DataFrame) -> DataFrame:
     """Per date, a few kilobytes that stand in for its sets of banks and holders and can be merged across dates."""
     return panel.groupBy("callymd").agg(

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from quarterbook.analytics.ownership import with_top_holder
 from quarterbook.functions.measures import without_nan
 from quarterbook.functions.sql import exprs
-from quarterbook.operators.timeline import over_quarters, quarters_away, with_quarter_no
+from quarterbook.operators.timeline import follows_banks_by_cert, over_quarters, quarters_away, with_quarter_no
 
 _MEASURES = ("deposit_growth", "eqtanr")
 
 
+@follows_banks_by_cert
 def takeover_event_study(panel: DataFrame, reach: int = 4) -> DataFrame:
     """Per ``event_quarter``, up to ``reach`` from a takeover: the reports, their deposit growth and capital ratio.
 

@@ -7,7 +7,7 @@ from quarterbook.functions.measures import AMOUNTS, percent, ratio, total, witho
 from quarterbook.functions.periods import shift_quarters
 from quarterbook.functions.sql import exprs
 from quarterbook.operators.ranking import exact_medians
-from quarterbook.operators.timeline import all_dates, quarters_away, with_quarter_no
+from quarterbook.operators.timeline import all_dates, follows_banks_by_cert, quarters_away, with_quarter_no
 
 # Assets, in thousands, at which a bank stops being small and medium.
 SIZE_CLASS = """CASE
@@ -56,6 +56,7 @@ def size_class_summary(panel: DataFrame) -> DataFrame:
     return sums.join(medians, line, "left")
 
 
+@follows_banks_by_cert
 def size_class_transitions(panel: DataFrame) -> DataFrame:
     """From each year end to the next: how many banks of each size class are then in which class, or ``gone``.
 

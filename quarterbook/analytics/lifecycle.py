@@ -11,6 +11,7 @@ from quarterbook.functions.periods import quarter_index
 from quarterbook.functions.sql import exprs
 from quarterbook.operators.timeline import (
     earliest_date,
+    follows_banks_by_cert,
     latest_date,
     over_history,
     over_quarters,
@@ -25,6 +26,7 @@ CLOSURE_LEVEL = 2.0
 _HISTORY = over_history()
 
 
+@follows_banks_by_cert
 def entries_and_exits(panel: DataFrame) -> DataFrame:
     """For every date but the first: its banks, those that ``entered`` or ``returned``, and those gone since the last.
 
@@ -58,6 +60,7 @@ def entries_and_exits(panel: DataFrame) -> DataFrame:
     return between.agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
 
 
+@follows_banks_by_cert
 def reporting_gaps(panel: DataFrame) -> DataFrame:
     """Each time a bank skips dates on which others report and then comes back, with its top holders on both sides."""
     pairs = with_calendar(with_top_holder(panel), panel).selectExpr(
@@ -71,6 +74,7 @@ def reporting_gaps(panel: DataFrame) -> DataFrame:
     return pairs.where("missed_dates > 0")
 
 
+@follows_banks_by_cert
 def bank_survival(panel: DataFrame) -> DataFrame:
     """Kaplan-Meier curves of banks by decade of entry, over their age in quarters.
 
@@ -93,6 +97,7 @@ def bank_survival(panel: DataFrame) -> DataFrame:
     return curves.withColumn("survival", survival)
 
 
+@follows_banks_by_cert
 def name_changes(panel: DataFrame) -> DataFrame:
     """The reports whose name differs from the bank's previous one in more than case, spacing or Unicode form.
 
@@ -109,6 +114,7 @@ def name_changes(panel: DataFrame) -> DataFrame:
     return pairs.where("old_name != new_name").where(plain_name("old_name") != plain_name("new_name"))
 
 
+@follows_banks_by_cert
 def bank_growth(panel: DataFrame) -> DataFrame:
     """Each report's growth in assets and deposits over one and four calendar quarters, and its trailing income."""
     rates = (
@@ -128,6 +134,7 @@ def bank_growth(panel: DataFrame) -> DataFrame:
     return earlier.selectExpr(*KEY, *rates, "netinc_ttm")
 
 
+@follows_banks_by_cert
 def low_capital_outcomes(panel: DataFrame, level: float = CLOSURE_LEVEL) -> DataFrame:
     """The banks whose tangible equity ratio ever fell to ``level``: ``recovered``, ``exited`` or still ``open``."""
     low, healthy = (f"{without_nan('eqtanr')} {comparison} {float(level)}D" for comparison in ("<=", ">"))

@@ -7,10 +7,11 @@ from quarterbook.functions.holders import known_id
 from quarterbook.functions.sql import exprs
 from quarterbook.operators.graphs import connected_components, follow_links
 from quarterbook.operators.skew import join_group_figures
-from quarterbook.operators.timeline import latest_date, with_next_quarter
+from quarterbook.operators.timeline import follows_banks_by_cert, latest_date, with_next_quarter
 from quarterbook.scratch import materialize
 
 
+@follows_banks_by_cert
 def holder_chains(panel: DataFrame) -> DataFrame:
     """For each bank with a direct holder, the head of its chain of holders on that date and the chain's length.
 
@@ -31,6 +32,7 @@ def holder_chains(panel: DataFrame) -> DataFrame:
     )
 
 
+@follows_banks_by_cert
 def holder_successors(panel: DataFrame) -> DataFrame:
     """For each top holder, its ``successor``, and the ``final_holder`` that successive takeovers lead to.
 
@@ -50,6 +52,7 @@ def holder_successors(panel: DataFrame) -> DataFrame:
     return dated.selectExpr(*traced.columns, "final_date = latest AS still_active")
 
 
+@follows_banks_by_cert
 def ownership_networks(panel: DataFrame) -> DataFrame:
     """For each bank, the network of all banks ever tied to it by common top holders, named by its lowest cert.
 

@@ -14,6 +14,7 @@ from quarterbook.operators.checks import one_row_per_key
 from quarterbook.operators.skew import join_group_figures
 from quarterbook.operators.timeline import (
     BANK,
+    follows_banks_by_cert,
     latest_date,
     over_history,
     with_calendar,
@@ -67,6 +68,7 @@ def ownership_changes(panel: DataFrame, bank: Sequence[str] = BANK, latest: date
     )
 
 
+@follows_banks_by_cert
 def ownership_change_kinds(panel: DataFrame) -> DataFrame:
     """Per date, the number, assets and deposits of the banks that change, by ``kind``.
 
@@ -83,6 +85,7 @@ def ownership_change_kinds(panel: DataFrame) -> DataFrame:
     return changes.groupBy("callymd", *exprs(kind)).agg(*exprs("count(*) AS bank_count", *_MOVED_AMOUNTS))
 
 
+@follows_banks_by_cert
 def ownership_spells(panel: DataFrame) -> DataFrame:
     """Who owned each bank from when to when: one row per run of reports with one top holder, pauses included.
 
@@ -109,6 +112,7 @@ def ownership_spells(panel: DataFrame) -> DataFrame:
     )
 
 
+@follows_banks_by_cert
 def holder_flows(panel: DataFrame) -> DataFrame:
     """Per year of arrival, the banks, assets and deposits that move from one known top holder to another."""
     owners = with_top_holder(panel, "asset", "depdom")
@@ -119,6 +123,7 @@ def holder_flows(panel: DataFrame) -> DataFrame:
     return moves.groupBy(*flow).agg(*exprs("count(*) AS move_count", *_MOVED_AMOUNTS))
 
 
+@follows_banks_by_cert
 def holder_growth_sources(panel: DataFrame) -> DataFrame:
     """Each top holder's deposits on a date and a quarter later, and the parts that the difference adds up from.
 

@@ -1,7 +1,5 @@
 """Bank names without their spelling noise."""
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,4 +25,6 @@ def plain_name(name: str) -> Column:
 
 
 def _composed_upper(names: pd.Series) -> pd.Series:
-    return names.map(lambda name: unicodedata.normalize("NFC", name).upper(), na_action="ignore")
+    """A bank files the same name quarter after quarter, so each distinct name of a batch is converted once."""
+    codes, distinct = names.astype(object).factorize()
+    return pd.Series(distinct.str.normalize("NFC").str.upper().array.take(codes, allow_fill=True))

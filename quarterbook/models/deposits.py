@@ -8,7 +8,7 @@ from quarterbook.conventions import KEY
 from quarterbook.functions.measures import clipped, without_nan
 from quarterbook.functions.sql import literal
 from quarterbook.models.linear import LinearModel, fit_least_squares
-from quarterbook.operators.timeline import quarters_away, with_quarter_no
+from quarterbook.operators.timeline import follows_banks_by_cert, quarters_away, with_quarter_no
 from quarterbook.sources.store import Store
 
 MODEL, FORECASTS, QUALITY = "deposit_model", "deposit_forecasts", "deposit_forecast_quality"
@@ -35,6 +35,7 @@ _FEATURES = {
 }
 
 
+@follows_banks_by_cert
 def _examples(panel: DataFrame) -> DataFrame:
     history = with_quarter_no(panel).selectExpr(
         *KEY,

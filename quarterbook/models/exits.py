@@ -10,7 +10,13 @@ from quarterbook.functions.measures import clipped, percent, without_nan
 from quarterbook.functions.periods import shift_quarters
 from quarterbook.functions.sql import exprs, literal
 from quarterbook.models.linear import LinearModel, fit_logistic
-from quarterbook.operators.timeline import all_dates, over_quarters, quarters_away, with_quarter_no
+from quarterbook.operators.timeline import (
+    all_dates,
+    follows_banks_by_cert,
+    over_quarters,
+    quarters_away,
+    with_quarter_no,
+)
 from quarterbook.sources.store import Store
 
 MODEL, SCORES, QUALITY = "exit_model", "exit_scores", "exit_quality"
@@ -29,6 +35,7 @@ _FEATURES = {
 }
 
 
+@follows_banks_by_cert
 def _examples(panel: DataFrame) -> DataFrame:
     """The features of each report, and whether the bank has ``exited``: null if the panel lacks the date to tell."""
     ratios = with_quarter_no(panel).selectExpr(

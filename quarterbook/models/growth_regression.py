@@ -13,20 +13,17 @@ from pyspark.sql import DataFrame
 
 from quarterbook.analytics.ownership import with_top_holder
 from quarterbook.conventions import KEY
-from quarterbook.errors import DataCheckError
 from quarterbook.functions.measures import without_nan
 from quarterbook.functions.sql import exprs
-from quarterbook.operators.timeline import with_next_quarter, with_previous_quarter
+from quarterbook.operators.timeline import follows_banks_by_cert, with_next_quarter, with_previous_quarter
 
 TERMS = ("holder_changed", "eqtanr", "log_asset")
 
-# The normal equations have a row and a column per date and must fit in one process.
-MOST_DATES = 4000
-
 # What is left of a sum of squares below this share of it is rounding error.
 _NEGLIGIBLE = 1e-11
 
 
+@follows_banks_by_cert
 def observations(panel: DataFrame) -> DataFrame:
     """The terms and the ``response`` of each report that has both neighbouring quarters and all that they need."""
     owners = with_top_holder(panel, "depdom", "asset", f"{without_nan('eqtanr')} AS eqtanr")
@@ -43,9 +40,8 @@ def observations(panel: DataFrame) -> DataFrame:
 
 def growth_regression(panel: DataFrame) -> DataFrame:
     """One row per term with its ``coefficient``; all are null if the data don't determine them."""
-    days = sorted(row[0] for row in panel.selectExpr("unix_date(callymd)").distinct().take(MOST_DATES + 1))
-    if len(days) > MOST_DATES:
-        raise DataCheckError(f"the panel has more than {MOST_DATES} dates")
+    # The normal equations have a row and a column per date, and the calendar bounds the quarter ends.
+    days = sorted(row[0] for row in panel.selectExpr("unix_date(callymd)").distinct().collect())
     sums = _moments(observations(panel), days, [*TERMS, "response"])
     raw_squares, (observation_count, bank_count) = sums[-1, : len(TERMS)], sums[-2, :2]
     coefficients = _solve(sums[:-2], len(days), raw_squares)

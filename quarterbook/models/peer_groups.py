@@ -18,7 +18,7 @@ SHARES = {"loan_share": "lnlsnet", "deposit_share": "depdom", "equity_share": "e
 
 _CELLS_PER_SIDE = 32
 _STARTS = 12
-_MOST_STEPS = 100
+_STEPS_PER_START = 100
 
 # Refining stops once no more than this share of the reports would change its group.
 _SETTLED = 0.005
@@ -62,9 +62,12 @@ def _nearest(centres: np.ndarray) -> str:
 
 
 def _refine(points: DataFrame, centres: np.ndarray, groups: int) -> np.ndarray:
-    """Lloyd's steps on all reports, one aggregate each. A group without reports restarts at the farthest one."""
+    """Lloyd's steps on all reports, one aggregate each, until they settle, which they must as each lowers the error.
+
+    A group without reports restarts at the farthest one.
+    """
     previous = None
-    for _ in range(_MOST_STEPS):
+    while True:
         before = "NULL" if previous is None else f"{_nearest(previous)}.peer_group"
         placed = points.selectExpr("*", f"{_nearest(centres)} AS nearest", f"{before} AS before")
         found = sorted(
@@ -90,7 +93,6 @@ def _refine(points: DataFrame, centres: np.ndarray, groups: int) -> np.ndarray:
             return previous
         else:
             previous, centres = centres, means
-    return centres
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
@@ -105,7 +107,7 @@ def _cluster_cells(cells: np.ndarray, weights: np.ndarray, groups: int, random:
     while len(centres) < groups and odds.any():
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
         odds = weights * _distances(cells, centres).min(axis=1)
-    for _ in range(_MOST_STEPS):
+    for _ in range(_STEPS_PER_START):
         membership = np.eye(len(centres))[_distances(cells, centres).argmin(axis=1)] * weights[:, None]
         membership = membership[:, membership.any(axis=0)]
         before, centres = centres, membership.T @ cells / membership.sum(axis=0)[:, None]

@@ -4,11 +4,13 @@ A panel has one row per bank and quarter end. So a bank's history, like the list
 for each year of the calendar. That bounds every window by bank and every broadcast of dates, whatever the data's size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.errors import DataCheckError
 from quarterbook.functions.periods import quarter_index, shift_quarters
 from quarterbook.functions.sql import exprs
 from quarterbook.session import task_count
@@ -16,6 +18,21 @@ from quarterbook.session import task_count
 BANK = ("cert",)
 
 
+def follows_banks_by_cert(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an analysis that knows a bank by ``cert`` alone refuse a panel in which two feeds use the same number."""
+
+    @wraps(analysis)
+    def checked(panel: DataFrame, *args, **options) -> DataFrame:
+        if "feed_id" in panel.columns:
+            feeds = panel.groupBy("cert").agg(*exprs("min(feed_id) AS one", "max(feed_id) AS other"))
+            if shared := feeds.where("one != other").first():
+                clash = f"feeds {shared.one} and {shared.other} both have a bank {shared.cert}"
+                raise DataCheckError(f"{clash}; filter the panel to one feed first")
+        return analysis(panel, *args, **options)
+
+    return checked
+
+
 def over_history(bank: Sequence[str] = BANK) -> str:
     """The window of one bank's reports in date order."""
     return f"OVER (PARTITION BY {', '.join(bank)} ORDER BY callymd)"
@@ -99,6 +116,7 @@ def join_by_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(dates), "callymd")
 
 
+@follows_banks_by_cert
 def presence_grid(panel: DataFrame) -> DataFrame:
     """Every observed date for every observed bank, ``present`` where the bank reported.
 

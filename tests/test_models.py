@@ -72,27 +72,40 @@ def steady_banks(count: int, quarters: int, first_year: int = 2009) -> list[dict
     ]
 
 
-def test_exit_scores_rank_as_well_as_capital_and_are_calibrated(spark, data_dir):
+def checked_exit_scores(spark, data_dir):
     rows = beside(queries.predict_bank_exit(spark, data_dir), run_sql(data_dir, LATER_REPORTS).to_pandas())
     assert rows.exited.equals(rows.gone)
     assert rows.exit_probability.between(0, 1).all()
-    known = rows[rows.gone.notna()]
+    return rows
+
+
+def test_exit_scores_rank_as_well_as_capital_and_are_calibrated(spark, sample_dir):
+    known = checked_exit_scores(spark, sample_dir).dropna(subset="gone")
     gone = known.gone.astype(bool)
-    if gone.sum() >= 100:
-        by_capital = area_under_roc(-known.eqtanr.fillna(np.inf), gone)
-        assert area_under_roc(known.exit_probability, gone) >= by_capital - 0.01
-        assert 0.5 <= known.exit_probability.mean() / gone.mean() <= 2
+    assert gone.sum() >= 100
+    by_capital = area_under_roc(-known.eqtanr.fillna(np.inf), gone)
+    assert area_under_roc(known.exit_probability, gone) >= by_capital - 0.01
+    assert 0.5 <= known.exit_probability.mean() / gone.mean() <= 2
 
 
-def test_deposit_forecasts_beat_assuming_no_change(spark, data_dir):
+def checked_forecasts(spark, data_dir):
     truth = run_sql(data_dir, LATER_REPORTS).to_pandas().query("depdom > 0")
     rows = beside(queries.forecast_deposits(spark, data_dir), truth)
     assert rows.actual_next.equals(rows.next_depdom)
     assert (np.isfinite(rows.forecast_next) & (rows.forecast_next > 0)).all()
-    known = rows[rows.actual_next > 0]
-    if len(known) >= 1000:
-        error, no_change = np.log(known[["forecast_next", "depdom"]].div(known.actual_next, axis=0)).abs().mean()
-        assert error <= 0.85 * no_change
+    return rows
+
+
+def test_deposit_forecasts_beat_assuming_no_change(spark, sample_dir):
+    known = checked_forecasts(spark, sample_dir).query("actual_next > 0")
+    assert len(known) >= 1000
+    error, no_change = np.log(known[["forecast_next", "depdom"]].div(known.actual_next, axis=0)).abs().mean()
+    assert error <= 0.85 * no_change
+
+
+@pytest.mark.parametrize("checked", [checked_exit_scores, checked_forecasts])
+def test_awkward_reports_get_valid_predictions(spark, awkward_dir, checked):
+    assert len(checked(spark, awkward_dir))
 
 
 @pytest.mark.parametrize(("model", "apply"), [(exits, exits.score), (deposits, deposits.forecast)])
