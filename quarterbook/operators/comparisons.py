@@ -57,7 +57,7 @@ def reissue_differences(source: MemberSource) -> DataFrame:
     deliveries = sound.outcomes().selectExpr(*FEED_QUARTER, "archive_path")
     bases = deliveries.groupBy(*FEED_QUARTER).agg(*exprs("min(archive_path) AS base_path"))
     pairs = deliveries.join(bases, FEED_QUARTER).where("archive_path != base_path")
-    reports = side_by_side(data_rows(sound.kept_records()), [*DELIVERY, *KEY])
+    reports = side_by_side(data_rows(materialize(sound.kept_records())), [*DELIVERY, *KEY])
     base = reports.selectExpr("archive_path AS base_path", "quarter_end", *KEY, "cells AS base_cells")
     base = base.join(pairs, ["base_path", "quarter_end"]).selectExpr("archive_path", *KEY, "base_cells")
     other = members_of(reports, pairs).selectExpr("archive_path", *KEY, "cells AS other_cells")

@@ -1,16 +1,16 @@
 """Deliveries: choosing among them, checking them, and setting their members side by side."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarterbook.conventions import KEY, KEY_NAMES
 from quarterbook.functions.paths import quarter_file_name
-from quarterbook.functions.sql import exprs, one_of
-from quarterbook.operators.checks import LACKS_A_KEY_NAME, REPEATS_A_NAME, report
+from quarterbook.functions.sql import exprs, one_of, text_array
+from quarterbook.operators.checks import HAS_RUNAWAY_HEADER, LACKS_A_KEY_NAME, REPEATS_A_NAME, report
 from quarterbook.operators.keys import key_filled
-from quarterbook.operators.skew import is_small
+from quarterbook.operators.variables import HEADER_VARIABLES
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import DELIVERY, FEED_QUARTER, MEMBER, MemberSource, data_rows, header_rows
 
@@ -78,14 +78,12 @@ def header_cells(headers: DataFrame) -> DataFrame:
 def delivery_faults(records: DataFrame) -> DataFrame:
     """The faulty deliveries among some records, each with a sorted array of ``faults``.
 
-    A header may have a ``repeated_name`` or ``no_key_name``; a row may have a ``bad_key``, a ``repeated_key``
-    within its member, or a ``wrong_date``. Only keys are shuffled.
+    A header may have a ``repeated_name``, ``no_key_name`` or be a ``runaway_header``; a row may have a ``bad_key``,
+    a ``repeated_key`` within its member, or a ``wrong_date``. Only keys are shuffled.
     """
-    of_headers = header_rows(records).selectExpr(
-        *DELIVERY,
-        f"explode(array(IF({REPEATS_A_NAME}, 'repeated_name', NULL), IF({LACKS_A_KEY_NAME}, 'no_key_name', NULL)))"
-        " AS fault",
-    )
+    tests = {"repeated_name": REPEATS_A_NAME, "no_key_name": LACKS_A_KEY_NAME, "runaway_header": HAS_RUNAWAY_HEADER}
+    shown = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in tests.items())
+    of_headers = header_rows(records).selectExpr(*DELIVERY, f"explode(array({shown})) AS fault")
     keys = data_rows(records).groupBy(*DELIVERY, "ordinal", *KEY).agg(*exprs("count(*) AS copies"))
     of_rows = keys.where(f"NOT {key_filled()} OR copies > 1 OR callymd != quarter_end").selectExpr(
         *DELIVERY,
@@ -109,28 +107,31 @@ def check_deliveries(source: MemberSource, strict: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckedDeliveries:
-    """Deliveries that have been parsed, once, and checked.
+    """Deliveries whose headers and keys have been read and checked.
+
+    Their other cells are parsed only once it is known which to keep, so cells are never shuffled to be sifted.
 
     Attributes:
-        records: Their rows and headers, as from ``MemberSource.records``.
-        members: Their members, with the delivery's ``faults`` (null if it is sound) and the variables that are
-            ``shadowed`` by an earlier member (null if none).
+        source: Where they come from.
+        members: Their members, with the delivery's ``faults`` (null if it is sound) and the ``wanted`` variables:
+            those that no earlier member of the delivery has.
     """
 
-    records: DataFrame
+    source: MemberSource
     members: DataFrame
 
     @classmethod
     def read(cls, source: MemberSource, deliveries: DataFrame) -> "CheckedDeliveries":
         """Unpack the members of some deliveries, and no others."""
-        members = members_of(source.members(), deliveries)
-        parsed = source.records(members.selectExpr(*DELIVERY_COLUMNS, "ordinal", "size_bytes"))
-        records = materialize(parsed.drop("date_text", "cert_text"))
+        columns = [*DELIVERY_COLUMNS, "ordinal", "size_bytes"]
+        parsed = source.records(members_of(source.members(), deliveries).selectExpr(*columns), variables=[])
+        records = materialize(parsed.drop("date_text", "cert_text", "cells"))
         headers = header_rows(records)
         later_copies = header_cells(headers).where("NOT is_key AND NOT is_first_copy")
         shadowed = later_copies.groupBy(*MEMBER).agg(*exprs("collect_set(col_name) AS shadowed"))
-        members = headers.drop("names").join(delivery_faults(records), DELIVERY, "left").join(shadowed, MEMBER, "left")
-        return cls(records, materialize(members))
+        members = headers.join(delivery_faults(records), DELIVERY, "left").join(shadowed, MEMBER, "left")
+        wanted = f"array_except({HEADER_VARIABLES}, coalesce(shadowed, array())) AS wanted"
+        return cls(source, materialize(members.selectExpr(*columns, "faults", wanted)))
 
     def outcomes(self) -> DataFrame:
         """One row per delivery, with its ``faults``."""
@@ -138,20 +139,17 @@ class CheckedDeliveries:
 
     def sound(self) -> "CheckedDeliveries":
         """Only the deliveries without faults."""
-        return CheckedDeliveries(self.records, self.members.where("faults IS NULL"))
+        return CheckedDeliveries(self.source, self.members.where("faults IS NULL"))
 
     def only(self, deliveries: DataFrame) -> "CheckedDeliveries":
         """Only some of the deliveries."""
-        return CheckedDeliveries(self.records, self.members.join(deliveries, DELIVERY_COLUMNS, "left_semi"))
-
-    def kept_records(self) -> DataFrame:
-        """The records of these deliveries without the cells of shadowed variables. They are cheap to scan again."""
-        members = self.members.selectExpr(*MEMBER, "shadowed")
-        unshadowed = "map_filter(cells, (name, cell) -> NOT array_contains(shadowed, name))"
-        kept = ("* EXCEPT (cells, shadowed)", f"IF(shadowed IS NULL, cells, {unshadowed}) AS cells")
-        if is_small(members, "1 + coalesce(array_size(shadowed), 0)"):
-            return self.records.join(F.broadcast(members), MEMBER).selectExpr(*kept)
-        return materialize(self.records.join(members, MEMBER).selectExpr(*kept))
+        return CheckedDeliveries(self.source, self.members.join(deliveries, DELIVERY_COLUMNS, "left_semi"))
+
+    def kept_records(self, variables: Sequence[str] | None = None) -> DataFrame:
+        """The records of these deliveries with the first copy of every variable, or of just some."""
+        wanted = "wanted" if variables is None else f"array_intersect(wanted, {text_array(variables)}) AS wanted"
+        records = self.source.records(self.members.selectExpr(*DELIVERY_COLUMNS, "ordinal", wanted))
+        return records.drop("date_text", "cert_text")
 
 
 def side_by_side(rows: DataFrame, key: list[str]) -> DataFrame:

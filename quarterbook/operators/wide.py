@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from quarterbook.errors import DataCheckError
 from quarterbook.functions.cells import CELL_TYPES, cell_as, number, type_rank
-from quarterbook.functions.sql import exprs, quoted
+from quarterbook.functions.sql import exprs, quoted, text_array
 from quarterbook.operators.variables import mentions
 from quarterbook.sources.schemas import Columns, cell_types
 
 # The columns of a stored table that are no variables.
 OWN_COLUMNS = ("feed_id", "callymd", "cert", "archive_path", "delivered_at")
 
-# The schema has to fit in one process. More names than this mean that data rows were read as headers.
-MOST_VARIABLES = 100_000
-
 _SPARK_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64()}
 _BATCH_CELLS = 8 << 20
@@ -35,6 +31,11 @@ def column_name(variable: str) -> str:
     return name + "%" if not name or name in OWN_COLUMNS else name
 
 
+def variable_name(column: str) -> str:
+    """The inverse of ``column_name``."""
+    return unquote(column.removesuffix("%")).upper()
+
+
 @dataclass
 class CellKinds:
     """What the cells of some variables are like.
@@ -67,11 +68,8 @@ def cell_kinds(records: DataFrame, text_variables: Collection[str], table: str =
     too_long = f"({may_be_long}) AND abs({number('cell')}) >= {2**53}"
     variables = mentions(records, f"{table} AS target").groupBy("target", "var_name")
     ranks = variables.agg(*exprs(f"max({type_rank('cell')}) AS rank", f"bool_or({too_long}) AS too_long"))
-    found = ranks.orderBy("target", "var_name").take(MOST_VARIABLES + 1)
-    if len(found) > MOST_VARIABLES:
-        raise DataCheckError(f"the headers name more than {MOST_VARIABLES} variables")
     kinds: dict[str, CellKinds] = defaultdict(CellKinds)
-    for target, variable, rank, has_long in found:
+    for target, variable, rank, has_long in sorted(ranks.collect()):
         kinds[target].widest[variable] = "string" if variable in text_variables else CELL_TYPES[rank or 0]
         if has_long:
             kinds[target].too_long.add(variable)
@@ -143,6 +141,17 @@ class StoredVariables:
         )
         return "(" + " + ".join(sums) + ")"
 
+    def magnitudes(self) -> str:
+        """An array of a row's absolute values or, for texts, their lengths, in the order of ``catalog``."""
+        sizes = {"bigint": "abs(double(value))", "double": "abs(value)", "string": "double(length(value))"}
+        return f"concat({', '.join(f'transform({self._array(kind)}, value -> {sizes[kind]})' for kind in CELL_TYPES)})"
+
+    def catalog(self) -> str:
+        """A constant array of each variable's ``var_name`` and ``stored_type``, the narrowest types first."""
+        columns = sorted(self.types, key=lambda name: CELL_TYPES.index(self.types[name]))
+        pairs = f"arrays_zip({text_array(map(variable_name, columns))}, {text_array(map(self.types.get, columns))})"
+        return f"CAST({pairs} AS array<struct<var_name string, stored_type string>>)"
+
     def _converted(self, name: str, kind: str) -> str:
         stored, column = self.types.get(name), quoted(name)
         if stored == "string":

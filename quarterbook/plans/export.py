@@ -3,14 +3,14 @@
 The store gets three tables, always committed together, so a quarter is finished only once all of it is written:
 
 - ``panel``: zstd Parquet partitioned by ``callymd``, with each row's feed and supplying archive.
-- ``deliveries``: every delivery that was looked at, with its ``status`` (``stored``, ``rejected`` or
-  ``passed_over``) and its ``faults``.
+- ``deliveries``: every delivery that was looked at, with its ``status`` (``stored``, ``rejected``, ``passed_over``
+  or ``replaced``) and its ``faults``.
 - ``unreadable_archives``.
 
 The three jobs differ in which delivery of a feed's quarter they keep. Use one of them per store.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +24,13 @@ from quarterbook.operators.deliveries import (
     list_deliveries,
     side_by_side,
 )
-from quarterbook.operators.skew import slice_by_date
+from quarterbook.operators.skew import broadcast_if_small, slice_by_date
 from quarterbook.operators.wide import OWN_COLUMNS, CellKinds, StoredVariables, cell_kinds, spread_cells
 from quarterbook.scratch import materialize, scratch_scope
 from quarterbook.session import concurrently
 from quarterbook.sources.archives import FEED_QUARTER, Archives, MemberSource, data_rows
 from quarterbook.sources.hadoop import HadoopFolder
+from quarterbook.sources.publications import DRAFTS, HISTORY
 from quarterbook.sources.quarter_files import QuarterFiles
 from quarterbook.sources.store import Store
 
@@ -46,7 +47,6 @@ _BARE_SCHEMAS = {
 }
 
 _ARRIVAL = "struct(delivered_at, archive_path)"
-_HAS_REISSUES = "panel_has_reissues"
 
 
 def export_folder(
@@ -64,12 +64,12 @@ def export_folder(
 def earlier_files(store: Store, conventions: Conventions = DEFAULT_CONVENTIONS) -> QuarterFiles:
     """The per-quarter files that lie in a store's folder beside its tables."""
     HadoopFolder(store.spark, store.folder).create()
-    own = (PANEL, "_commits", "_streams", *store.names())
+    own = (PANEL, "_commits", "_streams", DRAFTS, HISTORY, *store.names())
     return QuarterFiles.in_folder(store.spark, store.folder, conventions, skip=own)
 
 
 def finished_quarters(files: QuarterFiles) -> DataFrame:
-    """The feeds and quarters that a readable file is named for. Cut-off and empty files don't count."""
+    """The feeds and quarters that a readable file is named for. Damaged and empty files don't count."""
     readable = files.inventory().where("problem IS NULL AND quarter_end IS NOT NULL")
     return materialize(readable.selectExpr(*FEED_QUARTER).distinct())
 
@@ -86,33 +86,24 @@ def export_panel(source: MemberSource, store: Store, finished: DataFrame | None
 
 
 def ingest_first_sound(source: MemberSource, store: Store) -> None:
-    """Store each feed's quarter from the first sound delivery to arrive. A faulty one leaves the quarter open."""
-    candidates = _for_open_quarters(list_deliveries(source.members()), store)
-    _apply(source, store, candidates, lambda sound: _by_arrival(sound, "min"))
+    """Store each feed's quarter from the first sound delivery to arrive. A faulty one leaves the quarter open.
 
-
-def apply_reissues(source: MemberSource, store: Store) -> None:
-    """Let the sound delivery that arrived last replace all of its feed's quarter, and nothing else.
-
-    No stored file is rewritten: ``read_panel`` hides the rows of a delivery once a later one is stored.
+    Arrival goes by ``delivered_at`` and then by path. A delivery that is offered only after a later one was stored
+    takes that one's place, so it doesn't matter how the archives are divided among calls.
     """
+    stored = suppliers(store).selectExpr(*FEED_QUARTER, f"{_ARRIVAL} AS stored")
+    offered = list_deliveries(source.members()).join(stored, FEED_QUARTER, "left")
+    _apply(source, store, offered.where(f"stored IS NULL OR {_ARRIVAL} < stored"), pick="min")
 
-    def latest(sound: DataFrame) -> DataFrame:
-        return _by_arrival(sound.selectExpr(*DELIVERY_COLUMNS).union(_stored(store)), "max")
 
-    with store.transaction():
-        store.marks[_HAS_REISSUES] = True
-        _apply(source, store, list_deliveries(source.members()), latest)
+def apply_reissues(source: MemberSource, store: Store) -> None:
+    """Let the sound delivery that arrived last replace all of its feed's quarter, and nothing else."""
+    _apply(source, store, list_deliveries(source.members()), pick="max")
 
 
 def read_panel(store: Store) -> DataFrame:
     """The exported panel as it stands."""
-    panel = _read(store, PANEL)
-    if not store.marks.get(_HAS_REISSUES):
-        return panel
-    superseded = _stored(store).join(suppliers(store), DELIVERY_COLUMNS, "left_anti")
-    origin = ["callymd", "archive_path", "delivered_at"]
-    return panel.join(superseded.selectExpr("quarter_end AS callymd", *origin[1:]), origin, "left_anti")
+    return _read(store, PANEL)
 
 
 def panel_variables(store: Store) -> StoredVariables:
@@ -122,7 +113,7 @@ def panel_variables(store: Store) -> StoredVariables:
 
 def suppliers(store: Store) -> DataFrame:
     """Per stored feed and quarter, the delivery that its rows come from."""
-    return _by_arrival(_stored(store), "max")
+    return _read(store, DELIVERIES).where("status = 'stored'").selectExpr(*DELIVERY_COLUMNS)
 
 
 def rejected_deliveries(store: Store) -> DataFrame:
@@ -179,12 +170,8 @@ def _read(store: Store, name: str) -> DataFrame:
     return store.read(name) if store.exists(name) else store.no_rows(_BARE_SCHEMAS[name])
 
 
-def _stored(store: Store) -> DataFrame:
-    return _read(store, DELIVERIES).where("status = 'stored'").selectExpr(*DELIVERY_COLUMNS)
-
-
 def _for_open_quarters(deliveries: DataFrame, store: Store) -> DataFrame:
-    return deliveries.join(_stored(store), FEED_QUARTER, "left_anti")
+    return deliveries.join(suppliers(store), FEED_QUARTER, "left_anti")
 
 
 def _by_arrival(deliveries: DataFrame, pick: str) -> DataFrame:
@@ -192,13 +179,11 @@ def _by_arrival(deliveries: DataFrame, pick: str) -> DataFrame:
     return picked.selectExpr(*FEED_QUARTER, "picked.archive_path", "picked.delivered_at")
 
 
-def _apply(
-    source: MemberSource,
-    store: Store,
-    candidates: DataFrame,
-    choose: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Check the candidates not seen before, store the chosen ones among the sound, and record what became of each."""
+def _apply(source: MemberSource, store: Store, candidates: DataFrame, pick: str | None = None) -> None:
+    """Check the candidates not seen before, store the chosen ones among the sound, and record what became of each.
+
+    With ``pick``, the ``min`` or ``max`` arrival is chosen among a quarter's sound candidates and its stored delivery.
+    """
     with scratch_scope(), store.transaction():
         log_unreadable(source, store)
         if store.exists(DELIVERIES):
@@ -208,8 +193,10 @@ def _apply(
         checked = CheckedDeliveries.read(source, candidates)
         chosen = checked.sound()
         outcomes = checked.outcomes().selectExpr("*", "true AS chosen")
-        if choose:
-            picks = materialize(choose(chosen.outcomes()))
+        if pick:
+            rivals = chosen.outcomes().selectExpr(*DELIVERY_COLUMNS).union(suppliers(store))
+            picks = materialize(_by_arrival(rivals, pick))
+            _withdraw(store, suppliers(store).join(picks, DELIVERY_COLUMNS, "left_anti"))
             chosen = chosen.only(picks)
             outcomes = checked.outcomes().join(picks.selectExpr("*", "true AS chosen"), DELIVERY_COLUMNS, "left")
         status = "CASE WHEN faults IS NOT NULL THEN 'rejected' WHEN chosen THEN 'stored' ELSE 'passed_over' END"
@@ -220,9 +207,20 @@ def _apply(
         )
 
 
+def _withdraw(store: Store, outdated: DataFrame) -> None:
+    """Rewrite the quarters of some stored deliveries without their rows, and log these as replaced."""
+    quarters = [row.quarter_end for row in outdated.select("quarter_end").distinct().collect()]
+    if not quarters:
+        return
+    emptied = broadcast_if_small(outdated.selectExpr("feed_id", "quarter_end AS callymd"))
+    store.replace_dates(PANEL, store.read(PANEL, quarters).join(emptied, emptied.columns, "left_anti"), quarters)
+    log = store.read(DELIVERIES).join(outdated.selectExpr("*", "'replaced' AS now"), DELIVERY_COLUMNS, "left")
+    store.replace(DELIVERIES, log.selectExpr(*DELIVERY_COLUMNS, "coalesce(now, status) AS status", "faults"))
+
+
 def _append_reports(store: Store, deliveries: CheckedDeliveries, conventions: Conventions) -> None:
     """One shuffle both joins the members and lays the rows out for writing."""
-    records = deliveries.kept_records()
+    records = materialize(deliveries.kept_records())
     kinds, quarter_bytes = concurrently(
         store.spark,
         lambda: cell_kinds(records, conventions.text_variables)[""],

@@ -47,7 +47,9 @@ def content_or_location(files: DataFrame, bytes_column: str) -> list[str]:
     return ["CAST(NULL AS binary) AS content", "uri"]
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str, skip: tuple[str, ...] = ()) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, pattern: str, skip: tuple[str, ...] = (), only_empty: bool = False
+) -> DataFrame:
     """The files under ``folder`` whose names match a glob, as in ``describe_files``. Tasks list the feeds."""
     root = HadoopFolder(spark, folder).path
     filesystem, path = locate(root)
@@ -59,7 +61,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str, skip: tuple[str,
         filesystem, path = locate(root)
         top = filesystem.get_file_info(f"{path}/{name}")
         for info in [top] if top.is_file else filesystem.get_file_info(FileSelector(top.path, recursive=True)):
-            if info.is_file and fnmatch.fnmatchcase(info.base_name, pattern):
+            if info.is_file and fnmatch.fnmatchcase(info.base_name, pattern) and not (only_empty and info.size):
                 yield root + info.path.removeprefix(path), info.mtime_ns // 1000
 
     tops = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))

@@ -46,6 +46,12 @@ class HadoopFolder:
             stream.close()
         return not self._fs.exists(target) and self._fs.rename(draft, target)
 
+    def rename(self, name: str, new_name: str) -> bool:
+        """Give an entry another name below the folder. Returns false, changing nothing, if that name is taken."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        return not self._fs.exists(target) and self._fs.rename(self._child(name), target)
+
     def _child(self, name: str):
         return self._path_class(self._folder, name)
 

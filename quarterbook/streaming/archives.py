@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
-from quarterbook.plans.export import DELIVERIES, UNREADABLE_ARCHIVES, ingest_first_sound
+from quarterbook.plans.export import DELIVERIES, PANEL, UNREADABLE_ARCHIVES, ingest_first_sound, log_unreadable
 from quarterbook.session import batched_listing
 from quarterbook.sources.archives import Archives
-from quarterbook.sources.files import describe_files
+from quarterbook.sources.files import describe_files, list_files
 from quarterbook.sources.hadoop import HadoopFolder
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import ANY_FILE_AGE, escape_glob
 from quarterbook.streaming.runner import MOST_WRITES, apply_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LANDING_FOLDER = "landing_folder"
 
 
 def landing_archives(
@@ -21,7 +22,7 @@ def landing_archives(
 ) -> DataFrame:
     """The ``rpt*.zip`` files under a folder as a stream, oldest first. It holds their locations, not their bytes.
 
-    Each path is taken once, so move a file in only when it is complete. Spark passes over files of no bytes.
+    Each path is taken once, so move a file in only when it is complete.
     """
     root = HadoopFolder(spark, folder).path
     options = {"pathGlobFilter": f"{conventions.prefix}*.zip", "recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
@@ -30,7 +31,8 @@ def landing_archives(
     with batched_listing(spark):
         files = spark.readStream.load(escape_glob(root), format="binaryFile", schema=_FILE_SCHEMA, **options)
     found = files.selectExpr("path AS uri", "modificationTime AS modified_at")
-    return describe_files(found, root).withColumnRenamed("file_path", "archive_path")
+    archives = describe_files(found, root).withColumnRenamed("file_path", "archive_path")
+    return archives.withMetadata("archive_path", {_LANDING_FOLDER: root})
 
 
 def ingest_archives(
@@ -40,10 +42,15 @@ def ingest_archives(
 
     Faulty deliveries and unreadable archives are recorded in the store and stop nothing.
     """
+    folder = archives.schema["archive_path"].metadata.get(_LANDING_FOLDER)
 
     def ingest(lot: DataFrame) -> None:
         ingest_first_sound(Archives(lot, conventions), store)
-        for log in filter(store.exists, (DELIVERIES, UNREADABLE_ARCHIVES)):
-            store.compact(log, MOST_WRITES)
+        if folder:
+            # A file of no bytes starts a lot, but Spark gives it no row there.
+            empty = list_files(store.spark, folder, f"{conventions.prefix}*.zip", only_empty=True)
+            log_unreadable(Archives(empty.withColumnRenamed("file_path", "archive_path"), conventions), store)
+        for table in filter(store.exists, (PANEL, DELIVERIES, UNREADABLE_ARCHIVES)):
+            store.compact(table, MOST_WRITES)
 
     return apply_stream(archives, store, "archives", ingest, every)

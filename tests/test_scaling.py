@@ -9,13 +9,20 @@ from urllib.parse import urlparse
 import pytest
 
 from quarterbook.analytics import queries as analytics
+from quarterbook.analytics.lineage import holder_chains, holder_successors
 from quarterbook.cli import QUERIES
 from quarterbook.errors import QuarterbookError
 from quarterbook.operators.deliveries import side_by_side
+from quarterbook.operators.graphs import follow_links
+from quarterbook.operators.offers import decide_offers, walk_chains
 from quarterbook.operators.ranking import with_ranks
 from quarterbook.operators.skew import join_group_figures, join_lookup, slice_by_date
-from quarterbook.scratch import materialize, scratch_scope, shared_folder
+from quarterbook.plans.load import LoadRequests
+from quarterbook.scratch import LoopState, materialize, scratch_scope, shared_folder
+from quarterbook.session import small_tasks
+from quarterbook.sources.archives import Archives
 from tests.support.brute_force import BruteForce
+from tests.support.builders import archive_table, section, table, zipped
 from tests.support.compare import STATEMENTS, assert_same_rows, run_sql, statement, tuples
 
 ANALYSES = sorted(name for name, query in QUERIES.items() if query.__module__ == analytics.__name__)
@@ -25,8 +32,8 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_task_share(rows) -> float:
-    tasks = rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pandas()
+def largest_task_share(rows, task: str = "spark_partition_id()") -> float:
+    tasks = rows.selectExpr(f"{task} AS task", "*").toArrow()["task"].to_pandas()
     return tasks.value_counts(normalize=True).max()
 
 
@@ -97,6 +104,67 @@ def test_a_large_quarter_is_assembled_by_many_tasks_in_one_shuffle(spark):
     assert reports.select("callymd", "slice").distinct().count() == 20
 
 
+def test_many_requests_for_one_quarter_are_answered_by_many_tasks(like_a_cluster):
+    member = section(date(1999, 12, 31), "A", dict.fromkeys(range(2000), "1"))
+    archives = Archives(archive_table(like_a_cluster, {"a.zip": zipped({"rpt9912/FTS1.csv": member})}))
+    calls = [{"request_id": number, "feed_id": 1, "start_text": "1999Q4", "var_names": ["A"]} for number in range(500)]
+    served = LoadRequests(archives, table(like_a_cluster, "load_requests", calls)).serve()
+    answers = served.cells.select("request_id", "cert")
+    assert largest_task_share(answers) < 0.2
+    every_pair = [(10**6, sum(range(500)) * sum(range(2000)))]
+    assert tuples(answers.selectExpr("count(*)", "sum(request_id * cert)")) == every_pair
+    assert "_band" not in plan_of(served.unserved)
+
+
+def chained_claims(spark, chains: int, links: int):
+    """Chains of offers that each share a key with the next."""
+    offers = spark.range(chains * links).selectExpr("id AS offer", f"id + id div {links} AS first")
+    return offers.selectExpr("offer", "explode(array(first, first + 1)) AS key")
+
+
+def test_independent_chains_are_walked_by_many_tasks(like_a_cluster):
+    accepted = walk_chains(chained_claims(like_a_cluster, chains=100, links=4), ["key"])
+    assert sorted(tuples(accepted)) == [(offer,) for offer in range(0, 400, 2)]
+    assert largest_task_share(accepted) < 0.2
+
+
+def test_a_chain_four_times_as_long_takes_hardly_more_jobs(spark):
+    def jobs(links: int) -> int:
+        spark.sparkContext.setJobGroup(f"chain of {links}", "")
+        decided = decide_offers(chained_claims(spark, 1, links), None, ["key"])
+        assert decided.where("overlap_keys = 0").count() == links / 2
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {links}"))
+
+    assert jobs(800) < 1.5 * jobs(200)
+
+
+def test_a_much_linked_holder_does_not_fill_one_task(a_third_in_one_group):
+    walks = follow_links(a_third_in_one_group.selectExpr("id + 10000 AS node", "g AS target"))
+    # The walks are a written table, with a file for each task of the join that made them.
+    assert largest_task_share(walks, task="input_file_name()") < 0.2
+    banks = a_third_in_one_group.selectExpr("id AS cert", "id + 10000 AS rssdid", "g + 1 AS holder", "0L AS rssdhcr")
+    panel = banks.selectExpr("*", "stack(2, DATE'2020-03-31', 0L, DATE'2020-06-30', holder) AS (callymd, rssdhcd)")
+    assert largest_task_share(holder_chains(panel)) < 0.2
+    assert largest_task_share(holder_successors(panel)) < 0.2
+
+
+def test_a_borrowed_setting_stays_until_its_last_user_is_done(spark):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    first, second = small_tasks(session), small_tasks(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(setting, None)
+    assert not session.conf.get(setting, None)
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = LoopState(spark.range(3))
+    earlier = state.rows.inputFiles()
+    state.replace(state.rows.where("id > 0"))
+    assert state.rows.count() == 2 and not any(Path(urlparse(file).path).exists() for file in earlier)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
