@@ -17,7 +17,7 @@ from quarterbook.errors import QuarterbookError
 from quarterbook.models import queries as model_queries
 from quarterbook.operators import queries as operator_queries
 from quarterbook.operators.deliveries import check_deliveries
-from quarterbook.plans import export, load, reports, section_tables, upsert
+from quarterbook.plans import export, load, mergers, publication, reports, section_tables, upsert
 from quarterbook.plans import queries as plan_queries
 from quarterbook.plans.panels import open_panel
 from quarterbook.session import build_session
@@ -36,7 +36,7 @@ QUERIES = {
 
 _ARGUMENTS = {
     "archives": {"help": "folder of ZIP archives, with one directory per feed"},
-    "output": {"help": "folder of the store to write to"},
+    "output": {"help": "folder to write to"},
     "panel": {"help": "an export's output folder, a folder of .pq files, or a Parquet table"},
     "folder": {"help": "folder of .pq files"},
     "filings": {"help": "Parquet table of filings"},
@@ -47,6 +47,7 @@ _ARGUMENTS = {
     "--variables": {"nargs": "+", "required": True, "metavar": "NAME"},
     "--cutoff": {"type": date.fromisoformat, "default": CONCENTRATION_CUTOFF, "help": "default: %(default)s"},
     "--strict": {"action": "store_true", "help": "fail if anything is found"},
+    "--skip-conflicts": {"action": "store_true", "help": "leave out null keys and keys with differing rows"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look this often, such as '5 minutes'"},
 }
 
@@ -72,7 +73,20 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export archives, then write the summary, the concentration series and the ownership changes."""
-    return reports.folder_to_reports(spark, args.archives, args.output, args.cutoff, args.conventions)
+    folders = args.archives, args.output
+    return reports.folder_to_reports(spark, *folders, args.cutoff, args.conventions, args.skip_conflicts)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the current panel, with all variables, as plain Parquet in OUTPUT/current."""
+    return publication.control_totals(publication.publish_panel(_panel(spark, args, all_variables=True), args.output))
+
+
+def _mergers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the events in the archives' merger files, with each bank's top holder before and after."""
+    loaded = mergers.load_merger_folder(spark, args.archives, args.output, args.conventions)
+    _note("Rows set aside", loaded.set_aside)
+    return loaded.events
 
 
 def _sections(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,23 +126,23 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Industry totals, counts and leverage per quarter."""
-    return industry_summary(open_panel(spark, args.panel, args.conventions))
+    return industry_summary(_panel(spark, args))
 
 
 def _hhi(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Nationwide deposit concentration per quarter after the cut-off."""
-    return deposit_hhi(open_panel(spark, args.panel, args.conventions), args.cutoff)
+    return deposit_hhi(_panel(spark, args), args.cutoff)
 
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the list of banks whose top holder differs next quarter."""
-    return reports.write_ownership_changes(open_panel(spark, args.panel, args.conventions), args.output)
+    return reports.write_ownership_changes(_panel(spark, args), args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge filings into a stored panel, which starts as a copy of the given one."""
     store = Store(spark, args.output)
-    upsert.start_panel(store, open_panel(spark, args.panel, args.conventions))
+    upsert.start_panel(store, _panel(spark, args))
     upsert.merge_filings(store, spark.read.parquet(args.filings))
     _note("Quarantined filings", store.read(upsert.QUARANTINE))
     return store.read(upsert.REPORTS).groupBy("outcome").count()
@@ -143,20 +157,26 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
     _export: ("archives", "output"),
     _reissue: ("archives", "output"),
     _watch: ("archives", "output", "--every"),
-    _reports: ("archives", "output", "--cutoff"),
+    _reports: ("archives", "output", "--cutoff", "--skip-conflicts"),
+    _publish: ("panel", "output", "--skip-conflicts"),
+    _mergers: ("archives", "output"),
     _sections: ("archives", "output"),
     _load: ("archives", "start", "end", "--variables"),
     _manifest: ("archives",),
     _check: ("archives", "--strict"),
     _scan: ("folder",),
-    _summary: ("panel",),
-    _hhi: ("panel", "--cutoff"),
-    _changes: ("panel", "output"),
-    _merge: ("panel", "filings", "output"),
+    _summary: ("panel", "--skip-conflicts"),
+    _hhi: ("panel", "--cutoff", "--skip-conflicts"),
+    _changes: ("panel", "output", "--skip-conflicts"),
+    _merge: ("panel", "filings", "output", "--skip-conflicts"),
     _query: ("name", "data_dir"),
 }
 
 
+def _panel(spark: SparkSession, args: argparse.Namespace, all_variables: bool = False) -> DataFrame:
+    return open_panel(spark, args.panel, args.conventions, all_variables, args.skip_conflicts)
+
+
 def _export_outcome(store: Store) -> DataFrame:
     _note("Unreadable archives", export.unreadable_archives(store))
     _note("Rejected deliveries", export.rejected_deliveries(store))

@@ -28,9 +28,14 @@ def unusable_filings(filings: DataFrame) -> DataFrame:
     return filings.selectExpr("*", f"{FILING_PROBLEM} AS reason").where("reason IS NOT NULL").distinct()
 
 
+def filed_key(filings: DataFrame) -> list[str]:
+    """The columns that say which report a filing is for. Where feeds number their own banks, ``feed_id`` is one."""
+    return [*KEY, "feed_id"] if "feed_id" in filings.columns else list(KEY)
+
+
 def filed_values(filings: DataFrame) -> list[str]:
     """The columns of a filing that are values of the report."""
-    return [name for name in filings.columns if name not in (*KEY, *FILING_ORDER)]
+    return [name for name in filings.columns if name not in (*filed_key(filings), *FILING_ORDER)]
 
 
 def latest_filings(filings: DataFrame) -> DataFrame:
@@ -45,8 +50,8 @@ def first_filings(filings: DataFrame) -> DataFrame:
 
 def _one_per_key(filings: DataFrame, pick: str) -> DataFrame:
     fields = ", ".join([*FILING_ORDER, *map(quoted, filed_values(filings))])
-    picked = usable_filings(filings).groupBy(*KEY).agg(*exprs(f"{pick}(struct({fields})) AS filing"))
-    return picked.selectExpr(*KEY, "filing.*")
+    picked = usable_filings(filings).groupBy(*filed_key(filings)).agg(*exprs(f"{pick}(struct({fields})) AS filing"))
+    return picked.selectExpr(*filed_key(filings), "filing.*")
 
 
 def filed_quarters(filings: DataFrame) -> list[date]:
@@ -56,6 +61,6 @@ def filed_quarters(filings: DataFrame) -> list[date]:
 
 def overlay(panel: DataFrame, winners: DataFrame) -> DataFrame:
     """The key and filed values of a panel once one filing per key has replaced or added its row."""
-    columns = [*KEY, *map(quoted, filed_values(winners))]
-    untouched = panel.join(winners.selectExpr(*KEY), list(KEY), "left_anti")
+    columns = [*filed_key(winners), *map(quoted, filed_values(winners))]
+    untouched = panel.join(winners, filed_key(winners), "left_anti")
     return untouched.selectExpr(*columns).union(winners.selectExpr(*columns))

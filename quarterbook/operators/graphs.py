@@ -7,10 +7,12 @@ otherwise both sides are shuffled, and adaptive execution splits the partition o
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.functions.sql import exprs
 from quarterbook.operators.skew import join_lookup
 from quarterbook.scratch import LoopState, materialize, new_folder, scratch_scope
+from quarterbook.session import BROADCAST_ENTRIES
 
 _JUMPS_PER_PASS = 3
 
@@ -57,17 +59,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     result = new_folder(edges.sparkSession)
     with scratch_scope():
         left, renamings = LoopState(_distinct_edges(edges)), []
-        while not left.rows.isEmpty():
-            names = materialize(_lowest_nearby(left.rows, seed=len(renamings)))
+        while edge_count := left.rows.count():
+            # A table of names has two entries for each end of an edge at most.
+            small = 4 * edge_count <= BROADCAST_ENTRIES
+            names = materialize(_lowest_nearby(left.rows, seed=len(renamings), small=small))
+            names = F.broadcast(names) if small else names
             renamed = left.rows.join(names.selectExpr("node AS a", "component AS name_a"), "a")
             renamed = renamed.join(names.selectExpr("node AS b", "component AS name_b"), "b")
             left.replace(_distinct_edges(renamed.selectExpr("name_a AS a", "name_b AS b")))
             renamings.append(names)
-        components = renamings.pop() if renamings else left.rows.selectExpr("a AS node", "b AS component")
-        for names in reversed(renamings):
-            later = components.selectExpr("node AS component", "component AS final")
-            named = names.join(later, "component", "left")
-            components = named.selectExpr("node", "coalesce(final, component) AS component")
+        components = renamings[0] if renamings else left.rows.selectExpr("a AS node", "b AS component")
+        for names in renamings[1:]:
+            named = components.join(names.selectExpr("node AS component", "component AS later"), "component", "left")
+            components = named.selectExpr("node", "coalesce(later, component) AS component")
         return materialize(components, result)
 
 
@@ -75,9 +79,10 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(edges: DataFrame, seed: int, small: bool) -> DataFrame:
     lowest = exprs(f"min_by(component, xxhash64({seed}, component)) AS component")
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     lower_end = f"IF(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS component"
     one_hop = both_ways.selectExpr("neighbour", lower_end).groupBy("neighbour").agg(*lowest)
-    return join_lookup(both_ways, one_hop, ["neighbour"], "inner").groupBy("node").agg(*lowest)
+    two_hops = join_lookup(both_ways, F.broadcast(one_hop) if small else one_hop, ["neighbour"], "inner")
+    return two_hops.groupBy("node").agg(*lowest)

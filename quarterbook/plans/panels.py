@@ -6,9 +6,17 @@ from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
 from quarterbook.errors import RequestError
 from quarterbook.functions.holders import HOLDER_IDS
 from quarterbook.functions.measures import AMOUNTS
+from quarterbook.functions.sql import quoted
+from quarterbook.operators.checks import require_none
+from quarterbook.operators.filings import FILING_ORDER
+from quarterbook.operators.keys import key_filled, repeated_keys
+from quarterbook.operators.skew import broadcast_if_small
+from quarterbook.operators.wide import column_name
 from quarterbook.plans import export, upsert
+from quarterbook.scratch import materialize
 from quarterbook.sources.archives import FEED_QUARTER
 from quarterbook.sources.hadoop import HadoopFolder
+from quarterbook.sources.schemas import stack
 from quarterbook.sources.store import Store
 
 # The variables that the analyses use.
@@ -20,25 +28,56 @@ PANEL_VARIABLES = {
     "eqtanr": "double",
 }
 
+_QUARTER_FILES = "{*.pq,*/*.pq,*/pq/*.pq,*/*/pq/*.pq}"
 
-def open_panel(spark: SparkSession, path: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
-    """The panel at a path: an export's output folder, a folder of ``.pq`` files, merged filings or plain Parquet."""
+
+def open_panel(
+    spark: SparkSession,
+    path: str,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
+    all_variables: bool = False,
+    skip_conflicts: bool = False,
+) -> DataFrame:
+    """The panel at a path: an export's output folder, a folder of ``.pq`` files, merged filings or plain Parquet.
+
+    Of exports and ``.pq`` files it has the ``PANEL_VARIABLES`` in their usual types, or ``all_variables`` as stored.
+    Files that other tools wrote go through ``one_report_per_key``.
+    """
     store, folder = Store(spark, path), HadoopFolder(spark, path)
     if store.exists(upsert.REPORTS):
-        return store.read(upsert.REPORTS)
-    if folder.has_any("{*.pq,*/*.pq,*/pq/*.pq,*/*/pq/*.pq}"):
-        return _with_quarter_files(store, conventions)
-    if store.exists(export.PANEL):
-        return exported_panel(store)
-    if folder.has_any("*/write-id=*"):
-        raise RequestError(f"no panel has been committed in {path}; run the export, or run it again if it was stopped")
-    return spark.read.parquet(path)
-
-
-def _with_quarter_files(store: Store, conventions: Conventions) -> DataFrame:
-    files = export.earlier_files(store, conventions).scan(PANEL_VARIABLES)
-    unexported = files.join(export.suppliers(store), FEED_QUARTER, "left_anti")
-    return exported_panel(store).union(unexported.selectExpr("feed_id", *KEY, *PANEL_VARIABLES))
+        return store.read(upsert.REPORTS).drop(*FILING_ORDER, "outcome")
+    has_files = folder.has_any(_QUARTER_FILES)
+    if not (has_files or store.exists(export.PANEL)):
+        if folder.has_any("*/write-id=*"):
+            raise RequestError(f"no panel has been committed in {path}; run the export, or again if it was stopped")
+        return one_report_per_key(spark.read.parquet(path), skip_conflicts)
+    exported = export.read_panel(store).drop("archive_path", "delivered_at") if all_variables else exported_panel(store)
+    if not has_files:
+        return exported
+    files = export.earlier_files(store, conventions)
+    types = files.variable_types() if all_variables else PANEL_VARIABLES
+    unexported = files.scan(types).join(export.suppliers(store), FEED_QUARTER, "left_anti")
+    variables = (f"{quoted(name)} AS {quoted(column_name(name.upper()))}" for name in types)
+    return stack([exported, one_report_per_key(unexported.selectExpr("feed_id", *KEY, *variables), skip_conflicts)])
+
+
+def one_report_per_key(rows: DataFrame, skip_conflicts: bool = False) -> DataFrame:
+    """Collapse exact copies of a row, so that no analysis counts a bank twice or sees it leave.
+
+    A null key, or one whose rows differ, raises ``DataCheckError`` or, with ``skip_conflicts``, loses its rows. Only
+    keys are shuffled to find out, and the rest stays a plain scan that Spark can prune.
+    """
+    key = ["callymd", *bank_columns(rows)]
+    doubtful = materialize(rows.groupBy(*key).count().where(f"count > 1 OR NOT {key_filled(key)}").drop("count"))
+    if doubtful.isEmpty():
+        return rows
+    lookup, filled = broadcast_if_small(doubtful), rows.where(key_filled(key))
+    versions = materialize(filled.join(lookup, key, "left_semi").distinct())
+    conflicts = repeated_keys(versions, key).select(*key).union(doubtful.where(f"NOT {key_filled(key)}"))
+    if not skip_conflicts:
+        require_none(conflicts, "keys are null or have rows that differ")
+    reports = filled.join(lookup, key, "left_anti").unionByName(versions.join(conflicts, key, "left_anti"))
+    return reports.selectExpr(*map(quoted, rows.columns))
 
 
 def exported_panel(store: Store) -> DataFrame:

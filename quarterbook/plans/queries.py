@@ -8,7 +8,8 @@ from quarterbook.functions.measures import AMOUNTS
 from quarterbook.functions.sql import exprs
 from quarterbook.operators.filings import filed_quarters, latest_filings, overlay
 from quarterbook.operators.skew import join_lookup
-from quarterbook.plans import export, load, reports, upsert
+from quarterbook.plans import export, load, mergers, publication, reports, upsert
+from quarterbook.plans.panels import open_panel
 from quarterbook.plans.section_tables import SectionTables
 from quarterbook.scratch import materialize, new_folder
 from quarterbook.sources.archives import Archives, LooseMembers
@@ -65,6 +66,19 @@ def archives_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.archives_to_reports(_archives(spark, data_dir), scratch_store(spark))
 
 
+def publish_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the archives and publish the panel as plain Parquet; control totals from the published files."""
+    store = scratch_store(spark)
+    export.export_panel(_archives(spark, data_dir), store)
+    panel = open_panel(spark, store.folder, all_variables=True)
+    return publication.control_totals(publication.publish_panel(panel, new_folder(spark)))
+
+
+def merger_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the merger files of the archives; each event with the bank's top holder before and after."""
+    return mergers.load_mergers(_archives(spark, data_dir), new_folder(spark)).events
+
+
 def export_section_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every member into its section's table; what the tables hold per feed and date."""
     tables = SectionTables(scratch_store(spark))

@@ -1,4 +1,4 @@
-"""The three standing reports, saved as Parquet: industry summary, deposit concentration and ownership changes."""
+"""The three standing reports as plain Parquet: industry summary, deposit concentration and ownership changes."""
 
 from collections.abc import Collection
 from datetime import date
@@ -13,14 +13,17 @@ from quarterbook.functions.periods import neighbour_quarters
 from quarterbook.functions.sql import exprs, one_of
 from quarterbook.plans import export
 from quarterbook.plans.panels import bank_columns, exported_panel, open_panel
-from quarterbook.session import concurrently
 from quarterbook.sources.archives import MemberSource
+from quarterbook.sources.publications import publish
 from quarterbook.sources.store import Store
 
 SUMMARY = "industry_summary"
 CONCENTRATION = "deposit_hhi"
 CHANGES = "ownership_changes"
 
+# The table of a store in which the change list is kept current quarter by quarter.
+TRACKED_CHANGES = "tracked_ownership_changes"
+
 _CHANGES_UP_TO = "ownership_changes_up_to"
 _COMPARED = ("top_rssd", "top_rssd_next", "top_rssd_next_bankcnt")
 
@@ -31,27 +34,27 @@ def folder_to_reports(
     output_dir: str,
     cutoff: date = CONCENTRATION_CUTOFF,
     conventions: Conventions = DEFAULT_CONVENTIONS,
+    skip_conflicts: bool = False,
 ) -> DataFrame:
     """``archives_to_reports`` between two folders. Per-quarter files in the output folder are part of the panel."""
-    store = export.export_folder(spark, archive_dir, output_dir, conventions)
-    return write_reports(open_panel(spark, output_dir, conventions), store, cutoff)
+    export.export_folder(spark, archive_dir, output_dir, conventions)
+    return write_reports(open_panel(spark, output_dir, conventions, skip_conflicts=skip_conflicts), output_dir, cutoff)
 
 
 def archives_to_reports(source: MemberSource, store: Store, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
     """Export the quarters that aren't finished, then ``write_reports`` from the stored panel, all feeds pooled."""
     export.export_panel(source, store)
-    return write_reports(exported_panel(store), store, cutoff)
+    return write_reports(exported_panel(store), store.folder, cutoff)
 
 
-def write_reports(panel: DataFrame, store: Store, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
-    """Replace the three reports together. Returns their headline figures, one row per date."""
-    with store.transaction():
-        summary, concentration, changes = concurrently(
-            store.spark,
-            lambda: store.replace(SUMMARY, industry_summary(panel)),
-            lambda: store.replace(CONCENTRATION, deposit_hhi(panel, cutoff)),
-            lambda: store.replace(CHANGES, ownership_changes(panel, bank_columns(panel))),
-        )
+def write_reports(panel: DataFrame, output_dir: str, cutoff: date = CONCENTRATION_CUTOFF) -> DataFrame:
+    """Replace the three reports, each a directory of ``output_dir``. Returns their headline figures per date."""
+    tables = {
+        SUMMARY: industry_summary(panel),
+        CONCENTRATION: deposit_hhi(panel, cutoff),
+        CHANGES: ownership_changes(panel, bank_columns(panel)),
+    }
+    summary, concentration, changes = publish(panel.sparkSession, output_dir, tables)
     counts = changes.groupBy("callymd").agg(*exprs("count(*) AS changes"))
     figures = summary.join(concentration, "callymd", "left").join(counts, "callymd", "left")
     return figures.selectExpr(
@@ -60,9 +63,9 @@ def write_reports(panel: DataFrame, store: Store, cutoff: date = CONCENTRATION_C
 
 
 def write_ownership_changes(panel: DataFrame, output_dir: str) -> DataFrame:
-    """Save the change list of a panel, replacing any earlier one. Returns it as saved, by date and bank."""
+    """Replace ``OUTPUT_DIR/ownership_changes`` by a panel's change list. Returns it as saved, by date and bank."""
     bank = bank_columns(panel)
-    saved = Store(panel.sparkSession, output_dir).replace(CHANGES, ownership_changes(panel, bank))
+    (saved,) = publish(panel.sparkSession, output_dir, {CHANGES: ownership_changes(panel, bank)})
     return saved.orderBy("callymd", *bank)
 
 
@@ -70,8 +73,8 @@ def start_ownership_changes(panel: DataFrame, store: Store) -> None:
     """Save the change list partitioned by quarter, so that ``refresh_ownership_changes`` can keep it current."""
     latest = _latest_date(panel)
     with store.transaction():
-        store.drop(CHANGES)
-        store.append(CHANGES, ownership_changes(panel, bank_columns(panel), latest), partition_by="callymd")
+        store.drop(TRACKED_CHANGES)
+        store.append(TRACKED_CHANGES, ownership_changes(panel, bank_columns(panel), latest), partition_by="callymd")
         store.marks[_CHANGES_UP_TO] = latest and latest.isoformat()
 
 
@@ -88,11 +91,11 @@ def refresh_ownership_changes(panel: DataFrame, store: Store, changed_quarters:
     affected = {*changed_quarters, *neighbour_quarters(changed_quarters, -1), *(latest_before - {latest})}
     needed = affected | neighbour_quarters(affected, 1)
     fresh = ownership_changes(panel.where(one_of("callymd", needed)), bank_columns(panel), latest)
-    old = store.read(CHANGES, affected)
+    old = store.read(TRACKED_CHANGES, affected)
     with store.transaction():
-        store.replace_dates(CHANGES, fresh.where(one_of("callymd", affected)), affected)
+        store.replace_dates(TRACKED_CHANGES, fresh.where(one_of("callymd", affected)), affected)
         store.marks[_CHANGES_UP_TO] = latest and latest.isoformat()
-    return _differences(old, store.read(CHANGES, affected))
+    return _differences(old, store.read(TRACKED_CHANGES, affected))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,9 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quarterbook.conventions import KEY
-from quarterbook.functions.sql import quoted
-from quarterbook.operators.filings import FILING_ORDER, filed_quarters, filed_values, latest_filings, unusable_filings
+from quarterbook.functions.sql import exprs, quoted
+from quarterbook.operators.checks import require_none
+from quarterbook.operators.filings import (
+    FILING_ORDER,
+    filed_key,
+    filed_quarters,
+    filed_values,
+    latest_filings,
+    unusable_filings,
+)
+from quarterbook.scratch import materialize
 from quarterbook.sources.store import Store
 
 REPORTS = "reports"
@@ -33,14 +41,17 @@ def merge_filings(store: Store, filings: DataFrame) -> list[date]:
     """Overwrite or insert the filed values of each key, also with nulls. Returns the quarters that were merged.
 
     A filing only beats an older one, so filings can be merged again, or in lots in any order, with the same result.
-    Quarters without filings are neither read nor written.
+    Quarters without filings are not written. If the panel has feeds, a filing without a ``feed_id`` goes to the feed
+    of its bank; where that is ambiguous, ``DataCheckError`` is raised and nothing changes.
     """
     quarters = filed_quarters(filings)
     stored = store.read(REPORTS, quarters)
     filed = [*FILING_ORDER, *filed_values(filings)]
-    winners = latest_filings(filings).selectExpr(*KEY, f"struct({', '.join(map(quoted, filed))}) AS _filing")
+    winners = _for_panel(latest_filings(filings), store.read(REPORTS))
+    key = filed_key(winners)
+    winners = winners.selectExpr(*key, f"struct({', '.join(map(quoted, filed))}) AS _filing")
     newer = "filing_id IS NULL OR (_filing.received_at, _filing.filing_id) > (received_at, filing_id)"
-    joined = stored.join(winners, list(KEY), "full").selectExpr("*", f"_filing IS NOT NULL AND ({newer}) AS _wins")
+    joined = stored.join(winners, key, "full").selectExpr("*", f"_filing IS NOT NULL AND ({newer}) AS _wins")
     merged = {name: quoted(name) for name in stored.columns}
     for name in filed:
         merged[name] = f"IF(_wins, _filing.{quoted(name)}, {merged.get(name, 'NULL')})"
@@ -50,3 +61,18 @@ def merge_filings(store: Store, filings: DataFrame) -> list[date]:
         store.replace_dates(REPORTS, rows, quarters)
         quarantine_filings(store, filings)
     return quarters
+
+
+def _for_panel(winners: DataFrame, panel: DataFrame) -> DataFrame:
+    """Filings keyed as the panel is. A bank that it doesn't know belongs to its feed if it has just one."""
+    if "feed_id" not in panel.columns:
+        return latest_filings(winners.drop("feed_id")) if "feed_id" in winners.columns else winners
+    if "feed_id" not in winners.columns:
+        sole_feed = "IF(min(feed_id) = max(feed_id), min(feed_id), NULL)"
+        banks = panel.groupBy("cert").agg(*exprs(f"{sole_feed} AS _own_feed", "true AS _known"))
+        placed = winners.join(banks, "cert", "left").withColumn("_only_feed", panel.selectExpr(sole_feed).scalar())
+        feed = "IF(_known, _own_feed, _only_feed) AS feed_id"
+        winners = materialize(placed.selectExpr(*map(quoted, winners.columns), feed))
+    unplaced = winners.where("feed_id IS NULL").select("filing_id", "cert")
+    require_none(unplaced, "filings need a feed_id to tell which feed's bank they are for")
+    return winners

@@ -172,13 +172,18 @@ def _delivery(rng: random.Random, end: date, fault_rate: float) -> list[tuple[st
     return members
 
 
+MERGERS = b"cert,Event_Date\n1,never\n,1986-06-30\n2\n" + b"".join(
+    b"%d,%s\n" % (cert, day) for cert in range(1, 7) for day in (b"1986-06-30", b"19860630", b"7/1/1986", b"2030-01-01")
+)
+
+
 def _archives(rng: random.Random) -> list[dict]:
     ends = [quarter(1986, number) for number in range(1, 6)] + [quarter(2011, number) for number in (3, 4, 5)]
     others = ["rpt8612/", "rpt8612/notes.txt", "rpt8612/MERG8612.csv", "merged/x.csv", "rpt8613/FTS1.csv", "FTS1.csv"]
     rows = []
     for feed_id, folder in FEEDS.items():
         for name in ("rpt1", "rpt1-pre", "rpt1_rev", "rpt2", "rptZ"):
-            members = [(path, b"CERT\n1\n") for path in rng.sample([*others, "rpt8612/old/FTS8612.csv"], 3)]
+            members = [(path, MERGERS) for path in rng.sample([*others, "rpt8612/old/FTS8612.csv"], 3)]
             for end in rng.sample(ends, 3):
                 for path, text in _delivery(rng, end, 0.08):
                     encoding = rng.choice(["utf-8", "utf-8-sig", "utf-8" if "٣" in text else "latin-1"])

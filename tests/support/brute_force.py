@@ -111,7 +111,10 @@ class Entry:
     def __post_init__(self):
         found = re.fullmatch(r"rpt(\d\d)(0[1-9]|1[0-2])/([^/]*)", self.path.strip())
         self.is_data = bool(found) and "csv" in found[3].lower() and "merg" not in found[3].lower()
+        self.is_merger = bool(found) and "csv" in found[3].lower() and not self.is_data
         self.quarter = self.section = None
+        if self.is_merger:
+            self._parse()
         if self.is_data:
             self.quarter = quarter_of(date(full_year(found[1]), int(found[2]), 1))
             self.closes_quarter = int(found[2]) % 3 == 0
@@ -213,6 +216,32 @@ class BruteForce:
             files[row["feed_id"], named_for] = row["file_path"], rows
         return files
 
+    def publish_panel(self):
+        reports = [(day, cells) for delivery in self.exported for (day, _), cells in delivery.reports.items()]
+        row_counts, values = Counter(day for day, _ in reports), defaultdict(lambda: defaultdict(list))
+        for day, cells in reports:
+            for name, cell in cells.items():
+                values[name][day].append(cell)
+        for name, by_day in values.items():
+            kind = TYPES[max(type_rank(cell) for cells in by_day.values() for cell in cells)]
+            for day, cells in by_day.items():
+                total = math.fsum(len(cell) if kind == "string" else abs(number(cell)) for cell in cells)
+                yield day, name, kind, row_counts[day], len(cells), total
+
+    def merger_events(self):
+        histories = defaultdict(list)
+        for delivery in self.exported:
+            for (day, cert), cells in delivery.reports.items():
+                known = filter(None, (whole(cells.get(name)) for name in reversed(IDS)))
+                histories[delivery.feed, cert].append((day, next(known, None)))
+        rows = ((e.feed, cert, cells) for e in self.entries if e.is_merger for (_, cert), cells in e.rows)
+        mentions = Counter((feed, cert, report_date(cells.get("EVENT_DATE"))) for feed, cert, cells in rows)
+        for (feed, cert, day), count in mentions.items():
+            if cert is not None and day:
+                before = max((report for report in histories[feed, cert] if report[0] < day), default=(None, None))
+                after = min((report for report in histories[feed, cert] if report[0] >= day), default=(None, None))
+                yield feed, cert, day, count, before[0], after[0], before[1], after[1]
+
     def archive_manifest(self):
         for e in self.entries:
             kind = "data" if e.is_data else "merger" if "merg" in e.path.lower() else "other"

@@ -60,6 +60,32 @@ def test_quarter_files_and_plain_tables_are_panels_too(run, tmp_path, awkward_di
     assert run("summary", tmp_path / "merged")[-1]["callymd"] == Q1
 
 
+def test_a_repeated_row_changes_neither_the_count_nor_the_changes(run, tmp_path):
+    for end, certs in ((Q1, [1, 1, 2]), (Q2, [1, 2])):
+        columns = {"CALLYMD": [end] * len(certs), "CERT": certs, "RSSDID": certs}
+        put(tmp_path, f"old/pq/call_{end:%Y%m}.pq", parquet_bytes(columns))
+    assert [row["count"] for row in run("summary", tmp_path / "old")] == [2, 2]
+    assert run("changes", tmp_path / "old", tmp_path / "list") == []
+
+
+def test_merged_filings_continue_their_banks_and_are_published(run, archives, tmp_path):
+    filed = [{"filing_id": cert, "callymd": quarter(2020, 3), "cert": cert, "rssdhcr": 11} for cert in (1, 2, 3)]
+    pq.write_table(arrow_table("report_filings", filed), tmp_path / "filings.parquet")
+    run("export", archives, tmp_path / "out")
+    run("merge", tmp_path / "out", tmp_path / "filings.parquet", tmp_path / "merged")
+    changes = run("changes", tmp_path / "merged", tmp_path / "list")
+    assert [(row["callymd"], row["cert"]) for row in changes] == [(Q1, 2)]
+    run("publish", tmp_path / "merged", tmp_path / "public")
+    assert pq.read_table(tmp_path / "public" / "current")["feed_id"].to_pylist() == [0] * 7
+
+
+def test_merger_files_become_events(run, archives, tmp_path, capsys):
+    put(archives, "call2020m.zip", zipped({"call2006/MERG1.csv": "CERT,EVENT_DATE\n2,5/1/2020\n2,soon\n"}))
+    (event,) = run("mergers", archives, tmp_path / "out")
+    assert list(event.values())[3:] == [1, Q1, Q2, 12, 11] and "bad_event_date" in capsys.readouterr().out
+    assert pq.read_table(tmp_path / "out" / "merger_events").to_pylist() == [event]
+
+
 def test_errors_end_with_a_message_and_a_status(spark, archives, capsys):
     assert main(["check", str(archives), "--prefix", "call", "--strict"], spark) == 1
     assert "1 faults in deliveries" in capsys.readouterr().err

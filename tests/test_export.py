@@ -3,12 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from quarterbook.errors import RequestError
+from quarterbook.errors import DataCheckError, RequestError
 from quarterbook.plans import export, reports
 from quarterbook.plans.panels import open_panel
 from quarterbook.sources.archives import Archives, MemberSource
 from quarterbook.sources.store import Store
-from tests.support.builders import archive_table, file_states, parquet_bytes, put, quarter, section, zipped
+from tests.support.builders import archive_table, file_states, garbled, parquet_bytes, put, quarter, section, zipped
 from tests.support.compare import assert_same_rows, tuples
 
 Q4, Q1, Q2 = quarter(1999, 4), quarter(2000, 1), quarter(2000, 2)
@@ -41,9 +41,9 @@ def unpacked(monkeypatch) -> list:
     """The quarters whose members are unpacked from now on."""
     quarters, records = [], MemberSource.records
 
-    def watched(source, members):
-        quarters.extend(row.quarter_end for row in members.collect())
-        return records(source, members)
+    def watched(source, members, **options):
+        quarters.extend({row.quarter_end for row in members.collect()} - set(quarters))
+        return records(source, members, **options)
 
     monkeypatch.setattr(MemberSource, "records", watched)
     return quarters
@@ -124,7 +124,23 @@ def test_resuming_keeps_readable_files_and_redoes_the_others(spark, tmp_path, un
         outcome = export.resume_export(Archives(archive_table(spark, delivered)), Store(spark, str(tmp_path)))
         assert_same_rows(outcome, expected)
     assert sorted(unpacked) == [Q1, Q2] and before.items() <= file_states(tmp_path).items()
-    assert_same_rows(open_panel(spark, str(tmp_path)).select("asset"), [(3,), (4,), (5,), (6,)])
+    with pytest.raises(DataCheckError, match="rows that differ"):
+        open_panel(spark, str(tmp_path))
+    assert_same_rows(open_panel(spark, str(tmp_path), skip_conflicts=True).select("asset"), [(5,), (6,)])
+
+
+@pytest.mark.parametrize("part", ["footer", "page"])
+def test_a_garbled_quarter_file_is_exported_again(spark, tmp_path, part):
+    put(tmp_path, "feed1/pq/rpt_199912.pq", garbled(parquet_bytes({"CALLYMD": [Q4], "CERT": [1], "ASSET": [3]}), part))
+    archives = Archives(archive_table(spark, {"a.zip": assets(Q4, {1: "99"})}))
+    assert_same_rows(export.resume_export(archives, Store(spark, str(tmp_path))), [(1, Q4, "exported", "a.zip", 1, 99)])
+
+
+def test_a_runaway_header_stops_only_its_own_delivery(spark, store):
+    runaway = zipped({"rpt0003/FTS1.csv": section(Q1, ",".join(map(str, range(100_001))), {})})
+    export.export_panel(Archives(archive_table(spark, {"a.zip": assets(Q4, {1: "5"}), "b.zip": runaway})), store)
+    assert_same_rows(stored_assets(store), [(Q4, 1, 5)])
+    assert tuples(export.rejected_deliveries(store)) == [(1, Q1, "b.zip", "runaway_header")]
 
 
 def test_corrections_replace_whole_quarters_in_later_runs(spark, store, tmp_path, unpacked):
@@ -140,6 +156,8 @@ def test_corrections_replace_whole_quarters_in_later_runs(spark, store, tmp_path
     assert sorted(unpacked) == [Q4, Q1]
     deliver({"delayed.zip": assets(Q4, {7: "7"})}, 0)
     assert_same_rows(stored_assets(store), [(Q4, 2, 20), (Q1, 1, 3)])
+    assert_same_rows(spark.read.parquet(*store.paths(export.PANEL)).select("cert", "asset"), [(2, 20), (1, 3)])
+    assert store.read(export.DELIVERIES).where("archive_path = 'a.zip'").first().status == "replaced"
 
     before = file_states(tmp_path)
     deliver(second, 10)
@@ -163,6 +181,7 @@ def test_a_restart_replaces_the_reports(spark, folders, tmp_path):
     put(tmp_path, "in/feed2/rpt2000.zip", assets(Q1, {1: "5"}))
     figures = reports.folder_to_reports(spark, *folders, cutoff=Q4)
     assert tuples(figures) == [(Q4, 4, 1234607, 1, None, 4), (Q1, 1, 5, 1, 0.0, 0)]
-    store = Store(spark, folders[1])
-    assert [store.read(name).count() for name in (reports.SUMMARY, reports.CONCENTRATION, reports.CHANGES)] == [2, 1, 4]
-    assert not any(row.exists_next for row in store.read(reports.CHANGES).collect())
+    names = reports.SUMMARY, reports.CONCENTRATION, reports.CHANGES
+    saved = [pq.read_table(f"{folders[1]}/{name}") for name in names]
+    assert [table.num_rows for table in saved] == [2, 1, 4]
+    assert not any(saved[-1]["exists_next"].to_pylist())

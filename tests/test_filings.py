@@ -2,7 +2,8 @@
 
 import pytest
 
-from quarterbook.analytics.ownership import ownership_changes
+from quarterbook.analytics.ownership import holder_flows, ownership_changes
+from quarterbook.errors import DataCheckError
 from quarterbook.plans import reports, upsert
 from quarterbook.sources.store import Store
 from quarterbook.sources.tables import read_table
@@ -26,7 +27,7 @@ def test_lots_in_any_order_end_like_one_merge_and_so_does_the_change_list(store,
     for lot in ("year(received_at) > 2015 AND year(callymd) < 2014", "pmod(filing_id, 2) = 0", "true"):
         quarters = upsert.merge_filings(store, filings.where(lot))
         reports.refresh_ownership_changes(store.read(upsert.REPORTS), store, quarters)
-        assert_same_rows(store.read(reports.CHANGES), ownership_changes(store.read(upsert.REPORTS)))
+        assert_same_rows(store.read(reports.TRACKED_CHANGES), ownership_changes(store.read(upsert.REPORTS)))
 
     expected = run_sql(awkward_dir, statement("upsert_filings"))
     assert_same_rows(store.read(upsert.REPORTS).select(expected.column_names), expected)
@@ -39,12 +40,12 @@ def test_lots_in_any_order_end_like_one_merge_and_so_does_the_change_list(store,
 def test_only_the_quarters_that_a_filing_affects_are_rewritten(spark, store, panel):
     upsert.start_panel(store, panel)
     reports.start_ownership_changes(panel, store)
-    before = {name: set(store.paths(name)) for name in (upsert.REPORTS, reports.CHANGES)}
+    before = {name: set(store.paths(name)) for name in (upsert.REPORTS, reports.TRACKED_CHANGES)}
     filing = {"filing_id": 1, "received_at": moment(0), "callymd": quarter(2011, 2), "cert": 5, "rssdid": 77}
     quarters = upsert.merge_filings(store, table(spark, "report_filings", [filing]))
     reports.refresh_ownership_changes(store.read(upsert.REPORTS), store, quarters)
     rewritten = {name: sorted(path[-10:] for path in set(store.paths(name)) - paths) for name, paths in before.items()}
-    assert rewritten == {upsert.REPORTS: ["2011-06-30"], reports.CHANGES: ["2011-03-31", "2011-06-30"]}
+    assert rewritten == {upsert.REPORTS: ["2011-06-30"], reports.TRACKED_CHANGES: ["2011-03-31", "2011-06-30"]}
 
 
 def test_a_stopped_merge_loses_nothing(spark, store, panel, filings, monkeypatch):
@@ -57,3 +58,18 @@ def test_a_stopped_merge_loses_nothing(spark, store, panel, filings, monkeypatch
     with pytest.raises(KeyboardInterrupt):
         upsert.merge_filings(store, filings)
     assert_same_rows(Store(spark, store.folder).read(upsert.REPORTS).drop("eqtanr"), before)
+
+
+def test_feeds_that_share_a_bank_number_are_never_confused(spark, store):
+    first, second = quarter(2020, 1), quarter(2020, 2)
+    reports_of_feeds = table(spark, "call_reports", [{"callymd": first, "cert": 7, "eq": feed} for feed in (1, 2)])
+    upsert.start_panel(store, reports_of_feeds.selectExpr("eq AS feed_id", "*"))
+    filing = table(spark, "report_filings", [{"filing_id": 1, "callymd": second, "cert": 7, "eq": 3}])
+    with pytest.raises(DataCheckError, match="need a feed_id"):
+        upsert.merge_filings(store, filing)
+    upsert.merge_filings(store, filing.selectExpr("*", "2L AS feed_id"))
+    merged = store.read(upsert.REPORTS)
+    assert_same_rows(merged.select("feed_id", "callymd", "eq"), [(1, first, 1), (2, first, 2), (2, second, 3)])
+    with pytest.raises(DataCheckError, match="feeds 1 and 2 both have a bank 7"):
+        holder_flows(merged)
+    assert holder_flows(merged.where("feed_id = 2")).isEmpty()
