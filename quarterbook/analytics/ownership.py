@@ -21,6 +21,7 @@ from quarterbook.operators.timeline import (
     with_next_quarter,
     with_previous_quarter,
 )
+from quarterbook.scratch import materialize
 
 _KNOWN_IDS = [f"{known_id(name)} AS {name}" for name in HOLDER_IDS]
 _MOVED_AMOUNTS = [f"{total('asset')} AS asset_sum", f"{total('depdom')} AS depdom_sum"]
@@ -32,15 +33,16 @@ def with_top_holder(panel: DataFrame, *columns: str, bank: Sequence[str] = BANK)
 
 
 def banks_per_holder(owners: DataFrame) -> DataFrame:
-    """The ``bank_count`` of each known top holder on each date."""
-    return owners.where("top_rssd IS NOT NULL").groupBy("callymd", "top_rssd").agg(*exprs("count(*) AS bank_count"))
+    """The ``bank_count`` of each top holder on each date. Banks without a known one are counted under null."""
+    return owners.groupBy("callymd", "top_rssd").agg(*exprs("count(*) AS bank_count"))
 
 
 def _changes(owners: DataFrame, compared: Sequence[str], bank: Sequence[str]) -> DataFrame:
     """The rows without the same known top holder next quarter, with the calendar and the size of the next group."""
     paired = with_next_quarter(owners, compared, bank).where(holder_changed("top_rssd", "top_rssd_next"))
-    changes = with_calendar(paired, owners).selectExpr("*", f"{shift_quarters('callymd', 1)} AS callymd_next")
-    counts = one_row_per_key(banks_per_holder(owners), ["callymd", "top_rssd"]).selectExpr(
+    sizes = materialize(one_row_per_key(banks_per_holder(owners), ["callymd", "top_rssd"]))
+    changes = with_calendar(paired, sizes).selectExpr("*", f"{shift_quarters('callymd', 1)} AS callymd_next")
+    counts = sizes.selectExpr(
         "callymd AS callymd_next", "top_rssd AS top_rssd_next", "bank_count AS top_rssd_next_bankcnt"
     )
     next_group = ["callymd_next", "top_rssd_next"]

@@ -63,11 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             # A table of names has two entries for each end of an edge at most.
             small = 4 * edge_count <= BROADCAST_ENTRIES
             names = materialize(_lowest_nearby(left.rows, seed=len(renamings), small=small))
-            names = F.broadcast(names) if small else names
-            renamed = left.rows.join(names.selectExpr("node AS a", "component AS name_a"), "a")
-            renamed = renamed.join(names.selectExpr("node AS b", "component AS name_b"), "b")
+            lookup = F.broadcast(names) if small else names
+            renamed = left.rows.join(lookup.selectExpr("node AS a", "component AS name_a"), "a")
+            renamed = renamed.join(lookup.selectExpr("node AS b", "component AS name_b"), "b")
             left.replace(_distinct_edges(renamed.selectExpr("name_a AS a", "name_b AS b")))
-            renamings.append(names)
+            renamings.append(lookup if renamings else names)
         components = renamings[0] if renamings else left.rows.selectExpr("a AS node", "b AS component")
         for names in renamings[1:]:
             named = components.join(names.selectExpr("node AS component", "component AS later"), "component", "left")
