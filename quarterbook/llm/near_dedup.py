@@ -12,6 +12,7 @@ Documents with the same set become one *node* first. No bucket is then paired up
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.errors import RequestError
 from quarterbook.functions.sql import exprs
@@ -22,8 +23,8 @@ from quarterbook.llm.ragged import Ragged
 from quarterbook.llm.shingles import mix, shingle_hashes, shingle_set
 from quarterbook.llm.tasks import Batches, map_batches, slices
 from quarterbook.operators.graphs import connected_components
-from quarterbook.operators.skew import broadcast_if_small, join_lookup
-from quarterbook.scratch import LoopState, materialize, new_folder, scratch_scope
+from quarterbook.operators.skew import broadcast_if_small, is_small, join_lookup
+from quarterbook.scratch import materialize, new_folder, scratch_scope
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -63,45 +64,45 @@ def _placed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame
     """Every row with the ``keeper`` of its group."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise RequestError("shingles need at least one word, and the similarity must be 1 to 100 percent")
-    texts = documents.selectExpr(*DOCUMENT_KEY_COLUMNS, "bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
+    as_bytes = "binary(coalesce(text, '')) AS text"
+    texts = documents.selectExpr(*DOCUMENT_KEY_COLUMNS, "bigint(doc_id) AS doc_id", as_bytes)
     result = new_folder(documents.sparkSession)
     with scratch_scope():
         sketches = materialize(_sketches(texts, shingle_words))
         sets = sketches.where("n_shingles > 0").groupBy(*_SET)
         distinct = sets.agg(*exprs(f"min({_PRECEDENCE}) AS first", "any_value(registers) AS registers"))
         nodes = materialize(distinct.selectExpr("monotonically_increasing_id() AS node", "*"))
-        grouped = nodes.join(_components(texts, nodes, shingle_words, percent), "node")
-        keepers = grouped.groupBy("component").agg(*exprs("min(first) AS keeper"))
-        led = join_lookup(grouped.select("node", "component"), keepers, ["component"], "inner")
-        placed = sketches.join(nodes.join(led, "node", "left"), _SET, "left")
+        groups = _linked_groups(texts, nodes, shingle_words, percent)
+        placed = sketches.join(nodes, _SET, "left").join(groups.keepers(), "node", "left")
         keeper = f"coalesce(keeper, first, {_PRECEDENCE}) AS keeper"
         return materialize(placed.selectExpr(*DOCUMENT_KEY, "doc_id", "n_shingles", keeper), result)
 
 
-def _components(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a band bucket."""
+def _linked_groups(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> "_Groups":
+    """The groups of the nodes that share a band bucket."""
     bands = _band_buckets(nodes, hyperminhash.band_width(percent / 100))
     shared = bands.groupBy("bucket").agg(*exprs("min(node) AS pivot", "count(*) AS size")).where("size > 1")
     members = materialize(join_lookup(bands, shared, ["bucket"], "inner"))
-    involved = nodes.join(members.select("node").distinct(), "node")
+    involved = nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi")
     groups = _Groups(texts, involved, shingle_words, percent)
     groups.link(members.where("node != pivot").selectExpr("node AS a", "pivot AS b"))
 
     crowds = members.where("size > 2")
-    spans = crowds.join(groups.components, "node").groupBy("bucket")
+    spans = crowds.join(groups.lookup(groups.components), "node").groupBy("bucket")
     divided = spans.agg(*exprs("min(component) != max(component) AS divided")).where("divided")
     unsettled = join_lookup(crowds, divided, ["bucket"], "inner").select("node").distinct()
-    prefixes = materialize(_prefixes(groups.texts.join(unsettled, "node"), shingle_words, percent))
-    groups.link(_likeliest_pairs(prefixes))
-    groups.link(_pairs_across_groups(prefixes.join(groups.components, "node")))
-    return groups.components
+    prefixes = materialize(_prefixes(groups.texts.join(groups.lookup(unsettled), "node"), shingle_words, percent))
+    if not prefixes.isEmpty():
+        groups.link(_likeliest_pairs(prefixes))
+        groups.link(_pairs_across_groups(prefixes.join(groups.lookup(groups.components), "node")))
+    return groups
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for rows, text in slices(batches):
             hashes = shingle_hashes(text, shingle_words)
-            sums = (Ragged(v, hashes.bounds).sums(np.uint64).view(np.int64) for v in (hashes.values, mix(hashes.values)))
+            sums = (own.sums(np.uint64).view(np.int64) for own in (hashes, Ragged(mix(hashes.values), hashes.bounds)))
             registers = Ragged(hyperminhash.sketch(hashes).ravel(), np.arange(len(hashes) + 1) * BUCKETS)
             carried = rows.drop_columns("text")
             columns = [*carried.columns, hashes.lengths, *sums, registers.to_binary()]
@@ -158,8 +159,8 @@ def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
     extremes = exprs("min(other.size) AS least_size", "max(other.reach) AS most_reach")
     visits = prefixes.join(smaller.groupBy("shingle", "target").agg(*extremes), "shingle")
     visits = visits.where("target != component AND least_size <= least(size, reach) AND size <= most_reach")
-    pairs = visits.join(smaller, ["shingle", "target"]).where("other.size <= least(size, reach) AND size <= other.reach")
-    return pairs.selectExpr("node AS a", "other.node AS b")
+    within_reach = "other.size <= least(size, reach) AND size <= other.reach"
+    return visits.join(smaller, ["shingle", "target"]).where(within_reach).selectExpr("node AS a", "other.node AS b")
 
 
 class _Groups:
@@ -167,26 +168,35 @@ class _Groups:
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int):
         self._shingle_words, self._percent = shingle_words, percent
-        self._nodes = materialize(nodes.selectExpr("node", "n_shingles", "registers", "first.id_key", "first.text_key"))
-        wanted = broadcast_if_small(self._nodes.select("node", *DOCUMENT_KEY), entries="3")
+        self._nodes = materialize(nodes.select("node", "n_shingles", "registers", "first"))
+        self._few_nodes = is_small(self._nodes, entries="5")
+        wanted = self.lookup(self._nodes.select("node", "first.id_key", "first.text_key"))
         # Only a repeated row matches more than once.
         self.texts = materialize(texts.join(wanted, DOCUMENT_KEY).select("node", "text").distinct())
-        self._components = LoopState(self._nodes.selectExpr("node", "node AS component"))
+        self.components = self._nodes.selectExpr("node", "node AS component")
 
-    @property
-    def components(self) -> DataFrame:
-        return self._components.rows
+    def lookup(self, per_node: DataFrame) -> DataFrame:
+        """A table with a few numbers for each node at most, marked for broadcast if few nodes were counted."""
+        return F.broadcast(per_node) if self._few_nodes else per_node
 
     def link(self, proposed: DataFrame) -> None:
         """Try pairs of nodes ``a`` and ``b``, and unite the groups of those that prove similar."""
-        pairs = proposed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        apart = _with_both(pairs, self.components).where("a_component != b_component")
-        likely = _screened(_with_both(apart, self._nodes.select("node", "n_shingles", "registers")), self._percent)
-        links = materialize(_confirmed(_with_both(likely, self.texts), self._shingle_words, self._percent))
-        if not links.isEmpty():
-            united = connected_components(links).selectExpr("node AS component", "component AS united")
-            renamed = self.components.join(united, "component", "left")
-            self._components.replace(renamed.selectExpr("node", "coalesce(united, component) AS component"))
+        pairs = proposed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        apart = _with_both(pairs, self.lookup(self.components)).where("a_component != b_component").distinct()
+        sketched = _with_both(apart, self._nodes.select("node", "n_shingles", "registers"))
+        likely = materialize(_screened(sketched, self._percent))
+        if likely.isEmpty():
+            return
+        needed = self.texts.join(self.lookup(likely.selectExpr("explode(array(a, b)) AS node").distinct()), "node")
+        united = connected_components(_confirmed(_with_both(likely, needed), self._shingle_words, self._percent))
+        renamed = self.components.join(self.lookup(united.toDF("component", "united")), "component", "left")
+        self.components = materialize(renamed.selectExpr("node", "coalesce(united, component) AS component"))
+
+    def keepers(self) -> DataFrame:
+        """Each ``node`` with the ``keeper`` of its group, as a ``lookup``."""
+        placed = self._nodes.join(self.lookup(self.components), "node")
+        keepers = self.lookup(placed.groupBy("component").agg(*exprs("min(first) AS keeper")))
+        return self.lookup(join_lookup(self.components, keepers, ["component"], "inner").select("node", "keeper"))
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -203,7 +213,8 @@ def _screened(pairs: DataFrame, percent: int) -> DataFrame:
     def screen(batches: Batches) -> Batches:
         for rows, _ in slices(batches, "a_registers"):
             sketches = [_registers(rows[f"{end}_registers"]) for end in "ab"]
-            estimates = hyperminhash.estimate_jaccard(*sketches, *(rows[f"{end}_n_shingles"].to_numpy() for end in "ab"))
+            sizes = [rows[f"{end}_n_shingles"].to_numpy() for end in "ab"]
+            estimates = hyperminhash.estimate_jaccard(*sketches, *sizes)
             lowest = percent / 100 - hyperminhash.estimate_margin(*sketches, percent / 100)
             yield rows.select(kept.names).filter(estimates >= lowest)
 
