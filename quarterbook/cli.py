@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -14,12 +14,14 @@ from quarterbook.analytics.concentration import CONCENTRATION_CUTOFF, deposit_hh
 from quarterbook.analytics.industry import industry_summary
 from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
 from quarterbook.errors import QuarterbookError
+from quarterbook.functions.holders import HOLDER_IDS
+from quarterbook.functions.measures import AMOUNTS
 from quarterbook.models import queries as model_queries
 from quarterbook.operators import queries as operator_queries
 from quarterbook.operators.deliveries import check_deliveries
 from quarterbook.plans import export, load, mergers, publication, reports, section_tables, upsert
 from quarterbook.plans import queries as plan_queries
-from quarterbook.plans.panels import open_panel
+from quarterbook.plans.panels import PANEL_VARIABLES, open_panel
 from quarterbook.session import build_session
 from quarterbook.sources.archives import Archives
 from quarterbook.sources.quarter_files import QuarterFiles
@@ -79,7 +81,7 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the current panel, with all variables, as plain Parquet in OUTPUT/current."""
-    return publication.control_totals(publication.publish_panel(_panel(spark, args, all_variables=True), args.output))
+    return publication.control_totals(publication.publish_panel(_panel(spark, args, variables=None), args.output))
 
 
 def _mergers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -126,23 +128,23 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Industry totals, counts and leverage per quarter."""
-    return industry_summary(_panel(spark, args))
+    return industry_summary(_panel(spark, args, [*HOLDER_IDS, *AMOUNTS]))
 
 
 def _hhi(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Nationwide deposit concentration per quarter after the cut-off."""
-    return deposit_hhi(_panel(spark, args), args.cutoff)
+    return deposit_hhi(_panel(spark, args, [*HOLDER_IDS, "depdom"]), args.cutoff)
 
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the list of banks whose top holder differs next quarter."""
-    return reports.write_ownership_changes(_panel(spark, args), args.output)
+    return reports.write_ownership_changes(_panel(spark, args, HOLDER_IDS), args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge filings into a stored panel, which starts as a copy of the given one."""
     store = Store(spark, args.output)
-    upsert.start_panel(store, _panel(spark, args))
+    upsert.start_panel(store, _panel(spark, args, PANEL_VARIABLES))
     upsert.merge_filings(store, spark.read.parquet(args.filings))
     _note("Quarantined filings", store.read(upsert.QUARANTINE))
     return store.read(upsert.REPORTS).groupBy("outcome").count()
@@ -173,8 +175,8 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
 }
 
 
-def _panel(spark: SparkSession, args: argparse.Namespace, all_variables: bool = False) -> DataFrame:
-    return open_panel(spark, args.panel, args.conventions, all_variables, args.skip_conflicts)
+def _panel(spark: SparkSession, args: argparse.Namespace, variables: Collection[str] | None) -> DataFrame:
+    return open_panel(spark, args.panel, args.conventions, variables, args.skip_conflicts)
 
 
 def _export_outcome(store: Store) -> DataFrame:

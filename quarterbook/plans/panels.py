@@ -1,5 +1,7 @@
 """The panel that the analyses take, from wherever it is kept."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
@@ -28,6 +30,7 @@ PANEL_VARIABLES = {
     "eqtanr": "double",
 }
 
+_ORIGIN = ("archive_path", "delivered_at")
 _QUARTER_FILES = "{*.pq,*/*.pq,*/pq/*.pq,*/*/pq/*.pq}"
 
 
@@ -35,13 +38,13 @@ def open_panel(
     spark: SparkSession,
     path: str,
     conventions: Conventions = DEFAULT_CONVENTIONS,
-    all_variables: bool = False,
+    variables: Collection[str] | None = tuple(PANEL_VARIABLES),
     skip_conflicts: bool = False,
 ) -> DataFrame:
     """The panel at a path: an export's output folder, a folder of ``.pq`` files, merged filings or plain Parquet.
 
-    Of exports and ``.pq`` files it has the ``PANEL_VARIABLES`` in their usual types, or ``all_variables`` as stored.
-    Files that other tools wrote go through ``one_report_per_key``.
+    Of exports and ``.pq`` files it has some of the ``PANEL_VARIABLES`` in their usual types or, for ``None``, all
+    variables as they are stored. Files that other tools wrote go through ``one_report_per_key``.
     """
     store, folder = Store(spark, path), HadoopFolder(spark, path)
     if store.exists(upsert.REPORTS):
@@ -51,14 +54,15 @@ def open_panel(
         if folder.has_any("*/write-id=*"):
             raise RequestError(f"no panel has been committed in {path}; run the export, or again if it was stopped")
         return one_report_per_key(spark.read.parquet(path), skip_conflicts)
-    exported = export.read_panel(store).drop("archive_path", "delivered_at") if all_variables else exported_panel(store)
+    whole = variables is None
+    exported = export.read_panel(store).drop(*_ORIGIN) if whole else exported_panel(store, variables)
     if not has_files:
         return exported
     files = export.earlier_files(store, conventions)
-    types = files.variable_types() if all_variables else PANEL_VARIABLES
+    types = files.variable_types() if whole else {name: PANEL_VARIABLES[name] for name in variables}
     unexported = files.scan(types).join(export.suppliers(store), FEED_QUARTER, "left_anti")
-    variables = (f"{quoted(name)} AS {quoted(column_name(name.upper()))}" for name in types)
-    return stack([exported, one_report_per_key(unexported.selectExpr("feed_id", *KEY, *variables), skip_conflicts)])
+    columns = (f"{quoted(name)} AS {quoted(column_name(name.upper()))}" for name in types)
+    return stack([exported, one_report_per_key(unexported.selectExpr("feed_id", *KEY, *columns), skip_conflicts)])
 
 
 def one_report_per_key(rows: DataFrame, skip_conflicts: bool = False) -> DataFrame:
@@ -80,9 +84,10 @@ def one_report_per_key(rows: DataFrame, skip_conflicts: bool = False) -> DataFra
     return reports.selectExpr(*map(quoted, rows.columns))
 
 
-def exported_panel(store: Store) -> DataFrame:
-    """The feed, key and ``PANEL_VARIABLES`` of an export, in their usual types whatever they are stored as."""
-    return export.read_panel(store).selectExpr("feed_id", *KEY, *export.panel_variables(store).typed(PANEL_VARIABLES))
+def exported_panel(store: Store, variables: Collection[str] = tuple(PANEL_VARIABLES)) -> DataFrame:
+    """The feed, key and some ``PANEL_VARIABLES`` of an export, in their usual types whatever they are stored as."""
+    typed = export.panel_variables(store).typed({name: PANEL_VARIABLES[name] for name in variables})
+    return export.read_panel(store).selectExpr("feed_id", *KEY, *typed)
 
 
 def bank_columns(panel: DataFrame) -> tuple[str, ...]:

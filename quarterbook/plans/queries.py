@@ -70,7 +70,7 @@ def publish_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archives and publish the panel as plain Parquet; control totals from the published files."""
     store = scratch_store(spark)
     export.export_panel(_archives(spark, data_dir), store)
-    panel = open_panel(spark, store.folder, all_variables=True)
+    panel = open_panel(spark, store.folder, variables=None)
     return publication.control_totals(publication.publish_panel(panel, new_folder(spark)))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
 from quarterbook.functions.cells import CELL_TYPES, cell_as
@@ -24,6 +25,9 @@ from quarterbook.sources.files import content_or_location, list_files
 from quarterbook.sources.parquet_files import INSPECTION_SCHEMA, inspect_file, read_contents
 from quarterbook.sources.tables import escape_glob
 
+# The columns of some files by lower-case name, as their inspection describes them.
+Layout = dict[str, Row]
+
 _FILE = ["file_path", "feed_id"]
 
 
@@ -75,7 +79,10 @@ class QuarterFiles:
         """
         types = {"callymd": "date", "cert": "bigint", **(self.variable_types() if types is None else types)}
         rows = self._scan_locations(types) if self._by_location else self._scan_contents(types)
-        values = (f"value{place} AS {quoted(name)}" for place, name in enumerate(types))
+        values = (
+            f"coalesce(typed{place}, {self._parsed(f'text{place}', kind)}) AS {quoted(name)}"
+            for place, (name, kind) in enumerate(types.items())
+        )
         return rows.selectExpr(*_FILE, f"{self._quarter()} AS quarter_end", *values)
 
     def _inspected(self) -> DataFrame:
@@ -87,53 +94,29 @@ class QuarterFiles:
     def _scan_contents(self, types: Mapping[str, str]) -> DataFrame:
         damaged = broadcast_if_small(self._inspected().where("problem IS NOT NULL").select(*_FILE, "identity"))
         readable = self._files.join(damaged, damaged.columns, "left_anti")
-        lanes = ", ".join(f"typed{place} {kind}, text{place} string" for place, kind in enumerate(types.values()))
-        rows = readable.mapInArrow(partial(read_contents, types=types), f"file_path string, feed_id long, {lanes}")
-        values = (
-            f"coalesce(typed{place}, {self._parsed(f'text{place}', kind)}) AS value{place}"
-            for place, kind in enumerate(types.values())
-        )
-        return rows.selectExpr(*_FILE, *values)
+        schema = f"file_path string, feed_id bigint, {_lane_schema(types)}"
+        return readable.mapInArrow(partial(read_contents, types=types), schema)
 
     def _scan_locations(self, types: Mapping[str, str]) -> DataFrame:
         """The list of files passes through this process, as it does for any scan by Spark's reader."""
-        layout = f"filter(columns, stored -> {one_of('stored.name', map(str.lower, types))}) AS layout"
+        wanted = f"filter(columns, stored -> {one_of('stored.name', map(str.lower, types))})"
         readable = self._inspected().where("row_count > 0")
-        by_layout = defaultdict(list)
-        for uri, columns in readable.selectExpr("identity", layout).collect():
-            by_layout[frozenset({column.name: column for column in reversed(columns)}.values())].append(uri)
-        nothing = (f"CAST(NULL AS {kind}) AS value{place}" for place, kind in enumerate(types.values()))
-        scans = [self._scan_alike(uris, columns, types) for columns, uris in by_layout.items()]
-        rows = reduce(DataFrame.union, scans or [self.spark.range(0).selectExpr("'' AS path", *nothing)])
+        groups = _stored_alike(readable.selectExpr("identity", wanted).collect())
+        scans = [self._scan_alike(uris, layout, types) for layout, uris in groups]
+        rows = reduce(DataFrame.union, scans or [self.spark.createDataFrame([], f"path string, {_lane_schema(types)}")])
         files = readable.selectExpr(*_FILE, f"{_without_scheme('identity')} AS path")
-        return rows.join(broadcast_if_small(files), "path", "left")
+        located = rows.withColumn("path", F.expr(_without_scheme("url_decode(replace(path, '+', '%2B'))")))
+        return located.join(broadcast_if_small(files), "path", "left")
 
-    def _scan_alike(self, uris: list[str], columns: frozenset[Row], types: Mapping[str, str]) -> DataFrame:
-        stored = {column.name: column for column in sorted(columns) if column.read_as}
-        schema = ", ".join(f"{quoted(column.spelling)} {column.read_as}" for column in stored.values())
+    def _scan_alike(self, uris: list[str], layout: Layout, types: Mapping[str, str]) -> DataFrame:
+        fields = [f"{quoted(column.spelling)} {column.read_as}" for column in layout.values() if column.read_as]
         with batched_listing(self.spark):
-            rows = self.spark.read.schema(schema or "_none string").parquet(*map(escape_glob, uris))
-        path = _without_scheme("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        values = (self._converted(stored.get(name.lower()), kind) for name, kind in types.items())
-        return rows.selectExpr(f"{path} AS path", *(f"{value} AS value{place}" for place, value in enumerate(values)))
-
-    def _converted(self, stored: Row | None, kind: str) -> str:
-        if stored is None:
-            return f"CAST(NULL AS {kind})"
-        value, read_as = quoted(stored.spelling), stored.read_as
-        if stored.ticks_per_second or read_as == "timestamp":
-            ticks = stored.ticks_per_second
-            seconds = f"({value} - pmod({value}, {ticks})) div {ticks}" if ticks else f"unix_seconds({value})"
-            local = f"from_utc_timestamp(timestamp_seconds({seconds}), {literal(stored.zone or 'UTC')})"
-            value, read_as = f"date_from_unix_date(int(floor(unix_seconds({local}) / 86400)))", "date"
-        if read_as == "double":
-            value = f"IF(abs({value}) < double('inf'), {value}, NULL)"
-        if (read_as, kind) == ("double", "bigint"):
-            return f"IF({value} = rint({value}) AND {value} < pow(2, 63), try_cast({value} AS bigint), NULL)"
-        if read_as == kind or (read_as, kind) == ("bigint", "double"):
-            return f"CAST({value} AS {kind})"
-        text = f"regexp_replace(string({value}), '[.]0$', '')" if read_as == "double" else f"string({value})"
-        return self._parsed(text, kind)
+            rows = self.spark.read.schema(", ".join(fields) or "_none string").parquet(*map(escape_glob, uris))
+        lanes = []
+        for place, (name, kind) in enumerate(types.items()):
+            typed, text = _typed_or_text(layout.get(name.lower()), kind)
+            lanes += [f"CAST({typed} AS {kind}) AS typed{place}", f"CAST({text} AS string) AS text{place}"]
+        return rows.selectExpr("_metadata.file_path AS path", *lanes)
 
     def _parsed(self, text: str, kind: str) -> str:
         return parse_day(text, self.conventions.date_formats) if kind == "date" else cell_as(text, kind)
@@ -142,5 +125,43 @@ class QuarterFiles:
         return quarter_of_file("file_path", self.conventions.prefix)
 
 
+def _lane_schema(types: Mapping[str, str]) -> str:
+    """A scan gives each column in one of two lanes: in the wanted type, or as text that is yet to be parsed."""
+    return ", ".join(f"typed{place} {kind}, text{place} string" for place, kind in enumerate(types.values()))
+
+
+def _stored_alike(files: list[tuple[str, list[Row]]]) -> list[tuple[Layout, list[str]]]:
+    """Groups of files that one schema can read. A file fits a group even if it lacks some of its columns."""
+    by_columns, groups = defaultdict(list), []
+    for uri, columns in files:
+        by_columns[tuple(columns)].append(uri)
+    for columns, uris in by_columns.items():
+        own = {column.name: column for column in reversed(columns)}
+        fitting = next((group for group in groups if group[0] | own == own | group[0]), None)
+        if fitting is None:
+            groups.append(fitting := ({}, []))
+        fitting[0].update(own)
+        fitting[1].extend(uris)
+    return groups
+
+
+def _typed_or_text(stored: Row | None, kind: str) -> tuple[str, str]:
+    """The two lanes of a stored column."""
+    if stored is None or not stored.read_as:
+        return "NULL", "NULL"
+    value, read_as = quoted(stored.spelling), stored.read_as
+    if (ticks := stored.ticks_per_second) or read_as == "timestamp":
+        seconds = f"({value} - pmod({value}, {ticks})) div {ticks}" if ticks else f"unix_seconds({value})"
+        local = f"from_utc_timestamp(timestamp_seconds({seconds}), {literal(stored.zone or 'UTC')})"
+        value, read_as = f"date_from_unix_date(int(floor(unix_seconds({local}) / 86400)))", "date"
+    if read_as == "double":
+        value = f"IF(abs({value}) < double('inf'), {value}, NULL)"
+        if kind == "bigint":
+            return f"IF({value} = rint({value}) AND {value} < pow(2, 63), try_cast({value} AS bigint), NULL)", "NULL"
+        if kind != "double":
+            return "NULL", f"regexp_replace(string({value}), '[.]0$', '')"
+    return (value, "NULL") if read_as == kind or (read_as, kind) == ("bigint", "double") else ("NULL", value)
+
+
 def _without_scheme(uri: str) -> str:
     return f"regexp_replace({uri}, '^[^/]+:(//[^/]*)?', '')"

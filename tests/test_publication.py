@@ -23,7 +23,7 @@ def test_a_panel_published_again_has_the_current_rows_in_one_schema(spark, store
         export.apply_reissues(Archives(archive_table(spark, {f"{hour}.zip": archive}, hour)), store)
 
     def published():
-        return publish_panel(open_panel(spark, store.folder, all_variables=True), str(tmp_path / "public"))
+        return publish_panel(open_panel(spark, store.folder, variables=None), str(tmp_path / "public"))
 
     deliver(1, Q4, "A,B.2", {1: "1,unknown", 2: "2,5"})
     assert published().count() == 2
