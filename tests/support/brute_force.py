@@ -6,6 +6,7 @@ import io
 import math
 import re
 import zipfile
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -176,7 +177,7 @@ class BruteForce:
                 for ordinal, info in enumerate(archive.infolist()):
                     try:
                         content = archive.read(info)
-                    except zipfile.BadZipFile:
+                    except (zipfile.BadZipFile, zlib.error, EOFError):
                         content = b""
                     place = (row["archive_path"], ordinal, row["feed_id"])
                     entries.append(Entry(*place, info.filename, info.file_size, content, row["delivered_at"]))

@@ -21,6 +21,15 @@ def test_query_equals_brute_force(results, brute_force, query):
     assert_same_rows(results[query].result(), expected)
 
 
+def test_unchecked_archives_with_garbled_and_large_members(spark, sample_dir, tmp_path):
+    (tmp_path / "report_archives.parquet").symlink_to(f"{sample_dir}/inbox_archives.parquet")
+    inbox = BruteForce(tmp_path)
+    for name in ("check_deliveries", "export_panel"):
+        expected = list(getattr(inbox, name)())
+        assert expected
+        assert_same_rows(QUERIES[name](spark, str(tmp_path)), expected)
+
+
 def test_only_models_and_estimates_go_without_an_exact_comparison():
     for name in QUERIES.keys() - STATEMENTS.keys() - set(BY_LOOPS):
         assert name.startswith("approx_") or ".models." in QUERIES[name].__module__

@@ -142,7 +142,7 @@ def test_a_much_linked_holder_does_not_fill_one_task(a_third_in_one_group):
     walks = follow_links(a_third_in_one_group.selectExpr("id + 10000 AS node", "g AS target"))
     # The walks are a written table, with a file for each task of the join that made them.
     assert largest_task_share(walks, task="input_file_name()") < 0.2
-    banks = a_third_in_one_group.selectExpr("id AS cert", "id + 10000 AS rssdid", "g + 1 AS holder", "0L AS rssdhcr")
+    banks = a_third_in_one_group.selectExpr("id AS cert", "id + 1 AS rssdid", "g + 1 AS holder", "0L AS rssdhcr")
     panel = banks.selectExpr("*", "stack(2, DATE'2020-03-31', 0L, DATE'2020-06-30', holder) AS (callymd, rssdhcd)")
     assert largest_task_share(holder_chains(panel)) < 0.2
     assert largest_task_share(holder_successors(panel)) < 0.2
