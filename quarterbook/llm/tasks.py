@@ -64,16 +64,18 @@ def share(spark: SparkSession, value) -> Broadcast:
 def summarize(
     rows: DataFrame, of_task: Callable[[Batches], Summary], merge: Callable[[Summary, Summary], Summary]
 ) -> Summary:
-    """Reduce each partition to a summary of bounded size and merge these in a tree, a few at a time."""
+    """Reduce each partition to a summary of bounded size. Tasks merge these, a few at a time, until one is left."""
 
     def pickled(batches: Batches) -> Batches:
         yield pa.record_batch({"summary": [cloudpickle.dumps(of_task(batches))]})
 
-    summaries = map_batches(rows, pickled, "summary binary").rdd.map(lambda row: pickle.loads(row.summary))
-    tasks = summaries.getNumPartitions()
-    if not tasks:
-        return of_task([])
-    return summaries.treeReduce(merge, depth=max(math.ceil(math.log(tasks, _MERGED_AT_ONCE)), 1))
+    summaries = map_batches(rows, pickled, "summary binary").rdd
+    numbered = summaries.mapPartitionsWithIndex(lambda task, own: ((task, pickle.loads(row.summary)) for row in own))
+    left = summaries.getNumPartitions()
+    while left > 1:
+        left = math.ceil(left / _MERGED_AT_ONCE)
+        numbered = numbered.map(lambda entry: (entry[0] // _MERGED_AT_ONCE, entry[1])).reduceByKey(merge, left)
+    return numbered.values().collect()[0] if left else of_task([])
 
 
 def claim_folder(spark: SparkSession, path: str) -> HadoopFolder:
