@@ -36,8 +36,9 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequences, piece by piece: each with its document, its place and its ids as little-endian uint32."""
-    return pieces_of(pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH))
+    """The training sequences, piece by piece: document, place, ids as little-endian uint32, and their checksum."""
+    sequences = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE_LENGTH)
+    return pieces_of(sequences).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [
