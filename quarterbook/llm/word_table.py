@@ -8,20 +8,21 @@ broadcast; the rest, which no longer hold a hot key, meet their occurrences in a
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import decoders
 
 from quarterbook.errors import RequestError
 from quarterbook.functions.sql import exprs
 from quarterbook.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, texts_of
 from quarterbook.llm.ragged import Ragged
-from quarterbook.llm.tasks import Batches, share, slices
+from quarterbook.llm.tasks import Batches, map_batches, share, slices
 from quarterbook.llm.tokenizer import WordEncoder
 from quarterbook.llm.words import WordIndex, WordSplitter, count_words, frequent_condition
 from quarterbook.scratch import materialize, new_folder, scratch_scope
 
 # Broadcast words have at most 24 bytes and as many ids: about 55 MB in all for prose, and never above 150 MB.
 BROADCAST_WORDS = 1 << 20
+_MOST_BROADCAST_WORDS = 1 << 23
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and all others from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -33,6 +34,8 @@ def encode_documents(documents: DataFrame, tokenizer: str, broadcast_words: int
     A null or empty text has no ids. Rows with a null or repeated id each get the ids of their own text, however
     long. Other columns are ignored, and ``broadcast_words`` changes the plan only.
     """
+    if broadcast_words > _MOST_BROADCAST_WORDS:
+        raise RequestError(f"no more than {_MOST_BROADCAST_WORDS} words can be broadcast")
     spark, encoder = documents.sparkSession, WordEncoder(tokenizer)
     texts = texts_of(documents).selectExpr("*", *DOCUMENT_KEY_COLUMNS)
     result = new_folder(spark)
@@ -55,7 +58,7 @@ def word_table(texts: DataFrame, encoder: WordEncoder) -> DataFrame:
         for rows, words in slices(batches, "word"):
             yield rows.append_column("ids", shared.value.encode_words(words).to_lists())
 
-    return count_words(texts, encoder.split).mapInArrow(encode, "word binary, count bigint, ids array<int>")
+    return map_batches(count_words(texts, encoder.split), encode, "word binary, count bigint, ids array<int>")
 
 
 def _rare_ids(texts: DataFrame, split: WordSplitter, index: Broadcast, rare_words: DataFrame) -> DataFrame:
@@ -70,62 +73,65 @@ def _rare_ids(texts: DataFrame, split: WordSplitter, index: Broadcast, rare_word
             placed = keys.append_column("position", pa.array(rare - text_bounds[owners], pa.int32()))
             yield placed.append_column("word", words.take(rare).to_binary())
 
-    found = texts.mapInArrow(occurrences, "id_key bigint, text_key bigint, position int, word binary")
+    found = map_batches(texts, occurrences, "id_key bigint, text_key bigint, position int, word binary")
     # A set, since the copies of a repeated row report the same positions.
     in_order = "sort_array(collect_set(struct(position, ids))).ids AS rare_ids"
     return found.join(rare_words, "word").groupBy(*DOCUMENT_KEY).agg(*exprs(in_order))
 
 
 def _numbered(texts: DataFrame, split: WordSplitter, index: Broadcast) -> DataFrame:
-    """Each text as the ``numbers`` of its words in the broadcast table, with -1 for a rare word."""
+    """Each text as the numbers of its words in the broadcast table, with -1 for a rare word.
+
+    The numbers are split into ``low`` and ``high`` bits. Frequent words come first in the table, so the high bits are
+    mostly zeros, which the shuffle compresses away.
+    """
 
     def number(batches: Batches) -> Batches:
         for rows, text in slices(batches):
             words, text_bounds = split(text)
-            numbers = Ragged(index.value.find(words), text_bounds)
-            yield rows.drop_columns("text").append_column("numbers", numbers.to_lists())
+            numbers = index.value.find(words)
+            low = Ragged(numbers.astype("<u2"), text_bounds).to_binary()
+            high = Ragged((numbers >> 16).astype(np.int8), text_bounds).to_binary()
+            yield rows.drop_columns("text").append_column("low", low).append_column("high", high)
 
-    return texts.mapInArrow(number, "doc_id bigint, id_key bigint, text_key bigint, numbers array<int>")
+    return map_batches(texts, number, "doc_id bigint, id_key bigint, text_key bigint, low binary, high binary")
 
 
 def _assembled(joined: DataFrame, frequent_ids: Broadcast) -> DataFrame:
     def assemble(batches: Batches) -> Batches:
-        for rows, numbers in slices(batches, "numbers", 1 << 18):
+        for rows, low in slices(batches, "low", 1 << 19):
+            high = Ragged.from_arrow(rows["high"]).values.view(np.int8).astype(np.int32)
+            numbers = Ragged(high << 16 | low.values.view("<u2"), low.bounds // 2)
             rare = numbers.values < 0
             known = frequent_ids.value.take(numbers.values[~rare]).to_lists()
             both = Ragged.from_arrow(pa.concat_arrays([known, rows["rare_ids"].flatten().cast(known.type)]))
             places = np.where(rare, len(known) + np.cumsum(rare), np.cumsum(~rare)) - 1
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": both.take(places).merge(numbers.bounds).to_lists()})
 
-    return joined.drop(*DOCUMENT_KEY).mapInArrow(assemble, "doc_id bigint, ids array<int>")
+    return map_batches(joined.drop(*DOCUMENT_KEY), assemble, "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that a byte-level tokenizer decodes them to, special tokens included.
 
-    The id-to-piece table is as large as the vocabulary, so it is broadcast and each task joins its ids to it in
-    place. Unknown and null ids find no piece, null or empty lists give an empty text, and broken UTF-8 gives U+FFFD.
+    The id-to-piece table is only as large as the vocabulary and its keys are dense. So it goes to every task as one
+    array, to which the ids are joined in place, instead of being exploded and gathered again. Unknown and null ids
+    find no piece, null or empty lists give an empty text, and broken UTF-8 gives U+FFFD.
     """
-    pieces = share(encoded.sparkSession, piece_table(WordEncoder(tokenizer)))
-
-    def decode(batches: Batches) -> Batches:
-        nothing = len(pieces.value) - 1
-        for rows, ids in slices(batches, "ids", 1 << 19):
-            known = np.where((ids.values >= 0) & (ids.values < nothing), ids.values, nothing).astype(np.int32)
-            texts = [str(text, "utf-8", "replace") for text in pieces.value.take(known).merge(ids.bounds)]
-            yield rows.append_column("text", pa.array(texts, pa.string()))
-
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS array<int>) AS ids")
-    return rows.mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
+    table = piece_table(encoded.sparkSession, WordEncoder(tokenizer))
+    by_id = table.selectExpr("sort_array(collect_list(struct(id, string(piece) AS piece))).piece").scalar()
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS array<int>) AS ids").withColumn("pieces", by_id)
+    text = "make_valid_utf8(concat_ws('', transform(ids, id -> get(pieces, id))))"
+    return rows.selectExpr("doc_id", "ids", f"{text} AS text")
 
 
-def piece_table(encoder: WordEncoder) -> Ragged:
-    """The bytes that each id stands for, then one empty row."""
+def piece_table(spark: SparkSession, encoder: WordEncoder) -> DataFrame:
+    """Every ``id`` from 0 on with its ``piece``, the bytes that it stands for."""
     if not isinstance(encoder.library.decoder, decoders.ByteLevel):
         raise RequestError("only byte-level vocabularies can be decoded piece by piece")
     hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
     byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES} | {chr(0x100 + n): byte for n, byte in enumerate(hidden)}
-    pieces = [b""] * (encoder.id_limit + 1)
+    pieces = [b""] * encoder.id_limit
     for token, number in encoder.library.get_vocab().items():
         pieces[number] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-    return Ragged.from_arrow(pa.array(pieces, pa.binary()))
+    return spark.createDataFrame(pa.table({"id": range(len(pieces)), "piece": pieces}))

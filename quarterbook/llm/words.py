@@ -8,6 +8,7 @@ clear, such as ``(a1``, stays one word, so encoding word by word gives the ids o
 import string
 import unicodedata
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from quarterbook.functions.sql import exprs
 from quarterbook.llm.documents import SPACES
 from quarterbook.llm.ragged import Ragged
-from quarterbook.llm.tasks import Batches, slices
+from quarterbook.llm.tasks import Batches, map_batches, slices
 
 KEY_BYTES = 24
 COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
@@ -79,6 +80,9 @@ def partial_counts(batches: Batches, split: WordSplitter) -> Iterator[pa.RecordB
             held, size = [], 0
     if held:
         yield _counted(held)
+    # The worker lives on for other tasks, and Arrow would keep the memory of the hash tables meanwhile.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _counted(words: list[pa.Array]) -> pa.RecordBatch:
@@ -87,8 +91,8 @@ def _counted(words: list[pa.Array]) -> pa.RecordBatch:
 
 def count_words(texts: DataFrame, split: WordSplitter) -> DataFrame:
     """Each distinct ``word`` of all texts, as UTF-8 bytes, with its ``count``. Tasks count before they shuffle."""
-    partial = texts.select("text").mapInArrow(lambda batches: partial_counts(batches, split), "word binary, count long")
-    return partial.groupBy("word").agg(*exprs("sum(count) AS count"))
+    counted = map_batches(texts.select("text"), partial(partial_counts, split=split), "word binary, count bigint")
+    return counted.groupBy("word").agg(*exprs("sum(count) AS count"))
 
 
 def frequent_condition(counts: DataFrame, most: int) -> str:
