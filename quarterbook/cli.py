@@ -21,7 +21,7 @@ from quarterbook.operators import queries as operator_queries
 from quarterbook.operators.deliveries import check_deliveries
 from quarterbook.plans import export, load, mergers, publication, reports, section_tables, upsert
 from quarterbook.plans import queries as plan_queries
-from quarterbook.plans.panels import PANEL_VARIABLES, open_panel
+from quarterbook.plans.panels import open_panel, with_usual_types
 from quarterbook.session import build_session
 from quarterbook.sources.archives import Archives
 from quarterbook.sources.quarter_files import QuarterFiles
@@ -144,7 +144,7 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge filings into a stored panel, which starts as a copy of the given one."""
     store = Store(spark, args.output)
-    upsert.start_panel(store, _panel(spark, args, PANEL_VARIABLES))
+    upsert.start_panel(store, with_usual_types(_panel(spark, args, variables=None)))
     upsert.merge_filings(store, spark.read.parquet(args.filings))
     _note("Quarantined filings", store.read(upsert.QUARANTINE))
     return store.read(upsert.REPORTS).groupBy("outcome").count()

@@ -8,17 +8,17 @@ from quarterbook.conventions import DEFAULT_CONVENTIONS, KEY, Conventions
 from quarterbook.errors import RequestError
 from quarterbook.functions.holders import HOLDER_IDS
 from quarterbook.functions.measures import AMOUNTS
-from quarterbook.functions.sql import quoted
+from quarterbook.functions.sql import exprs, quoted
 from quarterbook.operators.checks import require_none
 from quarterbook.operators.filings import FILING_ORDER
 from quarterbook.operators.keys import key_filled, repeated_keys
 from quarterbook.operators.skew import broadcast_if_small
-from quarterbook.operators.wide import column_name
+from quarterbook.operators.wide import StoredVariables, column_name
 from quarterbook.plans import export, upsert
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import FEED_QUARTER
 from quarterbook.sources.hadoop import HadoopFolder
-from quarterbook.sources.schemas import stack
+from quarterbook.sources.schemas import columns_of, stack
 from quarterbook.sources.store import Store
 
 # The variables that the analyses use.
@@ -90,6 +90,13 @@ def exported_panel(store: Store, variables: Collection[str] = tuple(PANEL_VARIAB
     return export.read_panel(store).selectExpr("feed_id", *KEY, *typed)
 
 
+def with_usual_types(panel: DataFrame) -> DataFrame:
+    """A full panel that has all ``PANEL_VARIABLES`` in their usual types, and its other variables as they are."""
+    stored, present = StoredVariables(columns_of(panel.schema)), {name.lower() for name in panel.columns}
+    usual = {name: kind for name, kind in PANEL_VARIABLES.items() if name in stored.types or name not in present}
+    return panel.withColumns(dict(zip(usual, exprs(*stored.typed(usual)))))
+
+
 def bank_columns(panel: DataFrame) -> tuple[str, ...]:
     """What tells banks apart. Each feed numbers its own."""
     return ("feed_id", "cert") if "feed_id" in panel.columns else ("cert",)

@@ -4,6 +4,7 @@ A store's own files aren't fit for that: they include replaced and uncommitted w
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterbook.functions.cells import CELL_TYPES, cell_as, type_rank
 from quarterbook.functions.sql import exprs, quoted
@@ -22,7 +23,8 @@ def publish_panel(panel: DataFrame, output_dir: str) -> DataFrame:
 
     Every file has all columns in the same types. A text variable whose current values are all numbers becomes one.
     """
-    rows = _with_narrowest_types(panel).selectExpr("*", f"concat(year(callymd), 'Q', quarter(callymd)) AS `{_QUARTER}`")
+    quarter = F.expr("concat(year(callymd), 'Q', quarter(callymd))")
+    rows = _with_narrowest_types(panel).withColumn(_QUARTER, quarter)
     (published,) = publish(panel.sparkSession, output_dir, {CURRENT: rows}, partition_by=_QUARTER)
     return published.drop(_QUARTER)
 

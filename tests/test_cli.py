@@ -22,7 +22,7 @@ def run(spark, tmp_path_factory):
 @pytest.fixture
 def archives(tmp_path):
     members = {
-        "call2003/FTS1.csv": section(Q1, "RSSDID,DEPDOM", {1: "11,30", 2: "12,10"}),
+        "call2003/FTS1.csv": section(Q1, "RSSDID,DEPDOM,MINOR", {1: "11,30,x", 2: "12,10,"}),
         "call2006/FTS1.csv": section(Q2, "RSSDID,RSSDHCR,DEPDOM", {1: "11,,30", 2: "12,11,10"}),
         "call2009/FTS1.csv": section(Q2, "DEPDOM", {1: "1"}),
     }
@@ -76,7 +76,8 @@ def test_merged_filings_continue_their_banks_and_are_published(run, archives, tm
     changes = run("changes", tmp_path / "merged", tmp_path / "list")
     assert [(row["callymd"], row["cert"]) for row in changes] == [(Q1, 2)]
     run("publish", tmp_path / "merged", tmp_path / "public")
-    assert pq.read_table(tmp_path / "public" / "current")["feed_id"].to_pylist() == [0] * 7
+    published = pq.read_table(tmp_path / "public" / "current").to_pydict()
+    assert published["feed_id"] == [0] * 7 and "x" in published["minor"]
 
 
 def test_merger_files_become_events(run, archives, tmp_path, capsys):
