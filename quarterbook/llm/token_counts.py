@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from quarterbook.llm.documents import texts_of
 from quarterbook.llm.ragged import Ragged
-from quarterbook.llm.tasks import Batches, share, slices, summarize
+from quarterbook.llm.tasks import Batches, map_batches, share, slices, summarize
 from quarterbook.llm.tokenizer import CACHED_WORDS, CachedEncoder, WordEncoder
 from quarterbook.llm.words import COUNTS, KEY_BYTES, WordIndex, WordSplitter, partial_counts
 
@@ -34,7 +34,7 @@ def count_tokens(
         for rows, text in slices(batches):
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": text.lengths, "n_tokens": counter.value(text)})
 
-    return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return map_batches(texts, count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 class _TwoTierCounter:

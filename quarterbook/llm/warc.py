@@ -1,14 +1,16 @@
 """Web archives in the Zstandard form, ``*.warc.zst``: a dictionary in a leading skippable frame, then a frame a record.
 
 Records are small, so the shared dictionary gives most of the compression, while each can still be decoded alone.
-Tasks stream whole files, a few megabytes at a time, through PyArrow's file systems.
+That also lets several tasks share a large file. They stream it through PyArrow's file systems.
 """
 
 import math
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, dropwhile, takewhile
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -22,10 +24,12 @@ from quarterbook.llm.tasks import Batches, claim_folder, map_batches, slices, wh
 from quarterbook.llm.warc_records import Record, format_record, parse_record
 from quarterbook.operators.skew import broadcast_if_small
 from quarterbook.scratch import materialize, scratch_scope
+from quarterbook.session import task_count
 from quarterbook.sources.expand import expand_rows
 from quarterbook.sources.files import list_files, open_file
 
 MAX_RECORD_BYTES = 1 << 30
+SPLIT_BYTES = 128 << 20
 DICTIONARY_BYTES = 112 << 10
 DICTIONARY_SAMPLES = 2000
 
@@ -39,19 +43,29 @@ _SAMPLE_BYTES = 8 << 10
 _READ_BYTES, _FEED_BYTES = 4 << 20, 4 << 10
 
 
-def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Every record of the archives under ``folder``, with its ``file_path`` and the ``offset`` of its frame.
 
     A frame that can't be decoded, unpacks to more than ``max_record_bytes`` or isn't exactly one valid record gives a
     row with just a ``problem``, and reading goes on at the next frame. Empty files and folders give no rows.
+
+    Files are read in stretches of ``split_bytes``, each from its first valid record on. If payloads are themselves such
+    archives, their records could be taken for that first one; then make ``split_bytes`` larger than any file.
     """
 
-    def records(uri: str) -> Iterator[tuple]:
+    def stretches(uri: str) -> Iterator[tuple]:
+        with open_file(None, uri) as stream:
+            return ((uri, start) for start in range(0, stream.size(), split_bytes))
+
+    def records(uri: str, start: int) -> Iterator[tuple]:
         with open_file(None, uri) as stream:
-            yield from Archive(stream, max_record_bytes).records()
+            yield from Archive(stream, max_record_bytes).records(start, start + split_bytes)
 
     files = list_files(spark, folder, "*.warc.zst").select("file_path", "uri")
-    return expand_rows(files, ["uri"], records, RECORDS, size_of=lambda row: len(row[-1] or b""))
+    splits = expand_rows(files, ["uri"], stretches, "uri string, start bigint").repartition(task_count(spark))
+    return expand_rows(splits, ["uri", "start"], records, RECORDS, size_of=lambda row: len(row[-1] or b""))
 
 
 class Archive:
@@ -62,9 +76,19 @@ class Archive:
         self._buffer, self._buffer_offset = b"", 0
         self._decompressor = zstandard.ZstdDecompressor()
 
-    def records(self) -> Iterator[tuple]:
-        """For each frame, its offset, a problem or none, and the fields of its ``Record``."""
-        offset = 0
+    def records(self, start: int = 0, end: float = math.inf) -> Iterator[tuple]:
+        """For each frame, its offset, a problem or none, and the fields of its ``Record``.
+
+        A stretch has the valid records that begin in it and the problems that follow them, so stretches never overlap.
+        """
+        if start:
+            # Loads the dictionary. If that is damaged, the first stretch says so.
+            with suppress(DataCheckError, zstandard.ZstdError):
+                self._frame(0)
+        rows = dropwhile(itemgetter(1), self._rows(self._next_frame(start))) if start else self._rows(0)
+        return takewhile(lambda row: row[0] < end or row[1], rows)
+
+    def _rows(self, offset: int) -> Iterator[tuple]:
         while offset < self._size:
             end = None
             try:

@@ -65,6 +65,18 @@ def test_files_begin_with_the_dictionary_and_each_frame_decodes_alone(spark, sam
         assert parse_record(record).record_id == record_id
 
 
+def test_a_file_read_in_stretches_gives_each_record_and_problem_once(spark, sample_dir, tmp_path):
+    warc.write_pages(spark.read.parquet(f"{sample_dir}/pages.parquet"), str(tmp_path))
+    (file,) = tmp_path.glob("*.warc.zst")
+    # Deliberately corrupted, across the start of a stretch.
+    content = bytearray(file.read_bytes())
+    content[199_000:203_000] = bytes(4000)
+    file.write_bytes(content)
+    whole = warc.read_records(spark, str(tmp_path))
+    assert 0 < whole.where("problem IS NOT NULL").count() < 5
+    assert_same_rows(warc.read_records(spark, str(tmp_path), split_bytes=1000), whole)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_pages(spark.createDataFrame([], PAGES), str(tmp_path)) == 0
     assert warc.read_pages(spark, str(tmp_path)).count() == 0
