@@ -42,12 +42,11 @@ def encode_documents(documents: DataFrame, tokenizer: str, broadcast_words: int
     with scratch_scope():
         table = materialize(word_table(texts, encoder))
         is_frequent = frequent_condition(table, broadcast_words)
-        frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-        words, ids = (Ragged.from_arrow(frequent[name].combine_chunks()) for name in ("word", "ids"))
-        index = share(spark, WordIndex.of(words))
+        index, ids = _shared_words(table.where(is_frequent))
+        pa.default_memory_pool().release_unused()
         rare_ids = materialize(_rare_ids(texts, encoder.split, index, table.where(f"NOT ({is_frequent})")), result)
     joined = _numbered(texts, encoder.split, index).join(rare_ids, DOCUMENT_KEY, "left")
-    return _assembled(joined, share(spark, ids))
+    return _assembled(joined, ids)
 
 
 def word_table(texts: DataFrame, encoder: WordEncoder) -> DataFrame:
@@ -61,6 +60,16 @@ def word_table(texts: DataFrame, encoder: WordEncoder) -> DataFrame:
     return map_batches(count_words(texts, encoder.split), encode, "word binary, count bigint, ids array<int>")
 
 
+def _shared_words(frequent: DataFrame) -> tuple[Broadcast, Broadcast]:
+    """Broadcasts of an index that numbers some words from the most frequent down, and of their ids in that order."""
+    table = frequent.toArrow().sort_by([("count", "descending")])
+    index = WordIndex(table.num_rows)
+    for _, words in slices(table.to_batches(), "word"):
+        index.add(words)
+    spark, ids = frequent.sparkSession, Ragged.from_arrow(table["ids"].combine_chunks())
+    return share(spark, index), share(spark, ids)
+
+
 def _rare_ids(texts: DataFrame, split: WordSplitter, index: Broadcast, rare_words: DataFrame) -> DataFrame:
     """Per document, ``rare_ids``: the ids of each word that isn't broadcast, in order of position."""
 
