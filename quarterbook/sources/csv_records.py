@@ -29,9 +29,8 @@ RECORD_FIELDS = pa.schema(
     }
 )
 
-_BATCH_CELLS = 1 << 18
+_BATCH_CELLS = 1 << 19
 _BATCH_BYTES = 4 << 20
-_BLOCK_BYTES = 1 << 20
 
 # Arrow's tokenizer is the faster per cell but has a cost per column, which a member earns back from this length on.
 _ARROW_BYTES_PER_COLUMN = 2048
@@ -91,10 +90,11 @@ def _read_member(member: int, packed: pa.StructScalar, wanted: Iterable[str] | N
 
 
 def _grids(text: MemberText, records: Iterator[list[str]], width: int, places: list[int]) -> Iterator[pa.Array]:
-    """The cells at ``places``, where -1 gives null. Ragged rows and lone CRs need the csv module's ``records``."""
+    """The cells at ``places``, where -1 gives null. Ragged rows, lone CRs and NULs need the csv module."""
     if not text.has_lone_cr and text.size >= _ARROW_BYTES_PER_COLUMN * width > 0:
         with suppress(pa.ArrowInvalid):
-            return _regular_grids(text, width, np.array(places))
+            if b"\0" not in (content := text.as_utf8()):
+                return _regular_grids(content, width, np.array(places))
     return _any_grids(records, width, places)
 
 
@@ -105,13 +105,14 @@ def _any_grids(records: Iterator[list[str]], width: int, places: list[int]) -> I
         yield pa.array(list(chain.from_iterable(map(itemgetter(*places), some))), pa.string())
 
 
-def _regular_grids(text: MemberText, width: int, places: np.ndarray) -> Iterator[pa.Array]:
+def _regular_grids(content: bytes, width: int, places: np.ndarray) -> Iterator[pa.Array]:
+    """The text is parsed as one block, because Arrow drops the LF of a quoted CRLF that straddles two."""
     columns = list(map(str, range(width)))
     read, where = np.unique(np.maximum(places, 0), return_inverse=True)
     chosen = [columns[place] for place in read]
     table = arrow_csv.read_csv(
-        pa.BufferReader(text.as_utf8()),
-        arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=_BLOCK_BYTES),
+        pa.BufferReader(content),
+        arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=len(content) + 1),
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(chosen, pa.string()), include_columns=chosen),
     )
@@ -121,7 +122,7 @@ def _regular_grids(text: MemberText, width: int, places: np.ndarray) -> Iterator
         at = 1 + where * rows.num_rows + np.arange(rows.num_rows)[:, None]
         return cells.take(np.where(places < 0, 0, at).ravel())
 
-    return map(by_row, table.slice(1).to_batches())
+    return map(by_row, table.slice(1).to_batches(_BATCH_CELLS // len(places) + 1))
 
 
 def _batches(carried: pa.RecordBatch, grids: list[_Grid], headers: list[_Header], missing: pa.Array) -> Iterator:

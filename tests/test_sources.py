@@ -239,3 +239,11 @@ def test_both_tokenizers_give_the_same_records(monkeypatch):
         return pa.Table.from_batches(csv_records.read_records([members], {"", "NA"})).to_pylist()
 
     assert records(0.1) == records(1e9)
+
+
+def test_quoted_line_breaks_survive_wherever_they_fall_in_a_large_member():
+    # Rows of seven bytes put a CR and its LF on either side of some multiple of any power of two.
+    parcel = {"packed": b"A\n" + b'"x\r\ny"\n' * 1_100_000}
+    members = pa.record_batch({"member": [0], "parcel": [parcel], "wanted": [["A"]]})
+    cells = pa.Table.from_batches(csv_records.read_records([members], {""}))["cells"].combine_chunks()
+    assert cells.items.drop_null().value_counts().to_pylist() == [{"values": "x\r\ny", "counts": 1_100_000}]
