@@ -2,7 +2,8 @@
 
 The tokenizer sees each distinct word once. Its ids then return to every position of the word by a join in two
 halves, because word frequencies are as skewed as keys can be: the most frequent words, a bounded number, are
-broadcast; the rest, which no longer hold a hot key, meet their occurrences in a shuffle.
+broadcast, and the rest meet their occurrences in a shuffle. A hot word that is too long to be broadcast is left to
+adaptive execution to split.
 """
 
 import numpy as np
