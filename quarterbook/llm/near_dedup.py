@@ -83,7 +83,7 @@ def _linked_groups(texts: DataFrame, nodes: DataFrame, shingle_words: int, perce
     bands = _band_buckets(nodes, hyperminhash.band_width(percent / 100))
     shared = bands.groupBy("bucket").agg(*exprs("min(node) AS pivot", "count(*) AS size")).where("size > 1")
     members = materialize(join_lookup(bands, shared, ["bucket"], "inner"))
-    involved = nodes.join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    involved = nodes.join(broadcast_if_small(members.select("node").distinct()), "node")
     groups = _Groups(texts, involved, shingle_words, percent)
     groups.link(members.where("node != pivot").selectExpr("node AS a", "pivot AS b"))
 
