@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from quarterbook.errors import RequestError
 from quarterbook.functions.sql import exprs
 from quarterbook.llm.documents import texts_of
-from quarterbook.llm.tasks import SLICE_VALUES, Batches, share, slices
+from quarterbook.llm.tasks import SLICE_VALUES, Batches, map_batches, share, slices
 from quarterbook.llm.tokenizer import CachedEncoder, WordEncoder
 
 SEQUENCES = """sequence_id bigint, n_tokens bigint, ids binary,
@@ -81,7 +81,7 @@ def pack_documents(
 
     # A fixed order within the partition lets a task that is run again build the very same sequences.
     ordered = texts_of(documents).sortWithinPartitions(*exprs("xxhash64(doc_id)", "doc_id", "text"))
-    return ordered.selectExpr("*", "spark_partition_id() AS partition").mapInArrow(pack, schema)
+    return map_batches(ordered.selectExpr("*", "spark_partition_id() AS partition"), pack, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """What the corpus operators need around their tasks: small slices, shared values, merged results and safe files."""
 
+import ctypes
 import math
 import pickle
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
@@ -34,7 +35,20 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     """
     if not rows.sparkSession.conf.get(_BATCH_SETTING, None):
         rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+
+    def in_a_tidy_worker(batches: Batches) -> Batches:
+        _release_free_memory()
+        yield from function(batches)
+        _release_free_memory()
+
+    return rows.mapInArrow(in_a_tidy_worker, schema)
+
+
+def _release_free_memory() -> None:
+    """A worker serves task after task, and Arrow and the GNU C library each keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_VALUES) -> Iterator[tuple[pa.RecordBatch, Ragged]]:

@@ -27,7 +27,7 @@ from quarterbook.llm import simple8b
 from quarterbook.llm.documents import texts_of
 from quarterbook.llm.ragged import Ragged, bounds_of, runs
 from quarterbook.llm.simple8b import BLOCK_IDS
-from quarterbook.llm.tasks import SLICE_VALUES, Batches, claim_folder, share, slices, whole_file
+from quarterbook.llm.tasks import SLICE_VALUES, Batches, claim_folder, map_batches, share, slices, whole_file
 from quarterbook.llm.tokenizer import CachedEncoder, WordEncoder
 from quarterbook.session import task_count
 from quarterbook.sources.files import open_file
@@ -70,7 +70,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     order = ["doc_id", "tie"]
     texts = texts_of(documents).selectExpr("*", "xxhash64(text) AS tie")
     ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
-    files = ranges.mapInArrow(write, "name string, ids bigint").collect()
+    files = map_batches(ranges, write, "name string, ids bigint").collect()
     output.create_text(MANIFEST, json.dumps({"end_id": end_id, "files": [file.asDict() for file in files]}))
 
 
@@ -89,7 +89,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from TokenFile(stream).documents(file["start"])
 
     spread = listed.repartition(max(min(len(files), task_count(spark)), 1))
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
+    return map_batches(spread, read, "doc_id bigint, start bigint, ids binary")
 
 
 class _FileWriter:

@@ -80,9 +80,6 @@ def partial_counts(batches: Batches, split: WordSplitter) -> Iterator[pa.RecordB
             held, size = [], 0
     if held:
         yield _counted(held)
-    # The worker lives on for other tasks, and Arrow would keep the memory of the hash tables meanwhile.
-    held.clear()
-    pa.default_memory_pool().release_unused()
 
 
 def _counted(words: list[pa.Array]) -> pa.RecordBatch:
