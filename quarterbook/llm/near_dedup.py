@@ -1,6 +1,6 @@
 """Near-duplicate groups: HyperMinHash bands propose links, sketches screen them and the full shingle sets decide.
 
-Documents with the same set become one *node* first. No bucket is then paired up, whatever its size:
+Documents with the same words become one *node* first. No bucket is then paired up, whatever its size:
 
 1. Every node is tried against the first node of each band bucket that it is in. This settles most buckets.
 2. A bucket whose nodes still lie in several groups may hide more links. Its nodes go into an exact prefix-filter join
@@ -20,7 +20,7 @@ from quarterbook.llm import hyperminhash
 from quarterbook.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_COLUMNS, boxed, unboxed, with_verdicts
 from quarterbook.llm.hyperminhash import BUCKETS
 from quarterbook.llm.ragged import Ragged
-from quarterbook.llm.shingles import mix, shingle_hashes, shingle_set
+from quarterbook.llm.shingles import shingle_hashes, shingle_set, wording_digests
 from quarterbook.llm.tasks import Batches, map_batches, slices
 from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.skew import broadcast_if_small, is_small, join_lookup
@@ -29,8 +29,8 @@ from quarterbook.scratch import materialize, new_folder, scratch_scope
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-# Two sums over a set's hashes, 128 bits in all, stand for the set.
-_SET = ["n_shingles", "hash_sum", "mixed_sum"]
+# The documents of a node are never compared, so it is known by a digest that no author can make collide with another's.
+_WORDING = ["n_shingles", "digest_head", "digest_tail"]
 _PRECEDENCE = "struct(doc_id IS NULL AS nameless, doc_id, id_key, text_key)"
 
 
@@ -41,9 +41,10 @@ def near_copy_groups(
 
     Documents are linked if the intersection of their sets is at least ``percent`` of the union, and a group is all
     that links reach. A link right at the threshold is overlooked with ``hyperminhash.MISS_PROBABILITY`` at most; none
-    is ever false. Null, empty and blank texts have no shingles and stand alone. Long texts are compared whole. Null ids
-    name a group only if it has no others. Rows that share an id are each placed by their own text, and ``kept`` only
-    says that the id is the group's, so repeated rows agree in it. Other columns are ignored.
+    is ever false. ``n_shingles`` counts distinct 64-bit hashes. Null, empty and blank texts have no shingles and stand
+    alone. Long texts are compared whole. Null ids name a group only if it has no others. Rows that share an id are each
+    placed by their own text, and ``kept`` only says that the id is the group's, so repeated rows agree in it. Other
+    columns are ignored.
     """
     return _placed(documents, shingle_words, percent).selectExpr(
         "doc_id", "n_shingles", "keeper.doc_id AS component_id", "doc_id <=> keeper.doc_id AS kept"
@@ -69,11 +70,11 @@ def _placed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame
     result = new_folder(documents.sparkSession)
     with scratch_scope():
         sketches = materialize(_sketches(texts, shingle_words))
-        sets = sketches.where("n_shingles > 0").groupBy(*_SET)
-        distinct = sets.agg(*exprs(f"min({_PRECEDENCE}) AS first", "any_value(registers) AS registers"))
+        wordings = sketches.where("n_shingles > 0").groupBy(*_WORDING)
+        distinct = wordings.agg(*exprs(f"min({_PRECEDENCE}) AS first", "any_value(registers) AS registers"))
         nodes = materialize(distinct.selectExpr("monotonically_increasing_id() AS node", "*"))
         groups = _linked_groups(texts, nodes, shingle_words, percent)
-        placed = sketches.join(nodes, _SET, "left").join(groups.keepers(), "node", "left")
+        placed = sketches.join(nodes, _WORDING, "left").join(groups.keepers(), "node", "left")
         keeper = f"coalesce(keeper, first, {_PRECEDENCE}) AS keeper"
         return materialize(placed.selectExpr(*DOCUMENT_KEY, "doc_id", "n_shingles", keeper), result)
 
@@ -102,13 +103,12 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for rows, text in slices(batches):
             hashes = shingle_hashes(text, shingle_words)
-            sums = (own.sums(np.uint64).view(np.int64) for own in (hashes, Ragged(mix(hashes.values), hashes.bounds)))
             registers = Ragged(hyperminhash.sketch(hashes).ravel(), np.arange(len(hashes) + 1) * BUCKETS)
             carried = rows.drop_columns("text")
-            columns = [*carried.columns, hashes.lengths, *sums, registers.to_binary()]
-            yield pa.record_batch(columns, names=[*carried.column_names, *_SET, "registers"])
+            columns = [*carried.columns, hashes.lengths, *wording_digests(text), registers.to_binary()]
+            yield pa.record_batch(columns, names=[*carried.column_names, *_WORDING, "registers"])
 
-    numbers = ", ".join(f"{name} bigint" for name in [*DOCUMENT_KEY, "doc_id", *_SET])
+    numbers = ", ".join(f"{name} bigint" for name in [*DOCUMENT_KEY, "doc_id", *_WORDING])
     return map_batches(texts, sketch, f"{numbers}, registers binary")
 
 

@@ -3,6 +3,8 @@
 Words are divided by ASCII white space. A text of fewer words has their whole sequence as its one shingle.
 """
 
+import hashlib
+
 import numpy as np
 import xxhash
 
@@ -20,6 +22,13 @@ def shingle_set(text: bytes, size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[skipped:] for skipped in range(min(size, len(words))))))
 
 
+def wording_digests(texts: Ragged) -> np.ndarray:
+    """Two columns of integers with 128 bits of a SHA-256 that texts share if they have the same sequence of words."""
+    wordings = (b" ".join(text.tobytes().lower().split()) for text in texts)
+    digests = b"".join(hashlib.sha256(wording).digest()[:16] for wording in wordings)
+    return np.frombuffer(digests, "<i8").reshape(-1, 2).T
+
+
 def shingle_hashes(texts: Ragged, size: int) -> Ragged:
     """For each text, the 64-bit hashes of its shingles, distinct and ascending."""
     words = _word_hashes(texts)

@@ -88,3 +88,12 @@ def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     left = drop_near_copies(documents)
     assert left.dtypes == documents.dtypes
     assert_same_rows(left.select("doc_id", "kept"), [(doc_id, "extra") for doc_id in (1, 2, 7, 8)])
+
+
+def test_texts_are_linked_by_their_shingles_and_never_by_hashes_alone(spark):
+    # The second word is made up to have the hash of the first.
+    twins = ["abcdefghabcdefghabcdefgh", "p7k(h|tpkdvmlknmabcdefgh"]
+    assert len(set(shingle_hashes(Ragged.from_arrow(pa.array(twins)), 5).values)) == 1
+    rows = list(enumerate([*twins, f" {twins[1].upper()}\n", "la " * 5, "la " * 9]))
+    groups = near_copy_groups(corpus.frame(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, enumerate([0, 1, 1, 3, 3]))
