@@ -9,8 +9,7 @@ import struct
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import UTC, datetime
-from itertools import chain, dropwhile, takewhile
-from operator import itemgetter
+from itertools import chain, takewhile
 
 import pyarrow as pa
 import zstandard
@@ -51,8 +50,7 @@ def read_records(
     A frame that can't be decoded, unpacks to more than ``max_record_bytes`` or isn't exactly one valid record gives a
     row with just a ``problem``, and reading goes on at the next frame. Empty files and folders give no rows.
 
-    Files are read in stretches of ``split_bytes``, each from its first valid record on. If payloads are themselves such
-    archives, their records could be taken for that first one; then make ``split_bytes`` larger than any file.
+    Tasks share a file in stretches of about ``split_bytes``, which changes no row.
     """
 
     def stretches(uri: str) -> Iterator[tuple]:
@@ -79,14 +77,32 @@ class Archive:
     def records(self, start: int = 0, end: float = math.inf) -> Iterator[tuple]:
         """For each frame, its offset, a problem or none, and the fields of its ``Record``.
 
-        A stretch has the valid records that begin in it and the problems that follow them, so stretches never overlap.
+        Both ``start`` and ``end`` move on to a record by the same rule, so adjoining stretches give every row once.
         """
-        if start:
-            # Loads the dictionary. If that is damaged, the first stretch says so.
-            with suppress(DataCheckError, zstandard.ZstdError):
-                self._frame(0)
-        rows = dropwhile(itemgetter(1), self._rows(self._next_frame(start))) if start else self._rows(0)
-        return takewhile(lambda row: row[0] < end or row[1], rows)
+        stop = Archive(self._stream, self._max_bytes)._seek_record(end)
+        return takewhile(lambda row: row[0] < stop, self._rows(self._seek_record(start)))
+
+    def _seek_record(self, offset: float) -> int:
+        """Where reading can begin from ``offset`` on, or else the file's end. Loads the dictionary for that place.
+
+        A payload that is itself an archive may be stored as it is, frames and all, but only for the length of a block.
+        So a run of valid records that is longer than a block lies in no payload.
+        """
+        if not 0 < offset < self._size:
+            return min(offset, self._size)
+        # If the dictionary is damaged, the first stretch says so.
+        with suppress(DataCheckError, zstandard.ZstdError):
+            self._frame(0)
+        run_start = None
+        for at, problem, *_ in self._rows(self._next_frame(offset)):
+            if problem:
+                run_start = None
+            elif run_start is None:
+                run_start, decompressor = at, self._decompressor
+            elif at - run_start > zstandard.BLOCKSIZE_MAX:
+                self._decompressor = decompressor
+                return run_start
+        return self._size
 
     def _rows(self, offset: int) -> Iterator[tuple]:
         while offset < self._size:

@@ -77,6 +77,25 @@ def test_a_file_read_in_stretches_gives_each_record_and_problem_once(spark, samp
     assert_same_rows(warc.read_records(spark, str(tmp_path), split_bytes=1000), whole)
 
 
+@pytest.mark.parametrize("split_bytes", [7_001, 150_000])
+def test_records_inside_a_payload_are_not_taken_for_the_start_of_a_stretch(split_bytes):
+    rng = random.Random(2)
+
+    def frames(name: str, payloads: list[bytes]) -> bytes:
+        records = (format_record(f"<urn:{name}>", None, None, payload, "2020-01-01T00:00:00Z") for payload in payloads)
+        return b"".join(map(zstandard.compress, records))
+
+    def noise(count: int) -> list[bytes]:
+        return [rng.randbytes(4000).hex().encode() for _ in range(count)]
+
+    content = frames("outer", [*noise(50), frames("inner", noise(100)), *noise(80), frames("inner", noise(9))])
+    assert content.count(zstandard.FRAME_HEADER) > 132
+    starts = range(0, len(content), split_bytes)
+    stretches = [list(warc.Archive(pa.BufferReader(content)).records(at, at + split_bytes)) for at in starts]
+    assert sum(stretches, []) == list(warc.Archive(pa.BufferReader(content)).records())
+    assert sum(map(len, stretches)) == 132 and sum(map(bool, stretches)) > 1
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_pages(spark.createDataFrame([], PAGES), str(tmp_path)) == 0
     assert warc.read_pages(spark, str(tmp_path)).count() == 0
