@@ -19,6 +19,7 @@ class Conventions:
         missing_tokens: Cell texts that stand for no value.
         date_formats: Forms of the report date, written with ``yyyy``, ``MM``, ``M``, ``dd`` and ``d``.
         text_variables: Variables that are stored as written even where every value looks like a number.
+        required_variables: Variables that every ``load_quarter`` and ``load_range`` includes, ahead of those asked for.
     """
 
     prefix: str = "rpt"
@@ -26,6 +27,7 @@ class Conventions:
     missing_tokens: tuple[str, ...] = ("", "NA", "N/A", "NULL", "NaN")
     date_formats: tuple[str, ...] = ("yyyy-MM-dd", "yyyyMMdd", "M/d/yyyy")
     text_variables: tuple[str, ...] = ("NAME",)
+    required_variables: tuple[str, ...] = ()
 
 
 DEFAULT_CONVENTIONS = Conventions()

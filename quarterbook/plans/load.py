@@ -112,7 +112,8 @@ def _quarters(spark: SparkSession, start: Period, end: Period | None) -> list[da
 
 
 def _load(source: MemberSource, quarters: list[date], variables: Variables) -> Loaded:
-    given = variables if isinstance(variables, dict) else dict.fromkeys(variables)
+    asked = variables if isinstance(variables, dict) else dict.fromkeys(variables)
+    given = dict.fromkeys(source.conventions.required_variables) | asked
     types = {name.upper(): kind for name, kind in given.items() if name.upper() not in KEY_NAMES}
     if not types:
         raise RequestError("no variable was asked for")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from quarterbook.conventions import Conventions
 from quarterbook.errors import RequestError
 from quarterbook.plans import load
 from quarterbook.sources.archives import Archives
@@ -40,6 +41,14 @@ def test_a_range_has_one_schema_and_tells_its_empty_quarters(archives):
     assert loaded.quarters_without_members == [quarter(1999, 3)]
 
 
+def test_required_variables_come_first_in_every_load(spark):
+    members = {"rpt9912/STRU1.csv": section(Q4, "NAME", {1: "One"}), "rpt9912/FTS1.csv": section(Q4, "A,B", {1: "2,3"})}
+    archives = Archives(archive_table(spark, {"a.zip": zipped(members)}), Conventions(required_variables=("name", "b")))
+    reports = load.load_quarter(archives, "1999Q4", {"A": "bigint", "B": "double"}).reports
+    assert reports.columns == ["feed_id", "callymd", "cert", "name", "b", "a"]
+    assert_same_rows(reports, [(1, Q4, 1, "One", 3.0, 2)])
+
+
 def test_saved_types_give_a_single_quarter_the_schema_of_all(archives, store):
     load.save_variable_types(archives, store)
     types = load.saved_variable_types(store, ["ratio", "later"])
