@@ -31,6 +31,8 @@ RATIOS = {
 _WORD = literal(f"[^{SPACE_CLASS}]+")
 _SYMBOL = literal("[#*$%&|<>]")
 _CAPITAL = literal(r"\p{Lu}")
+# Enough for any position in an array.
+_POSITION_BITS = 31
 
 
 def learn_quality_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[Rule]:
@@ -82,8 +84,8 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         words=f"regexp_extract_all(text, {_WORD}, 0)",
         lines=rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})",
     )
-    triple = "(third, at) -> struct(concat_ws(' ', words[at], words[at + 1], third) AS run, at AS at)"
-    rows = _evaluated_once(rows, triples=f"sort_array(transform(slice(words, 3, size(words)), {triple}))")
+    triple = "at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS run, at AS at)"
+    rows = _evaluated_once(_with_suspects(rows), triples=f"sort_array(transform(suspects, {triple}))")
     repeated = "filter(triples, (triple, i) -> triple.run IN (get(triples, i - 1).run, get(triples, i + 1).run)).at"
     counts = {
         "n_words": "size(words)",
@@ -99,6 +101,18 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *ratios, f"{' OR '.join(BASE_RULES)} AS base_failed")
 
 
+def _with_suspects(rows: DataFrame) -> DataFrame:
+    """Add ``suspects``: where in ``words`` a run of three begins whose hash another run has too. No other can repeat.
+
+    Each run becomes one number, its hash above its position, since numbers sort many times faster than texts.
+    """
+    key = f"(third, at) -> (xxhash64(words[at], words[at + 1], third) << {_POSITION_BITS}) | at"
+    keyed = rows.selectExpr("*", f"sort_array(transform(slice(words, 3, size(words)), {key})) AS keys")
+    alike = f"(key, next) -> IF((key ^ next) >> {_POSITION_BITS} = 0, array(key, next), array())"
+    shared = f"array_distinct(flatten(zip_with(keys, slice(keys, 2, size(keys)), {alike})))"
+    return keyed.selectExpr("*", f"transform({shared}, key -> int(key & {(1 << _POSITION_BITS) - 1})) AS suspects")
+
+
 def _evaluated_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add columns through a generator. The optimizer would copy a projection into every filter and lambda using it."""
     fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())

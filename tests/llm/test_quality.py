@@ -31,6 +31,12 @@ def test_statistics_of_odd_rows(spark):
     assert_same_rows(judged.select("doc_id", *COUNTS, "base_failed", "kept"), expected)
 
 
+def test_runs_that_only_share_a_hash_are_no_repeats(spark):
+    # Among this many different runs, dozens agree in the bits of their hash that are sorted.
+    documents = corpus.frame(spark, [(1, " ".join(map(str, range(700_000))))])
+    assert_same_rows(judge_quality(documents, rules=[]).select("n_words", "n_repeat_words"), [(700_000, 0)])
+
+
 def test_the_sample_is_judged_without_python_or_a_shuffle(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir)
     plan = judged._jdf.queryExecution().executedPlan().toString()
