@@ -1,54 +1,27 @@
 """What the corpus operators need around their tasks: small slices, shared values, merged results and safe files."""
 
-import ctypes
 import math
 import pickle
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from quarterbook.batches import Batches, map_batches
 from quarterbook.errors import RequestError
 from quarterbook.llm.ragged import Ragged, runs
 from quarterbook.sources.files import locate
 from quarterbook.sources.hadoop import HadoopFolder
 
 Summary = TypeVar("Summary")
-Batches = Iterable[pa.RecordBatch]
 
 SLICE_VALUES = 1 << 20
 _MERGED_AT_ONCE = 8
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
-
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` in batches of a few megabytes, unless the session has chosen a size.
-
-    Spark's default of 64 MB is held several times over in each task. It reads the size only when the rows are
-    computed, so the setting has to stay in the session; it changes no result.
-    """
-    if not rows.sparkSession.conf.get(_BATCH_SETTING, None):
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-    def in_a_tidy_worker(batches: Batches) -> Batches:
-        _release_free_memory()
-        yield from function(batches)
-        _release_free_memory()
-
-    return rows.mapInArrow(in_a_tidy_worker, schema)
-
-
-def _release_free_memory() -> None:
-    """A worker serves task after task, and Arrow and the GNU C library each keep the most that they ever needed."""
-    pa.default_memory_pool().release_unused()
-    with suppress(OSError):
-        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_VALUES) -> Iterator[tuple[pa.RecordBatch, Ragged]]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.batches import map_batches
 from quarterbook.conventions import DEFAULT_CONVENTIONS, Conventions
 from quarterbook.functions.cells import whole_number
 from quarterbook.functions.paths import directory_name, is_monthly_csv, member_kind, member_month, member_section
@@ -22,7 +23,7 @@ from quarterbook.functions.periods import parse_day, quarter_end
 from quarterbook.functions.sql import text_array
 from quarterbook.scratch import materialize
 from quarterbook.session import BROADCAST_ENTRIES, leaves_cores_idle, task_count
-from quarterbook.sources.csv_members import HEADER_SCHEMA, cut_member, offers_any, read_header
+from quarterbook.sources.csv_members import HEADER_SCHEMA, cut_member, header_bytes, offers_any, read_header
 from quarterbook.sources.csv_records import RECORD_FIELDS, read_records
 from quarterbook.sources.expand import expand_rows
 from quarterbook.sources.files import content_or_location, list_files
@@ -90,9 +91,10 @@ class MemberSource(ABC):
             chosen = self._data_parcels(*FEED_QUARTER, "member_path", "section_name")
         else:
             chosen = self._data_parcels().join(members, MEMBER)
-        if count_rows or self.by_location or leaves_cores_idle(self._files):
+        # A broadcast join would leave listing and unpacking in one task, which then needs two Python workers.
+        if members is not None or count_rows or self.by_location or leaves_cores_idle(self._files):
             chosen = chosen.repartition(task_count(self.spark), *MEMBER)
-        return expand_rows(chosen, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA)
+        return expand_rows(chosen, ["parcel"], partial(read_header, count_rows=count_rows), HEADER_SCHEMA, header_bytes)
 
     def records(self, members: DataFrame | None = None, variables: Sequence[str] | None = None) -> DataFrame:
         """The rows and headers of some members, or all, in one pass.
@@ -111,7 +113,7 @@ class MemberSource(ABC):
             chosen = chosen.withColumn("wanted", F.expr(wanted))
         read = partial(read_records, missing=frozenset({"", *self.conventions.missing_tokens}))
         schema = StructType([*chosen.drop("parcel", "wanted").schema, *from_arrow_schema(RECORD_FIELDS)])
-        return chosen.mapInArrow(read, schema).selectExpr(
+        return map_batches(chosen, read, schema).selectExpr(
             "*",
             f"{parse_day('date_text', self.conventions.date_formats)} AS callymd",
             f"{whole_number('cert_text')} AS cert",

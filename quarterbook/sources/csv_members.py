@@ -26,6 +26,7 @@ HEADER_SCHEMA = (
 
 _CHUNK_BYTES = 4 << 20
 _PEEK_BYTES = 4 << 10
+_STRING_OVERHEAD_BYTES = 56
 _LONGEST_CELL = 2**31 - 1
 _BELOW_128, _BELOW_192 = bytes(range(128)), bytes(range(192))
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError)
@@ -119,6 +120,11 @@ def read_header(parcel: dict, count_rows: bool) -> Iterator[tuple]:
     yield header, [name.upper() for name in header], text.encoding, text.non_ascii_chars, row_count, text.problem
 
 
+def header_bytes(row: tuple) -> int:
+    """The bytes that the two lists of names in a ``HEADER_SCHEMA`` tuple take up as Python strings."""
+    return sum(_STRING_OVERHEAD_BYTES * len(names) + sum(map(len, names)) for names in row[:2])
+
+
 def offers_any(parcel: dict, variables: Collection[str], with_keys: bool) -> bool:
     """Whether the header has one of some variables and, if asked, both key names. Only the header is unpacked.
 

@@ -58,7 +58,7 @@ def read_records(batches: Iterable[pa.RecordBatch], missing: Collection[str]) ->
     for batch in batches:
         carried = batch.drop_columns(["parcel", "wanted"])
         grids, headers, cells, size = [], [], 0, 0
-        members = zip(range(batch.num_rows), batch["parcel"], batch["wanted"].to_numpy(zero_copy_only=False))
+        members = zip(range(batch.num_rows), batch["parcel"], batch["wanted"])
         for part in chain.from_iterable(starmap(_read_member, members)):
             if isinstance(part, _Grid):
                 grids.append(part)
@@ -72,13 +72,13 @@ def read_records(batches: Iterable[pa.RecordBatch], missing: Collection[str]) ->
         yield from _batches(carried, grids, headers, missing)
 
 
-def _read_member(member: int, packed: pa.StructScalar, wanted: Iterable[str] | None) -> Iterator[_Grid | _Header]:
+def _read_member(member: int, packed: pa.StructScalar, wanted: pa.ListScalar) -> Iterator[_Grid | _Header]:
     parcel = packed.as_py()
     text = MemberText(parcel)
     records = text.records()
     names = list(map(str.upper, next(records, [])))
     first_places = dict(zip(reversed(names), reversed(range(len(names)))))
-    asked = dict.fromkeys(names) if wanted is None else wanted
+    asked = wanted.values.to_numpy(zero_copy_only=False) if wanted.is_valid else dict.fromkeys(names)
     variables = [name for name in asked if name in first_places and name not in KEY_NAMES]
     places = [first_places.get(name, -1) for name in (*KEY_NAMES, *variables)]
     rows = parcel.get("rows_before") or 0

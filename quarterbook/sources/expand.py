@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.batches import map_batches
+
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 256
 
@@ -20,7 +22,7 @@ def expand_rows(
 ) -> DataFrame:
     """Replace the columns ``inputs`` by the tuples that ``produce`` yields for them; other columns are repeated.
 
-    Output leaves the task in batches of a few megabytes. ``size_of`` estimates the bytes of a tuple's large values.
+    Rows come and go in batches of a few megabytes. ``size_of`` estimates the bytes of a tuple's large values.
     """
     carried = [field for field in rows.schema if field.name not in inputs]
     carried_names = [field.name for field in carried]
@@ -46,4 +48,4 @@ def expand_rows(
             if output:
                 yield build(batch, parents, output)
 
-    return rows.mapInArrow(expand, StructType(carried + produced.fields))
+    return map_batches(rows, expand, StructType(carried + produced.fields))
