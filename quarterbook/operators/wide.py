@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from quarterbook.batches import map_batches
 from quarterbook.functions.cells import CELL_TYPES, cell_as, number, type_rank
 from quarterbook.functions.sql import exprs, quoted, text_array
 from quarterbook.operators.variables import mentions
@@ -22,7 +23,9 @@ OWN_COLUMNS = ("feed_id", "callymd", "cert", "archive_path", "delivered_at")
 
 _SPARK_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64()}
-_BATCH_CELLS = 8 << 20
+
+# A missing number takes its 8 bytes too, so even sparse rows fill a batch of about 16 MB.
+_BATCH_CELLS = 2 << 20
 
 
 def column_name(variable: str) -> str:
@@ -84,7 +87,7 @@ def spread_cells(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     kept = [column for column in rows.schema if column.name != "cells"]
     schema = StructType(kept + [StructField(column_name(name), _SPARK_TYPES[kind]) for name, kind in types.items()])
-    return rows.mapInArrow(partial(_spread_batches, types=dict(types), names=schema.names), schema)
+    return map_batches(rows, partial(_spread_batches, types=dict(types), names=schema.names), schema)
 
 
 def _spread_batches(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.operators.comparisons import shadowed_variable_conflicts
+from quarterbook.operators.wide import spread_cells
 from quarterbook.sources.archives import Archives
 from tests.support.builders import section, zipped
 from tests.support.compare import tuples
@@ -61,3 +62,18 @@ def test_wide_headers_leave_workers_in_small_batches(session_limited_to):
     archive = zipped({f"rpt9912/FTS{number}.csv": header for number in range(200)})
     headers = delivered_by_feeds(session, archive, feeds).headers()
     assert tuples(headers.groupBy(F.size("names")).count()) == [(2002, 200 * feeds)]
+
+
+def test_sparse_rows_are_spread_over_many_columns_in_small_batches(session_limited_to):
+    ids = session_limited_to(20).range(0, 6000, numPartitions=1)
+    rows = ids.selectExpr("id", "map(concat('V', id % 1000), string(id)) AS cells")
+    spread = spread_cells(rows, {f"V{number}": "bigint" for number in range(1000)})
+    expected = [(row, row if row % 1000 == 0 else None, row if row % 1000 == 999 else None) for row in range(6000)]
+    assert tuples(spread.select("id", "v0", "v999")) == expected
+
+
+def test_long_rows_reach_the_worker_that_spreads_them_in_small_batches(session_limited_to):
+    ids = session_limited_to(8).range(0, 300, numPartitions=1)
+    rows = ids.selectExpr("id", "map('NOTE', repeat('x', 50000 + int(id))) AS cells")
+    spread = spread_cells(rows, {"NOTE": "string"})
+    assert tuples(spread.selectExpr("id", "length(note)")) == [(row, 50000 + row) for row in range(300)]
