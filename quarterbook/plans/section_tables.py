@@ -14,8 +14,8 @@ from quarterbook.operators.offers import decide_offers
 from quarterbook.operators.skew import broadcast_if_small
 from quarterbook.operators.wide import CellKinds, StoredVariables, cell_kinds
 from quarterbook.plans.export import append_cells, log_unreadable
-from quarterbook.scratch import materialize, scratch_scope
-from quarterbook.session import concurrently
+from quarterbook.scratch import materialize, materialize_in_parts, scratch_scope
+from quarterbook.session import concurrently, scans_split_like
 from quarterbook.sources.archives import MEMBER, Archives, MemberSource, data_rows, header_rows
 from quarterbook.sources.store import Store
 
@@ -23,6 +23,8 @@ MEMBER_LOG = "member_log"
 SET_ASIDE_ROWS = "set_aside_rows"
 
 _FEED_KEY = ["feed_id", *KEY]
+_ROLES = {"header": "row_no IS NULL", "keyed": key_filled(), "keyless": "true"}
+_ROLE = "CASE " + " ".join(f"WHEN {condition} THEN '{role}'" for role, condition in _ROLES.items()) + " END"
 _HEADER_PROBLEM = f"""CASE
     WHEN {LACKS_A_KEY_NAME} THEN 'no_key_name'
     WHEN {REPEATS_A_NAME} THEN 'repeated_name'
@@ -147,10 +149,11 @@ class SectionTables:
         )
 
     def _load(self, source: MemberSource, members: DataFrame) -> None:
-        records = materialize(source.records(members.where("known").selectExpr(*MEMBER, "feed_id", "section_name")))
-        problems = materialize(header_rows(records).selectExpr(*MEMBER, f"{_HEADER_PROBLEM} AS problem").dropna())
+        records = self._unpack(source, members.where("known"))
+        headers = header_rows(records.where("role = 'header'"))
+        problems = materialize(headers.selectExpr(*MEMBER, f"{_HEADER_PROBLEM} AS problem").dropna())
         rows = data_rows(records).join(problems, MEMBER, "left_anti")
-        decided = self._decide_members(rows.where(key_filled()))
+        decided = self._decide_members(rows.where("role = 'keyed'"))
         log = materialize(
             members.join(problems, MEMBER, "left")
             .join(decided, MEMBER, "left")
@@ -163,13 +166,21 @@ class SectionTables:
         )
         turned_down = broadcast_if_small(log.where("status != 'appended'").selectExpr(*MEMBER))
         accepted = records.join(turned_down, MEMBER, "left_anti")
-        keyless = rows.where(f"NOT {key_filled()}").drop(*KEY)
-        concurrently(
-            self.store.spark,
-            lambda: self._append_records(accepted.where(f"row_no IS NULL OR {key_filled()}"), source.conventions),
-            lambda: self.store.append(MEMBER_LOG, log),
-            lambda: self.store.append(SET_ASIDE_ROWS, keyless.selectExpr("*", "'bad_key' AS reason")),
-        )
+        keyless = rows.where("role = 'keyless'").drop("role", *KEY)
+        # Each section's rows are sorted on their way to its table, so they must not be packed into fewer tasks.
+        with scans_split_like(records):
+            concurrently(
+                self.store.spark,
+                lambda: self._append_records(accepted.where("role != 'keyless'"), source.conventions),
+                lambda: self.store.append(MEMBER_LOG, log),
+                lambda: self.store.append(SET_ASIDE_ROWS, keyless.selectExpr("*", "'bad_key' AS reason")),
+            )
+
+    def _unpack(self, source: MemberSource, members: DataFrame) -> DataFrame:
+        """The members' records, filed by section and ``role`` so that each later step reads only its own."""
+        records = source.records(members.selectExpr(*MEMBER, "feed_id", "section_name"))
+        parts = len(self.sections) * len(_ROLES)
+        return materialize_in_parts(records.selectExpr("*", f"{_ROLE} AS role"), ["section_name", "role"], parts)
 
     def _decide_members(self, rows: DataFrame) -> DataFrame:
         key = ["section_name", *_FEED_KEY]

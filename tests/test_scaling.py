@@ -18,12 +18,13 @@ from quarterbook.operators.offers import decide_offers, walk_chains
 from quarterbook.operators.ranking import with_ranks
 from quarterbook.operators.skew import join_group_figures, join_lookup, slice_by_date
 from quarterbook.plans.load import LoadRequests
-from quarterbook.scratch import LoopState, materialize, scratch_scope, shared_folder
-from quarterbook.session import small_tasks
+from quarterbook.scratch import LoopState, materialize, materialize_in_parts, scratch_scope, shared_folder
+from quarterbook.session import scans_split_like, small_tasks
 from quarterbook.sources.archives import Archives
 from tests.support.brute_force import BruteForce
 from tests.support.builders import archive_table, section, table, zipped
 from tests.support.compare import STATEMENTS, assert_same_rows, run_sql, statement, tuples
+from tests.support.counters import stages_of
 
 ANALYSES = sorted(name for name, query in QUERIES.items() if query.__module__ == analytics.__name__)
 
@@ -165,6 +166,17 @@ def test_a_loop_keeps_only_its_latest_table(spark):
     assert state.rows.count() == 2 and not any(Path(urlparse(file).path).exists() for file in earlier)
 
 
+def test_parts_are_written_without_a_sort_and_each_read_in_as_many_tasks_as_all(like_a_cluster):
+    like_a_cluster.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    like_a_cluster.conf.set("spark.sql.files.openCostInBytes", "1")
+    rows = like_a_cluster.range(0, 200_000, numPartitions=4).selectExpr("id % 4 AS part", "id")
+    with stages_of(like_a_cluster) as stages:
+        stored = materialize_in_parts(rows, ["part"], 4)
+    assert stored.columns == rows.columns and [stage.peakExecutionMemory() for stage in stages] == [0]
+    with scans_split_like(stored):
+        assert stored.where("part = 0").rdd.getNumPartitions() > 0.9 * stored.rdd.getNumPartitions()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

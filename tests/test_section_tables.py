@@ -5,9 +5,11 @@ import pytest
 from quarterbook.errors import DataCheckError, RequestError
 from quarterbook.operators import checks, queries, sections
 from quarterbook.plans.section_tables import MEMBER_LOG, SET_ASIDE_ROWS, SectionTables, load_section_folder
+from quarterbook.sources.archives import Archives
 from quarterbook.sources.tables import read_table
-from tests.support.builders import file_states, put, quarter, section, table, zipped
+from tests.support.builders import archive_table, file_states, put, quarter, section, table, zipped
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.counters import stages_of
 
 Q4, Q1 = quarter(1999, 4), quarter(2000, 1)
 
@@ -99,6 +101,40 @@ def test_members_are_logged_and_later_runs_build_on_the_tables(spark, tmp_path):
     assert file_states(tmp_path) == before
 
 
+def test_each_section_is_loaded_without_reading_the_others(spark, store):
+    tables, member = SectionTables(store), section(Q4, "A", dict.fromkeys(range(500), "1"))
+    content = zipped({f"rpt9912/{name}1.csv": member for name in tables.sections})
+    with stages_of(spark) as stages:
+        tables.load_members(Archives(archive_table(spark, {"rpt1.zip": content})))
+    # Four passes over the keys decide the members, one over the cells finds their types and one stores them.
+    assert sum(stage.inputRecords() for stage in stages) < 6.5 * 500 * len(tables.sections)
+    assert_same_rows(tables.summary(), [(name, 1, Q4, 500, 500, 500) for name in tables.sections])
+
+
+def test_members_may_be_empty_lack_a_feed_and_have_null_or_repeated_keys(spark, store):
+    members = {
+        "rpt9912/FTS1.csv": f"CERT,CALLYMD,A\n1,{Q4},5\n1,{Q4},5\n,{Q4},6\n2,,7\n",
+        "rpt9912/RAT1.csv": section(Q4, "R", {}),
+        "rpt9912/CDI1.csv": section(Q4, "C", {"": "x"}),
+        "rpt9912/STRU1.csv": "",
+    }
+    archives = archive_table(spark, {"rpt1.zip": zipped(members)})
+    tables = SectionTables(store)
+    tables.load_members(Archives(archives.selectExpr("* EXCEPT (feed_id)", "bigint(NULL) AS feed_id")))
+    assert_same_rows(tables.summary(), [("fts", None, Q4, 2, 1, 2)])
+    assert list(filter(tables.exists, tables.sections)) == ["fts"]
+    set_aside = store.read(SET_ASIDE_ROWS)
+    assert_same_rows(set_aside.select("section_name", "row_no"), [("fts", 3), ("fts", 4), ("cdi", 1)])
+    assert set_aside.columns[2:] == ["feed_id", "section_name", "row_no", "date_text", "cert_text", "cells", "reason"]
+
+
+def test_a_load_may_have_no_member_to_unpack(spark, store):
+    tables = SectionTables(store)
+    tables.load_members(Archives(archive_table(spark, {"rpt1.zip": zipped({"rpt9912/XYZ1.csv": ""})})))
+    assert tables.summary().isEmpty() and store.read(SET_ASIDE_ROWS).isEmpty()
+    assert tuples(store.read(MEMBER_LOG).select("status", "reason")) == [("refused", "unknown_section")]
+
+
 def test_inner_join_reads_only_the_sections_it_needs(spark):
     def rows(kind, *certs, **values):
         return table(spark, f"{kind}_rows", [{"callymd": Q4, "cert": cert, **values} for cert in certs])
