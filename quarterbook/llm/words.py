@@ -8,7 +8,6 @@ clear, such as ``(a1``, stays one word, so encoding word by word gives the ids o
 import string
 import unicodedata
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -88,10 +87,19 @@ def _counted(words: list[pa.Array]) -> pa.RecordBatch:
 
 def count_words(texts: DataFrame, split: WordSplitter) -> DataFrame:
     """Each distinct ``word`` of all texts, as UTF-8 bytes, with its ``count``. Tasks count before they shuffle."""
-    counted = map_batches(texts.select("text"), partial(partial_counts, split=split), "word binary, count bigint")
+
+    def count(batches: Batches) -> Batches:
+        return map(_by_length_and_count, partial_counts(batches, split))
+
+    counted = map_batches(texts.select("text"), count, "word binary, count bigint")
     return counted.groupBy("word").agg(*exprs("sum(count) AS count"))
 
 
+def _by_length_and_count(counts: pa.RecordBatch) -> pa.RecordBatch:
+    """In this order a row mostly differs from the last in its word alone, so a shuffle compresses the rest away."""
+    return counts.take(np.lexsort((counts["count"], pc.binary_length(counts["word"]))))
+
+
 def frequent_condition(counts: DataFrame, most: int) -> str:
     """A condition that at most ``most`` words meet, the most frequent ones, found from a histogram of their counts."""
     short, level = f"length(word) <= {KEY_BYTES}", f"int(log2(count) * {_LEVELS_PER_DOUBLING})"

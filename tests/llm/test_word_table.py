@@ -1,16 +1,20 @@
 import hashlib
 import random
+from functools import partial
 
 import pytest
 
+from quarterbook.batches import map_batches
 from quarterbook.errors import RequestError
 from quarterbook.llm import queries
 from quarterbook.llm.documents import texts_of
 from quarterbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from quarterbook.llm.tokenizer import WordEncoder, tokenizer_file
 from quarterbook.llm.word_table import decode_documents, encode_documents, word_table
+from quarterbook.llm.words import WordSplitter, count_words, partial_counts
 from tests.llm import corpus
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.counters import stages_of
 
 
 def sha256(text: str) -> str:
@@ -49,6 +53,25 @@ def test_the_table_has_each_distinct_word_once(spark):
     assert_same_rows(table, [("to", 1), (" be", 3), (" or", 1), (" not", 1), (" to", 2), ("not", 1)])
 
 
+def test_words_are_counted_among_null_empty_and_repeated_rows(spark):
+    rows = [(1, None), (2, ""), (None, "a b"), (3, "longer a b"), (3, "longer a b"), (3, " ")]
+    counts = count_words(texts_of(corpus.frame(spark, rows, partitions=12)), WordSplitter())
+    expected = [("a", 1), (" b", 3), ("longer", 2), (" a", 2), (" ", 1)]
+    assert_same_rows(counts.selectExpr("string(word)", "count"), expected)
+    assert count_words(texts_of(corpus.frame(spark, rows[:2])), WordSplitter()).isEmpty()
+
+
+def test_word_counts_take_less_shuffle_than_in_the_order_of_the_text(spark):
+    rng, split = random.Random(5), WordSplitter()
+    texts = spark.createDataFrame([(corpus.prose(rng, 100_000),)], "text string")
+    in_text_order = map_batches(texts, partial(partial_counts, split=split), "word binary, count bigint")
+    with stages_of(spark) as unordered:
+        expected = tuples(in_text_order.groupBy("word").sum("count"))
+    with stages_of(spark) as ordered:
+        assert_same_rows(count_words(texts, split), expected)
+    assert ordered[0].shuffleWriteBytes() < 0.85 * unordered[0].shuffleWriteBytes()
+
+
 def test_any_ids_decode_as_by_the_library(spark):
     rng = random.Random(3)
     lists = [[rng.choice([rng.randrange(256), rng.randrange(50_300)]) for _ in range(40)] for _ in range(300)]
