holder_growth_sources: derive organic growth after the shuffle

Symptom: Splitting deposit growth by source shuffled more than the panel's whole size, most of it in sums per holder and date.
Evidence: On 0.06 GB the job wrote and read 67 MB of shuffle, 38 MB of it in rows of seven sums, of which one follows from the other six.
Fix: Sum only those six and work out organic growth from them afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 342 s, shuffle 0.69 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 928 -> 797 s, shuffle 4.27 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 319 -> 299 s, shuffle 0.64 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 277 MB.

@@ -131,6 +131,7 @@ def holder_growth_sources(panel: DataFrame) -> DataFrame:
 
     ``end_deposits = start_deposits + organic + bought + entered - sold - exited``. Every report is booked twice,
     as the start of its own quarter's step and as the end of the step before, so holders are never joined to banks.
+    ``organic`` is what the other parts leave over, so it needn't be shuffled.
     """
     owners = with_top_holder(panel, "coalesce(depdom, 0) AS depdom")
     linked = with_next_quarter(with_previous_quarter(owners, ["top_rssd"]), ["top_rssd"]).where("top_rssd IS NOT NULL")
@@ -144,7 +145,6 @@ def holder_growth_sources(panel: DataFrame) -> DataFrame:
     )
     parts = {
         "start_deposits": "IF(at_start, depdom, 0)",
-        "organic": "IF(stays, IF(at_start, -depdom, depdom), 0)",
         "bought": "IF(NOT at_start AND in_both AND NOT stays, depdom, 0)",
         "entered": "IF(NOT at_start AND NOT in_both, depdom, 0)",
         "sold": "IF(at_start AND in_both AND NOT stays, depdom, 0)",
@@ -152,7 +152,11 @@ def holder_growth_sources(panel: DataFrame) -> DataFrame:
         "end_deposits": "IF(at_start, 0, depdom)",
     }
     steps = with_calendar(bookings, panel).where("next_quarter_reported").groupBy("callymd", "top_rssd")
-    return steps.agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in parts.items())))
+    sums = steps.agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in parts.items())))
+    organic = "(end_deposits - bought - entered) - (start_deposits - sold - exited) AS organic"
+    return sums.selectExpr(
+        "callymd", "top_rssd", "start_deposits", organic, "bought", "entered", "sold", "exited", "end_deposits"
+    )
 
 
 def holder_id_conflicts(panel: DataFrame) -> DataFrame:

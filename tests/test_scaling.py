@@ -78,6 +78,10 @@ def test_one_shuffle_is_enough(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("Exchange") == 1
 
 
+def test_organic_growth_is_not_shuffled(spark, sample_dir):
+    assert "-depdom" not in plan_of(analytics.holder_growth_sources(spark, sample_dir))
+
+
 def test_a_hot_key_of_a_lookup_join_is_split(a_third_in_one_group):
     sizes = a_third_in_one_group.groupBy("g").count()
     assert largest_task_share(a_third_in_one_group.join(sizes, "g", "left")) > 0.33

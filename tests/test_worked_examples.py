@@ -1,9 +1,11 @@
 """Analyses on a few rows whose results were worked out by hand."""
 
 import math
+from datetime import date
 
 from quarterbook.analytics.event_study import takeover_event_study
 from quarterbook.analytics.industry import size_class_transitions
+from quarterbook.analytics.ownership import holder_growth_sources
 from quarterbook.analytics.revisions import filing_revisions
 from tests.support.builders import moment, quarter, table
 from tests.support.compare import assert_same_rows
@@ -62,3 +64,37 @@ def test_the_event_study_sets_a_bought_bank_against_all_banks(spark):
         (1, 1, -doubling, 8.0, -doubling / 2, -1.0),
     ]
     assert_same_rows(takeover_event_study(table(spark, "call_reports", rows), reach=1), expected, ordered=True)
+
+
+def growth_sources(spark, *reports):
+    names = ("callymd", "cert", "rssdhcr", "depdom")
+    return holder_growth_sources(table(spark, "call_reports", [dict(zip(names, report)) for report in reports]))
+
+
+def test_growth_is_split_by_source_across_a_year_end(spark):
+    first, second, third = (quarter(1999, number) for number in (4, 5, 6))
+    stays = [(first, 1, 7, 100), (second, 1, 7, 110), (third, 1, 7, None)]
+    is_sold = [(first, 2, 7, 20), (second, 2, 8, 25)]
+    finds_a_holder = [(second, 3, None, 4), (third, 3, 8, -5)]
+    enter = [(third, 4, 7, 9), (third, 5, 9, None)]
+    expected = [
+        (first, 7, 120, 10, 0, 0, 20, 0, 110),
+        (first, 8, 0, 0, 25, 0, 0, 0, 25),
+        (second, 7, 110, -110, 0, 9, 0, 0, 9),
+        (second, 8, 25, 0, -5, 0, 0, 25, -5),
+        (second, 9, 0, 0, 0, 0, 0, 0, 0),
+    ]
+    assert_same_rows(growth_sources(spark, *stays, *is_sold, *finds_a_holder, *enter), expected)
+    assert growth_sources(spark).isEmpty()
+
+
+def test_growth_sources_of_repeated_reports_null_keys_and_dates_within_a_quarter(spark):
+    first, second, february, march = quarter(2000, 1), quarter(2000, 2), date(2000, 2, 29), date(2001, 3, 15)
+    # One copy of a repeated report is linked to the next quarter, and the other exits.
+    repeated = [(first, 1, 7, 100), (first, 1, 7, 100), (second, 1, 7, 110)]
+    null_keys = [(first, None, 8, 1), (second, None, 8, 3), (None, 2, 8, 50)]
+    expected = [(first, 7, 200, 10, 0, 0, 0, 100, 110), (first, 8, 1, 2, 0, 0, 0, 0, 3)]
+    assert_same_rows(growth_sources(spark, *repeated, *null_keys), expected)
+    early = [(february, 1, 7, 10), (date(2000, 5, 31), 1, 7, 12), (march, 2, 7, 5), (quarter(2001, 2), 2, 7, 6)]
+    expected = [(february, 7, 10, 2, 0, 0, 0, 0, 12), (march, 7, 5, -5, 0, 0, 0, 0, 0)]
+    assert_same_rows(growth_sources(spark, *early), expected)
