holder_growth_sources: shuffle one row per holder and year

Symptom: Summing by holder and date hardly shrank the rows before the shuffle, because most holders own few banks.
Evidence: On 0.06 GB, 1,949,334 reports still gave 1,477,600 rows of partial sums, which took 33 of the 62 MB shuffled.
Fix: Sum the four quarters of a year side by side and unfold them after the shuffle; a large holder is still summed in each task first, and only the calendar is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 342 s, shuffle 0.69 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 928 -> 797 s, shuffle 4.27 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 319 -> 299 s, shuffle 0.64 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 277 MB.

@@ -17,6 +17,7 @@ from quarterbook.operators.timeline import (
     follows_banks_by_cert,
     latest_date,
     over_history,
+    sums_by_date,
     with_calendar,
     with_next_quarter,
     with_previous_quarter,
@@ -151,8 +152,8 @@ def holder_growth_sources(panel: DataFrame) -> DataFrame:
         "exited": "IF(at_start AND NOT in_both, depdom, 0)",
         "end_deposits": "IF(at_start, 0, depdom)",
     }
-    steps = with_calendar(bookings, panel).where("next_quarter_reported").groupBy("callymd", "top_rssd")
-    sums = steps.agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in parts.items())))
+    steps = with_calendar(bookings, panel).where("next_quarter_reported")
+    sums = sums_by_date(steps, "top_rssd", parts)
     organic = "(end_deposits - bought - entered) - (start_deposits - sold - exited) AS organic"
     return sums.selectExpr(
         "callymd", "top_rssd", "start_deposits", organic, "bought", "entered", "sold", "exited", "end_deposits"

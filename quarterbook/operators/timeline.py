@@ -4,14 +4,14 @@ A panel has one row per bank and quarter end. So a bank's history, like the list
 for each year of the calendar. That bounds every window by bank and every broadcast of dates, whatever the data's size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import DataCheckError
-from quarterbook.functions.periods import quarter_index, shift_quarters
+from quarterbook.functions.periods import quarter_end, quarter_index, shift_quarters
 from quarterbook.functions.sql import exprs
 from quarterbook.session import task_count
 
@@ -116,6 +116,32 @@ def join_by_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(dates), "callymd")
 
 
+def sums_by_date(rows: DataFrame, key: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Per ``callymd`` and ``key``, the sums of some named amounts. Neither dates nor amounts may be null.
+
+    For keys that last for years but have too few rows on a date to shrink before the shuffle. The four quarters of a
+    year are summed side by side and cross it as one row. ``days_early`` tells apart the dates of one quarter.
+    """
+    quarters = range(1, 5)
+    placed = rows.selectExpr(
+        key,
+        "year(callymd) AS year",
+        "quarter(callymd) AS quarter",
+        f"datediff({quarter_end('callymd')}, callymd) AS days_early",
+        *(f"{amount} AS {name}" for name, amount in amounts.items()),
+    )
+    sums = (f"sum({name}) FILTER (WHERE quarter = {n}) AS {name}_{n}" for name in amounts for n in quarters)
+    years = placed.groupBy(key, "year", "days_early").agg(*exprs(*sums))
+
+    def of_quarter(number: int) -> str:
+        day = f"date_sub(last_day(make_date(year, {3 * number}, 1)), days_early)"
+        return ", ".join([day, key, *(f"{name}_{number}" for name in amounts)])
+
+    names = ", ".join(amounts)
+    dates = years.selectExpr(f"stack(4, {', '.join(map(of_quarter, quarters))}) AS (callymd, {key}, {names})")
+    return dates.where(f"coalesce({names}) IS NOT NULL")
+
+
 @follows_banks_by_cert
 def presence_grid(panel: DataFrame) -> DataFrame:
     """Every observed date for every observed bank, ``present`` where the bank reported.

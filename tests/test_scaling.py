@@ -10,6 +10,7 @@ import pytest
 
 from quarterbook.analytics import queries as analytics
 from quarterbook.analytics.lineage import holder_chains, holder_successors
+from quarterbook.analytics.ownership import holder_growth_sources
 from quarterbook.cli import QUERIES
 from quarterbook.errors import QuarterbookError
 from quarterbook.operators.deliveries import side_by_side
@@ -82,6 +83,18 @@ def test_organic_growth_is_not_shuffled(spark, sample_dir):
     assert "-depdom" not in plan_of(analytics.holder_growth_sources(spark, sample_dir))
 
 
+def test_growth_sources_shuffle_a_row_per_holder_and_year_even_for_a_hot_holder(like_a_cluster):
+    numbers = like_a_cluster.range(0, 5000, numPartitions=32)
+    banks = numbers.selectExpr("id AS cert", "id + 2 AS rssdid", "IF(id % 5 = 0, 1, 0) AS rssdhcr")
+    nine_quarters = "explode(sequence(DATE'2019-03-31', DATE'2021-03-31', INTERVAL 3 MONTH)) AS callymd"
+    panel = banks.selectExpr("*", "0L AS rssdhcd", "10L AS depdom", nine_quarters)
+    with stages_of(like_a_cluster) as stages:
+        steps = tuples(holder_growth_sources(panel))
+    assert len(steps) == 8 * 4001 and sum(step[2] for step in steps) == 8 * 5000 * 10
+    # Two years for each of 4,000 sole banks, and for the hot holder from each of 32 tasks.
+    assert stages[-1].shuffleReadRecords() == 2 * (4000 + 32)
+
+
 def test_a_hot_key_of_a_lookup_join_is_split(a_third_in_one_group):
     sizes = a_third_in_one_group.groupBy("g").count()
     assert largest_task_share(a_third_in_one_group.join(sizes, "g", "left")) > 0.33
