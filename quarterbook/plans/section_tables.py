@@ -194,7 +194,7 @@ class SectionTables:
 
     def _append_records(self, records: DataFrame, conventions: Conventions) -> None:
         def append(section: str, kinds: CellKinds) -> None:
-            rows = data_rows(records).where(f"section_name = {literal(section)}")
+            rows = data_rows(records).where(f"section_name = {literal(section)} AND role = 'keyed'")
             ordered = rows.selectExpr(*_FEED_KEY, "archive_path", "cells").sortWithinPartitions(*KEY)
             append_cells(self.store, section, ordered, kinds)
 

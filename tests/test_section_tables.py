@@ -108,6 +108,7 @@ def test_each_section_is_loaded_without_reading_the_others(spark, store):
         tables.load_members(Archives(archive_table(spark, {"rpt1.zip": content})))
     # Four passes over the keys decide the members, one over the cells finds their types and one stores them.
     assert sum(stage.inputRecords() for stage in stages) < 6.5 * 500 * len(tables.sections)
+    assert [stage.numCompleteTasks() for stage in stages if stage.outputRecords() == 500] == [1, 1, 1, 1]
     assert_same_rows(tables.summary(), [(name, 1, Q4, 500, 500, 500) for name in tables.sections])
 
 
